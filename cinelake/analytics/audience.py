@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.dates import WEEK_DAYS
+from cinelake.functions.text import count_words, lower_letters, words
 from cinelake.operators.relational import lookup, top_per_group
-from cinelake.operators.reviews import has_named_author, latest_versions
+from cinelake.operators.reviews import has_named_author, has_text, is_favourable, latest_versions, without_text
 from cinelake.sources.workspace import materialize
 
 AspectWords = Mapping[str, Sequence[str]]
@@ -25,8 +25,9 @@ ASPECT_WORDS: AspectWords = {
 }
 
 
-def author_profiles(current: DataFrame) -> DataFrame:
+def author_profiles(sightings: DataFrame) -> DataFrame:
     """Per named author: activity, helpfulness, and their mean rating beside that of the same films."""
+    current = latest_versions(without_text(sightings))
     pairs = materialize(
         current.groupBy("author", "movie_id").agg(
             F.count("*").alias("n_reviews"),
@@ -53,11 +54,13 @@ def author_profiles(current: DataFrame) -> DataFrame:
     )
 
 
-def most_helpful(current: DataFrame, top: int = 3) -> DataFrame:
-    """Each film's reviews with the most helpful votes; ties go to the fewest votes against."""
+def most_helpful(sightings: DataFrame, top: int = 3) -> DataFrame:
+    """Each film's reviews with the most helpful votes now; ties go to the fewest votes against."""
+    current = latest_versions(without_text(sightings.withColumn("heading", F.col("review_summary"))))
     order = [F.desc("helpful"), F.asc_nulls_last("not_helpful"), "ingest_seq", "pos"]
     best = top_per_group(current.where(F.col("helpful") > 0), ["movie_id"], order, top)
-    return best.select("movie_id", "place", "author", "date", "rating", "review_summary", "helpful", "not_helpful")
+    summary = F.col("heading").alias("review_summary")
+    return best.select("movie_id", "place", "author", "date", "rating", summary, "helpful", "not_helpful")
 
 
 def timeline(review: DataFrame, movie: DataFrame) -> DataFrame:
@@ -81,30 +84,38 @@ def timeline(review: DataFrame, movie: DataFrame) -> DataFrame:
     )
 
 
-def mentioned_aspects(text: Column, aspect_words: AspectWords = ASPECT_WORDS) -> Column:
-    """The aspect of every whole word of `text` that signals one, repeats included."""
-    vocabulary = sorted({word for words in aspect_words.values() for word in words})
-    aspects = [F.lit([aspect for aspect, words in aspect_words.items() if word in words]) for word in vocabulary]
-    aspects_of = F.map_from_arrays(F.lit(vocabulary), F.array(*aspects))
-    pattern = rf"(?iu)(?<!\p{{L}})(?:{'|'.join(map(re.escape, vocabulary))})(?!\p{{L}})"
-    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda word: aspects_of[F.lower(word)])
-    return F.coalesce(F.flatten(F.array_compact(found)), F.array())
-
-
 def aspect_mentions(sightings: DataFrame, aspect_words: AspectWords = ASPECT_WORDS) -> DataFrame:
     """Per film and aspect: how often and in how many current reviews it comes up, and their mean rating."""
-    # Mentions are found before reviews are collapsed, so that no text is shuffled.
-    current = latest_versions(sightings.withColumn("mentions", mentioned_aspects(F.col("review_text"), aspect_words)))
-    # The null aspect stands for the review itself and counts all of the film's reviews in the same pass.
-    aspect = F.explode(F.array_append(F.array_distinct("mentions"), None)).alias("aspect")
-    counts = (
-        current.select("movie_id", "rating", "mentions", aspect)
-        .groupBy("movie_id", "aspect")
-        .agg(
-            F.sum(F.size("mentions") - F.size(F.array_remove("mentions", F.col("aspect")))).alias("n_mentions"),
-            F.count("*").alias("n_reviews"),
-            F.avg("rating").alias("avg_rating"),
+    columns = {aspect: f"mentions_{number}" for number, aspect in enumerate(aspect_words)}
+    counts = {columns[aspect]: count_words(F.col("lowered"), signals) for aspect, signals in aspect_words.items()}
+    # Mentions are counted before reviews are collapsed, so that no text is shuffled.
+    counted = sightings.withColumn("lowered", lower_letters(F.col("review_text"))).withColumns(counts).drop("lowered")
+
+    def figures(aspect: str) -> Column:
+        mentions = F.col(columns[aspect])
+        return F.struct(
+            F.lit(aspect).alias("aspect"),
+            F.sum(mentions).alias("n_mentions"),
+            F.count_if(mentions > 0).alias("n_reviews"),
+            F.avg(F.when(mentions > 0, F.col("rating"))).alias("avg_rating"),
+            (F.count_if(mentions > 0) / F.count("*")).alias("review_share"),
         )
-    )
-    share = F.col("n_reviews") / F.max("n_reviews").over(Window.partitionBy("movie_id"))
-    return counts.withColumn("review_share", share).where(F.col("aspect").isNotNull())
+
+    films = latest_versions(without_text(counted)).groupBy("movie_id").agg(F.array(*map(figures, columns)).alias("aspects"))
+    return films.select("movie_id", F.inline("aspects")).where(F.col("n_mentions") > 0)
+
+
+def frequent_words(current: DataFrame, min_share: float = 0.0015) -> DataFrame:
+    """The words that make up at least `min_share` of favourable or of unfavourable review text.
+
+    Space-separated tokens are counted first, so only the distinct ones are cut into words. That
+    makes exact counts cheaper than feeding every word to a sketch.
+    """
+    sentiment = F.when(is_favourable(), "positive").when(~is_favourable(), "negative")
+    polar = current.where(has_text() & sentiment.isNotNull())
+    tokens = polar.select(sentiment.alias("sentiment"), F.explode(F.split("review_text", " ")).alias("token"))
+    token_counts = tokens.groupBy("sentiment", "token").count().withColumn("word", F.explode(words(F.col("token"))))
+    counts = token_counts.groupBy("sentiment", "word").agg(F.sum("count").alias("n_occurrences"))
+    totals = counts.groupBy("sentiment").agg(F.sum("n_occurrences").alias("n_words"))
+    # There are two sentiments, so two totals.
+    return counts.join(F.broadcast(totals), "sentiment").where(F.col("n_occurrences") >= min_share * F.col("n_words"))

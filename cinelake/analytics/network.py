@@ -43,12 +43,15 @@ def _repeat_partners(credits: DataFrame, min_films: int) -> DataFrame:
     n_tiles = prefixes.groupBy("film").agg(F.ceil(F.count("*") / TILE_SIZE).alias("n_tiles"))
     tiled = lookup(prefixes, n_tiles, ["film"])
     member = F.struct(*role, "n_films", "aside")
-    left = tiled.select("film", F.pmod(F.xxhash64("person"), "n_tiles").alias("tile"), member.alias("a"))
-    right = tiled.where("is_actor").select("film", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile"), member.alias("b"))
-    # An explicit partition count keeps Spark from merging tiles that are small only as input.
-    left = left.repartition(credits.sparkSession.sparkContext.defaultParallelism, "film", "tile")
+    own_tile = F.pmod(F.xxhash64("person"), "n_tiles")
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
+    left = tiled.select("film", own_tile.alias("tile"), member.alias("a"))
+    right = tiled.where("is_actor").select("film", every_tile.alias("tile"), member.alias("b"))
+    # Tiles are small as input only, so Spark must neither merge nor broadcast them.
+    tasks = credits.sparkSession.sparkContext.defaultParallelism
     candidates = (
-        left.join(right, ["film", "tile"])
+        left.repartition(tasks, "film", "tile")
+        .join(right.repartition(tasks, "film", "tile").hint("merge"), ["film", "tile"])
         .where("IF(a.is_actor, a.person < b.person, a.person != b.person)")
         .groupBy("a", "b")
         .agg(F.count("*").alias("in_prefixes"))
@@ -139,16 +142,19 @@ def _component_labels(links: DataFrame) -> DataFrame:
     """A `label` per linked `person` that is the same within a component and one of its members.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): everyone merges into the neighbour
-    with the smallest hash, which shrinks even a long chain by a constant factor per pass.
+    with the highest hash, which shrinks even a long chain by a constant factor per pass. Ranking
+    by the magnitude of the degree first makes a large cast collapse in a single pass.
     """
     merges = []
     for level in count():
         links = materialize(links.where(F.col("a") != F.col("b")).selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
         if links.isEmpty():
             break
-        own, neighbour = (F.struct(F.xxhash64(name, F.lit(level)).alias("hash"), F.col(name).alias("id")) for name in ("source", "target"))
-        chosen = F.least(own, F.min(neighbour))["id"].alias("label")
-        merged = materialize(_both_ways(links, "a", "b").groupBy("source").agg(chosen).toDF("person", "label"))
+        directed = _both_ways(links, "a", "b")
+        magnitude = F.floor(F.log2(F.count("*"))).alias("magnitude")
+        rank = F.struct(magnitude, F.xxhash64("source", F.lit(level)).alias("hash"), "source")
+        neighbours = lookup(directed, directed.groupBy("source").agg(rank).toDF("target", "rank"), ["target"])
+        merged = materialize(neighbours.groupBy("source").agg(F.greatest(rank, F.max("rank"))["source"]).toDF("person", "label"))
         merges.append(merged)
         for end in ("a", "b"):
             links = lookup(links, merged.toDF(end, "label"), [end]).drop(end).withColumnRenamed("label", end)

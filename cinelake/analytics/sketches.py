@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.analytics.films import known_genres
-from cinelake.functions.text import words
 from cinelake.operators.relational import lookup
-from cinelake.operators.reviews import has_named_author, has_text, is_favourable
+from cinelake.operators.reviews import distinct_reviews, has_named_author, has_text, without_text
 
 # 2^14 registers give a standard error of 0.8%, and small counts are all but exact.
 DISTINCT_SKETCH_BITS = 14
 # A quantile's rank is off by at most a thousandth of its group.
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# With this many counters a word's count is too high by at most 0.03% of all words.
-WORD_COUNTERS = 12_000
 
 
 def distinct_authors_by_genre(review: DataFrame, genre: DataFrame, movie_genre: DataFrame) -> DataFrame:
@@ -37,38 +32,20 @@ def distinct_authors_by_genre(review: DataFrame, genre: DataFrame, movie_genre:
     )
 
 
-def review_quantiles(review: DataFrame) -> DataFrame:
-    """Per film, the exact range and estimated quantiles of text length, rating and helpful votes."""
-    metrics = {
-        "text_length": F.when(has_text(), F.length("review_text")).cast("double"),
-        "rating": F.col("rating"),
-        "helpful": F.col("helpful"),
-    }
+def review_quantiles(sightings: DataFrame) -> DataFrame:
+    """Per film, the exact range and estimated quantiles of its distinct reviews' length, rating and helpful votes."""
+    length = F.when(has_text(), F.length("review_text")).cast("double")
+    review = distinct_reviews(without_text(sightings.withColumn("text_length", length)))
 
-    def summary(name: str, value: Column) -> Column:
-        estimates = F.percentile_approx(value, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    def summary(metric: str) -> Column:
+        estimates = F.percentile_approx(metric, list(QUANTILES.values()), QUANTILE_ACCURACY)
         return F.struct(
-            F.lit(name).alias("metric"),
-            F.count(value).alias("n_values"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
+            F.lit(metric).alias("metric"),
+            F.count(metric).alias("n_values"),
+            F.min(metric).alias("min_value"),
+            F.max(metric).alias("max_value"),
             *(estimates[at].alias(quantile) for at, quantile in enumerate(QUANTILES)),
         )
 
-    films = review.groupBy("movie_id").agg(F.array(*(summary(*metric) for metric in metrics.items())).alias("summaries"))
+    films = review.groupBy("movie_id").agg(F.array(*map(summary, ("text_length", "rating", "helpful"))).alias("summaries"))
     return films.select("movie_id", F.inline("summaries")).where(F.col("n_values") > 0)
-
-
-def frequent_words(current: DataFrame, min_share: float = 0.0015) -> DataFrame:
-    """The words estimated to make up `min_share` of favourable or of unfavourable review text."""
-    sentiment = F.when(is_favourable(), "positive").when(~is_favourable(), "negative")
-    occurrences = current.where(has_text() & sentiment.isNotNull()).select(
-        sentiment.alias("sentiment"), F.explode(words(F.col("review_text"))).alias("word")
-    )
-    # No more words than this can each reach the share.
-    most = math.ceil(2 / min_share)
-    sketched = occurrences.groupBy("sentiment").agg(
-        F.count("*").alias("n_words"), F.expr(f"approx_top_k(word, {most}, {max(most, WORD_COUNTERS)})").alias("top")
-    )
-    counted = sketched.select("sentiment", F.inline("top").alias("word", "n_occurrences"), "n_words")
-    return counted.where(F.col("n_occurrences") >= min_share * F.col("n_words"))

@@ -14,4 +14,5 @@ DEGREE_ADVERB = (
 )
 WORD_START = r"(?<!\p{L})"
 WORD_END = r"(?!\p{L})"
-NEGATION = rf"(?:{WORD_START}{NEGATOR}|{CONTRACTED_NOT}){WORD_END}"
+# The look-ahead lists the negators' first letters, which lets a search pass over most characters quickly.
+NEGATION = rf"(?=[nhbs])(?:{WORD_START}{NEGATOR}|{CONTRACTED_NOT}){WORD_END}"

@@ -1,35 +1,30 @@
-"""Cutting raw strings out of HTML pages: the only Python that runs per row.
+"""Cutting raw strings out of a batch of HTML pages with Arrow kernels.
 
-Built-in expressions cannot pair nested tags, so this helper does that and no more. Choosing a
-layout, filling defaults and typing values are Spark expressions over what it returns.
+Spark's built-in expressions cannot pair nested tags, so this helper does that and no more.
+Choosing a layout, filling defaults and typing values are Spark expressions over its output.
 """
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
-from functools import lru_cache, partial
+from collections.abc import Mapping, Sequence
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
-# The HTML elements that have no end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\Z)"""
-_MARKUP = re.compile(
-    rf"""(<(?:
-        !--.*?(?:-->|\Z)
-      | script(?=[\s/>]){_TAG_REST}.*?(?:</script\s*>|\Z)
-      | style(?=[\s/>]){_TAG_REST}.*?(?:</style\s*>|\Z)
-      | /?[a-z]{_TAG_REST}
-      | [!?][^>]*+(?:>|\Z)
-    ))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
-_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+# The HTML elements that have no end tag, and the two whose content is code rather than text.
+VOID_TAGS = "area base br col embed hr img input link meta param source track wbr".split()
+CODE_TAGS = ["script", "style"]
+
+_VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)"""
+_TAG_REST = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*(?:>|$)"""
+_CODE = "|".join(rf"{tag}(?:>|[\s/]{_TAG_REST}).*?(?:</{tag}\s*>|$)" for tag in CODE_TAGS)
+_MARKUP = rf"(?is)<(?:!--.*?(?:-->|$)|{_CODE}|/?[a-z]{_TAG_REST}|[!?][^>]*(?:>|$))"
+# A byte that valid UTF-8 never holds.
+_CUT = b"\xff"
 
 
 class Selector(NamedTuple):
@@ -48,96 +43,117 @@ class Field(NamedTuple):
     take: str = "stripped_text"
 
 
-def _attributes(tag: str) -> dict[str, str]:
-    pairs = _ATTRIBUTE.findall(tag, _TAG_NAME.match(tag).end())
-    return {name.lower(): unescape("".join(value)) for name, *value in reversed(pairs)}
-
-
-def _fits(selector: Selector, attributes: Mapping[str, str]) -> bool:
-    has_classes = set(selector.classes.split()) <= set(attributes.get("class", "").split())
-    return has_classes and (selector.attribute is None or selector.attribute in attributes.items())
-
-
-def _describe(selectors: list[Selector], tag: str) -> tuple[str | None, bool, bool, list]:
-    """A tag's name, whether it opens and closes an element, and its (selector, ancestor) numbers."""
-    named = _TAG_NAME.match(tag)
-    name = named[2].lower() if named and tag.endswith(">") else None
-    if name is None or name in VOID_TAGS or name in ("script", "style"):
-        return None, False, False, []
-    if named[1]:
-        return name, False, True, []
-    candidates = [selector for selector in selectors if selector.tag == name]
-    attributes = _attributes(tag) if candidates else {}
-    matches = [
-        (selectors.index(selector), selectors.index(selector.inside) if selector.inside else None)
-        for selector in candidates
-        if _fits(selector, attributes)
-    ]
-    return name, True, tag.endswith("/>") and _ATTRIBUTE.sub("", tag).endswith("/>"), matches
-
-
-def _locate(pieces: list[str], describe: Callable) -> tuple[dict[int, list[int]], dict[int, int]]:
-    """Where each selector's elements start in `pieces`, and where the closed ones end."""
-    starts, ends, depth = defaultdict(list), {}, defaultdict(int)
-    open_names, open_matches = [], []
-    for at, (name, opens, closes, matches) in zip(range(1, len(pieces), 2), map(describe, pieces[1::2])):
-        if opens:
-            for selector, ancestor in matches:
-                if ancestor is None or depth[ancestor] > (starts[ancestor][-1:] == [at]):
-                    starts[selector].append(at)
-                    depth[selector] += 1
-                    open_matches.append((len(open_names), selector, at))
-            open_names.append(name)
-        if closes and open_names and (open_names[-1] == name or name in open_names):
-            while open_names.pop() != name:
-                pass
-            while open_matches and open_matches[-1][0] >= len(open_names):
-                _, selector, start = open_matches.pop()
-                depth[selector] -= 1
-                ends[start] = at
-    return starts, ends
-
-
-def _take(pieces: list[str], start: int, end: int, take: str) -> str | None:
-    if take == "stripped_text":
-        return "".join([unescape(node).strip() for node in pieces[start + 1 : end : 2]])
-    if take == "text":
-        return "".join(map(unescape, pieces[start + 1 : end : 2]))
-    return _attributes(pieces[start]).get(take)
-
-
-def page_reader(
-    blocks: Iterable[Selector], block_fields: Iterable[Field], page_fields: Iterable[Field]
-) -> Callable[[str | None], tuple]:
-    """A function from a page to its page fields followed by one tuple of fields per block.
-
-    The blocks are the matches of the first of `blocks` that has any. An absent element gives
-    None. Comments, scripts and styles are not text, and an unclosed element ends with its parent.
+def _flags(condition: pa.Array) -> np.ndarray:
+    return condition.fill_null(False).to_numpy(zero_copy_only=False)
+
+
+def _decoded(texts: pa.Array) -> pa.Array:
+    escaped = _flags(pc.match_substring(texts, "&"))
+    return pc.replace_with_mask(texts, escaped, pa.array(map(unescape, texts.filter(escaped).to_pylist()), texts.type))
+
+
+def _attribute(tags: pa.Array, name: str) -> pa.Array:
+    earlier = r"""(?:[^=]|=\s*(?:"[^"]*"|'[^']*'|[^\s"']))*?"""
+    found = pc.extract_regex(tags, rf"(?is)^{earlier}[\s/]{name}\s*=\s*(?P<value>{_VALUE})")
+    return _decoded(pc.replace_substring_regex(pc.struct_field(found, 0), r"""(?s)^["'](.*).$""", r"\1"))
+
+
+def _element_ends(names: np.ndarray, steps: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each tag, where the element that it opens ends. An unclosed one ends with its parent.
+
+    `steps` is 1 for a start tag, -1 for an end tag and 0 for other markup; `bounds` delimits pages.
+    """
+    page_ends = np.repeat(bounds[1:], np.diff(bounds))
+    ends = np.where(steps > 0, page_ends, np.arange(len(steps)))
+    ends[bounds[:-1]] = bounds[1:]
+    # Innermost elements are paired off in bulk, which leaves next to nothing of well-formed pages.
+    rest, before = np.flatnonzero(steps), np.inf
+    while len(rest) < 0.99 * before:
+        one, other, before = rest[:-1], rest[1:], len(rest)
+        pairs = np.flatnonzero((steps[one] > steps[other]) & (names[one] == names[other]) & (other < page_ends[one]))
+        ends[one[pairs]] = other[pairs]
+        rest = np.delete(rest, np.append(pairs, pairs + 1))
+    for _, tags in groupby(rest, key=page_ends.item):
+        unclosed = []
+        for at in tags:
+            if steps[at] > 0:
+                unclosed.append(at)
+                continue
+            depths = (depth for depth in reversed(range(len(unclosed))) if names[unclosed[depth]] == names[at])
+            depth = next(depths, len(unclosed))
+            ends[unclosed[depth:]] = at
+            del unclosed[depth:]
+    return ends
+
+
+class _Pages:
+    """Pages as one sequence of tags, each followed by a text. An empty tag opens each page.
+
+    Pages repeat the same few tags, so names and attributes are read from the distinct ones only.
+    """
+
+    def __init__(self, html: pa.Array):
+        marked = pc.replace_substring_regex(html.fill_null("").cast(pa.binary()), _MARKUP, _CUT + rb"\0" + _CUT)
+        split = pc.split_pattern(pc.binary_replace_slice(marked, 0, 0, _CUT), _CUT)
+        self.pieces, self.bounds = split.values.view(pa.string()), split.offsets.to_numpy() // 2
+        tags = self.pieces[::2].dictionary_encode()
+        self.distinct, self.codes = tags.dictionary, tags.indices.to_numpy()
+
+        parts = pc.extract_regex(self.distinct, r"^<(?P<slash>/?)(?P<name>[a-zA-Z][^\s/>]*)")
+        self.names = pc.ascii_lower(pc.struct_field(parts, "name")).fill_null("")
+        childless = _flags(pc.is_in(self.names, pa.array(["", *VOID_TAGS, *CODE_TAGS])))
+        childless |= _flags(pc.match_substring_regex(self.distinct, r"""(^<\w+|[\s"'])/>$"""))
+        self.opens = _flags(pc.equal(pc.struct_field(parts, "slash"), "")) & _flags(pc.ends_with(self.distinct, ">"))
+        steps = np.select([childless, self.opens], [0, 1], -1)
+        name_codes = self.names.dictionary_encode().indices.to_numpy()
+        self.ends = _element_ends(name_codes[self.codes], steps[self.codes], self.bounds)
+
+    def find(self, selector: Selector) -> np.ndarray:
+        """The positions of the tags that open the selector's elements."""
+        fitting = np.flatnonzero(self.opens & _flags(pc.equal(self.names, selector.tag)))
+        tests = [("class", rf"(^|\s)\Q{name}\E(\s|$)") for name in selector.classes.split()]
+        tests += [(selector.attribute[0], rf"^\Q{selector.attribute[1]}\E$")] if selector.attribute else []
+        for name, pattern in tests:
+            fitting = fitting[_flags(pc.match_substring_regex(_attribute(self.distinct.take(fitting), name), pattern))]
+        found = np.flatnonzero(np.isin(np.arange(len(self.distinct)), fitting)[self.codes])
+        if selector.inside:
+            ancestors = self.find(selector.inside)
+            reach = np.maximum.accumulate(np.append(0, self.ends[ancestors]))
+            found = found[found < reach[np.searchsorted(ancestors, found)]]
+        return found
+
+    def first_within(self, parents: np.ndarray, field: Field) -> pa.Array:
+        """The field's value in each parent element, or null where it has no such element."""
+        candidates = np.append(self.find(field.selector), len(self.codes))
+        first = candidates[np.searchsorted(candidates, parents, side="right")]
+        present = first < self.ends[parents]
+        return self._take(first[present], field.take).take(pa.array(present.cumsum() - 1, mask=~present))
+
+    def _take(self, starts: np.ndarray, take: str) -> pa.Array:
+        if take not in ("text", "stripped_text"):
+            return _attribute(self.distinct.take(self.codes[starts]), take)
+        sizes = self.ends[starts] - starts
+        offsets = np.append(0, sizes.cumsum())
+        inner = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+        nodes = _decoded(self.pieces.take(2 * inner + 1))
+        nodes = pc.utf8_trim_whitespace(nodes) if take == "stripped_text" else nodes
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, nodes), "")
+
+
+def read_fields(
+    html: pa.Array, blocks: Sequence[Selector], block_fields: Mapping[str, Field], page_fields: Mapping[str, Field]
+) -> list[pa.Array]:
+    """A column per page field, then a column that lists the fields of each page's blocks.
+
+    A page's blocks are the matches of the first of `blocks` that it has any of. Comments, scripts
+    and styles are not text. The pages must be valid UTF-8.
     """
-    wanted = [*blocks, *(field.selector for field in (*block_fields, *page_fields))]
-    selectors = list({*wanted, *(selector.inside for selector in wanted if selector.inside)})
-    # Pages repeat the same few tags, so nearly every tag is described from this cache.
-    describe = lru_cache(maxsize=2048)(partial(_describe, selectors))
-    block_kinds = [selectors.index(selector) for selector in blocks]
-    per_block = [(selectors.index(field.selector), field.take) for field in block_fields]
-    per_page = [(selectors.index(field.selector), field.take) for field in page_fields]
-
-    def read(html: str | None) -> tuple:
-        # Text sits at the even indexes and markup at the odd ones.
-        pieces = _MARKUP.split(html or "")
-        starts, ends = _locate(pieces, describe)
-
-        def values(fields: list[tuple[int, str]], after: int) -> Iterable[str | None]:
-            before = ends.get(after, len(pieces))
-            for selector, take in fields:
-                found = starts[selector]
-                first = bisect_right(found, after)
-                if first < len(found) and found[first] < before:
-                    yield _take(pieces, found[first], ends.get(found[first], before), take)
-                else:
-                    yield None
-
-        block_starts = next((starts[kind] for kind in block_kinds if starts[kind]), [])
-        return *values(per_page, 0), [tuple(values(per_block, start)) for start in block_starts]
-
-    return read
+    pages = _Pages(html)
+    starts = np.empty(0, dtype=np.int64)
+    for selector in blocks:
+        found, unserved = pages.find(selector), np.diff(np.searchsorted(starts, pages.bounds)) == 0
+        starts = np.sort(np.append(starts, found[unserved[np.searchsorted(pages.bounds, found) - 1]]))
+    values = [pages.first_within(starts, field) for field in block_fields.values()]
+    records = pa.StructArray.from_arrays(values, names=list(block_fields))
+    per_page = [pages.first_within(pages.bounds[:-1], field) for field in page_fields.values()]
+    return [*per_page, pa.ListArray.from_arrays(np.searchsorted(starts, pages.bounds), records)]

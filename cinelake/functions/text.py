@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Where the metadata API serves posters, and what its gender codes 0 to 3 mean.
@@ -37,8 +40,20 @@ def gender_name(code: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The maximal runs of Unicode letters, lower-cased, in order."""
-    # Letters are picked out first, because lower-casing can produce marks that are not letters.
-    return F.array_remove(F.split(F.lower(F.regexp_replace(text, r"[^\p{L} ]+", " ")), " "), "")
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), F.lower)
+
+
+def lower_letters(text: Column) -> Column:
+    """Lower-case text with the same runs of letters: plain `lower` turns İ into i and a mark."""
+    return F.lower(F.replace(text, F.lit("İ"), F.lit("ı")))
+
+
+def count_words(lowered: Column, wanted: Iterable[str]) -> Column:
+    """How many whole words of lower-case text are among `wanted`; 0 for null."""
+    # A pattern that starts with a literal is searched by skipping ahead, so one pattern per word
+    # is several times faster than one alternation that has to be tried at every character.
+    patterns = [rf"{word}(?<!\p{{L}}{word})(?!\p{{L}})" for word in sorted(set(map(re.escape, wanted)))]
+    return F.coalesce(sum((F.regexp_count(lowered, F.lit(pattern)) for pattern in patterns), F.lit(0)), F.lit(0))
 
 
 def sentences(text: Column) -> Column:
@@ -46,12 +61,16 @@ def sentences(text: Column) -> Column:
     return F.split(text, r"[.!?\n]+")
 
 
-def digest(*columns: str) -> Column:
-    """A 32-byte SHA-256 that stands in for the columns' values when rows are compared.
+def digest(rows: DataFrame, *columns: str) -> Column:
+    """A 32-byte SHA-256 that stands in for some text, number and date columns when rows are compared.
 
-    Each value is prefixed with its length, so nulls, empty strings and text shifted between
+    Texts are prefixed with their length, so nulls, empty strings and text shifted between
     neighbouring columns all give different digests.
     """
-    texts = [f"CAST(`{name}` AS STRING)" for name in columns]
-    encoded = ", ".join(f"coalesce(octet_length({text}), -1), {text}" for text in texts)
-    return F.expr(f"unhex(sha2(concat_ws(':', {encoded}), 256))")
+    encodings = {
+        "string": "coalesce(octet_length({0}), -1), {0}",
+        "date": "coalesce(string(unix_date({0})), '')",
+    }
+    types = dict(rows.dtypes)
+    parts = [encodings.get(types[name], "coalesce(string({0}), '')").format(f"`{name}`") for name in columns]
+    return F.expr(f"unhex(sha2(concat_ws(':', {', '.join(parts)}), 256))")

@@ -26,7 +26,6 @@ from cinelake.functions.grammar import (
     WORD_START,
 )
 from cinelake.functions.numbers import plain_decimal
-from cinelake.functions.text import digest
 from cinelake.models.ratings import HIGHEST_RATING, LOWEST_RATING
 from cinelake.operators.relational import lookup
 from cinelake.operators.reviews import entries
@@ -110,11 +109,16 @@ def opinion_triples(current: DataFrame) -> DataFrame:
 
 
 def group_similar(similarity: np.ndarray) -> list[list[int]]:
-    """Average-linkage clustering: merge the two most similar groups while their mean similarity is positive."""
+    """Average-linkage clustering that finds the number of groups by itself.
+
+    Groups merge while their mean similarity is positive and above a quarter of that between a
+    typical item and its nearest neighbour.
+    """
     groups = {item: [item] for item in range(len(similarity))}
     linkage = similarity.astype(float)
     np.fill_diagonal(linkage, -np.inf)
-    while linkage.size and linkage.max() > 0:
+    threshold = max(np.median(linkage.max(axis=1)) / 4, 0) if groups else 0
+    while len(groups) > 1 and linkage.max() > threshold:
         kept, merged = sorted(np.unravel_index(linkage.argmax(), linkage.shape))
         sizes = [len(groups[kept]), len(groups[merged])]
         linkage[kept] = linkage[:, kept] = np.average(linkage[[kept, merged]], axis=0, weights=sizes)
@@ -153,8 +157,7 @@ def discover_aspects(documents: DataFrame, min_share: float = 0.001) -> DataFram
     rest, so is the soundtrack. `cohesion` is a term's mean correlation with the others of its
     aspect. A term needs `min_share` of all judgements, so the model holds at most `1 / min_share`.
     """
-    identity = digest("imdb_id", "author", "review_date", "review_summary", "review_text", "rating")
-    reviews = entries(documents, "imdb_id").withColumn("identity", identity).dropDuplicates(["identity"])
+    reviews = entries(documents, "imdb_id").drop("pos", "helpful", "not_helpful").distinct()
     stated = materialize(stated_opinions(reviews.withColumn("rating", plain_decimal(F.col("rating"))), "imdb_id"))
     verdicts = materialize(
         _weighed(stated, opinion_lexicon(stated))

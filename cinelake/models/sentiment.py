@@ -11,9 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.analytics.audience import ASPECT_WORDS, AspectWords, mentioned_aspects
+from cinelake.analytics.audience import ASPECT_WORDS, AspectWords
 from cinelake.functions.grammar import DEGREE_ADVERB, LINKING_VERB, NEGATION, WORD_END
-from cinelake.functions.text import sentences
+from cinelake.functions.text import count_words, lower_letters, sentences
 from cinelake.operators.reviews import is_favourable
 from cinelake.sources import files
 from cinelake.sources.workspace import materialize
@@ -82,15 +82,15 @@ def review_texts(current: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFram
 
 def aspect_texts(current: DataFrame, cutoff: date = TRAINING_CUTOFF, aspect_words: AspectWords = ASPECT_WORDS) -> DataFrame:
     """One labelled `text` per review and aspect that it mentions: the sentences that do so."""
+    split = _labelled(current, cutoff, sentences(lower_letters(F.col("review_text"))).alias("sentences"))
 
-    def tag(sentence: Column) -> Column:
-        return F.struct(sentence.alias("text"), mentioned_aspects(sentence, aspect_words).alias("aspects"))
+    def passage(aspect: str) -> Column:
+        relevant = F.filter("sentences", lambda sentence: count_words(sentence, aspect_words[aspect]) > 0)
+        return F.struct(F.lit(aspect).alias("aspect"), relevant.alias("relevant"))
 
-    tagged = _labelled(current, cutoff, F.transform(sentences(F.col("review_text")), tag).alias("sentences"))
-    per_aspect = tagged.withColumn("aspect", F.explode_outer(F.array_distinct(F.flatten("sentences.aspects"))))
-    relevant = F.filter("sentences", lambda sentence: F.array_contains(sentence["aspects"], F.col("aspect")))
-    passages = per_aspect.where(F.col("aspect").isNotNull()).withColumn("sentences", relevant["text"])
-    return passages.withColumns({"n_sentences": F.size("sentences"), "text": F.array_join("sentences", "\n")}).drop("sentences")
+    passages = split.select("*", F.inline(F.array(*map(passage, aspect_words)))).where(F.size("relevant") > 0)
+    joined = passages.withColumns({"n_sentences": F.size("relevant"), "text": F.array_join("relevant", "\n")})
+    return joined.drop("sentences", "relevant")
 
 
 def train_and_score(texts: DataFrame, model_path: str) -> DataFrame:

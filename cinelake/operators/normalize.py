@@ -17,7 +17,7 @@ from cinelake.functions.numbers import nan_to_null
 from cinelake.functions.text import blank_to_null, gender_name, poster_url
 from cinelake.operators import reviews
 from cinelake.operators.constraints import typed_columns
-from cinelake.operators.relational import first_per_key
+from cinelake.operators.relational import first_per_key, last_per_key
 
 
 def _first_documents(documents: DataFrame, *order: str) -> DataFrame:
@@ -47,6 +47,12 @@ def draft_movie(documents: DataFrame) -> DataFrame:
     return clean_movies(_first_documents(documents))
 
 
+def newest_movies(documents: DataFrame) -> DataFrame:
+    """The typed movie table from each film's last document of the latest run that has one."""
+    newest = last_per_key(documents.where(F.col("id").isNotNull()), ["id"], "run_date", "ingest_seq")
+    return clean_movies(newest).select(*typed_columns(schemas.MOVIE))
+
+
 def draft_movie_genre(documents: DataFrame) -> DataFrame:
     """The distinct links between films and genres over all versions of each film."""
     links = documents.select(F.col("id").alias("movie_id"), F.explode("genres").alias("genre"))
@@ -109,14 +115,25 @@ class StagedBatch:
     def sightings(self) -> DataFrame:
         return reviews.sightings(self.collection("movie_reviews"), self.film_ids)
 
+    def reviewed_films(self) -> DataFrame:
+        """The `movie_id` of every film that the batch has a review document for."""
+        reviewed = self.collection("movie_reviews").select("imdb_id").distinct()
+        return self.film_ids.join(reviewed, "imdb_id").select("movie_id").distinct()
+
     def unresolved(self) -> DataFrame:
         return reviews.unresolved(self.collection("movie_reviews"), self.film_ids)
 
     def draft(self, name: str) -> DataFrame:
         if name == "review":
-            return reviews.distinct_reviews(self.sightings())
+            return reviews.keyed_reviews(self.sightings())
         return DRAFTS[name](self.collection(schemas.TABLES[name].collection))
 
     def table(self, name: str) -> DataFrame:
         """The named table in its declared types, before any row is rejected."""
+        if name == "review":
+            return reviews.distinct_reviews(self.sightings())
         return self.draft(name).select(*typed_columns(schemas.TABLES[name]))
+
+    def facts(self, name: str) -> DataFrame:
+        """As `table`, but reviews come without their text, which then is never shuffled."""
+        return reviews.distinct_reviews(reviews.without_text(self.sightings())) if name == "review" else self.table(name)

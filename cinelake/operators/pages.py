@@ -7,11 +7,11 @@ from collections.abc import Iterator, Mapping, Sequence
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cinelake.functions import markup
-from cinelake.functions.markup import Field, Selector, page_reader
+from cinelake.functions.markup import Field, Selector, read_fields
 from cinelake.schemas import TEXT, record
 
 # The helper travels with its tasks, so executors need no copy of this package.
@@ -30,15 +30,13 @@ def scan_pages(
     """
     page_fields = page_fields or {}
     block_type = record(**dict.fromkeys(block_fields, TEXT))
-    found = record(**dict.fromkeys(page_fields, TEXT), blocks=ArrayType(block_type))
-    found_type = to_arrow_type(found)
-    schema = record(pages.drop("html").schema, found)
+    schema = record(pages.drop("html").schema, **dict.fromkeys(page_fields, TEXT), blocks=ArrayType(block_type))
     names = schema.names
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = page_reader(blocks, block_fields.values(), page_fields.values())
         for batch in batches:
-            values = pa.array([read(html.as_py()) for html in batch["html"]], found_type)
-            yield pa.record_batch(batch.drop_columns("html").columns + values.flatten(), names=names)
+            found = read_fields(batch["html"], blocks, block_fields, page_fields)
+            yield pa.record_batch(batch.drop_columns("html").columns + found, names=names)
 
-    return pages.mapInArrow(scan, schema)
+    # A page that was cut inside a character must not fail the batch that it is in.
+    return pages.withColumn("html", F.make_valid_utf8("html")).mapInArrow(scan, schema)

@@ -1,7 +1,7 @@
 """Resolving, flattening, merging and ordering staged review documents.
 
-Review text is most of the data, so these operators compare reviews by a digest and move the text
-itself only when the result holds it.
+Review text is most of the data. It is shuffled at most once, and only when the result holds it;
+otherwise reviews are compared by a digest.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from cinelake.functions.text import digest
 from cinelake.operators.relational import lookup, number_rows, union_all
 from cinelake.schemas import PLACEHOLDERS, REVIEW_FIELDS
 
+PROSE = ("review_summary", "review_text")
+# What may differ between two sightings of one review.
+SIGHTING = ("ingest_seq", "pos", "rating", "helpful", "not_helpful")
 UNRESOLVED = schemas.record(schemas.COLLECTIONS["movie_reviews"], reason=schemas.TEXT)
 
 
@@ -90,17 +93,35 @@ def sightings(documents: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
+def without_text(seen: DataFrame) -> DataFrame:
+    """Sightings whose summary and text are replaced by a digest, for work that only tells them apart."""
+    return seen.withColumn("text_digest", digest(seen, *PROSE)).drop(*PROSE)
+
+
 def distinct_reviews(seen: DataFrame) -> DataFrame:
-    """Sightings without repeats, each with the `digest` of its columns; changed votes make a new row."""
+    """Sightings without repeats; changed votes make another row."""
+    return seen.drop("ingest_seq", "pos").distinct()
+
+
+def keyed_reviews(seen: DataFrame) -> DataFrame:
+    """As `distinct_reviews`, with the `digest` by which stored reviews are recognised.
+
+    The result is partitioned by digest, so comparing it with stored digests moves no text again.
+    """
     columns = schemas.REVIEW.columns
-    return seen.select(*columns, digest(*columns).alias("digest")).dropDuplicates(["digest"])
+    return seen.select(*columns, digest(seen, *columns).alias("digest")).dropDuplicates(["digest"])
 
 
 def latest_versions(seen: DataFrame) -> DataFrame:
-    """One row per review: its newest sighting, whatever became of its votes, and `n_sightings`."""
-    identity = digest("movie_id", "author", "date", "review_summary", "review_text")
-    newest = [F.expr(f"max_by(`{name}`, struct(ingest_seq, -pos)) AS `{name}`") for name in seen.columns]
-    return seen.groupBy(identity.alias("identity")).agg(*newest, F.count("*").alias("n_sightings")).drop("identity")
+    """One row per review: its newest sighting, whatever became of its votes, and `n_sightings`.
+
+    Every column but those in `SIGHTING` identifies the review.
+    """
+    identity = [name for name in seen.columns if name not in SIGHTING]
+    newest = F.max(F.struct("ingest_seq", (-F.col("pos")).alias("nearest_top"), *SIGHTING[1:]))
+    # The leading hash lets Spark's sort tell most rows apart without comparing their text.
+    grouped = seen.groupBy(F.xxhash64(*identity), *identity).agg(newest.alias("newest"), F.count("*").alias("n_sightings"))
+    return grouped.select(*(f"newest.{name}" if name in SIGHTING else name for name in seen.columns), "n_sightings")
 
 
 def newest_first(documents: DataFrame) -> DataFrame:
@@ -120,7 +141,7 @@ def merge_documents(documents: DataFrame) -> DataFrame:
     everything = entries(documents, "imdb_id", "ingest_seq")
     openers = documents.groupBy("imdb_id").agg(F.min("ingest_seq").alias("opener"))
     flagged = entries(lookup(documents, openers, ["imdb_id"]), "imdb_id", "ingest_seq", "opener")
-    values = flagged.groupBy("imdb_id", digest(*REVIEW_FIELDS)).agg(
+    values = flagged.groupBy(digest(flagged, *REVIEW_FIELDS), "imdb_id").agg(
         F.min(F.struct("ingest_seq", "pos")).alias("first"),
         # At most one document's positions are collected.
         F.collect_list(F.when(F.col("ingest_seq") == F.col("opener"), F.col("pos"))).alias("in_opener"),

@@ -7,9 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators.constraints import typed_columns
-from cinelake.operators.normalize import clean_movies
-from cinelake.operators.relational import last_per_key
+from cinelake.operators.normalize import newest_movies
 from cinelake.schemas import DATE, LONG, MOVIE, record
 from cinelake.sources.inputs import of_runs
 from cinelake.sources.store import TableStore
@@ -33,8 +31,7 @@ class CurrentMovies:
         label = f"merge-{run}"
         if self.store.has(label):
             return
-        documents = last_per_key(of_runs(details, [run]).where(F.col("id").isNotNull()), ["id"], "ingest_seq")
-        delivered = clean_movies(documents).select(*typed_columns(MOVIE))
+        delivered = newest_movies(of_runs(details, [run]))
         delivered = delivered.withColumns({"first_run": F.lit(run), "last_run": F.lit(run), "n_runs": F.lit(1)})
         merged = (
             self.read()

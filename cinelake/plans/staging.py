@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,12 @@ from cinelake.schemas import DATE, INT, LONG, TEXT, record
 from cinelake.session import in_parallel
 from cinelake.sources.inputs import InputFolder, of_runs, run_dates, small_table
 from cinelake.sources.store import Change, TableStore
-from cinelake.sources.workspace import materialize
+from cinelake.sources.workspace import Scratch
 
 REPORTS = {
-    "skipped_titles": record(run_date=DATE, imdb_id=TEXT, tmdb_id=LONG, listed_title=TEXT, n_entries=LONG, outcome=TEXT),
+    "skipped_titles": record(
+        run_date=DATE, imdb_id=TEXT, tmdb_id=LONG, listed_title=TEXT, n_entries=LONG, outcome=TEXT
+    ),
     "failed_requests": record(
         run_date=DATE, endpoint=TEXT, request_key=TEXT, outcome=TEXT, n_responses=LONG, last_status=INT
     ),
@@ -51,7 +53,7 @@ class Staging:
             rows = of_runs(tables[name], runs).to(self.store.schema(name))
             return self.store.write_split(name, rows.withColumn("run", F.col("run_date")), by="run")
 
-        written = dict(zip(tables, in_parallel(self.spark, write, tables)))
+        written = dict(zip(tables, in_parallel(self.spark, (partial(write, name) for name in tables))))
         for run in runs:
             self.store.commit(f"{feed}/{run}", [Change(name, folders[str(run)]) for name, folders in written.items()])
 
@@ -77,35 +79,32 @@ class Staging:
         return expected.join(counts, ["run_date", "collection"], "left").fillna(0)
 
 
-@dataclass(frozen=True)
 class ParsedRuns:
-    """The captures of some runs, with their HTML parsed once for every step that needs it."""
-
-    runs: list[date]
-    entries: DataFrame
-    pages: DataFrame
-    responses: DataFrame
-
-    @classmethod
-    def of(cls, captures: InputFolder, listing_pages: DataFrame, runs: list[date]) -> ParsedRuns:
-        entries = listings.listing_entries(of_runs(listing_pages, runs))
-        pages = review_pages.last_of_run(review_pages.read_pages(of_runs(captures.read_spread("review_pages"), runs)))
-        parsed = in_parallel(captures.spark, materialize, [entries, pages])
-        return cls(runs, *parsed, of_runs(captures.read("api_responses"), runs))
-
-
-def stage_parsed(parsed: ParsedRuns, staging: Staging, feed: str) -> None:
-    """Stage the listed films of parsed runs, and report the titles and requests that were lost."""
-    if not staging.pending(feed, parsed.runs):
-        return
-    titles = materialize(ingest.title_outcomes(parsed.entries, parsed.responses))
-    films = ingest.ingested(titles)
-    credits = materialize(ingest.film_credits(films, parsed.responses))
-    reports = {
-        "skipped_titles": titles.where(F.col("outcome") != ingest.INGESTED),
-        "failed_requests": request_outcomes(parsed.responses).where(F.col("outcome") != "ok"),
-    }
-    staging.add(feed, parsed.runs, ingest.collections(films, parsed.pages, credits, parsed.responses) | reports)
+    """The captures of some runs, with their HTML parsed once into `scratch` for every step that needs it."""
+
+    def __init__(self, captures: InputFolder, listing_pages: DataFrame, runs: list[date], scratch: Scratch):
+        self.runs, self.scratch = runs, scratch
+        self.responses = of_runs(captures.read("api_responses"), runs)
+
+        def parse_review_pages() -> None:
+            read = review_pages.read_pages(of_runs(captures.read_spread("review_pages"), runs))
+            self.pages = scratch.materialize(review_pages.last_of_run(read))
+
+        def follow_listings() -> None:
+            self.entries = scratch.materialize(listings.listing_entries(of_runs(listing_pages, runs)))
+            self.titles = scratch.materialize(ingest.title_outcomes(self.entries, self.responses))
+            self.credits = scratch.materialize(ingest.film_credits(ingest.ingested(self.titles), self.responses))
+
+        in_parallel(captures.spark, [parse_review_pages, follow_listings])
+
+    def stage(self, staging: Staging, feed: str) -> None:
+        """Stage the listed films, and report the titles and requests that were lost."""
+        documents = ingest.collections(ingest.ingested(self.titles), self.pages, self.credits, self.responses)
+        reports = {
+            "skipped_titles": self.titles.where(F.col("outcome") != ingest.INGESTED),
+            "failed_requests": request_outcomes(self.responses).where(F.col("outcome") != "ok"),
+        }
+        staging.add(feed, self.runs, documents | reports)
 
 
 def stage_captures(captures: InputFolder, listing_pages: DataFrame, staging: Staging, feed: str) -> list[date]:
@@ -113,5 +112,6 @@ def stage_captures(captures: InputFolder, listing_pages: DataFrame, staging: Sta
     runs = run_dates(listing_pages)
     pending = staging.pending(feed, runs)
     if pending:
-        stage_parsed(ParsedRuns.of(captures, listing_pages, pending), staging, feed)
+        with Scratch(captures.spark) as scratch:
+            ParsedRuns(captures, listing_pages, pending, scratch).stage(staging, feed)
     return runs

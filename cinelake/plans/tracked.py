@@ -45,11 +45,12 @@ class RefreshState:
 
     def _once(self, label: str, writes: list[Callable[[], Change]]) -> None:
         if not self.store.has(label):
-            self.store.commit(label, in_parallel(self.store.spark, lambda write: write(), writes))
+            self.store.commit(label, in_parallel(self.store.spark, writes))
 
     def adopt_id_map(self, entries: DataFrame) -> None:
         """Start from the id map that an earlier system kept."""
-        self._once("adopt-id-map", [partial(self.store.append, "id_map", entries.withColumn("origin", F.lit("stored")))])
+        adopted = entries.withColumn("origin", F.lit("stored"))
+        self._once("adopt-id-map", [partial(self.store.append, "id_map", adopted)])
 
     def adopt_cursors(self, cursors: DataFrame) -> None:
         """Start from the cursors that an earlier system kept; a film's last one counts."""
@@ -60,7 +61,11 @@ class RefreshState:
         self.store.commit("set-tracked", [self.store.replace("tracked", films)])
 
     def _id_map_write(self, selection: DataFrame) -> Callable[[], Change]:
-        return partial(self.store.append, "id_map", id_entries(selection).withColumn("origin", F.lit("selected")))
+        # A run selects a film at most once, so its day number orders a film's selections.
+        entries = selection.selectExpr(
+            "unix_date(run_date) AS ingest_seq", "run_date", "imdb_id", "tmdb_id AS id", "'selected' AS origin"
+        )
+        return partial(self.store.append, "id_map", entries)
 
     def extend_id_map(self, run: date, selection: DataFrame) -> None:
         """Add a run's selected films to the id map, once however often the run is replayed."""
@@ -78,8 +83,3 @@ class RefreshState:
     def rotate(self, run: date, selection: DataFrame) -> None:
         """Commit a run's rotation on its own; replaying the run changes nothing."""
         self._once(f"rotate-{run}", self.rotation_writes(run, selection))
-
-
-def id_entries(selection: DataFrame) -> DataFrame:
-    """Selected films as id map entries. A run selects a film once, so its day number orders them."""
-    return selection.select(F.unix_date("run_date").alias("ingest_seq"), "run_date", "imdb_id", F.col("tmdb_id").alias("id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 
@@ -14,11 +15,14 @@ from cinelake.operators.listings import trailing_week_pages
 from cinelake.operators.normalize import StagedBatch
 from cinelake.operators.relational import union_all
 from cinelake.operators.responses import crosswalk
-from cinelake.plans.staging import ParsedRuns, Staging, stage_parsed
+from cinelake.plans.staging import ParsedRuns, Staging
 from cinelake.plans.tracked import RefreshState
 from cinelake.plans.warehouse import Warehouse
+from cinelake.session import in_parallel
 from cinelake.sources.inputs import InputFolder, of_runs, run_dates
-from cinelake.sources.workspace import materialize
+from cinelake.sources.workspace import Scratch
+
+log = logging.getLogger(__name__)
 
 RELEASES_FEED = "weekly"
 REFRESH_FEED = "refresh"
@@ -43,8 +47,7 @@ class WeeklyUpdate:
         self.top, self.candidates = top, candidates
 
     def applied_runs(self) -> list[date]:
-        batches = {commit.notes.get("batch_id", "") for commit in self.warehouse.store.commits}
-        weekly = [batch for batch in batches if batch.startswith(BATCH_PREFIX) and self.warehouse.is_loaded(batch)]
+        weekly = [batch for batch in self.warehouse.loaded_batches() if batch.startswith(BATCH_PREFIX)]
         return sorted(date.fromisoformat(batch.removeprefix(BATCH_PREFIX)) for batch in weekly)
 
     def table_with_run(self, name: str) -> DataFrame:
@@ -69,29 +72,40 @@ class WeeklyUpdate:
 
     def run(self, run_date: date) -> None:
         """Apply one run. One that was applied before, or that is not a weekly run, changes nothing."""
-        self.catch_up([run_date])
+        if self.catch_up([run_date]):
+            raise ValueError(f"run {run_date} is older than an applied one; backfill its week instead")
 
-    def catch_up(self, runs: Iterable[date] | None = None) -> None:
-        """Apply the weekly runs among `runs`, by default all captured ones, oldest first.
+    def catch_up(self, runs: Iterable[date] | None = None) -> list[date]:
+        """Apply the new weekly runs among `runs`, by default all captured ones, oldest first.
 
-        What does not depend on stored state is parsed, staged and selected for all of them at once.
+        The state cannot go back in time, so runs older than the last applied one are left to a
+        backfill and returned.
         """
         pages = trailing_week_pages(self.captures.read_spread("listing_pages"))
         applied = self.applied_runs()
-        pending = [run for run in run_dates(pages if runs is None else of_runs(pages, runs)) if run not in applied]
-        if not pending:
-            return
-        if applied and pending[0] < applied[-1]:
-            raise ValueError(f"run {pending[0]} is older than the applied run {applied[-1]}; backfill its week instead")
-
-        parsed = ParsedRuns.of(self.captures, pages, pending)
-        stage_parsed(parsed, self.staging, RELEASES_FEED)
+        unapplied = [run for run in run_dates(pages if runs is None else of_runs(pages, runs)) if run not in applied]
+        overtaken = [run for run in unapplied if applied and run < applied[-1]]
+        if overtaken:
+            log.warning("Weekly runs passed over, which only a backfill can load: %s", ", ".join(map(str, overtaken)))
+        if len(overtaken) < len(unapplied):
+            self._apply_all(pages, unapplied[len(overtaken) :])
+        return overtaken
+
+    def _apply_all(self, pages: DataFrame, pending: list[date]) -> None:
+        """What does not depend on stored state is parsed, staged and selected for all runs at once."""
+        with Scratch(self.captures.spark) as scratch:
+            parsed = ParsedRuns(self.captures, pages, pending, scratch)
+            steps = [lambda: parsed.stage(self.staging, RELEASES_FEED), lambda: self._select(parsed)]
+            _, (selections, followed_pages) = in_parallel(self.captures.spark, steps)
+            for run in pending:
+                self._apply(run, of_runs(selections, [run]), of_runs(followed_pages, [run]))
+
+    def _select(self, parsed: ParsedRuns) -> tuple[DataFrame, DataFrame]:
+        """Every run's selection with its cursors, and the pages of films that are or will be tracked."""
         selected = tracking.select_top(parsed.entries, crosswalk(parsed.responses), self.top, self.candidates)
-        selections = materialize(tracking.with_cursors(selected, parsed.pages))
+        selections = parsed.scratch.materialize(tracking.with_cursors(selected, parsed.pages))
         followed = union_all(films.select("imdb_id") for films in (selections, self.state.tracked()))
-        followed_pages = materialize(parsed.pages.join(followed, "imdb_id", "left_semi"))
-        for run in pending:
-            self._apply(run, of_runs(selections, [run]), of_runs(followed_pages, [run]))
+        return selections, parsed.scratch.materialize(parsed.pages.join(followed, "imdb_id", "left_semi"))
 
     def _apply(self, run: date, selection: DataFrame, pages: DataFrame) -> None:
         # The first run only starts the tracking: its films' reviews come with the week's releases.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,15 @@ from cinelake.sources.store import TableStore
 from cinelake.sources.workspace import materialize, new_folder
 
 
-def _weekly_runs(folder: InputFolder) -> list:
+def weekly_runs(folder: InputFolder) -> list[date]:
     return run_dates(listings.trailing_week_pages(folder.read("listing_pages")))
 
 
+def run_successors(spark: SparkSession, runs: list[date]) -> DataFrame:
+    """Each `run_date` but the last with its `next_run`."""
+    return small_table(spark, pairwise(runs), record(run_date=DATE, next_run=DATE))
+
+
 def _state(spark: SparkSession, state_dir: str | None) -> RefreshState:
     return RefreshState(TableStore(spark, state_dir or new_folder(spark, "state")))
 
@@ -47,7 +53,7 @@ def top_popular(
 def top_by_popularity(spark: SparkSession, data_dir: str, top: int = tracking.TOP_FILMS) -> DataFrame:
     """Each weekly run's films with the highest popularity score, and whether listing order agrees."""
     folder = InputFolder(spark, data_dir)
-    runs = _weekly_runs(folder)
+    runs = weekly_runs(folder)
     entries = listings.listing_entries(of_runs(folder.read_spread("listing_pages"), runs))
     films = ingest.ingested(ingest.title_outcomes(entries, of_runs(folder.read("api_responses"), runs)))
     return tracking.rank_by_popularity(films, top_popular(spark, data_dir), top)
@@ -59,7 +65,7 @@ def rotate_tracked_movies(spark: SparkSession, data_dir: str, state_dir: str | N
     selected = materialize(top_popular(spark, data_dir))
     cursors = review_pages.last_of_run(review_pages.page_cursors(_pages_of(folder, selected)))
     selections = materialize(tracking.with_cursors(selected, cursors))
-    for run in _weekly_runs(folder):
+    for run in weekly_runs(folder):
         state.rotate(run, of_runs(selections, [run]))
     return state.history()
 
@@ -67,8 +73,8 @@ def rotate_tracked_movies(spark: SparkSession, data_dir: str, state_dir: str | N
 def weekly_late_reviews(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Stage and return the reviews that each week's tracked films had gained by the next weekly run."""
     folder, film_in_run = InputFolder(spark, data_dir), ["run_date", "imdb_id"]
-    runs = _weekly_runs(folder)
-    successors = small_table(spark, pairwise(runs), record(run_date=DATE, next_run=DATE))
+    runs = weekly_runs(folder)
+    successors = run_successors(spark, runs)
 
     def a_run_later(films: DataFrame) -> DataFrame:
         return films.join(successors, "run_date").withColumn("run_date", F.col("next_run")).drop("next_run")
@@ -120,7 +126,7 @@ def expire_tracked(
 ) -> DataFrame:
     """Rotate a stored state through the first weekly run: expire the films it reads, add those it selects."""
     folder = InputFolder(spark, data_dir)
-    first_run = _weekly_runs(folder)[:1]
+    first_run = weekly_runs(folder)[:1]
     pages = of_runs(listings.trailing_week_pages(folder.read_spread("listing_pages")), first_run)
     crosswalk = responses.crosswalk(of_runs(folder.read("api_responses"), first_run))
     selection = tracking.select_top(listings.listing_entries(pages), crosswalk)

@@ -14,7 +14,7 @@ from cinelake.sources.inputs import InputFolder
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     batch = staged(spark, data_dir)
-    return {name: batch.table(name) for name in names}
+    return {name: batch.facts(name) for name in names}
 
 
 def _credits(spark: SparkSession, data_dir: str, collection: str = "movie_actor_credits") -> DataFrame:
@@ -66,12 +66,12 @@ def cast_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every named author's activity, helpfulness and ratings beside what the same films usually get."""
-    return audience.author_profiles(latest_review_versions(spark, data_dir))
+    return audience.author_profiles(staged(spark, data_dir).sightings())
 
 
 def most_helpful_reviews(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """Each film's most helpful reviews by their current votes."""
-    return audience.most_helpful(latest_review_versions(spark, data_dir), top)
+    return audience.most_helpful(staged(spark, data_dir).sightings(), top)
 
 
 def review_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +93,12 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_review_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of review length, rating and helpful votes for every film."""
-    return sketches.review_quantiles(**_tables(spark, data_dir, "review"))
+    return sketches.review_quantiles(staged(spark, data_dir).sightings())
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that dominate favourable and unfavourable reviews, with estimated counts."""
-    return sketches.frequent_words(latest_review_versions(spark, data_dir))
+    """The words that dominate favourable and unfavourable reviews, with their counts."""
+    return audience.frequent_words(latest_review_versions(spark, data_dir))
 
 
 def frequent_collaborators(spark: SparkSession, data_dir: str, min_films: int = 2) -> DataFrame:

@@ -1,0 +1,14 @@
+WITH days AS (
+    SELECT run_date, day, day + ((12 - isodow(day)) % 7)::INT AS week_end
+    FROM (
+        SELECT run_date, unnest(generate_series(release_from, release_to, INTERVAL 1 DAY))::DATE AS day
+        FROM listing_pages
+    )
+), weeks AS (
+    SELECT unnest(generate_series(min(week_end), max(week_end), INTERVAL 7 DAY))::DATE AS week_end FROM days
+)
+SELECT week_end - 6 AS week_start, week_end, count(DISTINCT day) AS n_days_searched,
+       count(DISTINCT run_date) AS n_runs, count(DISTINCT day) < 7 AS needs_backfill
+FROM weeks
+LEFT JOIN days USING (week_end)
+GROUP BY week_end

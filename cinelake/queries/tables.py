@@ -119,4 +119,4 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing parents behind orphan rows, for all seven foreign keys."""
-    return constraints.missing_parents(staged(spark, data_dir).table)
+    return constraints.missing_parents(staged(spark, data_dir).facts)

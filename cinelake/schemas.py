@@ -102,7 +102,7 @@ STATE = {
 INPUTS = CAPTURES | COLLECTIONS | STATE
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A warehouse table: its columns, its constraints and the collection that feeds it."""
 

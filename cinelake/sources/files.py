@@ -5,22 +5,31 @@ from __future__ import annotations
 import posixpath
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path objects for `path`."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is absent, so that a stream can watch it before anything has arrived."""
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+    return path
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides; none if it is absent."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -28,7 +37,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -38,8 +47,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
-    file_system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{posixpath.dirname(path)}/_draft-{uuid4().hex}")
+    file_system, location = resolve(spark, path)
+    _, draft = resolve(spark, f"{posixpath.dirname(path)}/_draft-{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())

@@ -67,7 +67,8 @@ class InputFolder:
 
     def stream(self, name: str) -> DataFrame:
         """The named table as a stream of the files that arrive in its directory."""
-        return self.spark.readStream.schema(schemas.INPUTS[name]).parquet(self.location(name))
+        directory = files.ensure_folder(self.spark, self.location(name))
+        return self.spark.readStream.schema(schemas.INPUTS[name]).parquet(directory)
 
     def check_review_documents(self) -> None:
         """Refuse review files without the id or list column, which would read as all null."""

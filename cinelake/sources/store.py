@@ -11,6 +11,7 @@ import json
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,11 +114,12 @@ class TableStore:
 
     def append_all(self, **tables: DataFrame) -> list[Change]:
         """As `append`, for several tables at the same time."""
-        return in_parallel(self.spark, lambda table: self.append(table, tables[table]), tables)
+        return in_parallel(self.spark, (partial(self.append, table, rows) for table, rows in tables.items()))
 
     def replace(self, table: str, rows: DataFrame, folders: list[str] | None = None) -> Change:
         """Write rows that take the place of the whole table, or of some of its folders."""
-        return Change(table, self.append(table, rows).added, self.folders(table) if folders is None else folders)
+        retired = self.folders(table) if folders is None else folders
+        return Change(table, self.append(table, rows).added, retired)
 
     def write_split(self, table: str, rows: DataFrame, by: str) -> Mapping[str, list[str]]:
         """Write rows in one pass, apart by a column of a few plain names. Returns each name's folders."""

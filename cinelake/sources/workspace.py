@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinelake.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -45,3 +47,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     columns, and has a known size from which Spark decides whether it may be broadcast.
     """
     return save(rows, new_folder(rows.sparkSession, "step"))
+
+
+class Scratch:
+    """Materializes tables that are needed only within a `with` block, and removes them after it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: list[str] = []
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        path = new_folder(self._spark, "scratch")
+        self._made.append(path)
+        return save(rows, path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        while self._made:
+            file_system, location = files.resolve(self._spark, self._made.pop())
+            file_system.delete(location, True)

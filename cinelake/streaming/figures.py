@@ -6,6 +6,10 @@ however late it comes. The state holds only digests, ids and counters.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +23,19 @@ from cinelake.schemas import DATE, DOUBLE, LONG, TEXT, record
 from cinelake.streaming.job import RunningFigures
 
 
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """A stream without repeats, given that rows with the same `key` are copies.
+
+    Streaming deduplication sends every copy to one task, so each Arrow batch drops its own first.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates([key])
+
+
 class WeeklyReviewCounts(RunningFigures):
     """Each film's number of distinct reviews and mean rating per schedule week; votes don't matter."""
 
@@ -27,15 +44,15 @@ class WeeklyReviewCounts(RunningFigures):
     figures = record(imdb_id=TEXT, week_end=DATE, n_reviews=LONG, n_rated=LONG, avg_rating=DOUBLE)
 
     def arrivals(self) -> DataFrame:
-        reviews = entries(self.inbox.stream("movie_reviews"), "imdb_id").select(
-            digest("imdb_id", "author", "review_date", "review_summary", "review_text", "rating").alias("identity"),
+        raw = entries(self.inbox.stream("movie_reviews"), "imdb_id")
+        reviews = raw.select(
+            digest(raw, "imdb_id", "author", "review_date", "review_summary", "review_text", "rating").alias("identity"),
             "imdb_id",
             week_end(iso_date(F.col("review_date"))).alias("week_end"),
             plain_decimal(F.col("rating")).alias("rating"),
         )
         return (
-            reviews.where(F.col("week_end").isNotNull())
-            .dropDuplicates(["identity"])
+            first_arrivals(reviews.where(F.col("week_end").isNotNull()), "identity")
             .groupBy(*self.keys)
             .agg(F.count("*").alias("n_reviews"), F.count("rating").alias("n_rated"), F.avg("rating").alias("avg_rating"))
         )
@@ -82,7 +99,7 @@ class ApiHealth(RunningFigures):
         kind = F.when(status == STATUS_OK, "ok").otherwise(failure_kind(status))
         responses = self.inbox.stream("api_responses").select("ingest_seq", *self.keys, "http_status")
         return (
-            responses.dropDuplicates(["ingest_seq"])
+            first_arrivals(responses, "ingest_seq")
             .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("n_responses"),

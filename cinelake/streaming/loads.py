@@ -35,7 +35,7 @@ class ReviewDrain(StreamJob):
         return self.inbox.stream("movie_reviews")
 
     def apply(self, rows: DataFrame, batch_number: int) -> list[Change]:
-        offered = reviews.distinct_reviews(reviews.sightings(rows, self.film_ids))
+        offered = reviews.keyed_reviews(reviews.sightings(rows, self.film_ids))
         return self.store.append_all(
             review=offered.join(self.store.read("review"), "digest", "left_anti"),
             unresolved_reviews=reviews.unresolved(rows, self.film_ids),

@@ -31,11 +31,11 @@ def announce_finished(captures: InputFolder, runs: Iterable[date]) -> None:
 
 def follow_captures(job: WeeklyUpdate, every: str | None = None) -> StreamingQuery:
     """Apply each announced weekly run once, in date order, resuming from the lake's stored progress."""
-    captures = job.captures
-    manifest = captures.spark.readStream.schema(record(run_date=DATE))
+    spark = job.captures.spark
+    manifest = files.ensure_folder(spark, f"{job.captures.path}/{MANIFEST_FOLDER}")
+    announcements = spark.readStream.schema(record(run_date=DATE)).json(manifest, mode="FAILFAST")
 
     def apply_finished(finished: DataFrame, batch_number: int) -> None:
         job.catch_up(run_dates(finished))
 
-    announcements = manifest.json(f"{captures.path}/{MANIFEST_FOLDER}", mode="FAILFAST")
     return start_stream(announcements, apply_finished, f"{job.warehouse.store.root}/checkpoints/weekly_update", every)
