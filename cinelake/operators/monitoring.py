@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake import schemas
 from cinelake.functions.dates import SCHEDULE_ANCHOR, WEEK_DAYS, week_end, week_start
-from cinelake.operators import ingest
+from cinelake.operators import ingest, tracking
 from cinelake.operators.relational import union_all
+from cinelake.operators.tracking import FILM_IN_RUN
 
 
 def open_requests(titles: DataFrame, credits: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -46,26 +48,21 @@ def schedule_coverage(listing_pages: DataFrame, anchor: date = SCHEDULE_ANCHOR)
     return weeks.select(week_start(F.col("week_end")).alias("week_start"), *weeks.columns, needs_backfill)
 
 
-def tracking_coverage(cursors: DataFrame, selections: DataFrame, successors: DataFrame) -> DataFrame:
-    """Per weekly run, how many reviews films gained since the run before, and the share that was tracked.
+def tracking_coverage(cursors: DataFrame, selections: DataFrame, runs: Sequence[date]) -> DataFrame:
+    """For each of `runs`, how many reviews films gained since the one before, and the share that was tracked.
 
-    `successors` gives each weekly `run_date` its `next_run`. Only films captured in both count.
+    Only films captured in both runs count.
     """
-    selected = selections.select("run_date", "imdb_id", F.lit(True).alias("is_tracked"))
-    films = cursors.join(successors, "run_date", "left").join(selected, ["run_date", "imdb_id"], "left")
-    # A film's window holds one row per run.
-    by_run = Window.partitionBy("imdb_id").orderBy("run_date")
-    pairs = films.withColumn("before", F.lag(F.struct("next_run", "total_reviews", "is_tracked")).over(by_run))
-    gain = F.col("total_reviews") - F.col("before.total_reviews")
-    tracked_gain = F.sum(F.when(F.col("before.is_tracked"), gain).otherwise(0))
+    grown = tracking.growth(cursors, tracking.a_run_later(cursors, runs), FILM_IN_RUN)
+    tracked = tracking.a_run_later(selections, runs).select(*FILM_IN_RUN, F.lit(True).alias("is_tracked"))
     return (
-        pairs.where((F.col("before.next_run") == F.col("run_date")) & (gain > 0))
+        grown.join(tracked, FILM_IN_RUN, "left")
         .groupBy("run_date")
         .agg(
             F.count("*").alias("n_grown"),
-            F.count("before.is_tracked").alias("n_grown_tracked"),
-            F.sum(gain).alias("n_new_reviews"),
-            (tracked_gain / F.sum(gain)).alias("tracked_share"),
+            F.count("is_tracked").alias("n_grown_tracked"),
+            F.sum("delta").alias("n_new_reviews"),
+            F.expr("sum(IF(is_tracked, delta, 0)) / sum(delta)").alias("tracked_share"),
         )
     )
 

@@ -1,12 +1,13 @@
 """Turning the seven staged collections into the eight warehouse tables.
 
 Each table is first built as a draft: its final rows, but with film and person dates still text,
-so that a load can tell an impossible date from a missing one.
+so that a load can tell an impossible date from a missing one. Where `per` names columns, the
+documents of each of their values are normalised alone and the draft keeps those columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -17,19 +18,19 @@ from cinelake.functions.numbers import nan_to_null
 from cinelake.functions.text import blank_to_null, gender_name, poster_url
 from cinelake.operators import reviews
 from cinelake.operators.constraints import typed_columns
-from cinelake.operators.relational import first_per_key, last_per_key
+from cinelake.operators.relational import first_per_key, last_per_key, lookup
 
 
-def _first_documents(documents: DataFrame, *order: str) -> DataFrame:
-    return first_per_key(documents.where(F.col("id").isNotNull()), ["id"], "ingest_seq", *order)
+def _first_documents(documents: DataFrame, per: Sequence[str], *order: str) -> DataFrame:
+    return first_per_key(documents.where(F.col("id").isNotNull()), ["id", *per], "ingest_seq", *order)
 
 
-def draft_genre(documents: DataFrame) -> DataFrame:
+def draft_genre(documents: DataFrame, *per: str) -> DataFrame:
     """Each genre under the name it was first listed with."""
-    return _first_documents(documents, "list_pos").select(F.col("id").alias("genre_id"), "name")
+    return _first_documents(documents, per, "list_pos").select(F.col("id").alias("genre_id"), "name", *per)
 
 
-def clean_movies(documents: DataFrame) -> DataFrame:
+def _clean_movies(documents: DataFrame, *per: str) -> DataFrame:
     """Film documents as draft movie rows: blanks and NaN become null, and posters full URLs."""
     texts = ("title", "homepage", "overview", "status", "tagline")
     cleaned = {
@@ -39,50 +40,52 @@ def clean_movies(documents: DataFrame) -> DataFrame:
         **{name: nan_to_null(F.col(name)) for name in ("popularity", "vote_average")},
         **{name: F.col(name).cast("double") for name in ("revenue", "vote_count")},
     }
-    return documents.withColumns(cleaned).select(*schemas.MOVIE.columns)
+    return documents.withColumns(cleaned).select(*schemas.MOVIE.columns, *per)
 
 
-def draft_movie(documents: DataFrame) -> DataFrame:
+def draft_movie(documents: DataFrame, *per: str) -> DataFrame:
     """Each film as its first document describes it; later ones never fill its nulls."""
-    return clean_movies(_first_documents(documents))
+    return _clean_movies(_first_documents(documents, per), *per)
 
 
 def newest_movies(documents: DataFrame) -> DataFrame:
     """The typed movie table from each film's last document of the latest run that has one."""
     newest = last_per_key(documents.where(F.col("id").isNotNull()), ["id"], "run_date", "ingest_seq")
-    return clean_movies(newest).select(*typed_columns(schemas.MOVIE))
+    return _clean_movies(newest).select(*typed_columns(schemas.MOVIE))
 
 
-def draft_movie_genre(documents: DataFrame) -> DataFrame:
+def draft_movie_genre(documents: DataFrame, *per: str) -> DataFrame:
     """The distinct links between films and genres over all versions of each film."""
-    links = documents.select(F.col("id").alias("movie_id"), F.explode("genres").alias("genre"))
-    return links.where(F.col("genre").isNotNull()).select("movie_id", F.col("genre.id").alias("genre_id")).distinct()
+    links = documents.select(F.col("id").alias("movie_id"), F.explode("genres").alias("genre"), *per)
+    return links.where("genre IS NOT NULL").select("movie_id", F.col("genre.id").alias("genre_id"), *per).distinct()
 
 
-def draft_person(documents: DataFrame, key: str) -> DataFrame:
+def draft_person(documents: DataFrame, *per: str, key: str) -> DataFrame:
     """Each person as their first document describes them, with the gender spelled out."""
     gender = gender_name(F.col("gender")).alias("gender")
-    return _first_documents(documents).select(
-        F.col("id").alias(key), "name", gender, "birthday", "deathday", "popularity", "place_of_birth"
+    return _first_documents(documents, per).select(
+        F.col("id").alias(key), "name", gender, "birthday", "deathday", "popularity", "place_of_birth", *per
     )
 
 
-def draft_movie_cast(credits: DataFrame) -> DataFrame:
+def draft_movie_cast(credits: DataFrame, *per: str) -> DataFrame:
     """The distinct cast entries; an actor with two roles in a film has two rows."""
     return credits.select(
         F.col("id").alias("actor_id"),
         blank_to_null(F.col("character_name")).alias("character"),
         F.col("cast_order").alias("order_num"),
         F.col("movie_tmdb_id").alias("movie_id"),
+        *per,
     ).distinct()
 
 
-def draft_movie_direction(credits: DataFrame) -> DataFrame:
+def draft_movie_direction(credits: DataFrame, *per: str) -> DataFrame:
     """The distinct director entries."""
     return credits.select(
         F.col("id").alias("director_id"),
         blank_to_null(F.col("known_for_department")).alias("known_for_department"),
         F.col("movie_tmdb_id").alias("movie_id"),
+        *per,
     ).distinct()
 
 
@@ -104,6 +107,8 @@ class StagedBatch:
     not in this batch.
     """
 
+    per: tuple[str, ...] = ()
+
     def __init__(self, collection: Callable[[str], DataFrame], id_map: DataFrame):
         self.collection = cache(collection)
         self.id_map = id_map
@@ -113,7 +118,7 @@ class StagedBatch:
         return reviews.film_ids(self.collection("movie_details"), self.id_map)
 
     def sightings(self) -> DataFrame:
-        return reviews.sightings(self.collection("movie_reviews"), self.film_ids)
+        return reviews.sightings(self.collection("movie_reviews"), self.film_ids, *self.per)
 
     def reviewed_films(self) -> DataFrame:
         """The `movie_id` of every film that the batch has a review document for."""
@@ -121,19 +126,37 @@ class StagedBatch:
         return self.film_ids.join(reviewed, "imdb_id").select("movie_id").distinct()
 
     def unresolved(self) -> DataFrame:
-        return reviews.unresolved(self.collection("movie_reviews"), self.film_ids)
+        return reviews.unresolved(self.collection("movie_reviews"), self.film_ids, *self.per)
 
     def draft(self, name: str) -> DataFrame:
         if name == "review":
-            return reviews.keyed_reviews(self.sightings())
-        return DRAFTS[name](self.collection(schemas.TABLES[name].collection))
+            return reviews.keyed_reviews(self.sightings(), *self.per)
+        return DRAFTS[name](self.collection(schemas.TABLES[name].collection), *self.per)
 
     def table(self, name: str) -> DataFrame:
         """The named table in its declared types, before any row is rejected."""
         if name == "review":
             return reviews.distinct_reviews(self.sightings())
-        return self.draft(name).select(*typed_columns(schemas.TABLES[name]))
+        return self.draft(name).select(*typed_columns(schemas.TABLES[name]), *self.per)
 
     def facts(self, name: str) -> DataFrame:
         """As `table`, but reviews come without their text, which then is never shuffled."""
-        return reviews.distinct_reviews(reviews.without_text(self.sightings())) if name == "review" else self.table(name)
+        if name == "review":
+            return reviews.distinct_reviews(reviews.without_text(self.sightings()))
+        return self.table(name)
+
+
+class StagedRuns(StagedBatch):
+    """Staged documents of which each run is normalised alone; all rows keep their `run_date`.
+
+    An entry of `id_map` serves the runs from its `valid_from` on, or all of them if that is null.
+    """
+
+    per = ("run_date",)
+
+    @cached_property
+    def film_ids(self) -> DataFrame:
+        reviewed = self.collection("movie_reviews").select("imdb_id", "run_date").distinct()
+        entries = lookup(self.id_map.drop("run_date"), reviewed, ["imdb_id"])
+        serving = entries.where("valid_from IS NULL OR valid_from <= run_date")
+        return reviews.film_ids(self.collection("movie_details"), serving, *self.per)

@@ -35,28 +35,28 @@ def is_favourable() -> Column:
     return F.when(F.col("rating") >= 7, True).when(F.col("rating") <= 4, False)
 
 
-def film_ids(details: DataFrame, id_map: DataFrame) -> DataFrame:
+def film_ids(details: DataFrame, id_map: DataFrame, *per: str) -> DataFrame:
     """Each site id's `movie_id`: the last one in `details`, or failing that in the tracked `id_map`.
 
     `origin` names the source that won, and an `n_ids` above 1 shows that the entries disagree.
     """
     entries = union_all(
-        source.select("imdb_id", "id", "ingest_seq", F.lit(origin).alias("origin"))
+        source.select("imdb_id", "id", "ingest_seq", F.lit(origin).alias("origin"), *per)
         for origin, source in (("details", details), ("tracked", id_map))
     ).dropna(subset=["imdb_id", "id"])
     from_details, from_map = (
         F.max_by("id", F.when(F.col("origin") == origin, F.col("ingest_seq"))) for origin in ("details", "tracked")
     )
-    return entries.groupBy("imdb_id").agg(
+    return entries.groupBy("imdb_id", *per).agg(
         F.coalesce(from_details, from_map).alias("movie_id"),
         F.when(from_details.isNull(), "tracked").otherwise("details").alias("origin"),
         F.count_distinct("id").alias("n_ids"),
     )
 
 
-def unresolved(documents: DataFrame, ids: DataFrame) -> DataFrame:
+def unresolved(documents: DataFrame, ids: DataFrame, *per: str) -> DataFrame:
     """The documents whose film has no id, whole and with a reason."""
-    orphaned = lookup(documents, ids.select("imdb_id"), ["imdb_id"], "left_anti")
+    orphaned = lookup(documents, ids.select("imdb_id", *per), ["imdb_id", *per], "left_anti")
     return orphaned.withColumn("reason", F.lit("unknown_film"))
 
 
@@ -76,10 +76,10 @@ def entries(documents: DataFrame, *columns: str) -> DataFrame:
     return exploded.where(F.col("entry").isNotNull()).select(*columns, "pos", "entry.*")
 
 
-def sightings(documents: DataFrame, ids: DataFrame) -> DataFrame:
+def sightings(documents: DataFrame, ids: DataFrame, *per: str) -> DataFrame:
     """Every entry of a resolved document as a typed review, with its `ingest_seq` and `pos`."""
-    resolved = lookup(documents, ids.select("imdb_id", "movie_id"), ["imdb_id"])
-    return entries(resolved, "ingest_seq", "movie_id").select(
+    resolved = lookup(documents, ids.select("imdb_id", "movie_id", *per), ["imdb_id", *per])
+    return entries(resolved, "ingest_seq", "movie_id", *per).select(
         "ingest_seq",
         "pos",
         "movie_id",
@@ -90,6 +90,7 @@ def sightings(documents: DataFrame, ids: DataFrame) -> DataFrame:
         iso_date(F.col("review_date")).alias("date"),
         F.col("helpful").cast("double"),
         F.col("not_helpful").cast("double"),
+        *per,
     )
 
 
@@ -103,13 +104,18 @@ def distinct_reviews(seen: DataFrame) -> DataFrame:
     return seen.drop("ingest_seq", "pos").distinct()
 
 
-def keyed_reviews(seen: DataFrame) -> DataFrame:
+def keyed_reviews(seen: DataFrame, *per: str) -> DataFrame:
     """As `distinct_reviews`, with the `digest` by which stored reviews are recognised.
 
     The result is partitioned by digest, so comparing it with stored digests moves no text again.
     """
     columns = schemas.REVIEW.columns
-    return seen.select(*columns, digest(seen, *columns).alias("digest")).dropDuplicates(["digest"])
+    keyed = seen.select(*columns, *per, digest(seen, *columns).alias("digest"))
+    if not per:
+        return keyed.dropDuplicates(["digest"])
+    # A review is sent once, with the few batches that offer it.
+    once = keyed.groupBy("digest").agg(F.first(F.struct(*columns)).alias("row"), F.collect_set(F.struct(*per)).alias("per"))
+    return once.select("row.*", "digest", F.inline("per"))
 
 
 def latest_versions(seen: DataFrame) -> DataFrame:

@@ -6,11 +6,17 @@ by count alone: as many of the newest are taken as the total has grown.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.numbers import pages_for
 from cinelake.operators.relational import first_per_key, last_per_key, top_per_group
+from cinelake.schemas import DATE, record
+from cinelake.sources.inputs import small_table
 
 TOP_FILMS = 10
 CANDIDATES = 30
@@ -19,6 +25,7 @@ CANDIDATES = 30
 REVIEWS_PATH = "/title/%s/reviews/?sort=submission_date%%2Cdesc&dir=desc"
 REVIEWS_PER_LOAD = 25
 
+FILM_IN_RUN = ["run_date", "imdb_id"]
 CURSOR = ("total_reviews", "last_date_review")
 
 
@@ -27,8 +34,8 @@ def select_top(
 ) -> DataFrame:
     """Per run, the first `top` distinct films with an API id among the first `candidates` entries."""
     listed = top_per_group(entries, ["run_date"], ["ingest_seq", "pos"], candidates, "listing_place")
-    distinct = first_per_key(listed, ["run_date", "imdb_id"], "listing_place")
-    resolved = distinct.join(crosswalk.where(F.col("tmdb_id").isNotNull()), ["run_date", "imdb_id"])
+    distinct = first_per_key(listed, FILM_IN_RUN, "listing_place")
+    resolved = distinct.join(crosswalk.where(F.col("tmdb_id").isNotNull()), FILM_IN_RUN)
     selected = top_per_group(resolved, ["run_date"], ["listing_place"], top)
     return selected.select("run_date", "place", "listing_place", "imdb_id", "tmdb_id", "title")
 
@@ -37,16 +44,22 @@ def rank_by_popularity(films: DataFrame, selection: DataFrame, top: int = TOP_FI
     """Per run, the `top` films by popularity score, and whether listing order also selected them."""
     ranked = top_per_group(films, ["run_date"], [F.desc_nulls_last("popularity"), "imdb_id"], top)
     selected = selection.select("run_date", "imdb_id", F.lit(True).alias("also_selected"))
-    compared = ranked.join(selected, ["run_date", "imdb_id"], "left").fillna(False, ["also_selected"])
+    compared = ranked.join(selected, FILM_IN_RUN, "left").fillna(False, ["also_selected"])
     return compared.select("run_date", "place", "imdb_id", "tmdb_id", "title", "popularity", "also_selected")
 
 
 def with_cursors(selection: DataFrame, cursors: DataFrame) -> DataFrame:
     """Selected films with their cursor of the same run; 0 and null for a film without a page."""
-    joined = selection.join(cursors.select("run_date", "imdb_id", *CURSOR), ["run_date", "imdb_id"], "left")
+    joined = selection.join(cursors.select("run_date", "imdb_id", *CURSOR), FILM_IN_RUN, "left")
     return joined.fillna(0, ["total_reviews"])
 
 
+def a_run_later(films: DataFrame, runs: Sequence[date]) -> DataFrame:
+    """Each row dated to the run that follows its own among `runs`; rows that have none are dropped."""
+    successors = small_table(films.sparkSession, pairwise(runs), record(run_date=DATE, next_run=DATE))
+    return films.join(successors, "run_date").withColumn("run_date", F.col("next_run")).drop("next_run")
+
+
 def stored_cursors(state: DataFrame) -> DataFrame:
     """Each film's last stored cursor."""
     return last_per_key(state, ["imdb_id"], "ingest_seq")
@@ -58,7 +71,7 @@ def newest_pages(pages: DataFrame, films: DataFrame) -> DataFrame:
     return pages.join(newest.join(films, "imdb_id", "left_semi").select("ingest_seq"), "ingest_seq", "left_semi")
 
 
-def growth(read: DataFrame, stored: DataFrame, keys: tuple[str, ...] = ("imdb_id",)) -> DataFrame:
+def growth(read: DataFrame, stored: DataFrame, keys: Sequence[str] = ("imdb_id",)) -> DataFrame:
     """The read pages whose total exceeds the stored one, by `delta`. Both have one row per key."""
     before = stored.select(
         *keys, F.col("total_reviews").alias("stored_total"), F.col("last_date_review").alias("stored_date")
@@ -82,7 +95,8 @@ def review_worklist(grown: DataFrame) -> DataFrame:
 
 def only_new_reviews(grown: DataFrame) -> DataFrame:
     """Grown pages cut to their first `delta` reviews; without a stored date all of them are new."""
-    n_new = F.when(F.col("stored_date").isNull(), F.col("n_reviews")).otherwise(F.least("delta", "n_reviews"))
+    # The optimizer may evaluate the slice before it has dropped the pages that shrank.
+    n_new = F.expr("IF(stored_date IS NULL, n_reviews, greatest(least(delta, n_reviews), 0))")
     return grown.withColumns({"reviews": F.slice("reviews", 1, n_new.cast("int")), "n_reviews": n_new})
 
 
@@ -101,15 +115,15 @@ def merge_cursors(stored: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def rotation(before: DataFrame, after: DataFrame) -> DataFrame:
-    """How one tracked set became the next: `added` and `kept` with new values, `expired` with old."""
+    """How each run changed the tracked set: `added` and `kept` with new values, `expired` with old."""
 
     def packed(tracked: DataFrame, name: str) -> DataFrame:
-        return tracked.select("imdb_id", F.struct("tmdb_id", *CURSOR).alias(name))
+        return tracked.select(*FILM_IN_RUN, F.struct("tmdb_id", *CURSOR).alias(name))
 
     old, new = F.col("old"), F.col("new")
     action = F.when(old.isNull(), "added").when(new.isNull(), "expired").otherwise("kept")
-    merged = packed(before, "old").join(packed(after, "new"), "imdb_id", "full")
-    return merged.withColumn("film", F.coalesce(new, old)).select("imdb_id", action.alias("action"), "film.*")
+    merged = packed(before, "old").join(packed(after, "new"), FILM_IN_RUN, "full")
+    return merged.withColumn("film", F.coalesce(new, old)).select(*FILM_IN_RUN, action.alias("action"), "film.*")
 
 
 def expiry(state: DataFrame, selection: DataFrame, read_limit: int = TOP_FILMS) -> DataFrame:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import batched
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cinelake import schemas
-from cinelake.operators.normalize import StagedBatch
+from cinelake.operators.normalize import StagedBatch, StagedRuns
 from cinelake.operators.relational import union_all
-from cinelake.plans.warehouse import Warehouse
+from cinelake.plans.warehouse import RUNS_PER_PASS, Warehouse
 from cinelake.sources.inputs import InputFolder, run_dates
 
+SOURCE = "staged"
+
 
 def staged_batch(folder: InputFolder, condition: Column | None = None) -> StagedBatch:
     """The folder's staged documents as one batch: all of them, or those that meet `condition`."""
@@ -24,5 +29,7 @@ def drain(folder: InputFolder, warehouse: Warehouse) -> None:
     A run counts as drained only once its last table is committed, and its documents are kept.
     """
     folder.check_review_documents()
-    for run in run_dates(union_all(folder.read(name).select("run_date") for name in schemas.COLLECTIONS)):
-        warehouse.load(f"staged-{run}", staged_batch(folder, F.col("run_date") == run))
+    staged = run_dates(union_all(folder.read(name).select("run_date") for name in schemas.COLLECTIONS))
+    id_map = folder.read("top_popular_movies_details").withColumn("valid_from", F.lit(None).cast("date"))
+    for runs in batched(sorted(set(staged) - set(warehouse.loaded_runs(SOURCE))), RUNS_PER_PASS):
+        warehouse.load_runs(SOURCE, runs, StagedRuns(partial(folder.read_runs, runs=runs), id_map))

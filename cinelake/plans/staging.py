@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,18 +43,15 @@ class Staging:
         return [run for run in runs if not self.store.has(f"{feed}/{run}")]
 
     def add(self, feed: str, runs: Iterable[date], tables: Mapping[str, DataFrame]) -> None:
-        """Stage the rows of those `runs` that are not staged yet, writing all of them in one pass."""
-        runs = self.pending(feed, runs)
-        if not runs:
-            return
+        """Stage the rows of those `runs` that are not staged yet."""
+        self.replace(feed, self.pending(feed, runs), tables)
 
-        def write(name: str) -> Mapping[str, list[str]]:
-            rows = of_runs(tables[name], runs).to(self.store.schema(name))
-            return self.store.write_split(name, rows.withColumn("run", F.col("run_date")), by="run")
-
-        written = dict(zip(tables, in_parallel(self.spark, (partial(write, name) for name in tables))))
-        for run in runs:
-            self.store.commit(f"{feed}/{run}", [Change(name, folders[str(run)]) for name, folders in written.items()])
+    def replace(self, feed: str, runs: Sequence[date], tables: Mapping[str, DataFrame]) -> None:
+        """Stage the rows of `runs` in place of whatever the feed held for them, one commit per run."""
+        for run, changes in self.store.append_by_run(runs, **tables).items():
+            label = f"{feed}/{run}"
+            superseded = [Change(name, retired=self.store.folders(name, [label])) for name in tables]
+            self.store.commit(label, [*superseded, *changes.values()])
 
     def read(self, name: str, feeds: Sequence[str] | None = None, runs: Sequence[date] = ()) -> DataFrame:
         """A collection or report: all of it, or only what `feeds` staged for `runs`."""
@@ -82,7 +78,7 @@ class Staging:
 class ParsedRuns:
     """The captures of some runs, with their HTML parsed once into `scratch` for every step that needs it."""
 
-    def __init__(self, captures: InputFolder, listing_pages: DataFrame, runs: list[date], scratch: Scratch):
+    def __init__(self, captures: InputFolder, listing_pages: DataFrame, runs: Sequence[date], scratch: Scratch):
         self.runs, self.scratch = runs, scratch
         self.responses = of_runs(captures.read("api_responses"), runs)
 

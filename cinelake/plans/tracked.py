@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 from cinelake import schemas
 from cinelake.operators import tracking
 from cinelake.schemas import DATE, LONG, TEXT, record
-from cinelake.session import in_parallel
 from cinelake.sources.store import Change, TableStore
 
 TRACKED = record(imdb_id=TEXT, tmdb_id=LONG, total_reviews=LONG, last_date_review=DATE)
@@ -43,43 +41,47 @@ class RefreshState:
         last = [F.max_by(name, order).alias(name) for name in ("id", "origin", "ingest_seq")]
         return self.store.read("id_map").groupBy("imdb_id").agg(*last, F.count("*").alias("n_entries"))
 
-    def _once(self, label: str, writes: list[Callable[[], Change]]) -> None:
-        if not self.store.has(label):
-            self.store.commit(label, in_parallel(self.store.spark, writes))
-
     def adopt_id_map(self, entries: DataFrame) -> None:
         """Start from the id map that an earlier system kept."""
-        adopted = entries.withColumn("origin", F.lit("stored"))
-        self._once("adopt-id-map", [partial(self.store.append, "id_map", adopted)])
+        if not self.store.has("adopt-id-map"):
+            adopted = entries.withColumn("origin", F.lit("stored"))
+            self.store.commit("adopt-id-map", [self.store.append("id_map", adopted)])
 
     def adopt_cursors(self, cursors: DataFrame) -> None:
         """Start from the cursors that an earlier system kept; a film's last one counts."""
-        self._once("adopt-cursors", [partial(self.store.replace, "tracked", tracking.stored_cursors(cursors))])
+        if not self.store.has("adopt-cursors"):
+            self.store.commit("adopt-cursors", [self.store.replace("tracked", tracking.stored_cursors(cursors))])
 
     def set_tracked(self, films: DataFrame) -> None:
         """Replace the tracked set. The old one stays readable until the new one is complete."""
         self.store.commit("set-tracked", [self.store.replace("tracked", films)])
 
-    def _id_map_write(self, selection: DataFrame) -> Callable[[], Change]:
-        # A run selects a film at most once, so its day number orders a film's selections.
-        entries = selection.selectExpr(
-            "unix_date(run_date) AS ingest_seq", "run_date", "imdb_id", "tmdb_id AS id", "'selected' AS origin"
-        )
-        return partial(self.store.append, "id_map", entries)
-
-    def extend_id_map(self, run: date, selection: DataFrame) -> None:
-        """Add a run's selected films to the id map, once however often the run is replayed."""
-        self._once(f"id-map-{run}", [self._id_map_write(selection)])
-
-    def rotation_writes(self, run: date, selection: DataFrame) -> list[Callable[[], Change]]:
-        """The writes that make a run's selection, with cursors, the tracked set once committed."""
-        changes = tracking.rotation(self.tracked(), selection).withColumn("run_date", F.lit(run))
-        return [
-            partial(self.store.replace, "tracked", selection),
-            partial(self.store.append, "tracking_history", changes),
-            self._id_map_write(selection),
-        ]
-
-    def rotate(self, run: date, selection: DataFrame) -> None:
-        """Commit a run's rotation on its own; replaying the run changes nothing."""
-        self._once(f"rotate-{run}", self.rotation_writes(run, selection))
+    def extend_id_map(self, runs: Sequence[date], selections: DataFrame) -> None:
+        """Add the films that `runs` selected to the id map, once however often a run is replayed."""
+        pending = [run for run in runs if not self.store.has(f"id-map@{run}")]
+        for run, changes in self.store.append_by_run(pending, id_map=id_entries(selections)).items():
+            self.store.commit(f"id-map@{run}", changes.values())
+
+    def tracked_before(self, runs: Sequence[date], selections: DataFrame) -> DataFrame:
+        """What each of `runs` finds tracked: the stored set for the first, then the previous selection."""
+        stored = self.tracked().withColumn("run_date", F.lit(runs[0]))
+        return stored.unionByName(tracking.a_run_later(selections, runs).select(*stored.columns))
+
+    def write_rotations(self, runs: Sequence[date], selections: DataFrame) -> dict[date, list[Change]]:
+        """Per run, the changes that make its selection the tracked set. They must be committed in order."""
+        history = tracking.rotation(self.tracked_before(runs, selections), selections)
+        written = self.store.append_by_run(runs, tracked=selections, tracking_history=history, id_map=id_entries(selections))
+        expiring = [self.store.folders("tracked"), *(written[run]["tracked"].added for run in runs)]
+        return {run: [Change("tracked", retired=old), *written[run].values()] for run, old in zip(runs, expiring)}
+
+    def rotate(self, run: date, selections: DataFrame) -> None:
+        """Commit one run's rotation on its own; replaying the run changes nothing."""
+        if not self.store.has(f"rotate@{run}"):
+            self.store.commit(f"rotate@{run}", self.write_rotations([run], selections)[run])
+
+
+def id_entries(selections: DataFrame) -> DataFrame:
+    """Selected films as id map entries. A run selects a film at most once, so its day number orders them."""
+    return selections.selectExpr(
+        "unix_date(run_date) AS ingest_seq", "run_date", "imdb_id", "tmdb_id AS id", "'selected' AS origin"
+    )

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,21 +14,21 @@ from pyspark.sql import functions as F
 from cinelake import schemas
 from cinelake.operators import ingest, tracking
 from cinelake.operators.listings import trailing_week_pages
-from cinelake.operators.normalize import StagedBatch
+from cinelake.operators.normalize import StagedRuns
 from cinelake.operators.relational import union_all
 from cinelake.operators.responses import crosswalk
 from cinelake.plans.staging import ParsedRuns, Staging
-from cinelake.plans.tracked import RefreshState
-from cinelake.plans.warehouse import Warehouse
+from cinelake.plans.tracked import RefreshState, id_entries
+from cinelake.plans.warehouse import RUNS_PER_PASS, Warehouse, run_of_batch
 from cinelake.session import in_parallel
 from cinelake.sources.inputs import InputFolder, of_runs, run_dates
 from cinelake.sources.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
+SOURCE = "weekly"
 RELEASES_FEED = "weekly"
 REFRESH_FEED = "refresh"
-BATCH_PREFIX = "weekly-"
 
 
 class WeeklyUpdate:
@@ -47,13 +49,11 @@ class WeeklyUpdate:
         self.top, self.candidates = top, candidates
 
     def applied_runs(self) -> list[date]:
-        weekly = [batch for batch in self.warehouse.loaded_batches() if batch.startswith(BATCH_PREFIX)]
-        return sorted(date.fromisoformat(batch.removeprefix(BATCH_PREFIX)) for batch in weekly)
+        return self.warehouse.loaded_runs(SOURCE)
 
     def table_with_run(self, name: str) -> DataFrame:
-        """A warehouse table with the `run_date` that loaded each row; null if another job did."""
-        run_date = F.regexp_extract("batch_id", f"^{BATCH_PREFIX}(.*)", 1).try_cast("date").alias("run_date")
-        return self.warehouse.store.read(name).select(run_date, *schemas.TABLES[name].columns)
+        """A warehouse table with the `run_date` that loaded each row; null if a backfill did."""
+        return self.warehouse.store.read(name).select(run_of_batch().alias("run_date"), *schemas.TABLES[name].columns)
 
     def film_summary(self) -> DataFrame:
         """Per loaded film: the run that loaded it, its reviews, how many came later, and whether it is tracked."""
@@ -87,38 +87,34 @@ class WeeklyUpdate:
         overtaken = [run for run in unapplied if applied and run < applied[-1]]
         if overtaken:
             log.warning("Weekly runs passed over, which only a backfill can load: %s", ", ".join(map(str, overtaken)))
-        if len(overtaken) < len(unapplied):
-            self._apply_all(pages, unapplied[len(overtaken) :])
+        for pending in batched(unapplied[len(overtaken) :], RUNS_PER_PASS):
+            with Scratch(self.captures.spark) as scratch:
+                self._apply(ParsedRuns(self.captures, pages, pending, scratch))
         return overtaken
 
-    def _apply_all(self, pages: DataFrame, pending: list[date]) -> None:
-        """What does not depend on stored state is parsed, staged and selected for all runs at once."""
-        with Scratch(self.captures.spark) as scratch:
-            parsed = ParsedRuns(self.captures, pages, pending, scratch)
-            steps = [lambda: parsed.stage(self.staging, RELEASES_FEED), lambda: self._select(parsed)]
-            _, (selections, followed_pages) = in_parallel(self.captures.spark, steps)
-            for run in pending:
-                self._apply(run, of_runs(selections, [run]), of_runs(followed_pages, [run]))
-
-    def _select(self, parsed: ParsedRuns) -> tuple[DataFrame, DataFrame]:
-        """Every run's selection with its cursors, and the pages of films that are or will be tracked."""
+    def _apply(self, parsed: ParsedRuns) -> None:
+        runs = parsed.runs
         selected = tracking.select_top(parsed.entries, crosswalk(parsed.responses), self.top, self.candidates)
         selections = parsed.scratch.materialize(tracking.with_cursors(selected, parsed.pages))
-        followed = union_all(films.select("imdb_id") for films in (selections, self.state.tracked()))
-        return selections, parsed.scratch.materialize(parsed.pages.join(followed, "imdb_id", "left_semi"))
-
-    def _apply(self, run: date, selection: DataFrame, pages: DataFrame) -> None:
-        # The first run only starts the tracking: its films' reviews come with the week's releases.
-        if self.applied_runs():
-            late = tracking.only_new_reviews(tracking.growth(pages, self.state.tracked()))
-            of_selected = pages.join(selection, "imdb_id", "left_semi")
-            documents = union_all(map(ingest.review_documents, (late, of_selected)))
-            self.staging.add(REFRESH_FEED, [run], {"movie_reviews": documents})
-
-        id_map = union_all(
-            entries.select("imdb_id", F.col(key).alias("id"), F.lit(order).alias("ingest_seq"))
-            for order, (entries, key) in enumerate([(self.state.id_map(), "id"), (selection, "tmdb_id")])
-        )
-        batch = StagedBatch(lambda name: self.staging.read(name, [RELEASES_FEED, REFRESH_FEED], [run]), id_map)
+        writes = [
+            partial(parsed.stage, self.staging, RELEASES_FEED),
+            partial(self._stage_refresh, parsed, selections),
+            partial(self.state.write_rotations, runs, selections),
+        ]
+        *_, rotations = in_parallel(self.captures.spark, writes)
+
+        earlier_ids = self.state.id_map().selectExpr("imdb_id", "id", "-1L AS ingest_seq", "date(NULL) AS valid_from")
+        new_ids = id_entries(selections).selectExpr("imdb_id", "id", "ingest_seq", "run_date AS valid_from")
+        collection = partial(self.staging.read, feeds=[RELEASES_FEED, REFRESH_FEED], runs=runs)
         # State that advanced without its reviews would make a retry see no growth, so both commit together.
-        self.warehouse.load(f"{BATCH_PREFIX}{run}", batch, along_with=self.state.rotation_writes(run, selection))
+        self.warehouse.load_runs(SOURCE, runs, StagedRuns(collection, earlier_ids.unionByName(new_ids)), rotations)
+
+    def _stage_refresh(self, parsed: ParsedRuns, selections: DataFrame) -> None:
+        """Stage the new reviews of the films tracked so far, and all reviews of those selected now."""
+        tracked = self.state.tracked_before(parsed.runs, selections)
+        late = tracking.only_new_reviews(tracking.growth(parsed.pages, tracked, tracking.FILM_IN_RUN))
+        # The very first run only starts the tracking: its films' reviews come with the week's releases.
+        followed = of_runs(selections, parsed.runs if self.applied_runs() else parsed.runs[1:])
+        feeds = (late, parsed.pages.join(followed, tracking.FILM_IN_RUN, "left_semi"))
+        # These documents depend on the state, so those of an unfinished attempt are not reused.
+        self.staging.replace(REFRESH_FEED, parsed.runs, {"movie_reviews": union_all(map(ingest.review_documents, feeds))})

@@ -10,7 +10,7 @@ from cinelake.functions.dates import SCHEDULE_ANCHOR
 from cinelake.operators import ingest, monitoring, normalize, responses, review_pages
 from cinelake.queries.captures import extract_listing
 from cinelake.queries.loads import loaded_warehouse
-from cinelake.queries.refresh import run_successors, top_popular, weekly_runs
+from cinelake.queries.refresh import top_popular, weekly_runs
 from cinelake.queries.tables import table_movie
 from cinelake.sources.inputs import InputFolder, of_runs
 from cinelake.sources.workspace import materialize
@@ -34,7 +34,7 @@ def tracking_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = InputFolder(spark, data_dir)
     runs = weekly_runs(folder)
     cursors = review_pages.last_of_run(review_pages.page_cursors(of_runs(folder.read_spread("review_pages"), runs)))
-    return monitoring.tracking_coverage(cursors, top_popular(spark, data_dir), run_successors(spark, runs))
+    return monitoring.tracking_coverage(materialize(cursors), top_popular(spark, data_dir), runs)
 
 
 def stale_movie_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators import ingest, listings, responses, review_pages, reviews, tracking
 from cinelake.operators.relational import last_per_key
+from cinelake.operators.tracking import FILM_IN_RUN
 from cinelake.plans.staging import Staging
 from cinelake.plans.tracked import RefreshState
-from cinelake.schemas import DATE, REVIEW_FIELDS, record
-from cinelake.sources.inputs import InputFolder, of_runs, run_dates, small_table
+from cinelake.schemas import REVIEW_FIELDS
+from cinelake.sources.inputs import InputFolder, of_runs, run_dates
 from cinelake.sources.store import TableStore
 from cinelake.sources.workspace import materialize, new_folder
 
@@ -22,18 +22,13 @@ def weekly_runs(folder: InputFolder) -> list[date]:
     return run_dates(listings.trailing_week_pages(folder.read("listing_pages")))
 
 
-def run_successors(spark: SparkSession, runs: list[date]) -> DataFrame:
-    """Each `run_date` but the last with its `next_run`."""
-    return small_table(spark, pairwise(runs), record(run_date=DATE, next_run=DATE))
-
-
 def _state(spark: SparkSession, state_dir: str | None) -> RefreshState:
     return RefreshState(TableStore(spark, state_dir or new_folder(spark, "state")))
 
 
-def _pages_of(folder: InputFolder, films: DataFrame) -> DataFrame:
-    """The review pages captured for `films` in their runs, picked before any HTML is parsed."""
-    return folder.read_spread("review_pages").join(films, ["run_date", "imdb_id"], "left_semi")
+def _pages_of(folder: InputFolder, selected: DataFrame) -> DataFrame:
+    """The review pages of the few films `selected` per run, picked before any HTML is parsed or moved."""
+    return folder.read_spread("review_pages").join(F.broadcast(selected), FILM_IN_RUN, "left_semi")
 
 
 def _stored_and_newest(folder: InputFolder) -> tuple[DataFrame, DataFrame]:
@@ -66,30 +61,23 @@ def rotate_tracked_movies(spark: SparkSession, data_dir: str, state_dir: str | N
     cursors = review_pages.last_of_run(review_pages.page_cursors(_pages_of(folder, selected)))
     selections = materialize(tracking.with_cursors(selected, cursors))
     for run in weekly_runs(folder):
-        state.rotate(run, of_runs(selections, [run]))
+        state.rotate(run, selections)
     return state.history()
 
 
 def weekly_late_reviews(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Stage and return the reviews that each week's tracked films had gained by the next weekly run."""
-    folder, film_in_run = InputFolder(spark, data_dir), ["run_date", "imdb_id"]
-    runs = weekly_runs(folder)
-    successors = run_successors(spark, runs)
-
-    def a_run_later(films: DataFrame) -> DataFrame:
-        return films.join(successors, "run_date").withColumn("run_date", F.col("next_run")).drop("next_run")
-
-    selected = materialize(top_popular(spark, data_dir))
-    # At most twice `top` films per run.
-    followed = F.broadcast(selected.unionByName(a_run_later(selected)))
+    folder = InputFolder(spark, data_dir)
+    runs, selected = weekly_runs(folder), materialize(top_popular(spark, data_dir))
+    followed = selected.unionByName(tracking.a_run_later(selected, runs))
     pages = materialize(review_pages.last_of_run(review_pages.read_pages(_pages_of(folder, followed))))
-    due = a_run_later(tracking.with_cursors(selected, pages))
-    late = tracking.only_new_reviews(tracking.growth(pages, due, film_in_run))
-    late = materialize(late.join(due.select(*film_in_run, "tmdb_id"), film_in_run))
+    due = tracking.a_run_later(tracking.with_cursors(selected, pages), runs)
+    late = tracking.only_new_reviews(tracking.growth(pages, due, FILM_IN_RUN))
 
     staging = Staging(spark, staging_dir or new_folder(spark, "staging"))
     staging.add("late-reviews", runs[1:], {"movie_reviews": ingest.review_documents(late)})
-    return reviews.entries(late, *film_in_run, "tmdb_id", "delta").select(*film_in_run, "pos", "tmdb_id", "delta", *REVIEW_FIELDS)
+    rows = reviews.entries(late.join(due.select(*FILM_IN_RUN, "tmdb_id"), FILM_IN_RUN), *FILM_IN_RUN, "tmdb_id", "delta")
+    return rows.select(*FILM_IN_RUN, "pos", "tmdb_id", "delta", *REVIEW_FIELDS)
 
 
 def review_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +127,5 @@ def extend_id_map(spark: SparkSession, data_dir: str, state_dir: str | None = No
     """Add every weekly selection to the stored id map, and return each film's effective entry."""
     folder, state = InputFolder(spark, data_dir), _state(spark, state_dir)
     state.adopt_id_map(folder.read("top_popular_movies_details"))
-    selected = materialize(top_popular(spark, data_dir))
-    for run in run_dates(selected):
-        state.extend_id_map(run, of_runs(selected, [run]))
+    state.extend_id_map(weekly_runs(folder), top_popular(spark, data_dir))
     return state.id_map().drop("ingest_seq")

@@ -59,6 +59,9 @@ class InputFolder:
             raise FileNotFoundError(f"there is no input folder {self.path}")
         return empty_table(self.spark, schema)
 
+    def read_runs(self, name: str, runs: Iterable[date]) -> DataFrame:
+        return of_runs(self.read(name), runs)
+
     def read_spread(self, name: str) -> DataFrame:
         """As `read`, for work that is costly per row: a scan with few splits is spread over all cores."""
         rows = self.read(name)

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from functools import partial
 from uuid import uuid4
 
@@ -18,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cinelake.schemas import DATE, record
 from cinelake.session import in_parallel
 from cinelake.sources import files
-from cinelake.sources.inputs import empty_table
+from cinelake.sources.inputs import empty_table, of_runs
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ class TableStore:
 
     def commit(self, label: str, changes: Iterable[Change] = (), **notes: object) -> None:
         """Make `changes` visible together, and record that the work named `label` is done."""
-        commit = Commit(label, list(changes), notes)
+        commit = Commit(label, [change for change in changes if change.added or change.retired], notes)
         path = f"{self.root}/commits/{len(self.commits):010d}.json"
         files.publish_text(self.spark, path, json.dumps(asdict(commit)))
         self.commits.append(commit)
@@ -127,3 +129,15 @@ class TableStore:
         rows.write.partitionBy(by).parquet(f"{self.root}/{folder}")
         names = files.list_names(self.spark, f"{self.root}/{folder}")
         return defaultdict(list, {name.removeprefix(f"{by}="): [f"{folder}/{name}"] for name in names})
+
+    def append_by_run(self, runs: Sequence[date], **tables: DataFrame) -> dict[date, dict[str, Change]]:
+        """Write each table's rows of `runs` in one pass, and return the changes that add each run alone."""
+        if not runs:
+            return {}
+
+        def write(table: str) -> Mapping[str, list[str]]:
+            rows = of_runs(tables[table], runs).withColumn("run", F.col("run_date"))
+            return self.write_split(table, rows.to(record(self.schema(table), run=DATE)), by="run")
+
+        written = dict(zip(tables, in_parallel(self.spark, (partial(write, table) for table in tables))))
+        return {run: {table: Change(table, written[table][str(run)]) for table in tables} for run in runs}

@@ -109,7 +109,7 @@ def test_state_does_not_advance_without_its_reviews(spark, tmp_path, week_by_wee
     commit = TableStore.commit
 
     def lose_second_week(self, label, *changes, **notes):
-        if label == f"weekly-{WEEK_2}/children":
+        if label == f"weekly@{WEEK_2}/children":
             raise ConnectionError
         commit(self, label, *changes, **notes)
 
