@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.dates import WEEK_DAYS
-from cinelake.functions.text import count_words, lower_letters, words
+from cinelake.functions.text import find_words, lower_letters, words
 from cinelake.operators.relational import lookup, top_per_group
 from cinelake.operators.reviews import has_named_author, has_text, is_favourable, latest_versions, without_text
 from cinelake.sources.workspace import materialize
@@ -72,7 +73,7 @@ def timeline(review: DataFrame, movie: DataFrame) -> DataFrame:
     )
     # A film's window holds one row per calendar day, however many reviews it has.
     to_date = Window.partitionBy("movie_id").orderBy("day")
-    dated = daily.join(movie.select("movie_id", "release_date"), "movie_id", "left").withColumn("day", F.unix_date("date"))
+    dated = daily.join(movie, "movie_id", "left").withColumn("day", F.unix_date("date"))
     return dated.select(
         "movie_id",
         "date",
@@ -87,9 +88,14 @@ def timeline(review: DataFrame, movie: DataFrame) -> DataFrame:
 def aspect_mentions(sightings: DataFrame, aspect_words: AspectWords = ASPECT_WORDS) -> DataFrame:
     """Per film and aspect: how often and in how many current reviews it comes up, and their mean rating."""
     columns = {aspect: f"mentions_{number}" for number, aspect in enumerate(aspect_words)}
-    counts = {columns[aspect]: count_words(F.col("lowered"), signals) for aspect, signals in aspect_words.items()}
+    vocabulary = {word for signals in aspect_words.values() for word in signals}
+
+    def count(aspect: str) -> Column:
+        return F.size("found") - F.size(reduce(F.array_remove, aspect_words[aspect], F.col("found")))
+
     # Mentions are counted before reviews are collapsed, so that no text is shuffled.
-    counted = sightings.withColumn("lowered", lower_letters(F.col("review_text"))).withColumns(counts).drop("lowered")
+    found = sightings.withColumn("found", find_words(lower_letters(F.col("review_text")), vocabulary))
+    counted = found.withColumns({name: count(aspect) for aspect, name in columns.items()}).drop("found")
 
     def figures(aspect: str) -> Column:
         mentions = F.col(columns[aspect])
@@ -101,7 +107,8 @@ def aspect_mentions(sightings: DataFrame, aspect_words: AspectWords = ASPECT_WOR
             (F.count_if(mentions > 0) / F.count("*")).alias("review_share"),
         )
 
-    films = latest_versions(without_text(counted)).groupBy("movie_id").agg(F.array(*map(figures, columns)).alias("aspects"))
+    current = latest_versions(without_text(counted))
+    films = current.groupBy("movie_id").agg(F.array(*map(figures, columns)).alias("aspects"))
     return films.select("movie_id", F.inline("aspects")).where(F.col("n_mentions") > 0)
 
 

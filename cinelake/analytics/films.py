@@ -69,7 +69,7 @@ def scorecard(
 
 def genre_year_rollup(movie: DataFrame, genre: DataFrame, movie_genre: DataFrame) -> DataFrame:
     """Film counts, money and votes by genre and year, with subtotals that count each film once."""
-    films = movie.select("movie_id", F.year("release_date").alias("release_year"), "budget", "revenue", "vote_average", "vote_count")
+    films = movie.withColumn("release_year", F.year("release_date"))
     per_genre = films.join(known_genres(movie_genre, genre), "movie_id", "left").withColumn("by_genre", F.lit(True))
     members = per_genre.unionByName(films.withColumn("by_genre", F.lit(False)), allowMissingColumns=True)
     group = ["by_genre", "genre_id", "genre_name"]
@@ -82,9 +82,8 @@ def genre_year_rollup(movie: DataFrame, genre: DataFrame, movie_genre: DataFrame
     )
     by_genre, by_year = F.col("by_genre"), F.col("by_year")
     grain = F.when(by_genre & by_year, "genre_year").when(by_genre, "genre").when(by_year, "year").otherwise("all")
-    return totals.select(
-        grain.alias("grain"), "genre_id", "release_year", "genre_name", "n_movies", "total_budget", "total_revenue", "avg_vote"
-    )
+    figures = ["n_movies", "total_budget", "total_revenue", "avg_vote"]
+    return totals.select(grain.alias("grain"), "genre_id", "release_year", "genre_name", *figures)
 
 
 def release_weeks(movie: DataFrame, review: DataFrame, anchor: date = SCHEDULE_ANCHOR) -> DataFrame:
@@ -100,7 +99,8 @@ def release_weeks(movie: DataFrame, review: DataFrame, anchor: date = SCHEDULE_A
         "n_later": days_late > WEEK_DAYS,
         "n_undated": days_late.isNull(),
     }
-    counts = daily.groupBy("week_end").agg(*(F.sum(F.when(test, F.col("count"))).alias(name) for name, test in classes.items()))
+    sums = [F.sum(F.when(test, F.col("count"))).alias(name) for name, test in classes.items()]
+    counts = daily.groupBy("week_end").agg(*sums)
     weeks = films.groupBy("week_end").agg(F.count("*").alias("n_movies")).join(counts, "week_end", "left").fillna(0)
     return weeks.select(week_start(F.col("week_end")).alias("week_start"), "week_end", "n_movies", *classes)
 

@@ -1,143 +1,108 @@
-"""The network of people who made films together.
+"""The co-star network, in which two actors are linked if they share a film.
 
-A cast of n people has n² links, so links are never listed. Everything here works on credits, the
+A cast of n people has n² links, so links are never listed. Everything here takes a `cast`, the
 distinct pairs of `person` and `film`, and passes values through the films.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.relational import iterate, lookup, top_per_group, union_all
+from cinelake.analytics.collaborators import repeat_partners, with_film_size
+from cinelake.operators.relational import iterate, lookup, union_all
 from cinelake.sources.workspace import materialize
 
-# How many people of one film a task pairs with their partners.
-TILE_SIZE = 256
+# A cast is a crowd if it is larger than this and than the square root of the number of credits.
+SMALLEST_CROWD = 1000
+# The search drops the credits of the actors behind it once they are this many and the majority.
+SMALLEST_PRUNE = 100_000
 
+HUB = ["kind", "hub"]
+FILM_HUB, ACTOR_HUB, CELL_HUB = range(3)
 
-def distinct_credits(staged: DataFrame) -> DataFrame:
-    """The distinct pairs of a known `person` and a `film` in staged cast or director entries."""
-    return staged.select(F.col("id").alias("person"), F.col("movie_tmdb_id").alias("film")).dropna().distinct()
 
+def _both_ways(links: DataFrame, one: str, other: str, *columns: str) -> DataFrame:
+    """Each link twice, as `source` and `target` in either direction."""
+    directions = [F.struct(F.col(a).alias("source"), F.col(b).alias("target")) for a, b in ((one, other), (other, one))]
+    return links.select(F.inline(F.array(*directions)), *columns)
 
-def _repeat_partners(credits: DataFrame, min_films: int) -> DataFrame:
-    """Pairs of a credited person `a` and an actor `b` with at least `min_films` films in common.
-
-    `credits` has `person`, `film` and `is_actor`, and a person counts separately in each role.
-    This is a prefix-filtered set join (Chaudhuri, Ganti and Kaushik, 2006): with films ordered by
-    size, a qualifying pair shares a film that is not among either's `min_films - 1` largest. So
-    each person's largest films are set aside and merely probed afterwards. That is exact, and a
-    huge cast yields no candidates from those for whom it is the largest or only film.
-    """
-    role = ["person", "is_actor"]
-    sized = lookup(credits, credits.groupBy("film").agg(F.count("*").alias("size")), ["film"])
-    largest = top_per_group(sized, role, [F.desc("size"), "film"], min_films - 1)
-    aside = largest.groupBy(*role).agg(F.collect_list("film").alias("aside"))
-    careers = credits.groupBy(*role).agg(F.count("*").alias("n_films")).where(F.col("n_films") >= min_films)
-    careers = careers.join(aside, role, "left").withColumn("aside", F.coalesce("aside", F.array()))
-    prefixes = materialize(lookup(credits, careers, role).where(~F.array_contains("aside", F.col("film"))))
-
-    n_tiles = prefixes.groupBy("film").agg(F.ceil(F.count("*") / TILE_SIZE).alias("n_tiles"))
-    tiled = lookup(prefixes, n_tiles, ["film"])
-    member = F.struct(*role, "n_films", "aside")
-    own_tile = F.pmod(F.xxhash64("person"), "n_tiles")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
-    left = tiled.select("film", own_tile.alias("tile"), member.alias("a"))
-    right = tiled.where("is_actor").select("film", every_tile.alias("tile"), member.alias("b"))
-    # Tiles are small as input only, so Spark must neither merge nor broadcast them.
-    tasks = credits.sparkSession.sparkContext.defaultParallelism
-    candidates = (
-        left.repartition(tasks, "film", "tile")
-        .join(right.repartition(tasks, "film", "tile").hint("merge"), ["film", "tile"])
-        .where("IF(a.is_actor, a.person < b.person, a.person != b.person)")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("in_prefixes"))
-    )
 
-    probes = F.expr(
-        """concat(
-            transform(a.aside, film -> struct(film, b.person AS person, b.is_actor AS is_actor)),
-            transform(array_except(b.aside, a.aside), film -> struct(film, a.person AS person, a.is_actor AS is_actor))
-        )"""
-    )
-    pair = [
-        F.col("a.is_actor").alias("both_act"),
-        F.col("a.person").alias("person_a"),
-        F.col("b.person").alias("person_b"),
-        (F.col("a.n_films") + F.col("b.n_films")).alias("n_credits"),
-        "in_prefixes",
-    ]
-    probed = lookup(
-        candidates.select(*pair, F.inline_outer(probes)), credits.withColumn("found", F.lit(True)), ["film", *role], "left"
-    )
-    shared = probed.groupBy("both_act", "person_a", "person_b", "n_credits").agg(
-        (F.max("in_prefixes") + F.count("found")).alias("n_movies")
-    )
-    return shared.where(F.col("n_movies") >= min_films)
-
-
-def frequent_collaborators(cast: DataFrame, directors: DataFrame, min_films: int = 2) -> DataFrame:
-    """Pairs of actors, and of a director and an actor, with their shared films and Jaccard overlap."""
-    if min_films < 1:
-        raise ValueError("min_films must be at least 1")
-    credits = union_all([cast.withColumn("is_actor", F.lit(True)), directors.withColumn("is_actor", F.lit(False))])
-    return _repeat_partners(materialize(credits), min_films).select(
-        F.when(F.col("both_act"), "actor_actor").otherwise("director_actor").alias("kind"),
-        "person_a",
-        "person_b",
-        "n_movies",
-        (F.col("n_movies") / (F.col("n_credits") - F.col("n_movies"))).alias("overlap"),
-    )
+def _overcounts(credits: DataFrame) -> DataFrame:
+    """For everyone who shares several films with a `target`, the `weight` that cancels all but one."""
+    repeats = repeat_partners(credits.withColumn("is_actor", F.lit(True)), min_films=2)
+    return _both_ways(repeats.withColumn("weight", 1 - F.col("n_movies")), "person_a", "person_b", "weight")
 
 
-def _both_ways(links: DataFrame, one: str, other: str, *columns) -> DataFrame:
-    """Each link twice, as `source` and `target` in either direction."""
-    directions = [F.struct(F.col(a).alias("source"), F.col(b).alias("target")) for a, b in ((one, other), (other, one))]
-    return links.select(F.inline(F.array(*directions)), *columns)
+def _flow(rows: DataFrame, kind: int, person: str, hub: str, weight: str, is_own: str) -> DataFrame:
+    return rows.selectExpr(f"{person} person", f"{kind} kind", f"{hub} hub", f"{weight} weight", f"{is_own} is_own")
 
 
-def influence(cast: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank over the co-star network, in which two actors are linked once however often they met.
+def _cell_flows(crowds: DataFrame) -> list[DataFrame]:
+    """The corrections between actors who share several crowds, who can be too many to pair up.
 
-    The sum over an actor's co-stars is the sum of their films' totals, less what that overcounts:
-    the actor themself once per film, and a repeat partner once per extra shared film. So values
-    flow to hubs, one per film and a correcting one per actor, and from the hubs back to actors.
+    Actors in exactly the same crowds form a cell, and only cells are paired.
     """
-    cast = materialize(cast)
-    repeats = _repeat_partners(cast.withColumn("is_actor", F.lit(True)), 2)
-    careers = cast.groupBy("person").agg(F.count("*").alias("n_films"))
-    to_hubs = materialize(
-        union_all(
-            [
-                cast.selectExpr("person", "true AS is_film", "film AS hub", "1L AS weight"),
-                careers.selectExpr("person", "false AS is_film", "person AS hub", "-n_films AS weight"),
-                _both_ways(repeats, "person_a", "person_b", "n_movies").selectExpr(
-                    "source AS person", "false AS is_film", "target AS hub", "1 - n_movies AS weight"
-                ),
-            ]
-        )
-    )
-    hub = ["is_film", "hub"]
-    own_hubs = to_hubs.where("is_film OR hub = person").select(*hub, "person")
-    hub_sizes = to_hubs.groupBy(*hub).agg(F.sum("weight").alias("size"))
-    degrees = lookup(own_hubs, hub_sizes, hub).groupBy("person").agg(F.sum("size").alias("n_costars"))
+    careers = crowds.groupBy("person").agg(F.sort_array(F.collect_list("film")).alias("films"))
+    careers = careers.where(F.size("films") > 1)
+    if careers.isEmpty():
+        return []
+    cells = materialize(careers.groupBy("films").agg(F.min("person").alias("source")))
+    credits = with_film_size(cells.selectExpr("source AS person", "explode(films) AS film", "false AS is_pooled"))
+    with_itself = cells.selectExpr("source", "source AS target", "1L - size(films) AS weight")
+    partners = lookup(lookup(careers, cells, ["films"]), _overcounts(credits).unionByName(with_itself), ["source"])
+    return [_flow(partners, CELL_HUB, "person", "target", "weight", is_own="source = target")]
+
+
+def _flows(cast: DataFrame) -> DataFrame:
+    """Weights from each `person` to hubs, such that an actor's own hubs add up each co-star exactly once.
+
+    The hubs of an actor's films count a co-star once per shared film, and the actor too. The
+    actor's personal hub and their cell's hub take that excess away again.
+    """
+    sized = materialize(with_film_size(cast))
+    credits = sized.withColumn("is_pooled", F.col("size") > max(SMALLEST_CROWD, math.isqrt(sized.count())))
+    selves = credits.groupBy("person").agg(F.expr("count_if(NOT is_pooled) + least(count_if(is_pooled), 1) AS n"))
+    flows = [
+        _flow(credits, FILM_HUB, "person", "film", weight="1L", is_own="true"),
+        _flow(selves, ACTOR_HUB, "person", "person", weight="-n", is_own="true"),
+        _flow(_overcounts(credits), ACTOR_HUB, "source", "target", "weight", is_own="false"),
+    ]
+    return union_all(flows + _cell_flows(credits.where("is_pooled")))
+
+
+def influence(cast: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Each linked actor's number of co-stars and PageRank; a link counts once however often two met."""
+    to_hubs = materialize(_flows(cast))
+    own_hubs = to_hubs.where("is_own").select(*HUB, "person")
+    hub_sizes = to_hubs.groupBy(*HUB).agg(F.sum("weight").alias("size"))
+    degrees = lookup(own_hubs, hub_sizes, HUB).groupBy("person").agg(F.sum("size").alias("n_costars"))
     actors = materialize(degrees.where(F.col("n_costars") > 0))
     from_hubs = materialize(lookup(own_hubs, actors, ["person"]))
     even_share = 1 / max(actors.count(), 1)
 
     def step(scores: DataFrame) -> DataFrame:
         given = F.sum(F.col("weight") * F.col("score") / F.col("n_costars")).alias("total")
-        totals = lookup(to_hubs, scores, ["person"]).groupBy(*hub).agg(given)
+        totals = lookup(to_hubs, scores, ["person"]).groupBy(*HUB).agg(given)
         score = (1 - damping) * even_share + damping * F.sum("total")
-        return lookup(from_hubs, totals, hub).groupBy("person", "n_costars").agg(score.alias("score"))
+        return lookup(from_hubs, totals, HUB).groupBy("person", "n_costars").agg(score.alias("score"))
 
     scores = iterate(actors.withColumn("score", F.lit(even_share)), step, iterations)
     return scores.withColumnRenamed("person", "actor_id")
 
 
+def _best_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """For each linked `person`, the `label` of whoever ranks highest among them and their neighbours."""
+    directed = _both_ways(links, "a", "b")
+    magnitude = F.floor(F.log2(F.count("*"))).alias("magnitude")
+    rank = F.struct(magnitude, F.xxhash64("source", F.lit(seed)).alias("hash"), "source")
+    neighbours = lookup(directed, directed.groupBy("source").agg(rank).toDF("target", "rank"), ["target"])
+    return neighbours.groupBy("source").agg(F.greatest(rank, F.max("rank"))["source"]).toDF("person", "label")
+
+
 def _component_labels(links: DataFrame) -> DataFrame:
     """A `label` per linked `person` that is the same within a component and one of its members.
 
@@ -147,17 +112,12 @@ def _component_labels(links: DataFrame) -> DataFrame:
     """
     merges = []
     for level in count():
-        links = materialize(links.where(F.col("a") != F.col("b")).selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
+        links = materialize(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if links.isEmpty():
             break
-        directed = _both_ways(links, "a", "b")
-        magnitude = F.floor(F.log2(F.count("*"))).alias("magnitude")
-        rank = F.struct(magnitude, F.xxhash64("source", F.lit(level)).alias("hash"), "source")
-        neighbours = lookup(directed, directed.groupBy("source").agg(rank).toDF("target", "rank"), ["target"])
-        merged = materialize(neighbours.groupBy("source").agg(F.greatest(rank, F.max("rank"))["source"]).toDF("person", "label"))
-        merges.append(merged)
+        merges.append(materialize(_best_neighbours(links, seed=level)))
         for end in ("a", "b"):
-            links = lookup(links, merged.toDF(end, "label"), [end]).drop(end).withColumnRenamed("label", end)
+            links = lookup(links, merges[-1].toDF(end, "label"), [end]).drop(end).withColumnRenamed("label", end)
 
     labels = links.toDF("person", "label")
     for merged in reversed(merges):
@@ -176,25 +136,29 @@ def components(cast: DataFrame) -> DataFrame:
     groups = labelled.groupBy("label").agg(
         F.min("person").alias("component_id"), F.count("*").alias("n_actors"), F.sum("n_anchored").alias("n_movies")
     )
-    return lookup(labelled, groups, ["label"]).select(F.col("person").alias("actor_id"), "component_id", "n_actors", "n_movies")
+    return lookup(labelled, groups, ["label"]).selectExpr("person AS actor_id", "component_id", "n_actors", "n_movies")
 
 
 def distances_from_busiest(cast: DataFrame) -> DataFrame:
     """Each actor's fewest links from the actor with the most films, and the co-star one link nearer.
 
-    A breadth-first search, one pass over the credits per distance, with no limit on the distance.
+    A breadth-first search, one pass over the remaining credits per distance, with no limit on it.
     """
     cast = materialize(cast)
-    careers = cast.groupBy("person").count()
+    careers = materialize(cast.groupBy("person").count())
     busiest = careers.orderBy(F.desc("count"), "person").limit(1)
-    levels = [materialize(busiest.select("person", F.lit(None).cast("bigint").alias("via"), F.lit(0).alias("hops")))]
-    source = levels[0].first()
-    while not levels[-1].isEmpty():
+    levels = [materialize(busiest.selectExpr("person", "bigint(NULL) AS via", "0 AS hops"))]
+    source, n_kept, n_behind = levels[0].first(), careers.count(), 0
+    while n_frontier := levels[-1].count():
+        if n_behind > max(n_kept / 2, SMALLEST_PRUNE):
+            cast = materialize(lookup(cast, union_all(levels[:-1]), ["person"], "left_anti"))
+            n_kept, n_behind = n_kept - n_behind, 0
         films = lookup(cast, levels[-1], ["person"], "left_semi").groupBy("film").agg(F.min("person").alias("via"))
         reached = lookup(cast, films, ["film"]).groupBy("person").agg(F.min("via").alias("via"))
         # Links have no direction, so a co-star who was reached before is in one of the last two levels.
         new = reached.join(union_all(levels[-2:]), "person", "left_anti")
         levels.append(materialize(new.withColumn("hops", F.lit(len(levels)))))
+        n_behind += n_frontier
     return careers.join(union_all(levels), "person", "left").select(
         F.col("person").alias("actor_id"),
         F.lit(source and source.person).cast("bigint").alias("source_id"),

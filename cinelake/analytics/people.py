@@ -15,7 +15,9 @@ from cinelake.sources.workspace import materialize
 DAYS_PER_YEAR = 365.25
 
 
-def director_track_record(director: DataFrame, movie_direction: DataFrame, movie: DataFrame, review: DataFrame) -> DataFrame:
+def director_track_record(
+    director: DataFrame, movie_direction: DataFrame, movie: DataFrame, review: DataFrame
+) -> DataFrame:
     """Every director's films, revenue and audience ratings; a co-directed film counts for each."""
     films = movie.join(review_figures(review), "movie_id", "left")
     directed = lookup(movie_direction.select("director_id", "movie_id").distinct(), films, ["movie_id"])
@@ -57,7 +59,8 @@ def _median_days(rows: DataFrame, keys: Sequence[str], days: str) -> DataFrame:
     """Each group's exact `median`, from a histogram whose size the calendar bounds."""
     histogram = rows.where(F.col(days).isNotNull()).groupBy(*keys, days).count()
     group = Window.partitionBy(*keys)
-    ranked = histogram.withColumns({"up_to": F.sum("count").over(group.orderBy(days)), "total": F.sum("count").over(group)})
+    size = F.sum("count")
+    ranked = histogram.withColumns({"up_to": size.over(group.orderBy(days)), "total": size.over(group)})
     twice_reached = 2 * F.col("up_to")
     lower = F.min(F.when(twice_reached >= F.col("total"), F.col(days)))
     upper = F.min(F.when(twice_reached > F.col("total"), F.col(days)))
@@ -70,12 +73,18 @@ def cast_demographics(movie: DataFrame, movie_cast: DataFrame, actor: DataFrame)
     age = F.datediff("release_date", "birthday")
     roles = materialize(
         lookup(appearances(movie_cast, actor), released, ["movie_id"]).select(
-            F.year("release_date").alias("release_year"), "gender", "actor_id", "is_lead", F.when(age >= 0, age).alias("age")
+            F.year("release_date").alias("release_year"),
+            "gender",
+            "actor_id",
+            "is_lead",
+            F.when(age >= 0, age).alias("age"),
         )
     )
     group = ["release_year", "gender"]
     counts = roles.groupBy(*group).agg(
-        F.count("*").alias("n_appearances"), F.count_distinct("actor_id").alias("n_actors"), F.count_if("is_lead").alias("n_leads")
+        F.count("*").alias("n_appearances"),
+        F.count_distinct("actor_id").alias("n_actors"),
+        F.count_if("is_lead").alias("n_leads"),
     )
     year_total = F.sum("n_appearances").over(Window.partitionBy("release_year"))
     return lookup(counts, _median_days(roles, group, "age"), group, "left").select(

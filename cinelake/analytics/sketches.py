@@ -25,10 +25,11 @@ def distinct_authors_by_genre(review: DataFrame, genre: DataFrame, movie_genre:
         .agg(F.count("*").alias("n_reviews"), F.hll_sketch_agg("author", DISTINCT_SKETCH_BITS).alias("authors"))
     )
     periods = F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all")))
+    n_authors = F.hll_sketch_estimate(F.hll_union_agg("authors"))
     return (
         monthly.withColumn("period", periods)
         .groupBy("genre_id", "period")
-        .agg(F.sum("n_reviews").alias("n_reviews"), F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("n_reviewers"))
+        .agg(F.sum("n_reviews").alias("n_reviews"), n_authors.alias("n_reviewers"))
     )
 
 
@@ -47,5 +48,6 @@ def review_quantiles(sightings: DataFrame) -> DataFrame:
             *(estimates[at].alias(quantile) for at, quantile in enumerate(QUANTILES)),
         )
 
-    films = review.groupBy("movie_id").agg(F.array(*map(summary, ("text_length", "rating", "helpful"))).alias("summaries"))
+    summaries = F.array(*map(summary, ("text_length", "rating", "helpful")))
+    films = review.groupBy("movie_id").agg(summaries.alias("summaries"))
     return films.select("movie_id", F.inline("summaries")).where(F.col("n_values") > 0)

@@ -2,6 +2,8 @@
 
 WORD = r"\p{L}++(?:['’-]\p{L}++){0,3}+"
 DETERMINER = r"(?:the|an?|this|that|these|those|its|his|her|their)"
+PRONOUN = r"(?:i|you|he|she|it|we|they|who|which)"
+CONNECTIVE = r"(?:of|in|on|at|to|by|for|from|with|about|as|and|or|but|when|while)"
 NEGATOR = r"(?:not|never|hardly|barely|scarcely)"
 CONTRACTED_NOT = r"n['’]t"
 LINKING_VERB = (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,12 +48,13 @@ def lower_letters(text: Column) -> Column:
     return F.lower(F.replace(text, F.lit("İ"), F.lit("ı")))
 
 
-def count_words(lowered: Column, wanted: Iterable[str]) -> Column:
-    """How many whole words of lower-case text are among `wanted`; 0 for null."""
-    # A pattern that starts with a literal is searched by skipping ahead, so one pattern per word
-    # is several times faster than one alternation that has to be tried at every character.
-    patterns = [rf"{word}(?<!\p{{L}}{word})(?!\p{{L}})" for word in sorted(set(map(re.escape, wanted)))]
-    return F.coalesce(sum((F.regexp_count(lowered, F.lit(pattern)) for pattern in patterns), F.lit(0)), F.lit(0))
+def find_words(lowered: Column, wanted: Collection[str]) -> Column:
+    """The whole words of lower-case text that are among `wanted`, in order and with repeats."""
+    initials = re.escape("".join(sorted({word[0] for word in wanted})))
+    # The character before the word is consumed, as a look-behind sees only half of an astral letter.
+    # Testing the first letter spares most words the comparison with every wanted one.
+    pattern = rf"\P{{L}}(?=[{initials}])({'|'.join(map(re.escape, sorted(wanted)))})(?!\p{{L}})"
+    return F.regexp_extract_all(F.concat_ws("", F.lit(" "), lowered), F.lit(pattern), 1)
 
 
 def sentences(text: Column) -> Column:

@@ -15,15 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.grammar import (
+    CONNECTIVE,
     CONTRACTED_NOT,
     DEGREE_ADVERB,
     DETERMINER,
     LINKING_VERB,
     NEGATION,
     NEGATOR,
+    PRONOUN,
     WORD,
     WORD_END,
-    WORD_START,
 )
 from cinelake.functions.numbers import plain_decimal
 from cinelake.models.ratings import HIGHEST_RATING, LOWEST_RATING
@@ -33,16 +34,18 @@ from cinelake.schemas import DOUBLE, INT, LONG, TEXT, record
 from cinelake.sources.inputs import small_table
 from cinelake.sources.workspace import materialize
 
-_CONNECTIVE = r"(?:of|in|on|at|to|by|for|from|with|about|as|and|or|but|when|while|who|which|it|i|we|you|he|she|they)"
-_CONTENT_WORD = rf"(?!(?:{DETERMINER}|{NEGATOR}|{_CONNECTIVE}){WORD_END}){WORD}"
+_CONTENT_WORD = rf"(?!(?:{DETERMINER}|{NEGATOR}|{CONNECTIVE}|{PRONOUN}){WORD_END}){WORD}"
 _NOUN_PHRASE = rf"{_CONTENT_WORD}(?: (?:of (?:the )?)?{_CONTENT_WORD}){{0,3}}?"
-# "the camera work isn't very good": the aspect phrase, the verb with any negation, the opinion phrase.
+# As in "the camera work isn't very good". A space stands for any white space within a line.
 PREDICATIVE = (
-    rf"{WORD_START}{DETERMINER} ({_NOUN_PHRASE}) ((?:{NEGATOR} )?{LINKING_VERB}(?:{CONTRACTED_NOT})?)"
-    rf" ((?:(?:{NEGATOR}|{DEGREE_ADVERB}) ){{0,4}}+{_CONTENT_WORD})"
+    rf"\P{{L}}{DETERMINER} (?<aspect>{_NOUN_PHRASE}) (?<lead>(?:{NEGATOR} )?{LINKING_VERB}(?:{CONTRACTED_NOT})?)"
+    rf" (?<opinion>(?:(?:{NEGATOR}|{DEGREE_ADVERB}) ){{0,4}}+{_CONTENT_WORD})"
+)
+# As in "not a very clever script".
+ATTRIBUTIVE = (
+    rf"(?<lead>{NEGATION})?\P{{L}}{DETERMINER} (?<opinion>(?:{DEGREE_ADVERB} ){{0,4}}+{_CONTENT_WORD})"
+    rf" (?<aspect>{_CONTENT_WORD})"
 )
-# "not a very clever script": any negation, the opinion phrase, the aspect word.
-ATTRIBUTIVE = rf"((?:{NEGATION} )?){WORD_START}{DETERMINER} ((?:{DEGREE_ADVERB} ){{0,4}}+{_CONTENT_WORD}) ({_CONTENT_WORD})"
 
 # A word's strength is shrunk as if it had this many more uses in reviews of average rating.
 PRIOR_USES = 10
@@ -50,27 +53,26 @@ PRIOR_USES = 10
 NEUTRAL_BAND = 0.15
 
 
-def _matches(reviews: DataFrame, columns: Sequence[str], pattern: str, aspect: int, lead_in: int, opinion: int) -> DataFrame:
-    """One row per match in a review's summary and text; the last arguments number the pattern's groups."""
-
-    def group(number: int) -> Column:
-        return F.regexp_extract("match", pattern, number)
-
-    text = F.regexp_replace(F.lower(F.concat_ws("\n", "review_summary", "review_text")), r"\h{2,}|[\h&&[^ ]]", " ")
-    found = reviews.select(*columns, F.explode(F.regexp_extract_all(text, F.lit(pattern), 0)).alias("match"))
-    phrase = F.concat_ws(" ", F.when(group(lead_in).rlike(NEGATION), "not"), group(opinion))
-    parts = found.select(*columns, group(aspect).alias("aspect_phrase"), phrase.alias("opinion_phrase"))
-    return parts.withColumns(
-        {
-            "opinion_word": F.substring_index("opinion_phrase", " ", -1),
-            "sign": F.when(F.col("opinion_phrase").rlike(NEGATION), -1).otherwise(1),
-        }
+def _matches(reviews: DataFrame, columns: Sequence[str], pattern: str) -> DataFrame:
+    """One row per match in a review's summary and text, with a `sign` of -1 if it is negated."""
+    pattern, kept = pattern.replace(" ", r"\h++"), [*columns, "rating"]
+    text = F.lower(F.concat_ws("\n", F.lit(""), "review_summary", "review_text"))
+    found = reviews.select(*kept, F.explode(F.regexp_extract_all(text, F.lit(pattern), 0)).alias("match"))
+    groups = F.regexp_replace(F.regexp_replace("match", pattern, "${aspect};${lead};${opinion}"), r"\h+", " ")
+    aspect, lead, opinion = (F.col("groups")[at] for at in range(3))
+    phrase = F.concat_ws(" ", F.when(lead.rlike(NEGATION), "not"), opinion)
+    return found.withColumn("groups", F.split(groups, ";")).select(
+        *kept,
+        aspect.alias("aspect_phrase"),
+        phrase.alias("opinion_phrase"),
+        F.substring_index(opinion, " ", -1).alias("opinion_word"),
+        F.when(phrase.rlike(NEGATION), -1).otherwise(1).alias("sign"),
     )
 
 
 def stated_opinions(reviews: DataFrame, *columns: str) -> DataFrame:
     """One row per clause that says what something is like, with the review's `columns` and `rating`."""
-    return _matches(reviews, [*columns, "rating"], PREDICATIVE, aspect=1, lead_in=2, opinion=3)
+    return _matches(reviews, columns, PREDICATIVE)
 
 
 def opinion_lexicon(stated: DataFrame) -> DataFrame:
@@ -98,12 +100,12 @@ def opinion_triples(current: DataFrame) -> DataFrame:
     stated = materialize(stated_opinions(current, *review))
     lexicon = materialize(opinion_lexicon(stated))
 
-    phrases = _matches(current, [*review, "rating"], ATTRIBUTIVE, lead_in=1, opinion=2, aspect=3)
+    phrases = _matches(current, review, ATTRIBUTIVE)
     polar = _weighed(phrases, lexicon.where(F.abs("strength") >= NEUTRAL_BAND))
     implied = lookup(polar, stated.select("aspect_phrase").distinct(), ["aspect_phrase"], "left_semi")
 
-    strength = F.col("strength")
-    polarity = F.when(strength >= NEUTRAL_BAND, "positive").when(strength <= -NEUTRAL_BAND, "negative").otherwise("neutral")
+    direction = F.when(F.col("strength") > 0, "positive").otherwise("negative")
+    polarity = F.when(F.abs("strength") >= NEUTRAL_BAND, direction).otherwise("neutral")
     triples = _weighed(stated, lexicon).unionByName(implied)
     return triples.select(*review, "aspect_phrase", "opinion_phrase", polarity.alias("polarity"), "strength")
 
@@ -141,9 +143,11 @@ def _term_correlations(verdicts: DataFrame, terms: Sequence[str]) -> np.ndarray:
 
     def surprise(slot: Column) -> Column:
         verdict = F.col("by_slot")[slot]
-        return F.coalesce((verdict["total"] - verdict["n"] * F.col("overall")) / (verdict["n"] + PRIOR_USES), F.lit(0))
+        excess = verdict["total"] - verdict["n"] * F.col("overall")
+        return F.coalesce(excess / (verdict["n"] + PRIOR_USES), F.lit(0))
 
-    profiles = materialize(films.select(F.transform(F.sequence(F.lit(0), F.lit(len(terms) - 1)), surprise).alias("profile")))
+    slots = F.sequence(F.lit(0), F.lit(len(terms) - 1))
+    profiles = materialize(films.select(F.transform(slots, surprise).alias("profile")))
     if profiles.count() < 2:
         return np.zeros((len(terms), len(terms)))
     matrix = Correlation.corr(profiles.select(array_to_vector("profile").alias("profile")), "profile").first()[0]

@@ -33,7 +33,8 @@ class RatingModel:
     @classmethod
     def train(cls, ratings: DataFrame, iterations: int = 10, shrinkage: float = 5.0) -> RatingModel:
         """Alternately fit film and author offsets, each pulled to 0 as if by `shrinkage` average ratings."""
-        pairs = materialize(ratings.groupBy("movie_id", "author").agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
+        sums = [F.count("*").alias("n"), F.sum("rating").alias("total")]
+        pairs = materialize(ratings.groupBy("movie_id", "author").agg(*sums))
         midpoint = (LOWEST_RATING + HIGHEST_RATING) / 2
         mean = pairs.select(F.coalesce(F.sum("total") / F.sum("n"), F.lit(midpoint))).first()[0]
         figures = [
@@ -64,7 +65,7 @@ class RatingModel:
 
     def fair_ratings(self) -> DataFrame:
         """Per film, its plain mean rating and the one an author of average strictness would give."""
-        return self.films.select("movie_id", "n_ratings", "avg_rating", (self.mean + F.col("offset")).alias("fair_rating"))
+        return self.films.withColumn("fair_rating", self.mean + F.col("offset")).drop("offset")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """`rows` with the `predicted` rating; an unseen author or film counts as average and sets `is_cold`."""
@@ -73,4 +74,5 @@ class RatingModel:
         film, author = F.col("film_offset"), F.col("author_offset")
         estimate = self.mean + F.coalesce(film, F.lit(0)) + F.coalesce(author, F.lit(0))
         predicted = F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
-        return joined.select(*rows.columns, (film.isNull() | author.isNull()).alias("is_cold"), predicted.alias("predicted"))
+        is_cold = film.isNull() | author.isNull()
+        return joined.select(*rows.columns, is_cold.alias("is_cold"), predicted.alias("predicted"))

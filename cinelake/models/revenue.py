@@ -22,7 +22,7 @@ def film_features(movie: DataFrame, movie_genre: DataFrame) -> DataFrame:
     """Dated films with a budget: `log_revenue` where known, and only pre-release facts besides."""
     genres = movie_genre.groupBy("movie_id").agg(F.collect_set(F.concat(F.lit("genre:"), "genre_id")).alias("genres"))
     films = movie.where(F.col("release_date").isNotNull() & (F.col("budget") > 0)).join(genres, "movie_id", "left")
-    runtime = if_positive(F.col("runtime"))
+    runtime, month = if_positive(F.col("runtime")), F.concat(F.lit("month:"), F.month("release_date"))
     return films.select(
         "movie_id",
         "budget",
@@ -31,7 +31,7 @@ def film_features(movie: DataFrame, movie_genre: DataFrame) -> DataFrame:
         F.log("budget").alias("log_budget"),
         F.coalesce(F.log(runtime), F.lit(0)).alias("log_runtime"),
         runtime.isNull().alias("lacks_runtime"),
-        F.array_append(F.coalesce("genres", F.array()), F.concat(F.lit("month:"), F.month("release_date"))).alias("tags"),
+        F.array_append(F.coalesce("genres", F.array()), month).alias("tags"),
     )
 
 
@@ -45,7 +45,9 @@ def train(films: DataFrame, penalty: float = 0.02) -> PipelineModel:
     return Pipeline(stages=stages).fit(films)
 
 
-def estimate_recent(movie: DataFrame, movie_genre: DataFrame, model_path: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def estimate_recent(
+    movie: DataFrame, movie_genre: DataFrame, model_path: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """Train on films released before `cutoff`, store the model, and estimate the others' log revenue.
 
     With no film to learn from there is no model, and every estimate is null.

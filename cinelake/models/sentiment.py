@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinelake.analytics.audience import ASPECT_WORDS, AspectWords
 from cinelake.functions.grammar import DEGREE_ADVERB, LINKING_VERB, NEGATION, WORD_END
-from cinelake.functions.text import count_words, lower_letters, sentences
+from cinelake.functions.text import find_words, lower_letters, sentences
 from cinelake.operators.reviews import is_favourable
 from cinelake.sources import files
 from cinelake.sources.workspace import materialize
@@ -68,11 +68,11 @@ class SentimentModel:
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
 
 
-def _labelled(current: DataFrame, cutoff: date, *columns: Column) -> DataFrame:
+def _labelled(current: DataFrame, cutoff: date, content: Column) -> DataFrame:
     """Reviews with the `label` that their rating implies, and whether they may be learned from."""
     label = is_favourable().cast("int")
-    in_training = label.isNotNull() & F.coalesce(F.col("date") < cutoff, F.lit(False))
-    return current.select("ingest_seq", "pos", "movie_id", label.alias("label"), in_training.alias("in_training"), *columns)
+    in_training = (label.isNotNull() & F.coalesce(F.col("date") < cutoff, F.lit(False))).alias("in_training")
+    return current.select("ingest_seq", "pos", "movie_id", label.alias("label"), in_training, content)
 
 
 def review_texts(current: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -80,17 +80,24 @@ def review_texts(current: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFram
     return _labelled(current, cutoff, F.concat_ws("\n", "review_summary", "review_text").alias("text"))
 
 
-def aspect_texts(current: DataFrame, cutoff: date = TRAINING_CUTOFF, aspect_words: AspectWords = ASPECT_WORDS) -> DataFrame:
+def aspect_texts(
+    current: DataFrame, cutoff: date = TRAINING_CUTOFF, aspect_words: AspectWords = ASPECT_WORDS
+) -> DataFrame:
     """One labelled `text` per review and aspect that it mentions: the sentences that do so."""
-    split = _labelled(current, cutoff, sentences(lower_letters(F.col("review_text"))).alias("sentences"))
+    vocabulary = {word for signals in aspect_words.values() for word in signals}
+
+    def tag(sentence: Column) -> Column:
+        return F.struct(sentence.alias("text"), find_words(sentence, vocabulary).alias("found"))
 
     def passage(aspect: str) -> Column:
-        relevant = F.filter("sentences", lambda sentence: count_words(sentence, aspect_words[aspect]) > 0)
-        return F.struct(F.lit(aspect).alias("aspect"), relevant.alias("relevant"))
+        signals = F.lit(list(aspect_words[aspect]))
+        relevant = F.filter("sentences", lambda sentence: F.arrays_overlap(sentence["found"], signals))
+        return F.struct(F.lit(aspect).alias("aspect"), relevant["text"].alias("relevant"))
 
-    passages = split.select("*", F.inline(F.array(*map(passage, aspect_words)))).where(F.size("relevant") > 0)
+    tagged = F.transform(sentences(lower_letters(F.col("review_text"))), tag).alias("sentences")
+    passages = _labelled(current, cutoff, tagged).select("*", F.inline(F.array(*map(passage, aspect_words))))
     joined = passages.withColumns({"n_sentences": F.size("relevant"), "text": F.array_join("relevant", "\n")})
-    return joined.drop("sentences", "relevant")
+    return joined.where(F.col("n_sentences") > 0).drop("sentences", "relevant")
 
 
 def train_and_score(texts: DataFrame, model_path: str) -> DataFrame:

@@ -52,7 +52,8 @@ def refused_values(collection: Callable[[str], DataFrame]) -> DataFrame:
             F.struct(F.lit(name).alias("field"), F.when(broken, reason).alias("reason"), F.col(name).alias("bad_value"))
             for name, reason, broken in _rules(_checked_dates(table), lengths)
         ]
-        found = rows.select(F.lit(table.collection).alias("collection"), "ingest_seq", "pos", F.inline(F.array(*findings)))
+        source = F.lit(table.collection).alias("collection")
+        found = rows.select(source, "ingest_seq", "pos", F.inline(F.array(*findings)))
         return found.where(F.col("reason").isNotNull())
 
     return union_all(check(table) for table in schemas.TABLES.values() if table.max_lengths)
@@ -74,7 +75,7 @@ def key_problems(collection: Callable[[str], DataFrame]) -> DataFrame:
             .when(F.col("n_rows") > 1, "repeat")
         )
         return ids.where(problem.isNotNull()).select(
-            F.lit(table.collection).alias("collection"), "id", problem.alias("problem"), "n_rows", "n_versions", "first_seq"
+            F.lit(table.collection).alias("collection"), "id", problem.alias("problem"), *ids.columns[1:]
         )
 
     return union_all(check(table) for table in schemas.PARENT_TABLES)
@@ -86,7 +87,10 @@ def missing_parents(table: Callable[[str], DataFrame]) -> DataFrame:
     def check(child: Table, key: str) -> DataFrame:
         used = table(child.name).where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n_rows"))
         return used.join(table(child.foreign_keys[key]), key, "left_anti").select(
-            F.lit(child.name).alias("child_table"), F.lit(key).alias("key_column"), F.col(key).alias("missing_id"), "n_rows"
+            F.lit(child.name).alias("child_table"),
+            F.lit(key).alias("key_column"),
+            F.col(key).alias("missing_id"),
+            "n_rows",
         )
 
     return union_all(check(child, key) for child in schemas.CHILD_TABLES for key in child.foreign_keys)

@@ -22,7 +22,7 @@ def open_requests(titles: DataFrame, credits: DataFrame, outcomes: DataFrame) ->
     """
 
     def asks(rows: DataFrame, endpoint: str, key: str) -> DataFrame:
-        return rows.select("run_date", F.lit(endpoint).alias("endpoint"), F.col(key).cast("string").alias("request_key"))
+        return rows.selectExpr("run_date", f"'{endpoint}' AS endpoint", f"string({key}) AS request_key")
 
     needs = [
         asks(titles, "find", "imdb_id"),
@@ -73,6 +73,8 @@ def stale_fields(loaded: DataFrame, newest: DataFrame) -> DataFrame:
     versions = loaded.select("movie_id", F.struct(*columns).alias("old")).join(
         newest.select("movie_id", F.struct(*columns).alias("new")), "movie_id"
     )
-    cells = [f"struct('{name}' field, string(old.{name}) loaded_value, string(new.{name}) newest_value)" for name in columns]
-    compared = versions.where("old != new").selectExpr("movie_id", f"inline(array({', '.join(cells)}))")
+    cells = ", ".join(f"'{name}', string(old.{name}), string(new.{name})" for name in columns)
+    compared = versions.where("old != new").selectExpr(
+        "movie_id", f"stack({len(columns)}, {cells}) AS (field, loaded_value, newest_value)"
+    )
     return compared.where("loaded_value IS DISTINCT FROM newest_value")

@@ -114,8 +114,8 @@ def keyed_reviews(seen: DataFrame, *per: str) -> DataFrame:
     if not per:
         return keyed.dropDuplicates(["digest"])
     # A review is sent once, with the few batches that offer it.
-    once = keyed.groupBy("digest").agg(F.first(F.struct(*columns)).alias("row"), F.collect_set(F.struct(*per)).alias("per"))
-    return once.select("row.*", "digest", F.inline("per"))
+    row, offers = F.first(F.struct(*columns)).alias("row"), F.collect_set(F.struct(*per)).alias("offers")
+    return keyed.groupBy("digest").agg(row, offers).select("row.*", "digest", F.inline("offers"))
 
 
 def latest_versions(seen: DataFrame) -> DataFrame:
@@ -124,9 +124,9 @@ def latest_versions(seen: DataFrame) -> DataFrame:
     Every column but those in `SIGHTING` identifies the review.
     """
     identity = [name for name in seen.columns if name not in SIGHTING]
-    newest = F.max(F.struct("ingest_seq", (-F.col("pos")).alias("nearest_top"), *SIGHTING[1:]))
+    newest = F.max(F.struct("ingest_seq", (-F.col("pos")).alias("nearest_top"), *SIGHTING[1:])).alias("newest")
     # The leading hash lets Spark's sort tell most rows apart without comparing their text.
-    grouped = seen.groupBy(F.xxhash64(*identity), *identity).agg(newest.alias("newest"), F.count("*").alias("n_sightings"))
+    grouped = seen.groupBy(F.xxhash64(*identity), *identity).agg(newest, F.count("*").alias("n_sightings"))
     return grouped.select(*(f"newest.{name}" if name in SIGHTING else name for name in seen.columns), "n_sightings")
 
 
@@ -153,8 +153,9 @@ def merge_documents(documents: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("ingest_seq") == F.col("opener"), F.col("pos"))).alias("in_opener"),
     )
     places = F.explode(F.array_union("in_opener", F.array("first.pos"))).alias("pos")
-    kept = number_rows(values.select("imdb_id", "first.ingest_seq", places), ["imdb_id"], ["ingest_seq", "pos"], "number")
-    merged = everything.join(kept.drop("imdb_id"), ["ingest_seq", "pos"])
+    kept = values.select("imdb_id", "first.ingest_seq", places)
+    numbered = number_rows(kept, ["imdb_id"], ["ingest_seq", "pos"], "number")
+    merged = everything.join(numbered.drop("imdb_id"), ["ingest_seq", "pos"])
     return merged.select("imdb_id", (F.col("number") - 1).alias("pos"), "ingest_seq", *REVIEW_FIELDS)
 
 

@@ -108,7 +108,10 @@ def merge_cursors(stored: DataFrame, current: DataFrame) -> DataFrame:
 
     old, new = F.col("old"), F.col("new")
     action = (
-        F.when(old.isNull(), "inserted").when(new.isNull(), "untouched").when(old == new, "unchanged").otherwise("updated")
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "untouched")
+        .when(old == new, "unchanged")
+        .otherwise("updated")
     )
     merged = packed(stored, "old").join(packed(current, "new"), "imdb_id", "full")
     return merged.withColumn("cursor", F.coalesce(new, old)).select("imdb_id", "cursor.*", action.alias("action"))

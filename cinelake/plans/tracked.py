@@ -70,7 +70,8 @@ class RefreshState:
     def write_rotations(self, runs: Sequence[date], selections: DataFrame) -> dict[date, list[Change]]:
         """Per run, the changes that make its selection the tracked set. They must be committed in order."""
         history = tracking.rotation(self.tracked_before(runs, selections), selections)
-        written = self.store.append_by_run(runs, tracked=selections, tracking_history=history, id_map=id_entries(selections))
+        tables = {"tracked": selections, "tracking_history": history, "id_map": id_entries(selections)}
+        written = self.store.append_by_run(runs, **tables)
         expiring = [self.store.folders("tracked"), *(written[run]["tracked"].added for run in runs)]
         return {run: [Change("tracked", retired=old), *written[run].values()] for run, old in zip(runs, expiring)}
 

@@ -68,7 +68,7 @@ class WeeklyUpdate:
             )
         )
         tracked = self.state.tracked().selectExpr("tmdb_id AS movie_id", "true AS is_tracked").distinct()
-        return counted.join(tracked, "movie_id", "left").fillna({"n_reviews": 0, "n_late_reviews": 0, "is_tracked": False})
+        return counted.join(tracked, "movie_id", "left").fillna(0).fillna(False)
 
     def run(self, run_date: date) -> None:
         """Apply one run. One that was applied before, or that is not a weekly run, changes nothing."""
@@ -115,6 +115,7 @@ class WeeklyUpdate:
         late = tracking.only_new_reviews(tracking.growth(parsed.pages, tracked, tracking.FILM_IN_RUN))
         # The very first run only starts the tracking: its films' reviews come with the week's releases.
         followed = of_runs(selections, parsed.runs if self.applied_runs() else parsed.runs[1:])
-        feeds = (late, parsed.pages.join(followed, tracking.FILM_IN_RUN, "left_semi"))
+        whole = parsed.pages.join(followed, tracking.FILM_IN_RUN, "left_semi")
+        documents = union_all(map(ingest.review_documents, (late, whole)))
         # These documents depend on the state, so those of an unfinished attempt are not reused.
-        self.staging.replace(REFRESH_FEED, parsed.runs, {"movie_reviews": union_all(map(ingest.review_documents, feeds))})
+        self.staging.replace(REFRESH_FEED, parsed.runs, {"movie_reviews": documents})

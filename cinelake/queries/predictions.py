@@ -29,7 +29,8 @@ def aspect_sentiment_model(
     output_dir = output_dir or new_folder(spark, "aspect-sentiment")
     texts = sentiment.aspect_texts(latest_review_versions(spark, data_dir), cutoff)
     scores = save(sentiment.train_and_score(texts, f"{output_dir}/model"), f"{output_dir}/review_scores")
-    means = scores.groupBy("movie_id", "aspect").agg(F.count("*").alias("n_reviews"), F.avg("score").alias("mean_score"))
+    figures = [F.count("*").alias("n_reviews"), F.avg("score").alias("mean_score")]
+    means = scores.groupBy("movie_id", "aspect").agg(*figures)
     save(means, f"{output_dir}/film_scores")
     return scores.select("ingest_seq", "pos", "aspect", "movie_id", "n_sentences", "label", "in_training", "score")
 

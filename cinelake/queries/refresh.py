@@ -76,7 +76,8 @@ def weekly_late_reviews(spark: SparkSession, data_dir: str, staging_dir: str | N
 
     staging = Staging(spark, staging_dir or new_folder(spark, "staging"))
     staging.add("late-reviews", runs[1:], {"movie_reviews": ingest.review_documents(late)})
-    rows = reviews.entries(late.join(due.select(*FILM_IN_RUN, "tmdb_id"), FILM_IN_RUN), *FILM_IN_RUN, "tmdb_id", "delta")
+    identified = late.join(due.select(*FILM_IN_RUN, "tmdb_id"), FILM_IN_RUN)
+    rows = reviews.entries(identified, *FILM_IN_RUN, "tmdb_id", "delta")
     return rows.select(*FILM_IN_RUN, "pos", "tmdb_id", "delta", *REVIEW_FIELDS)
 
 
@@ -96,7 +97,8 @@ def refresh_tracked_reviews(spark: SparkSession, data_dir: str, staging_dir: str
     staging.add("stored-films", run_dates(new), {"movie_reviews": ingest.review_documents(new)})
     ids = last_per_key(folder.read("top_popular_movies_details"), ["imdb_id"], "ingest_seq")
     resolved = new.join(ids.selectExpr("imdb_id", "id AS movie_id"), "imdb_id", "left")
-    return reviews.entries(resolved, "imdb_id", "movie_id", "delta").select("imdb_id", "pos", "movie_id", "delta", *REVIEW_FIELDS)
+    rows = reviews.entries(resolved, "imdb_id", "movie_id", "delta")
+    return rows.select("imdb_id", "pos", "movie_id", "delta", *REVIEW_FIELDS)
 
 
 def upsert_tracked(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -104,7 +106,8 @@ def upsert_tracked(spark: SparkSession, data_dir: str, state_dir: str | None = N
     folder, state = InputFolder(spark, data_dir), _state(spark, state_dir)
     state.adopt_cursors(folder.read("top_popular_movies"))
     cursors = review_pages.page_cursors(folder.read_spread("review_pages"))
-    merged = materialize(tracking.merge_cursors(state.tracked(), last_per_key(cursors, ["imdb_id"], "run_date", "page_seq")))
+    current = last_per_key(cursors, ["imdb_id"], "run_date", "page_seq")
+    merged = materialize(tracking.merge_cursors(state.tracked(), current))
     state.set_tracked(merged)
     return merged
 

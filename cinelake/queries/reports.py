@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.analytics import audience, films, network, people, sketches
+from cinelake.analytics import audience, collaborators, films, network, people, sketches
 from cinelake.functions.dates import SCHEDULE_ANCHOR
 from cinelake.queries.tables import latest_review_versions, staged
 from cinelake.sources.inputs import InputFolder
@@ -18,7 +18,7 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFr
 
 
 def _credits(spark: SparkSession, data_dir: str, collection: str = "movie_actor_credits") -> DataFrame:
-    return network.distinct_credits(InputFolder(spark, data_dir).read(collection))
+    return collaborators.distinct_credits(InputFolder(spark, data_dir).read(collection))
 
 
 def movie_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,8 @@ def director_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_actors_by_genre(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The actors with the most films in each genre."""
-    return people.top_actors_by_genre(**_tables(spark, data_dir, "genre", "movie_genre", "movie_cast", "actor"), top=top)
+    tables = _tables(spark, data_dir, "genre", "movie_genre", "movie_cast", "actor")
+    return people.top_actors_by_genre(**tables, top=top)
 
 
 def cast_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,7 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_collaborators(spark: SparkSession, data_dir: str, min_films: int = 2) -> DataFrame:
     """Pairs of actors, and of a director and an actor, who made several films together."""
     directors = _credits(spark, data_dir, "movie_director_credits")
-    return network.frequent_collaborators(_credits(spark, data_dir), directors, min_films)
+    return collaborators.frequent_collaborators(_credits(spark, data_dir), directors, min_films)
 
 
 def cast_components(spark: SparkSession, data_dir: str) -> DataFrame:

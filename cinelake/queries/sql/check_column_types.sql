@@ -18,6 +18,7 @@ WITH dates (collection, ingest_seq, field, content) AS (
 SELECT collection, ingest_seq, 0 AS pos, field, 'bad_date' AS reason, content AS bad_value
 FROM dates
 WHERE content != ''
-  AND NOT (regexp_full_match(content, '\d{4}-\d\d-\d\d') AND content >= '0001' AND try_cast(content AS DATE) IS NOT NULL)
+  AND NOT (regexp_full_match(content, '\d{4}-\d\d-\d\d') AND content >= '0001'
+           AND try_cast(content AS DATE) IS NOT NULL)
 UNION ALL
 SELECT collection, ingest_seq, pos, field, 'too_long', content FROM texts WHERE length(content) > max_length

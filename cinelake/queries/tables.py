@@ -87,7 +87,8 @@ def merge_review_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_review_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the staged and the freshly scraped reviews as one set, and show per film what each adds."""
     folder = InputFolder(spark, data_dir)
-    scraped = ingest.review_documents(review_pages.last_of_run(review_pages.read_pages(folder.read_spread("review_pages"))))
+    pages = review_pages.read_pages(folder.read_spread("review_pages"))
+    scraped = ingest.review_documents(review_pages.last_of_run(pages))
     combined = reviews.combine_feeds(folder.read("movie_reviews"), scraped)
     return reviews.feed_contributions(save(combined, output_dir or new_folder(spark, "combined-reviews")))
 

@@ -18,7 +18,7 @@ from cinelake.functions.numbers import plain_decimal
 from cinelake.functions.payloads import STATUS_OK, failure_kind
 from cinelake.functions.text import digest
 from cinelake.operators.review_pages import page_cursors
-from cinelake.operators.reviews import entries
+from cinelake.operators.reviews import PROSE, entries
 from cinelake.schemas import DATE, DOUBLE, LONG, TEXT, record
 from cinelake.streaming.job import RunningFigures
 
@@ -46,7 +46,7 @@ class WeeklyReviewCounts(RunningFigures):
     def arrivals(self) -> DataFrame:
         raw = entries(self.inbox.stream("movie_reviews"), "imdb_id")
         reviews = raw.select(
-            digest(raw, "imdb_id", "author", "review_date", "review_summary", "review_text", "rating").alias("identity"),
+            digest(raw, "imdb_id", "author", "review_date", "rating", *PROSE).alias("identity"),
             "imdb_id",
             week_end(iso_date(F.col("review_date"))).alias("week_end"),
             plain_decimal(F.col("rating")).alias("rating"),
@@ -54,7 +54,11 @@ class WeeklyReviewCounts(RunningFigures):
         return (
             first_arrivals(reviews.where(F.col("week_end").isNotNull()), "identity")
             .groupBy(*self.keys)
-            .agg(F.count("*").alias("n_reviews"), F.count("rating").alias("n_rated"), F.avg("rating").alias("avg_rating"))
+            .agg(
+                F.count("*").alias("n_reviews"),
+                F.count("rating").alias("n_rated"),
+                F.avg("rating").alias("avg_rating"),
+            )
         )
 
 
@@ -63,7 +67,9 @@ class ReviewCursors(RunningFigures):
 
     name = "review_cursors"
     keys = ("imdb_id",)
-    figures = record(imdb_id=TEXT, run_date=DATE, total_reviews=LONG, last_date_review=DATE, n_pages=LONG, peak_total=LONG)
+    figures = record(
+        imdb_id=TEXT, run_date=DATE, total_reviews=LONG, last_date_review=DATE, n_pages=LONG, peak_total=LONG
+    )
 
     def arrivals(self) -> DataFrame:
         films = (

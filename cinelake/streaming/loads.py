@@ -87,7 +87,8 @@ class CastLoad(StreamJob):
 
         offered = normalize.draft_movie_cast(rows.where("is_credit"))
         unseen = lookup(offered, self.read().drop("state"), MOVIE_CAST.columns, "left_anti")
-        pending = lookup(unseen.unionByName(store.read("waiting_cast")), known.withColumn("is_known", F.lit(True)), ["actor_id"], "left")
+        unreleased = unseen.unionByName(store.read("waiting_cast"))
+        pending = lookup(unreleased, known.withColumn("is_known", F.lit(True)), ["actor_id"], "left")
         state = F.when(F.col("is_known") | F.col("actor_id").isNull(), "released").otherwise("waiting")
         folders = store.write_split("movie_cast", pending.select(*MOVIE_CAST.columns, state.alias("state")), by="state")
         return [

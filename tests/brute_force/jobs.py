@@ -10,6 +10,7 @@ import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import pairwise
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 
@@ -53,7 +54,14 @@ class Jobs:
         for page in self._listings:
             page["stated_total"] = total = token_number(page["total_text"], -1)
             page["entries"] = [
-                pick(page, "ingest_seq run_date stated_total", pos=pos, imdb_id=film, title=title, within_total=total is None or pos < total)
+                pick(
+                    page,
+                    "ingest_seq run_date stated_total",
+                    pos=pos,
+                    imdb_id=film,
+                    title=title,
+                    within_total=total is None or pos < total,
+                )
                 for pos, (film, title) in enumerate(read_listing(page["html"]))
             ]
         self._weeks = sorted({page["run_date"] for page in self._listings if is_trailing(page)})
@@ -85,7 +93,12 @@ class Jobs:
         return sorted({page["run_date"] for page in self._listings if keep(page)})
 
     def _entries(self, run=None, keep=bool):
-        return [entry for page in self._listings if keep(page) and run in (None, page["run_date"]) for entry in page["entries"]]
+        return [
+            entry
+            for page in self._listings
+            if keep(page) and run in (None, page["run_date"])
+            for entry in page["entries"]
+        ]
 
     def _api_id(self, run, film):
         answer = self._answers.get((run, "find", film)) if film else None
@@ -113,7 +126,9 @@ class Jobs:
         staged, films = {name: [] for name in COLLECTIONS}, self._films(run, keep)
         genres = self._answers.get((run, "genres", None), {"genres": None})
         for genre in genres["genres"] or []:
-            staged["movie_genres"].append({"id": None, "name": None, **(genre or {}), "ingest_seq": genres["ingest_seq"]})
+            staged["movie_genres"].append(
+                {"id": None, "name": None, **(genre or {}), "ingest_seq": genres["ingest_seq"]}
+            )
         for film in films:
             if self._document(run, film):
                 staged["movie_reviews"].append(self._pages[run, film])
@@ -121,8 +136,14 @@ class Jobs:
             staged["movie_details"].append(self._answers[run, "movie", str(api_id)])
             for role, people in self._credits(run, api_id).items():
                 for person in people:
-                    credit = {"character_name": person["character"], "cast_order": person["order"], "movie_tmdb_id": api_id}
-                    staged[f"movie_{role}_credits"].append(pick(person, "id known_for_department", ingest_seq=0, **credit))
+                    credit = {
+                        "character_name": person["character"],
+                        "cast_order": person["order"],
+                        "movie_tmdb_id": api_id,
+                    }
+                    staged[f"movie_{role}_credits"].append(
+                        pick(person, "id known_for_department", ingest_seq=0, **credit)
+                    )
                     if (run, "person", str(person["id"])) in self._answers:
                         staged[f"{role}_details"].append(self._answers[run, "person", str(person["id"])])
         return staged
@@ -139,7 +160,10 @@ class Jobs:
 
     @staticmethod
     def _in_arrival_order(*parts):
-        return {name: sorted((row for part in parts for row in part[name]), key=lambda row: row["ingest_seq"]) for name in COLLECTIONS}
+        return {
+            name: sorted((row for part in parts for row in part[name]), key=lambda row: row["ingest_seq"])
+            for name in COLLECTIONS
+        }
 
     def _weekly_warehouse(self):
         warehouse, id_map, tracked = PlainWarehouse(), {}, None
@@ -149,7 +173,9 @@ class Jobs:
                 for film, stored in tracked.items():
                     _, late = new_reviews(stored, self._pages.get((run, film), NO_PAGE))
                     staged["movie_reviews"].append({"imdb_id": film, "reviews": late})
-                staged["movie_reviews"] += [{"imdb_id": film, "reviews": self._document(run, film)} for film in selection]
+                staged["movie_reviews"] += [
+                    {"imdb_id": film, "reviews": self._document(run, film)} for film in selection
+                ]
             id_map |= {film: row["tmdb_id"] for film, row in selection.items()}
             warehouse.load(run, staged, id_map)
             tracked = selection
@@ -160,7 +186,9 @@ class Jobs:
         warehouse, staged = PlainWarehouse(), {name: self._read(name) for name in COLLECTIONS}
         id_map = {row["imdb_id"]: row["id"] for row in self._read("top_popular_movies_details")}
         for batch in sorted({batch_of(row) for rows in staged.values() for row in rows}):
-            warehouse.load(batch, {name: [row for row in rows if batch_of(row) == batch] for name, rows in staged.items()}, id_map)
+            warehouse.load(
+                batch, {name: [row for row in rows if batch_of(row) == batch] for name, rows in staged.items()}, id_map
+            )
             yield batch, warehouse
 
     def extract_listing(self):
@@ -204,14 +232,18 @@ class Jobs:
     def review_completeness(self):
         for (_, film), page in self._pages.items():
             wanted, found = max(0, new_reviews(self._stored.get(film, NO_PAGE), page)[0]), len(page["reviews"])
-            yield pick(page, "run_date imdb_id total_reviews", n_wanted=wanted, n_extracted=found, n_missing=max(0, wanted - found))
+            yield pick(
+                page,
+                "run_date imdb_id total_reviews",
+                n_wanted=wanted,
+                n_extracted=found,
+                n_missing=max(0, wanted - found),
+            )
 
     def review_page_changes(self):
         def votes(page):
-            return {
-                tuple(pick(review, "author review_date review_summary review_text").values()): pick(review, "helpful not_helpful")
-                for review in reversed(page["reviews"])
-            }
+            identity = itemgetter("author", "review_date", "review_summary", "review_text")
+            return {identity(review): pick(review, "helpful not_helpful") for review in reversed(page["reviews"])}
 
         for earlier, page in pairwise(sorted(self._pages.values(), key=lambda page: page["imdb_id"])):
             if earlier["imdb_id"] == page["imdb_id"]:
@@ -245,7 +277,8 @@ class Jobs:
 
     def ingest_funnel(self):
         for run in self._runs():
-            entries, titles, films = [entry for entry in self._entries(run) if entry["within_total"]], self._titles(run), self._films(run)
+            entries = [entry for entry in self._entries(run) if entry["within_total"]]
+            titles, films = self._titles(run), self._films(run)
             answered = [film for film in titles if (run, "find", film) in self._answers]
             matched = [film for film in answered if self._api_id(run, film)]
             yield {
@@ -278,13 +311,25 @@ class Jobs:
             yield dict(zip(("n_reviews", "n_staged_only", "n_scraped_only", "n_both"), sizes), imdb_id=film)
 
     def top_popular(self):
-        return [pick(row, "run_date place listing_place imdb_id tmdb_id title") for run in self._weeks for row in self._selection(run).values()]
+        return [
+            pick(row, "run_date place listing_place imdb_id tmdb_id title")
+            for run in self._weeks
+            for row in self._selection(run).values()
+        ]
 
     def top_by_popularity(self):
-        films = sorted(self.enrich_movies(), key=lambda film: (film["popularity"] is None, -(film["popularity"] or 0), film["imdb_id"]))
+        films = sorted(
+            self.enrich_movies(),
+            key=lambda film: (film["popularity"] is None, -(film["popularity"] or 0), film["imdb_id"]),
+        )
         for run in self._weeks:
             for place, film in enumerate([film for film in films if film["run_date"] == run][:10], 1):
-                yield pick(film, "run_date imdb_id tmdb_id title popularity", place=place, also_selected=film["imdb_id"] in self._selection(run))
+                yield pick(
+                    film,
+                    "run_date imdb_id tmdb_id title popularity",
+                    place=place,
+                    also_selected=film["imdb_id"] in self._selection(run),
+                )
 
     def rotate_tracked_movies(self):
         before = {}
@@ -383,11 +428,22 @@ class Jobs:
 
     def backfill_release_range(self):
         warehouse = PlainWarehouse()
-        warehouse.load("backfill", self._in_arrival_order(*(self._stage(run, in_2024) for run in self._runs(in_2024))), {})
-        children = {"n_genres": "movie_genre", "n_cast": "movie_cast", "n_directors": "movie_direction", "n_reviews": "review"}
+        warehouse.load(
+            "backfill", self._in_arrival_order(*(self._stage(run, in_2024) for run in self._runs(in_2024))), {}
+        )
+        children = {
+            "n_genres": "movie_genre",
+            "n_cast": "movie_cast",
+            "n_directors": "movie_direction",
+            "n_reviews": "review",
+        }
         counts = {name: warehouse.rows_per_film(table) for name, table in children.items()}
         for movie_id, (_, film) in warehouse.tables["movie"].items():
-            own = {"title": film["title"] or None, "release_date": to_date(film["release_date"]), "popularity": film["popularity"]}
+            own = {
+                "title": film["title"] or None,
+                "release_date": to_date(film["release_date"]),
+                "popularity": film["popularity"],
+            }
             yield {"movie_id": movie_id, **own, **{name: counts[name][movie_id] for name in children}}
 
     def weekly_update(self):
@@ -397,7 +453,10 @@ class Jobs:
     def load_batches_incrementally(self):
         for run, warehouse in self._load_staged(lambda row: row["run_date"]):
             for table in TABLES:
-                counts = {verdict: warehouse.counts[run, table, verdict] for verdict in ("n_inserted", "n_skipped", "n_rejected")}
+                counts = {
+                    verdict: warehouse.counts[run, table, verdict]
+                    for verdict in ("n_inserted", "n_skipped", "n_rejected")
+                }
                 yield {"run_date": run, "table_name": table, "n_rows": len(warehouse.tables[table]), **counts}
 
     def resume_stopped_load(self):
@@ -406,7 +465,12 @@ class Jobs:
             final = {table: len(rows) for table, rows in warehouse.tables.items()}
             first = first if is_second else final
         for table in TABLES:
-            yield {"table_name": table, "n_after_first": first[table], "n_after_restart": final[table], "n_after_replay": final[table]}
+            yield {
+                "table_name": table,
+                "n_after_first": first[table],
+                "n_after_restart": final[table],
+                "n_after_replay": final[table],
+            }
 
     def stream_weekly_update(self):
         warehouse, tracked = self._weekly_warehouse()

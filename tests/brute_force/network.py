@@ -36,7 +36,13 @@ def frequent_collaborators(cast, directors, min_films):
             for b, others in actors.items():
                 shared = len(films & others)
                 if shared >= min_films and (a < b if people is actors else a != b):
-                    yield {"kind": kind, "person_a": a, "person_b": b, "n_movies": shared, "overlap": shared / len(films | others)}
+                    yield {
+                        "kind": kind,
+                        "person_a": a,
+                        "person_b": b,
+                        "n_movies": shared,
+                        "overlap": shared / len(films | others),
+                    }
 
 
 def cast_components(credits):
@@ -53,7 +59,10 @@ def actor_influence(credits):
     links = {actor: others for actor, others in costars(credits).items() if others}
     scores = {actor: 1 / len(links) for actor in links}
     for _ in range(20):
-        scores = {actor: 0.15 / len(links) + 0.85 * sum(scores[other] / len(links[other]) for other in links[actor]) for actor in links}
+        scores = {
+            actor: 0.15 / len(links) + 0.85 * sum(scores[other] / len(links[other]) for other in links[actor])
+            for actor in links
+        }
     return [{"actor_id": actor, "n_costars": len(links[actor]), "score": scores[actor]} for actor in links]
 
 
@@ -63,4 +72,9 @@ def costar_distance(credits):
     hops = _hops(links, source) if films else {}
     for actor, others in links.items():
         nearer = [other for other in others if actor in hops and hops[other] == hops[actor] - 1]
-        yield {"actor_id": actor, "source_id": source, "hops": hops.get(actor), "via_actor_id": min(nearer, default=None)}
+        yield {
+            "actor_id": actor,
+            "source_id": source,
+            "hops": hops.get(actor),
+            "via_actor_id": min(nearer, default=None),
+        }

@@ -94,7 +94,9 @@ def _count(nodes):
 
 
 def _legacy(block):
-    votes = re.findall(r"(\d+) out of (\d+) found this helpful", stripped_text(block.all("div", "actions text-muted"), ""))
+    votes = re.findall(
+        r"(\d+) out of (\d+) found this helpful", stripped_text(block.all("div", "actions text-muted"), "")
+    )
     in_favour, voters = map(int, votes[0]) if votes else (0, 0)
     return {
         "review_summary": stripped_text(block.all("a", "title"), "No summary"),
@@ -122,7 +124,10 @@ def _modern(block):
 def read_review_page(html):
     """The stated total, and the (layout, fields) of every review."""
     root = TreeBuilder(html).root
-    stated = [root.all("div", **{"data-testid": "tturv-total-reviews"}), inside(root.all("div", **{"class": "header"}), "span")]
+    stated = [
+        root.all("div", **{"data-testid": "tturv-total-reviews"}),
+        inside(root.all("div", **{"class": "header"}), "span"),
+    ]
     totals = [token_number(whole_text(nodes), 0) for nodes in stated]
     reviews = []
     for block in root.all("article", "user-review-item") or root.all("div", "lister-item mode-detail imdb-user-review"):

@@ -87,7 +87,10 @@ class PlainWarehouse:
 
         offers = {
             "genre": ((genre["id"], genre, _longer(genre["name"], 20), {}) for genre in staged["movie_genres"]),
-            "movie": ((film["id"], film, _longer(film["status"], 50) or _bad_date(film["release_date"]), {}) for film in details),
+            "movie": (
+                (film["id"], film, _longer(film["status"], 50) or _bad_date(film["release_date"]), {})
+                for film in details
+            ),
             "movie_genre": links(),
             "actor": people(staged["actor_details"]),
             "director": people(staged["director_details"]),

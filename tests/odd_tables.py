@@ -23,7 +23,7 @@ GOOD_DATES = ["2023-12-31", "2024-01-01", "2024-02-29", "2024-10-25", "2024-10-2
 BAD_DATES = ["2023-02-29", "2024-1-5", "2024-10-25\n", " 2024-10-25", "0000-01-01", "2024-10-25T10:00", "No date"]
 TEXTS = [
     "The acting is good. The PLOT isn't very good!\nThe director's music, the music?",
-    "Forecast: acting2 subplots, İstanbul 映画 🎬 \"quoted\" back\\slash \r\n  end",
+    "Forecast: acting2 subplots, İstanbul 映画 🎬 \"quoted\" back\\slash \r\n\u2028 end",
     "No content",
     "",
     None,
@@ -44,7 +44,10 @@ class Generator(random.Random):
         return self.usually(self.choice(usual), "", None, " padded ", "🎬" * limit, "x" * limit + " ")
 
     def genre(self):
-        return {"id": self.usually(self.randint(1, 6), None, 9), "name": self.limited_text(20, "Drama", "Épopée", "farce")}
+        return {
+            "id": self.usually(self.randint(1, 6), None, 9),
+            "name": self.limited_text(20, "Drama", "Épopée", "farce"),
+        }
 
     def film(self, number):
         return {
@@ -81,7 +84,9 @@ class Generator(random.Random):
         return {
             "review_summary": self.usually("Fine", "No summary", "", None),
             "review_text": self.choice(TEXTS),
-            "rating": self.usually(self.choice(["2", "8", "8.0"]), "+7.5", "-0", "0", "11", "8/10", "7d", "NaN", "8\n", None),
+            "rating": self.usually(
+                self.choice(["2", "8", "8.0"]), "+7.5", "-0", "0", "11", "8/10", "7d", "NaN", "8\n", None
+            ),
             "author": self.limited_text(100, "ann", "Ann", "bo", "Unknown Author"),
             "review_date": self.date_text(),
             "helpful": self.usually(self.randint(0, 2), None),
@@ -104,8 +109,10 @@ class Generator(random.Random):
 
     def listing_entry(self):
         site_id = self.choice(SITE_IDS)
-        href = self.usually(f"/title/{site_id}/?a=1&amp;b=2", f"https://x.example/title/{site_id}", "/title//", "/list/4/")
-        titles = (f"12. Film {site_id}", "\n 1.&nbsp;2001.  <i>Again</i> ", "1917", "A &amp; B<!-- cut -->")
+        href = self.usually(
+            f"/title/{site_id}/?a=1&amp;b=2", f"https://x.example/title/{site_id}", "/title//", "/list/4/"
+        )
+        titles = (f"12. Film {site_id}", "\n 1.&nbsp;2001.  <i>Again</i>\u2003", "1917", "A &amp; B<!-- cut -->")
         heading = self.element("h3", 'class="ipc-title__text"', *titles)
         link = self.element("a", f'href="{href}" class="big ipc-title-link-wrapper"', "<img src=x>")
         return f'<li class="wide ipc-metadata-list-summary-item"><ul><li>2024</li></ul>{link}{heading}</li>'
@@ -116,21 +123,31 @@ class Generator(random.Random):
             "run_date": run,
             "release_from": first,
             "release_to": last,
-            "total_text": self.choice([f"1-{size} of {size}", "1-3 of 3", "1-50 of 1,234 ", "of 51", "of many", "", None]),
+            "total_text": self.choice(
+                [f"1-{size} of {size}", "1-3 of 3", "1-50 of 1,234\u00a0", "of 51", "of many", "", None]
+            ),
             "html": None if run == BLANK_WEEK else self.page("".join(self.listing_entry() for _ in range(size))),
         }
 
     def review_block(self, legacy):
         """A block with a `{votes}` gap, so that the same review can gain votes between captures."""
-        prose = ("Great <b>film</b><br>", " a &lt;3 < b&nbsp;<div><div>spoiler</div> <!-- x --> ends</div><p>tail", "Plain")
+        prose = (
+            "Great <b>film</b><br>",
+            " a &lt;3 < b&nbsp;<div><div>spoiler</div> <!-- x --> ends</div><p>tail",
+            "Plain",
+        )
         old_rating = self.element("span", 'class="rating-other-user-rating"', "<span>4</span><span>/10</span>", "4")
         if legacy:
             parts = [
                 old_rating,
                 self.element("a", 'class="title"', " Too long ", "Fine"),
                 self.element("div", 'class="show-more__control text"', *prose),
-                self.element("span", 'class="display-name-link"', "<b><a>bo</a></b>", f"<a>{'y' * 101}</a>", "<a>ann</a>"),
-                self.element("span", 'class="review-date"', "5 March 2024", "25 October 2024", "31 June 2024", "Mar 5, 2024"),
+                self.element(
+                    "span", 'class="display-name-link"', "<b><a>bo</a></b>", f"<a>{'y' * 101}</a>", "<a>ann</a>"
+                ),
+                self.element(
+                    "span", 'class="review-date"', "5 March 2024", "25 October 2024", "31 June 2024", "Mar 5, 2024"
+                ),
             ]
             return f'<div class="imdb-user-review lister-item mode-detail">{"".join(parts)}{{votes}}</div>'
         parts = [
@@ -145,7 +162,11 @@ class Generator(random.Random):
 
     def votes(self):
         counts = ("0", "0", "0", "87", "1.2K", "32.3K", "3M", "1,200", "-4")
-        sentences = ("12 out of 15 found this helpful.<a>Vote</a>", "900 out of 1,200 found this helpful", "1,200 out of 9 found this helpful")
+        sentences = (
+            "12 out of 15 found this helpful.<a>Vote</a>",
+            "900 out of 1,200 found this helpful",
+            "1,200 out of 9 found this helpful",
+        )
         return (
             self.element("span", 'class="ipc-voting__label__count--up"', *counts)
             + self.element("span", 'class="ipc-voting__label__count--down"', "0")
@@ -158,7 +179,8 @@ class Generator(random.Random):
         total = self.choice(
             [
                 self.element("div", 'data-testid="tturv-total-reviews"', f" {count} <b>reviews</b>"),
-                f'<div data-testid="tturv-total-reviews">Loading</div><div class="header"><p><span>{count} Reviews</span></div>',
+                '<div data-testid="tturv-total-reviews">Loading</div>'
+                f'<div class="header"><p><span>{count} Reviews</span></div>',
             ]
         )
         return self.page(total + "".join(block.replace("{votes}", self.votes()) for block in shown))
@@ -169,7 +191,9 @@ class Generator(random.Random):
             fields = {name: value for name, value in make_body().items() if value is not None or self.random() < 0.5}
             body = json.dumps(fields | {"extra": [{"id": 1}]}, ensure_ascii=self.random() < 0.5)
             body = body.replace("NaN", "null").replace("Infinity", "2")
-            broken = self.choice([body[:-1], body + "}", body + body, f"[{body}]", "", "null", "<html>", "{'id': 1}", None])
+            broken = self.choice(
+                [body[:-1], body + "}", body + body, f"[{body}]", "", "null", "<html>", "{'id': 1}", None]
+            )
             failed = self.choice([401, 404, 429, 500, 502, 503, None])
             status, body = self.usually((200, body), (200, f" {body}\n"), (200, broken), (failed, body))
             yield {"run_date": run, "endpoint": endpoint, "request_key": key, "http_status": status, "body": body}
@@ -191,7 +215,12 @@ class Generator(random.Random):
             yield from self.attempts(run, "find", site_id, lambda: {"movie_results": results})
         for number, key in enumerate([*map(str, FILM_IDS), None, f"0{FILM_IDS[0]}", "0"]):
             yield from self.attempts(run, "movie", key, lambda: self.film(number % len(FILM_IDS)))
-            yield from self.attempts(run, "credits", key, lambda: {"cast": self.several(self.credit, 4), "crew": self.several(self.credit, 2)})
+            yield from self.attempts(
+                run,
+                "credits",
+                key,
+                lambda: {"cast": self.several(self.credit, 4), "crew": self.several(self.credit, 2)},
+            )
         for person_id in PERSON_IDS:
             yield from self.attempts(run, "person", str(person_id), lambda: self.person(person_id))
 
@@ -226,21 +255,34 @@ def _staged(make: Generator) -> dict[str, list[dict]]:
     pool = [make.review() for _ in range(30)]
     pool += [{**review, "helpful": 9} for review in pool[:8]]
     films = [*SITE_IDS, *SITE_IDS[:1] * 12, "", "TT000"]
-    credits = [{**make.credit(), "movie_tmdb_id": make.usually(make.choice(FILM_IDS), FILM_IDS[0], 1)} for _ in range(150)]
+    credits = [
+        {**make.credit(), "movie_tmdb_id": make.usually(make.choice(FILM_IDS), FILM_IDS[0], 1)} for _ in range(150)
+    ]
     cursor_dates = [date(2024, 3, 5), date(2024, 10, 25), None]
     tables = {
         "movie_genres": [make.genre() for _ in range(14)],
         "movie_details": [make.film(make.randrange(18)) for _ in range(50)],
-        "movie_reviews": [{"imdb_id": make.choice(films), "reviews": make.several(lambda: make.choice(pool), 9)} for _ in range(120)],
-        "movie_actor_credits": [{**row, "character_name": row["character"], "cast_order": row["order"]} for row in credits[:110] + credits[:20]],
+        "movie_reviews": [
+            {"imdb_id": make.choice(films), "reviews": make.several(lambda: make.choice(pool), 9)} for _ in range(120)
+        ],
+        "movie_actor_credits": [
+            {**row, "character_name": row["character"], "cast_order": row["order"]}
+            for row in credits[:110] + credits[:20]
+        ],
         "movie_director_credits": credits[100:] + credits[-10:],
         "actor_details": [make.person(make.choice(PERSON_IDS)) for _ in range(50)],
         "director_details": [make.person(make.choice(PERSON_IDS)) for _ in range(40)],
         "top_popular_movies": [
-            {"imdb_id": make.choice([*SITE_IDS, "tt999"]), "total_reviews": make.choice([0, 3, 9, 10, 11, 12, 999]), "last_date_review": make.choice(cursor_dates)}
+            {
+                "imdb_id": make.choice([*SITE_IDS, "tt999"]),
+                "total_reviews": make.choice([0, 3, 9, 10, 11, 12, 999]),
+                "last_date_review": make.choice(cursor_dates),
+            }
             for _ in range(36)
         ],
-        "top_popular_movies_details": [{"imdb_id": make.choice(SITE_IDS), "id": make.choice(FILM_IDS)} for _ in range(20)],
+        "top_popular_movies_details": [
+            {"imdb_id": make.choice(SITE_IDS), "id": make.choice(FILM_IDS)} for _ in range(20)
+        ],
     }
     return {name: make.arrived(rows) for name, rows in tables.items()}
 

@@ -83,5 +83,5 @@ def test_frequent_words(spark, data_dir):
         if count >= 0.0015 * words.total()
     }
     # DuckDB lower-cases İ to a plain i, where Spark keeps its dot as a mark.
-    found = reports.approx_frequent_words(spark, data_dir).withColumn("word", F.translate("word", "̇", ""))
+    found = reports.approx_frequent_words(spark, data_dir).withColumn("word", F.translate("word", "\u0307", ""))
     assert set(map(tuple, found.collect())) == expected

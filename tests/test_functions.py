@@ -20,7 +20,7 @@ TEXT_CASES = {
         "12. Night Train": "Night Train",
         "1. 2001. Again": "2001. Again",
         "1917": "1917",
-        "  3.  Two  spaces\n": "Two  spaces",
+        "\u2003 3.\u00a0 Two  spaces\n": "Two  spaces",
         "": "",
     },
     text.linked_title_id: {
@@ -33,7 +33,7 @@ TEXT_CASES = {
     text.blank_to_null: {"": None, " ": " ", None: None},
     text.poster_url: {"/a.jpg": "https://image.tmdb.org/t/p/w500/a.jpg", "": None, None: None},
     text.words: {"The director's 2nd CAFÉ_映画": ["the", "director", "s", "nd", "café", "映画"], "": []},
-    numbers.trailing_count: {"1-50 of 1,234": 1234, "of 7 ": 7, "of many": None, "9" * 20: None, "": None},
+    numbers.trailing_count: {"1-50 of 1,234": 1234, "of 7\u00a0": 7, "of many": None, "9" * 20: None, "": None},
     numbers.leading_count: {" 1,024 reviews": 1024, "1.2K reviews": None, "-3 reviews": None, None: None},
     numbers.abbreviated_count: {"87": 87, "1.2K": 1200, "32.3K": 32299, "3M": 3_000_000, "1,200": None, "K": None},
     numbers.plain_decimal: {"8": 8.0, "11": 11.0, "-7.5": -7.5, "8/10": None, "7d": None, "NaN": None, "8\n": None},
@@ -95,9 +95,12 @@ def test_weeks_run_from_saturday_to_friday_on_both_sides_of_the_anchor(spark):
     assert evaluate(spark, dates.week_end, cases, DATE) == cases
 
 
-def test_only_whole_words_are_counted(spark):
-    cases = {"Cast, cast;CAST's plot": 4, "forecast castle écast İcast": 0, "cast2cast": 2, "": 0, None: 0}
-    assert evaluate(spark, lambda value: text.count_words(text.lower_letters(value), ["cast", "plot"]), cases) == cases
+def test_only_whole_words_are_found(spark):
+    def count(value):
+        return F.size(text.find_words(text.lower_letters(value), ["cast", "plot"]))
+
+    cases = {"Cast, cast;CAST's plot": 4, "forecast castle écast İcast 𝒵cast cast𝒵": 0, "🎬cast2cast": 2, "": 0, None: 0}
+    assert evaluate(spark, count, cases) == cases
 
 
 def test_digest_tells_apart_what_plain_concatenation_confuses(spark):

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from cinelake.analytics import network
+from cinelake.analytics import collaborators, network
 from cinelake.queries import reports
 from cinelake.sources.inputs import InputFolder
 from tests.brute_force import network as plain
@@ -36,13 +36,15 @@ def credits_dir(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("min_films", [1, 2, 3])
 def test_collaborators_are_exact_when_casts_span_several_tiles(spark, credits_dir, monkeypatch, min_films):
-    monkeypatch.setattr(network, "TILE_SIZE", 7)
+    monkeypatch.setattr(collaborators, "TILE_SIZE", 7)
     found = reports.frequent_collaborators(spark, credits_dir, min_films)
     assert_same_rows(found, plain.frequent_collaborators(CAST, DIRECTORS, min_films))
 
 
 @pytest.mark.parametrize("name", ["cast_components", "actor_influence", "costar_distance"])
-def test_report_on_odd_casts(spark, credits_dir, name):
+def test_report_on_odd_casts(spark, credits_dir, monkeypatch, name):
+    monkeypatch.setattr(network, "SMALLEST_CROWD", 0)
+    monkeypatch.setattr(network, "SMALLEST_PRUNE", 0)
     assert_same_rows(getattr(reports, name)(spark, credits_dir), getattr(plain, name)(CAST))
 
 
@@ -57,7 +59,14 @@ def test_a_cast_too_large_to_pair_up_is_handled_whole(spark):
     """One film has all 100,000 actors, which is five billion links, and each actor has one partner besides."""
     size = 100_000
     cast = spark.range(size).selectExpr("id AS person", "explode(array(-1, id DIV 2)) AS film")
-    assert network.frequent_collaborators(cast, cast.limit(0)).where("person_b = person_a + 1").count() == size // 2
+    pairs = collaborators.frequent_collaborators(cast, cast.limit(0))
+    assert tuples(pairs.groupBy(pairs.person_b - pairs.person_a).count()) == [(1, size // 2)]
+    assert tuples(network.components(cast).drop("actor_id").distinct()) == [(0, size, size // 2 + 1)]
+
+
+def test_influence_pairs_up_nobody_even_if_huge_casts_overlap(spark):
+    """Each of 90,000 actors is in two of three huge films, so that everyone is linked to everyone."""
+    size = 90_000
+    cast = spark.range(size).selectExpr("id person", "explode(array(id % 3, (id + 1) % 3, 3 + id DIV 2)) film")
     scores = network.influence(cast, iterations=2)
     assert scores.where(f"n_costars = {size - 1} AND abs(score * {size} - 1) < 1e-9").count() == size
-    assert tuples(network.components(cast).drop("actor_id").distinct()) == [(0, size, size // 2 + 1)]

@@ -35,7 +35,9 @@ def plan_of(spark, odd_dir, capsys):
 def skewed(spark):
     """Rows of which a third have key 0, in a session that treats them as large."""
     with settings(spark, NO_BROADCASTS | TINY_PARTITIONS):
-        yield spark.range(90_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS value")
+        yield spark.range(90_000, numPartitions=16).selectExpr(
+            "IF(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS value"
+        )
 
 
 def largest_task_share(rows: DataFrame) -> float:
@@ -79,7 +81,8 @@ def test_numbering_spreads_a_hot_key_and_equals_a_window(skewed):
 )
 def test_reports_shuffle_no_review_text_and_need_no_broadcast_or_python(plan_of, name):
     plan = plan_of(name)
-    assert shuffled_columns(plan) and not any({"review_text", "overview"} & columns for columns in shuffled_columns(plan))
+    assert shuffled_columns(plan)
+    assert not any({"review_text", "overview"} & columns for columns in shuffled_columns(plan))
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|Arrow", plan)
 
 

@@ -28,7 +28,11 @@ REVIEW_TOTALS = {
 
 def listing_page(run: date) -> dict:
     entry = '<li class="ipc-metadata-list-summary-item"><a class="ipc-title-link-wrapper" href="/title/{}/"></a></li>'
-    return {"release_from": run - timedelta(days=6), "release_to": run, "html": "".join(map(entry.format, LISTINGS[run]))}
+    return {
+        "release_from": run - timedelta(days=6),
+        "release_to": run,
+        "html": "".join(map(entry.format, LISTINGS[run])),
+    }
 
 
 def review_page(film: str, total: int) -> dict:
@@ -57,7 +61,9 @@ def capture(folder, *runs: date) -> str:
             "api_responses": [answer for film in LISTINGS[run] for answer in answers(film)],
         }
         for name, rows in tables.items():
-            arrived = [{**row, "run_date": run, "ingest_seq": 100 * run.toordinal() + at} for at, row in enumerate(rows)]
+            arrived = [
+                {**row, "run_date": run, "ingest_seq": 100 * run.toordinal() + at} for at, row in enumerate(rows)
+            ]
             write_tables(folder / "captures", **{name: arrived})
     return str(folder / "captures")
 
