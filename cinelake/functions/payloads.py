@@ -1,4 +1,4 @@
-"""Judging API responses by their status and body."""
+"""Classifying API responses by their status and body."""
 
 from __future__ import annotations
 

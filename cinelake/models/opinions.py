@@ -1,4 +1,4 @@
-"""Finding what reviews pass judgement on, in which words, and which of those things belong together.
+"""Finding what reviews have opinions about, in which words, and which of those things belong together.
 
 Only function words are given. Aspect phrases and opinion words come from the text, and the
 polarity of an opinion word from the ratings of the reviews that use it.
@@ -93,7 +93,7 @@ def opinion_triples(current: DataFrame) -> DataFrame:
 
     Clauses such as "the plot is thin" stand for themselves. Phrases such as "a thin plot" look
     like any two words after an article, so they count only if clauses have shown the first to be
-    a polar word and the second to be something that people judge.
+    a polar word and the second to be something that people appraise.
     """
     review = ["ingest_seq", "pos", "movie_id"]
     current = materialize(current.select(*review, "rating", "review_summary", "review_text"))
@@ -129,11 +129,11 @@ def group_similar(similarity: np.ndarray) -> list[list[int]]:
     return list(groups.values())
 
 
-def _term_correlations(verdicts: DataFrame, terms: Sequence[str]) -> np.ndarray:
-    """For every two terms, how their verdicts correlate over films, net of each film's overall verdict."""
-    vocabulary = small_table(verdicts.sparkSession, enumerate(terms), record(slot=INT, term=TEXT))
+def _term_correlations(tallies: DataFrame, terms: Sequence[str]) -> np.ndarray:
+    """For every two terms, how opinions of them correlate over films, net of each film's overall reception."""
+    vocabulary = small_table(tallies.sparkSession, enumerate(terms), record(slot=INT, term=TEXT))
     films = (
-        verdicts.join(F.broadcast(vocabulary), "term")
+        tallies.join(F.broadcast(vocabulary), "term")
         .groupBy("imdb_id")
         .agg(
             (F.sum("total") / F.sum("n")).alias("overall"),
@@ -142,9 +142,9 @@ def _term_correlations(verdicts: DataFrame, terms: Sequence[str]) -> np.ndarray:
     )
 
     def surprise(slot: Column) -> Column:
-        verdict = F.col("by_slot")[slot]
-        excess = verdict["total"] - verdict["n"] * F.col("overall")
-        return F.coalesce(excess / (verdict["n"] + PRIOR_USES), F.lit(0))
+        tally = F.col("by_slot")[slot]
+        excess = tally["total"] - tally["n"] * F.col("overall")
+        return F.coalesce(excess / (tally["n"] + PRIOR_USES), F.lit(0))
 
     slots = F.sequence(F.lit(0), F.lit(len(terms) - 1))
     profiles = materialize(films.select(F.transform(slots, surprise).alias("profile")))
@@ -155,24 +155,24 @@ def _term_correlations(verdicts: DataFrame, terms: Sequence[str]) -> np.ndarray:
 
 
 def discover_aspects(documents: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """The terms that reviews judge, grouped into aspects that are named after their commonest term.
+    """The terms that reviews appraise, grouped into aspects that are named after their commonest term.
 
     Terms for one side of a film rise and fall together: where the music is praised beyond the
     rest, so is the soundtrack. `cohesion` is a term's mean correlation with the others of its
-    aspect. A term needs `min_share` of all judgements, so the model holds at most `1 / min_share`.
+    aspect. A term needs `min_share` of all opinions, so the model holds at most `1 / min_share`.
     """
     reviews = entries(documents, "imdb_id").drop("pos", "helpful", "not_helpful").distinct()
     stated = materialize(stated_opinions(reviews.withColumn("rating", plain_decimal(F.col("rating"))), "imdb_id"))
-    verdicts = materialize(
+    tallies = materialize(
         _weighed(stated, opinion_lexicon(stated))
         .groupBy("imdb_id", F.col("aspect_phrase").alias("term"))
         .agg(F.count("*").alias("n"), F.sum("strength").alias("total"))
     )
-    usage = verdicts.groupBy("term").agg(F.sum("n").alias("n_mentions"), F.count("*").alias("n_movies"))
+    usage = tallies.groupBy("term").agg(F.sum("n").alias("n_mentions"), F.count("*").alias("n_movies"))
     common = usage.where(F.col("n_mentions") >= min_share * stated.count()).collect()
     terms = sorted(common, key=lambda row: (-row.n_mentions, row.term))
 
-    similarity = _term_correlations(verdicts, [row.term for row in terms])
+    similarity = _term_correlations(tallies, [row.term for row in terms])
     rows = []
     for group in group_similar(similarity):
         for member in group:

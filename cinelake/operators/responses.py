@@ -38,8 +38,8 @@ def _is_answer() -> Column:
 def request_outcomes(responses: DataFrame) -> DataFrame:
     """One row per request: `ok` if it has an answer, else what its last status says to do."""
     request = ("run_date", "endpoint", "request_key")
-    judged = responses.select(*request, "ingest_seq", "http_status", _is_answer().alias("is_answer"))
-    requests = judged.groupBy(*request).agg(
+    flagged = responses.select(*request, "ingest_seq", "http_status", _is_answer().alias("is_answer"))
+    requests = flagged.groupBy(*request).agg(
         F.min(F.when(F.col("is_answer"), F.col("ingest_seq"))).alias("answer_seq"),
         F.count_distinct("ingest_seq").alias("n_responses"),
         F.max_by("http_status", "ingest_seq").alias("last_status"),

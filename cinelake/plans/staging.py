@@ -80,7 +80,7 @@ class ParsedRuns:
 
     def __init__(self, captures: InputFolder, listing_pages: DataFrame, runs: Sequence[date], scratch: Scratch):
         self.runs, self.scratch = runs, scratch
-        self.responses = of_runs(captures.read("api_responses"), runs)
+        self.responses = captures.read_runs("api_responses", runs)
 
         def parse_review_pages() -> None:
             read = review_pages.read_pages(of_runs(captures.read_spread("review_pages"), runs))

@@ -49,9 +49,11 @@ def top_by_popularity(spark: SparkSession, data_dir: str, top: int = tracking.TO
     """Each weekly run's films with the highest popularity score, and whether listing order agrees."""
     folder = InputFolder(spark, data_dir)
     runs = weekly_runs(folder)
-    entries = listings.listing_entries(of_runs(folder.read_spread("listing_pages"), runs))
-    films = ingest.ingested(ingest.title_outcomes(entries, of_runs(folder.read("api_responses"), runs)))
-    return tracking.rank_by_popularity(films, top_popular(spark, data_dir), top)
+    entries = materialize(listings.listing_entries(of_runs(folder.read_spread("listing_pages"), runs)))
+    captured = folder.read_runs("api_responses", runs)
+    trailing = entries.join(listings.trailing_week_pages(folder.read("listing_pages")), "ingest_seq", "left_semi")
+    selection = tracking.select_top(trailing, responses.crosswalk(captured))
+    return tracking.rank_by_popularity(ingest.ingested(ingest.title_outcomes(entries, captured)), selection, top)
 
 
 def rotate_tracked_movies(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -119,7 +121,7 @@ def expire_tracked(
     folder = InputFolder(spark, data_dir)
     first_run = weekly_runs(folder)[:1]
     pages = of_runs(listings.trailing_week_pages(folder.read_spread("listing_pages")), first_run)
-    crosswalk = responses.crosswalk(of_runs(folder.read("api_responses"), first_run))
+    crosswalk = responses.crosswalk(folder.read_runs("api_responses", first_run))
     selection = tracking.select_top(listings.listing_entries(pages), crosswalk)
     films = materialize(tracking.expiry(folder.read("top_popular_movies"), selection, read_limit))
     _state(spark, state_dir).set_tracked(films.where(F.col("action") != "expired"))

@@ -1,4 +1,4 @@
--- The offered rows with the verdict of a load into an empty warehouse.
+-- The offered rows with the decision of a load into an empty warehouse.
 WITH first_documents AS (
     SELECT table_name, collection, id AS key, min(ingest_seq) AS ingest_seq
     FROM (
@@ -15,7 +15,7 @@ SELECT o.*,
        CASE WHEN too_long OR (o.table_name IN ('genre', 'movie', 'actor', 'director') AND own.key IS NULL)
                 THEN 'bad_value'
             WHEN (o.film IS NOT NULL AND f.key IS NULL) OR (o.other IS NOT NULL AND p.key IS NULL) THEN 'orphan'
-            ELSE 'loaded' END AS verdict
+            ELSE 'loaded' END AS decision
 FROM offered_rows o
 LEFT JOIN loaded_parents own ON own.table_name = o.table_name AND own.key = o.key
 LEFT JOIN loaded_parents f ON f.table_name = 'movie' AND f.key = o.film

@@ -16,6 +16,8 @@ from cinelake import schemas
 from cinelake.sources import files
 
 REQUIRED_REVIEW_COLUMNS = ("imdb_id", "reviews")
+# With less than this per core, a scan has too few splits to keep every core busy.
+SPLIT_BYTES = 4 << 20
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -30,6 +32,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files that a plain scan reads, which Spark knows from listing them."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def run_dates(rows: DataFrame) -> list[date]:
     """The distinct run dates of `rows` in ascending order: at most one per calendar day."""
     return sorted(row.run_date for row in rows.select("run_date").distinct().collect())
@@ -63,10 +70,10 @@ class InputFolder:
         return of_runs(self.read(name), runs)
 
     def read_spread(self, name: str) -> DataFrame:
-        """As `read`, for work that is costly per row: a scan with few splits is spread over all cores."""
+        """As `read`, for work that is costly per row: a small table is spread over all cores."""
         rows = self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, "ingest_seq") if rows.rdd.getNumPartitions() < cores else rows
+        return rows.repartition(cores, "ingest_seq") if scanned_bytes(rows) < cores * SPLIT_BYTES else rows
 
     def stream(self, name: str) -> DataFrame:
         """The named table as a stream of the files that arrive in its directory."""

@@ -22,7 +22,9 @@ from pyspark.sql.types import StructType
 from cinelake.schemas import DATE, record
 from cinelake.session import in_parallel
 from cinelake.sources import files
-from cinelake.sources.inputs import empty_table, of_runs
+from cinelake.sources.inputs import empty_table, of_runs, scanned_bytes
+
+LARGE_TABLE_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -102,6 +104,10 @@ class TableStore:
             return empty_table(self.spark, self.schema(table))
         return self.spark.read.schema(self.schema(table)).parquet(*paths)
 
+    def is_large(self, table: str) -> bool:
+        """Whether it pays to work out which of the table's rows a job can skip, rather than shuffle them all."""
+        return scanned_bytes(self.read(table)) > LARGE_TABLE_BYTES
+
     def read_with_folder(self, table: str) -> DataFrame:
         """The table's rows, each with the `folder` that holds it."""
         path = F.col("_metadata.file_path") if self.folders(table) else F.lit("")

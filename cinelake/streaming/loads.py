@@ -15,8 +15,12 @@ from cinelake.operators.relational import lookup
 from cinelake.schemas import BINARY, LONG, MOVIE, MOVIE_CAST, MOVIE_GENRE, REVIEW, record
 from cinelake.sources.inputs import InputFolder
 from cinelake.sources.store import Change
+from cinelake.sources.workspace import Scratch
 from cinelake.streaming.job import StreamJob
 
+# At most this many 32-byte digests are broadcast.
+MAX_BROADCAST_DIGESTS = 2_000_000
+
 
 class ReviewDrain(StreamJob):
     """Adds every review row that is not stored yet, and sets documents of unknown films aside.
@@ -36,10 +40,17 @@ class ReviewDrain(StreamJob):
 
     def apply(self, rows: DataFrame, batch_number: int) -> list[Change]:
         offered = reviews.keyed_reviews(reviews.sightings(rows, self.film_ids))
-        return self.store.append_all(
-            review=offered.join(self.store.read("review"), "digest", "left_anti"),
-            unresolved_reviews=reviews.unresolved(rows, self.film_ids),
-        )
+        stored = self.store.read("review")
+        with Scratch(self.inbox.spark) as scratch:
+            if self.store.is_large("review"):
+                # A small delivery filters the stored digests where they lie, so that they are not shuffled.
+                offered = scratch.materialize(offered)
+                if offered.count() <= MAX_BROADCAST_DIGESTS:
+                    stored = stored.join(F.broadcast(offered.select("digest")), "digest", "left_semi")
+            return self.store.append_all(
+                review=offered.join(stored, "digest", "left_anti"),
+                unresolved_reviews=reviews.unresolved(rows, self.film_ids),
+            )
 
     def read(self) -> DataFrame:
         return self.store.read("review").drop("digest")

@@ -454,8 +454,8 @@ class Jobs:
         for run, warehouse in self._load_staged(lambda row: row["run_date"]):
             for table in TABLES:
                 counts = {
-                    verdict: warehouse.counts[run, table, verdict]
-                    for verdict in ("n_inserted", "n_skipped", "n_rejected")
+                    decision: warehouse.counts[run, table, decision]
+                    for decision in ("n_inserted", "n_skipped", "n_rejected")
                 }
                 yield {"run_date": run, "table_name": table, "n_rows": len(warehouse.tables[table]), **counts}
 

@@ -42,13 +42,13 @@ class PlainWarehouse:
                 continue
             seen.add(identity)
             if identity in self.tables[table]:
-                verdict = "n_skipped"
+                decision = "n_skipped"
             elif is_bad or any(key is not None and key not in self.tables[name] for name, key in parents.items()):
-                verdict = "n_rejected"
+                decision = "n_rejected"
             else:
-                verdict = "n_inserted"
+                decision = "n_inserted"
                 self.tables[table][identity] = (batch, document)
-            self.counts[batch, table, verdict] += 1
+            self.counts[batch, table, decision] += 1
 
     def load(self, batch, staged, id_map):
         """Load collections whose documents are in arrival order."""

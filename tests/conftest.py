@@ -11,6 +11,9 @@ from cinelake.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+# Tests run thousands of tiny jobs, on which the optimising compiler never pays back.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +21,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+        "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.stream.error.file={scratch}/derby.log",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
