@@ -21,9 +21,12 @@ from cinelake.session import build_session
 from cinelake.sources import files
 from cinelake.sources.database import Database
 from cinelake.sources.inputs import InputFolder
+from cinelake.streaming.figures import ApiHealth, ReviewCursors, WeeklyReviewCounts
+from cinelake.streaming.loads import CastLoad, MovieLoad, ReviewDrain
 from cinelake.streaming.weekly import follow_captures
 
 SHOWN_ROWS = 50
+STREAMS = {job.name: job for job in (ReviewDrain, MovieLoad, CastLoad, WeeklyReviewCounts, ReviewCursors, ApiHealth)}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -75,6 +78,13 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     follow_captures(_weekly_job(spark, options), options.every).awaitTermination()
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep one stored table current from the files that arrive in an inbox."""
+    job = STREAMS[options.job](InputFolder(spark, options.inbox), options.tables)
+    job.start(options.every).awaitTermination()
+    _emit(job.read(), options)
+
+
 def _drain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load collections that another system staged, run by run."""
     drain(InputFolder(spark, options.staged), Warehouse(spark, f"{options.lake}/warehouse"))
@@ -114,11 +124,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     weekly, follow = command(_weekly, "captures", "lake"), command(_follow, "captures", "lake")
     weekly.add_argument("--run-date", type=date.fromisoformat, metavar="DATE")
-    follow.add_argument("--every", metavar="INTERVAL", help="such as '1 hour'; without it, stop when caught up")
     for selecting in (weekly, follow):
         selecting.add_argument("--top", type=int, default=tracking.TOP_FILMS, help="films to track")
         selecting.add_argument("--candidates", type=int, default=tracking.CANDIDATES, help="entries to pick them from")
 
+    stream = command(_stream, "inbox", "tables")
+    stream.add_argument("job", choices=STREAMS)
+    for watching in (follow, stream):
+        watching.add_argument("--every", metavar="INTERVAL", help="such as '1 hour'; without it, stop when caught up")
+
     command(_drain, "staged", "lake")
 
     delivery = command(_deliver, "lake")
@@ -131,7 +145,7 @@ def build_parser() -> argparse.ArgumentParser:
     summaries = "\n".join(f"  {name}: {query.__doc__.splitlines()[0]}" for name, query in named_queries().items())
     query = command(_query, "data", epilog=f"queries:\n{summaries}", formatter_class=argparse.RawTextHelpFormatter)
     query.add_argument("name", choices=named_queries(), metavar="name")
-    for reading in (sql, query):
+    for reading in (stream, sql, query):
         reading.add_argument("--output", metavar="FOLDER", help="write the whole result there instead of showing it")
     return parser
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,25 +12,26 @@ from cinelake.operators.listings import pages_in_range
 from cinelake.operators.normalize import StagedBatch
 from cinelake.plans.staging import Staging, stage_captures
 from cinelake.plans.warehouse import Warehouse
-from cinelake.sources.inputs import InputFolder, empty_table
+from cinelake.sources.inputs import InputFolder, empty_table, rows_per_run, run_dates
 
 
 def backfill(spark: SparkSession, captures_dir: str, lake_dir: str, release_from: date, release_to: date) -> Warehouse:
     """Stage the runs that searched within the range, and load all their documents as one batch.
 
-    Running a range again does nothing, unless more runs of it have been captured since; then
-    only their new rows are added.
+    Running a range again does nothing, unless captures for it have arrived since; then it is a
+    new batch, which adds whatever is still missing.
     """
     if release_from > release_to:
         raise ValueError(f"the release range {release_from} to {release_to} ends before it starts")
     captures = InputFolder(spark, captures_dir)
     staging, warehouse = Staging(spark, f"{lake_dir}/staging"), Warehouse(spark, f"{lake_dir}/warehouse")
 
-    feed = f"backfill-{release_from}-{release_to}"
     pages = pages_in_range(captures.read_spread("listing_pages"), release_from, release_to)
-    runs = stage_captures(captures, pages, staging, feed)
+    runs = run_dates(pages)
+    sizes = rows_per_run([pages, captures.read_runs("review_pages", runs), captures.read_runs("api_responses", runs)])
+    batch_id = f"backfill-{release_from}-{release_to}-{sum(sizes.values())}"
+    stage_captures(captures, pages, runs, staging, feed=batch_id)
 
     no_id_map = empty_table(spark, schemas.STATE["top_popular_movies_details"])
-    run_set = hashlib.sha256(",".join(map(str, runs)).encode()).hexdigest()[:12]
-    warehouse.load(f"{feed}-{run_set}", StagedBatch(lambda name: staging.read(name, [feed], runs), no_id_map))
+    warehouse.load(batch_id, StagedBatch(partial(staging.read, feeds=[batch_id], runs=runs), no_id_map))
     return warehouse

@@ -10,11 +10,8 @@ from pyspark.sql import functions as F
 
 from cinelake import schemas
 from cinelake.operators.normalize import StagedBatch, StagedRuns
-from cinelake.operators.relational import union_all
-from cinelake.plans.warehouse import RUNS_PER_PASS, Warehouse
-from cinelake.sources.inputs import InputFolder, run_dates
-
-SOURCE = "staged"
+from cinelake.plans.warehouse import RUNS_PER_PASS, Warehouse, run_batch
+from cinelake.sources.inputs import InputFolder, rows_per_run
 
 
 def staged_batch(folder: InputFolder, condition: Column | None = None) -> StagedBatch:
@@ -26,10 +23,13 @@ def staged_batch(folder: InputFolder, condition: Column | None = None) -> Staged
 def drain(folder: InputFolder, warehouse: Warehouse) -> None:
     """Load each run that is not loaded yet as a batch of its own, oldest first.
 
-    A run counts as drained only once its last table is committed, and its documents are kept.
+    A run counts as drained only once its last table is committed, and its documents are kept. If
+    more of them arrive later, the grown run is a new batch that adds whatever is still missing.
     """
     folder.check_review_documents()
-    staged = run_dates(union_all(folder.read(name).select("run_date") for name in schemas.COLLECTIONS))
+    sources = {run: f"staged-{size}" for run, size in rows_per_run(map(folder.read, schemas.COLLECTIONS)).items()}
+    pending = [run for run, source in sources.items() if not warehouse.is_loaded(run_batch(source, run))]
     id_map = folder.read("top_popular_movies_details").withColumn("valid_from", F.lit(None).cast("date"))
-    for runs in batched(sorted(set(staged) - set(warehouse.loaded_runs(SOURCE))), RUNS_PER_PASS):
-        warehouse.load_runs(SOURCE, runs, StagedRuns(partial(folder.read_runs, runs=runs), id_map))
+    for runs in batched(pending, RUNS_PER_PASS):
+        staged = StagedRuns(partial(folder.read_runs, runs=runs), id_map)
+        warehouse.load_runs({run: sources[run] for run in runs}, staged)

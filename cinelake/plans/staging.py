@@ -14,7 +14,7 @@ from cinelake.operators.relational import union_all
 from cinelake.operators.responses import request_outcomes
 from cinelake.schemas import DATE, INT, LONG, TEXT, record
 from cinelake.session import in_parallel
-from cinelake.sources.inputs import InputFolder, of_runs, run_dates, small_table
+from cinelake.sources.inputs import InputFolder, of_runs, small_table
 from cinelake.sources.store import Change, TableStore
 from cinelake.sources.workspace import Scratch
 
@@ -103,11 +103,11 @@ class ParsedRuns:
         staging.add(feed, self.runs, documents | reports)
 
 
-def stage_captures(captures: InputFolder, listing_pages: DataFrame, staging: Staging, feed: str) -> list[date]:
-    """Stage every run of `listing_pages` from those pages, unless `feed` has it. Returns all the runs."""
-    runs = run_dates(listing_pages)
+def stage_captures(
+    captures: InputFolder, listing_pages: DataFrame, runs: Iterable[date], staging: Staging, feed: str
+) -> None:
+    """Stage the films that `listing_pages` name in each of `runs`, unless `feed` already has the run."""
     pending = staging.pending(feed, runs)
     if pending:
         with Scratch(captures.spark) as scratch:
             ParsedRuns(captures, listing_pages, pending, scratch).stage(staging, feed)
-    return runs

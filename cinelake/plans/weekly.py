@@ -49,7 +49,8 @@ class WeeklyUpdate:
         self.top, self.candidates = top, candidates
 
     def applied_runs(self) -> list[date]:
-        return self.warehouse.loaded_runs(SOURCE)
+        batches = (batch_id.rpartition("@") for batch_id in self.warehouse.loaded_batches())
+        return sorted(date.fromisoformat(run) for source, _, run in batches if source == SOURCE)
 
     def table_with_run(self, name: str) -> DataFrame:
         """A warehouse table with the `run_date` that loaded each row; null if a backfill did."""
@@ -81,6 +82,9 @@ class WeeklyUpdate:
         The state cannot go back in time, so runs older than the last applied one are left to a
         backfill and returned.
         """
+        # A job that follows a stream lives for weeks, and backfills may have run in between.
+        self.staging.store.refresh()
+        self.warehouse.store.refresh()
         pages = trailing_week_pages(self.captures.read_spread("listing_pages"))
         applied = self.applied_runs()
         unapplied = [run for run in run_dates(pages if runs is None else of_runs(pages, runs)) if run not in applied]
@@ -106,8 +110,9 @@ class WeeklyUpdate:
         earlier_ids = self.state.id_map().selectExpr("imdb_id", "id", "-1L AS ingest_seq", "date(NULL) AS valid_from")
         new_ids = id_entries(selections).selectExpr("imdb_id", "id", "ingest_seq", "run_date AS valid_from")
         collection = partial(self.staging.read, feeds=[RELEASES_FEED, REFRESH_FEED], runs=runs)
+        staged = StagedRuns(collection, earlier_ids.unionByName(new_ids))
         # State that advanced without its reviews would make a retry see no growth, so both commit together.
-        self.warehouse.load_runs(SOURCE, runs, StagedRuns(collection, earlier_ids.unionByName(new_ids)), rotations)
+        self.warehouse.load_runs(dict.fromkeys(runs, SOURCE), staged, rotations)
 
     def _stage_refresh(self, parsed: ParsedRuns, selections: DataFrame) -> None:
         """Stage the new reviews of the films tracked so far, and all reviews of those selected now."""

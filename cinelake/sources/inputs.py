@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,12 @@ def run_dates(rows: DataFrame) -> list[date]:
     return sorted(row.run_date for row in rows.select("run_date").distinct().collect())
 
 
+def rows_per_run(tables: Iterable[DataFrame]) -> dict[date, int]:
+    """How many rows the tables together hold of each run, in date order."""
+    runs = reduce(DataFrame.union, (table.select("run_date") for table in tables))
+    return dict(sorted(runs.groupBy("run_date").count().collect()))
+
+
 def of_runs(rows: DataFrame, runs: Iterable[date]) -> DataFrame:
     """The rows of the given runs, as a filter that reaches the scan."""
     return rows.where(F.col("run_date").isin(list(runs)))

@@ -52,11 +52,15 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.commits = [self._read_commit(name) for name in files.list_names(spark, f"{self.root}/commits")]
-
-    def _read_commit(self, name: str) -> Commit:
-        stored = json.loads(files.read_text(self.spark, f"{self.root}/commits/{name}"))
-        return Commit(stored["label"], [Change(**change) for change in stored["changes"]], stored["notes"])
+        self.commits: list[Commit] = []
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Catch up with the commits that other writers have made."""
+        for name in files.list_names(self.spark, f"{self.root}/commits")[len(self.commits) :]:
+            stored = json.loads(files.read_text(self.spark, f"{self.root}/commits/{name}"))
+            changes = [Change(**change) for change in stored["changes"]]
+            self.commits.append(Commit(stored["label"], changes, stored["notes"]))
 
     def commit(self, label: str, changes: Iterable[Change] = (), **notes: object) -> None:
         """Make `changes` visible together, and record that the work named `label` is done."""

@@ -47,6 +47,10 @@ class StreamJob(ABC):
     def apply(self, rows: DataFrame, batch_number: int) -> list[Change]:
         """Write what one micro-batch changes."""
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """What the job has stored so far."""
+
     def start(self, every: str | None = None) -> StreamingQuery:
         return start_stream(self.arrivals(), self._commit_once, f"{self.store.root}/checkpoints/{self.name}", every)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cinelake.operators import normalize, reviews
 from cinelake.operators.constraints import typed_columns
 from cinelake.operators.relational import lookup
+from cinelake.plans.drain import staged_batch
 from cinelake.schemas import BINARY, LONG, MOVIE, MOVIE_CAST, MOVIE_GENRE, REVIEW, record
 from cinelake.sources.inputs import InputFolder
 from cinelake.sources.store import Change
@@ -25,15 +26,16 @@ MAX_BROADCAST_DIGESTS = 2_000_000
 class ReviewDrain(StreamJob):
     """Adds every review row that is not stored yet, and sets documents of unknown films aside.
 
-    `film_ids` maps each `imdb_id` to its `movie_id`.
+    `film_ids` maps each `imdb_id` to its `movie_id`. By default it comes from the details and the
+    id map that the inbox holds when the job is opened.
     """
 
     name = "review_drain"
     tables = {"review": record(REVIEW.schema, digest=BINARY), "unresolved_reviews": reviews.UNRESOLVED}
 
-    def __init__(self, inbox: InputFolder, root: str, film_ids: DataFrame):
+    def __init__(self, inbox: InputFolder, root: str, film_ids: DataFrame | None = None):
         super().__init__(inbox, root)
-        self.film_ids = film_ids
+        self.film_ids = staged_batch(inbox).film_ids if film_ids is None else film_ids
 
     def arrivals(self) -> DataFrame:
         return self.inbox.stream("movie_reviews")

@@ -52,8 +52,9 @@ def run_sql(data_dir: str, sql: str) -> list[dict]:
 
 
 def _sort_key(row: dict) -> tuple:
+    """Floats come last, so that noise in their final digits cannot reorder rows that a key tells apart."""
     exact = [repr(value) for value in row.values() if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6g}" if isinstance(value, float) else "" for value in row.values()]
+    return exact, [repr(value + 0.0) if isinstance(value, float) else "" for value in row.values()]
 
 
 def _same(one: object, other: object) -> bool:

@@ -82,12 +82,14 @@ def test_writes_are_invisible_until_committed_and_readers_keep_their_snapshot(sp
     assert tuples(TableStore(spark, tmp_path).read("numbers")) == [(1,)]
 
 
-def test_a_writer_that_missed_a_commit_cannot_commit(spark, tmp_path):
+def test_a_writer_that_missed_a_commit_must_catch_up_first(spark, tmp_path):
     one, other = TableStore(spark, tmp_path).create(NUMBERS), TableStore(spark, tmp_path)
     one.commit("first")
     with pytest.raises(FileExistsError):
         other.commit("also first")
-    assert [commit.label for commit in TableStore(spark, tmp_path).commits] == ["create", "first"]
+    other.refresh()
+    other.commit("second")
+    assert [commit.label for commit in TableStore(spark, tmp_path).commits] == ["create", "first", "second"]
 
 
 def test_a_table_cannot_be_created_again_with_other_columns(spark, tmp_path):
