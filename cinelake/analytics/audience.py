@@ -1,9 +1,11 @@
-"""Reports on reviews and the people who write them."""
+"""Reports on reviews and the people who write them.
+
+`current` is one row per review with its newest votes, as `reviews.latest_versions` gives it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.dates import WEEK_DAYS
 from cinelake.functions.text import find_words, lower_letters, words
 from cinelake.operators.relational import lookup, top_per_group
-from cinelake.operators.reviews import has_named_author, has_text, is_favourable, latest_versions, without_text
+from cinelake.operators.reviews import has_named_author, has_text, is_favourable
 from cinelake.sources.workspace import materialize
 
 AspectWords = Mapping[str, Sequence[str]]
@@ -26,9 +28,8 @@ ASPECT_WORDS: AspectWords = {
 }
 
 
-def author_profiles(sightings: DataFrame) -> DataFrame:
+def author_profiles(current: DataFrame) -> DataFrame:
     """Per named author: activity, helpfulness, and their mean rating beside that of the same films."""
-    current = latest_versions(without_text(sightings))
     pairs = materialize(
         current.groupBy("author", "movie_id").agg(
             F.count("*").alias("n_reviews"),
@@ -55,13 +56,11 @@ def author_profiles(sightings: DataFrame) -> DataFrame:
     )
 
 
-def most_helpful(sightings: DataFrame, top: int = 3) -> DataFrame:
-    """Each film's reviews with the most helpful votes now; ties go to the fewest votes against."""
-    current = latest_versions(without_text(sightings.withColumn("heading", F.col("review_summary"))))
+def most_helpful(current: DataFrame, top: int = 3) -> DataFrame:
+    """Each film's reviews with the most helpful votes; ties go to the fewest votes against."""
     order = [F.desc("helpful"), F.asc_nulls_last("not_helpful"), "ingest_seq", "pos"]
     best = top_per_group(current.where(F.col("helpful") > 0), ["movie_id"], order, top)
-    summary = F.col("heading").alias("review_summary")
-    return best.select("movie_id", "place", "author", "date", "rating", summary, "helpful", "not_helpful")
+    return best.select("movie_id", "place", "author", "date", "rating", "review_summary", "helpful", "not_helpful")
 
 
 def timeline(review: DataFrame, movie: DataFrame) -> DataFrame:
@@ -85,17 +84,20 @@ def timeline(review: DataFrame, movie: DataFrame) -> DataFrame:
     )
 
 
-def aspect_mentions(sightings: DataFrame, aspect_words: AspectWords = ASPECT_WORDS) -> DataFrame:
-    """Per film and aspect: how often and in how many current reviews it comes up, and their mean rating."""
+def aspect_signals(text: Column, aspect_words: AspectWords = ASPECT_WORDS) -> Column:
+    """The words of a text that signal any aspect, with repeats."""
+    return find_words(lower_letters(text), {word for signals in aspect_words.values() for word in signals})
+
+
+def aspect_mentions(current: DataFrame, aspect_words: AspectWords = ASPECT_WORDS) -> DataFrame:
+    """Per film and aspect: how often and in how many reviews it comes up, and their mean rating.
+
+    Each review has its `aspect_signals` as `signals`.
+    """
     columns = {aspect: f"mentions_{number}" for number, aspect in enumerate(aspect_words)}
-    vocabulary = {word for signals in aspect_words.values() for word in signals}
 
     def count(aspect: str) -> Column:
-        return F.size("found") - F.size(reduce(F.array_remove, aspect_words[aspect], F.col("found")))
-
-    # Mentions are counted before reviews are collapsed, so that no text is shuffled.
-    found = sightings.withColumn("found", find_words(lower_letters(F.col("review_text")), vocabulary))
-    counted = found.withColumns({name: count(aspect) for aspect, name in columns.items()}).drop("found")
+        return F.size(F.filter("signals", lambda word: word.isin(*aspect_words[aspect])))
 
     def figures(aspect: str) -> Column:
         mentions = F.col(columns[aspect])
@@ -107,8 +109,8 @@ def aspect_mentions(sightings: DataFrame, aspect_words: AspectWords = ASPECT_WOR
             (F.count_if(mentions > 0) / F.count("*")).alias("review_share"),
         )
 
-    current = latest_versions(without_text(counted))
-    films = current.groupBy("movie_id").agg(F.array(*map(figures, columns)).alias("aspects"))
+    counted = current.withColumns({name: count(aspect) for aspect, name in columns.items()})
+    films = counted.groupBy("movie_id").agg(F.array(*map(figures, columns)).alias("aspects"))
     return films.select("movie_id", F.inline("aspects")).where(F.col("n_mentions") > 0)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinelake.analytics.films import known_genres
 from cinelake.operators.relational import lookup
-from cinelake.operators.reviews import distinct_reviews, has_named_author, has_text, without_text
+from cinelake.operators.reviews import has_named_author, has_text
 
 # 2^14 registers give a standard error of 0.8%, and small counts are all but exact.
 DISTINCT_SKETCH_BITS = 14
@@ -33,10 +33,13 @@ def distinct_authors_by_genre(review: DataFrame, genre: DataFrame, movie_genre:
     )
 
 
-def review_quantiles(sightings: DataFrame) -> DataFrame:
-    """Per film, the exact range and estimated quantiles of its distinct reviews' length, rating and helpful votes."""
-    length = F.when(has_text(), F.length("review_text")).cast("double")
-    review = distinct_reviews(without_text(sightings.withColumn("text_length", length)))
+def text_length() -> Column:
+    """A review's length in code points, or null if it has no text."""
+    return F.when(has_text(), F.length("review_text")).cast("double")
+
+
+def review_quantiles(review: DataFrame) -> DataFrame:
+    """Per film, the exact range and estimated quantiles of its reviews' `text_length`, rating and helpful votes."""
 
     def summary(metric: str) -> Column:
         estimates = F.percentile_approx(metric, list(QUANTILES.values()), QUANTILE_ACCURACY)

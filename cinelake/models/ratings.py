@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators.relational import iterate, lookup
-from cinelake.operators.reviews import has_named_author, latest_versions, without_text
+from cinelake.operators.reviews import has_named_author, latest_versions
 from cinelake.sources import files
 from cinelake.sources.workspace import materialize
 
@@ -17,8 +17,8 @@ LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 
 
 def usable_ratings(sightings: DataFrame) -> DataFrame:
-    """The current version, without text, of each review by a named author with a rating on the scale."""
-    current = latest_versions(without_text(sightings))
+    """The current version of each review by a named author with a rating on the scale."""
+    current = latest_versions(sightings)
     return current.where(has_named_author() & F.col("rating").between(LOWEST_RATING, HIGHEST_RATING))
 
 

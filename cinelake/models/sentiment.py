@@ -11,9 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.analytics.audience import ASPECT_WORDS, AspectWords
+from cinelake.analytics.audience import ASPECT_WORDS, AspectWords, aspect_signals
 from cinelake.functions.grammar import DEGREE_ADVERB, LINKING_VERB, NEGATION, WORD_END
-from cinelake.functions.text import find_words, lower_letters, sentences
+from cinelake.functions.text import sentences
 from cinelake.operators.reviews import is_favourable
 from cinelake.sources import files
 from cinelake.sources.workspace import materialize
@@ -30,25 +30,26 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.regexp_replace(F.lower(text), negation, " _"), F.lit(r"_?\p{L}+"), 0)
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    return hashing.transform(rows.withColumn("tokens", tokens(F.col("text"))))
+def featurize(rows: DataFrame) -> DataFrame:
+    """`rows` with their `text` replaced by `features`, which say what tokens it holds."""
+    hashing = HashingTF(inputCol="text", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+    return hashing.transform(rows.withColumn("text", tokens(F.col("text")))).drop("text")
 
 
 @dataclass(frozen=True)
 class SentimentModel:
-    """Logistic regression on the words of `text`. Without both labels to learn from, it has no opinion."""
+    """Logistic regression on featurized text. Without both labels to learn from, it has no opinion."""
 
     regression: LogisticRegressionModel | None
 
     @classmethod
     def train(cls, labelled: DataFrame, iterations: int = 20, prior_strength: float = 20.0) -> SentimentModel:
-        """Fit rows of `text` and `label`. The penalty on weights fades as the rows grow in number."""
+        """Fit rows of `features` and `label`. The penalty on weights fades as the rows grow in number."""
         sizes = [row["count"] for row in labelled.groupBy("label").count().collect()]
         if len(sizes) < 2:
             return cls(None)
         learner = LogisticRegression(maxIter=iterations, regParam=prior_strength / sum(sizes), standardization=False)
-        return cls(learner.fit(_with_features(labelled)))
+        return cls(learner.fit(labelled))
 
     def save(self, spark: SparkSession, path: str) -> None:
         if self.regression is None:
@@ -61,10 +62,10 @@ class SentimentModel:
         return cls(None if files.exists(spark, f"{path}/untrained") else LogisticRegressionModel.load(path))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """`rows` with `score`, the belief from 0 to 1 that their `text` is favourable."""
+        """`rows` with `score`, the belief from 0 to 1 that their text is favourable."""
         if self.regression is None:
             return rows.withColumn("score", F.lit(NO_OPINION))
-        scored = self.regression.transform(_with_features(rows))
+        scored = self.regression.transform(rows)
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
 
 
@@ -84,17 +85,16 @@ def aspect_texts(
     current: DataFrame, cutoff: date = TRAINING_CUTOFF, aspect_words: AspectWords = ASPECT_WORDS
 ) -> DataFrame:
     """One labelled `text` per review and aspect that it mentions: the sentences that do so."""
-    vocabulary = {word for signals in aspect_words.values() for word in signals}
 
     def tag(sentence: Column) -> Column:
-        return F.struct(sentence.alias("text"), find_words(sentence, vocabulary).alias("found"))
+        return F.struct(sentence.alias("text"), aspect_signals(sentence, aspect_words).alias("found"))
 
     def passage(aspect: str) -> Column:
         signals = F.lit(list(aspect_words[aspect]))
         relevant = F.filter("sentences", lambda sentence: F.arrays_overlap(sentence["found"], signals))
         return F.struct(F.lit(aspect).alias("aspect"), relevant["text"].alias("relevant"))
 
-    tagged = F.transform(sentences(lower_letters(F.col("review_text"))), tag).alias("sentences")
+    tagged = F.transform(sentences(F.col("review_text")), tag).alias("sentences")
     passages = _labelled(current, cutoff, tagged).select("*", F.inline(F.array(*map(passage, aspect_words))))
     joined = passages.withColumns({"n_sentences": F.size("relevant"), "text": F.array_join("relevant", "\n")})
     return joined.where(F.col("n_sentences") > 0).drop("sentences", "relevant")
@@ -102,6 +102,6 @@ def aspect_texts(
 
 def train_and_score(texts: DataFrame, model_path: str) -> DataFrame:
     """Train on the rows `in_training`, store the model, and score every row with the stored model."""
-    spark, texts = texts.sparkSession, materialize(texts)
-    SentimentModel.train(texts.where("in_training")).save(spark, model_path)
-    return SentimentModel.load(spark, model_path).score(texts).drop("text")
+    spark, rows = texts.sparkSession, materialize(featurize(texts))
+    SentimentModel.train(rows.where("in_training")).save(spark, model_path)
+    return SentimentModel.load(spark, model_path).score(rows).drop("features")

@@ -94,13 +94,12 @@ def film_credits(films: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def collections(
-    films: DataFrame, read_pages: DataFrame, credits: DataFrame, responses: DataFrame
+    films: DataFrame, read_pages: DataFrame, credits: DataFrame, people: DataFrame, responses: DataFrame
 ) -> dict[str, DataFrame]:
-    """The seven staged collections for ingested `films` and their `credits`, uncleaned."""
+    """The seven staged collections for ingested `films`, their `credits` and the answered `people`, uncleaned."""
     wanted = films.select("run_date", "tmdb_id").distinct()
     listed = credits.withColumnsRenamed({"pos": "list_pos", "character": "character_name", "order_num": "cast_order"})
     cast, directors = (listed.where(F.col("kind") == kind) for kind in ("cast", "director"))
-    people = api.answers(responses, "person")
 
     def person_documents(credited: DataFrame) -> DataFrame:
         return api.with_answer(credited.select("run_date", "list_pos", "person_id"), "person_id", people)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import cache, cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake import schemas
@@ -19,6 +19,7 @@ from cinelake.functions.text import blank_to_null, gender_name, poster_url
 from cinelake.operators import reviews
 from cinelake.operators.constraints import typed_columns
 from cinelake.operators.relational import first_per_key, last_per_key, lookup
+from cinelake.sources.workspace import materialize
 
 
 def _first_documents(documents: DataFrame, per: Sequence[str], *order: str) -> DataFrame:
@@ -113,26 +114,42 @@ class StagedBatch:
         self.collection = cache(collection)
         self.id_map = id_map
 
+    def _serving_id_map(self) -> DataFrame:
+        return self.id_map
+
     @cached_property
     def film_ids(self) -> DataFrame:
-        return reviews.film_ids(self.collection("movie_details"), self.id_map)
+        """The `movie_id` that each `imdb_id` resolves to."""
+        ids = reviews.film_ids(self.collection("movie_details"), self._serving_id_map(), *self.per)
+        return ids.select("imdb_id", *self.per, "movie_id")
+
+    def _typed_reviews(self) -> DataFrame:
+        return reviews.typed_entries(self.collection("movie_reviews"), *self.per)
 
     def sightings(self) -> DataFrame:
-        return reviews.sightings(self.collection("movie_reviews"), self.film_ids, *self.per)
+        """Every staged review of a known film, typed, repeats included."""
+        return reviews.sightings(self._typed_reviews(), self.film_ids, *self.per)
+
+    def light_sightings(self, **measures: Column) -> DataFrame:
+        """As `sightings`, but with only a digest and `measures` of the text, which is never shuffled."""
+        return reviews.sightings(reviews.without_text(self._typed_reviews(), **measures), self.film_ids, *self.per)
 
     def reviewed_films(self) -> DataFrame:
         """The `movie_id` of every film that the batch has a review document for."""
         reviewed = self.collection("movie_reviews").select("imdb_id").distinct()
         return self.film_ids.join(reviewed, "imdb_id").select("movie_id").distinct()
 
-    def unresolved(self) -> DataFrame:
-        return reviews.unresolved(self.collection("movie_reviews"), self.film_ids, *self.per)
+    def unresolved(self, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+        return reviews.unresolved(self.collection("movie_reviews"), self.film_ids, *self.per, keep=keep)
 
     def draft(self, name: str) -> DataFrame:
-        if name == "review":
-            return reviews.keyed_reviews(self.sightings(), *self.per)
+        """The draft of any table but `review`."""
         return DRAFTS[name](self.collection(schemas.TABLES[name].collection), *self.per)
 
+    def review_draft(self, film_ids: DataFrame) -> DataFrame:
+        """The distinct reviews with their digest, and with any columns that `film_ids` adds to this batch's."""
+        return reviews.keyed_reviews(reviews.sightings(self._typed_reviews(), film_ids, *self.per), *self.per)
+
     def table(self, name: str) -> DataFrame:
         """The named table in its declared types, before any row is rejected."""
         if name == "review":
@@ -141,9 +158,7 @@ class StagedBatch:
 
     def facts(self, name: str) -> DataFrame:
         """As `table`, but reviews come without their text, which then is never shuffled."""
-        if name == "review":
-            return reviews.distinct_reviews(reviews.without_text(self.sightings()))
-        return self.table(name)
+        return reviews.distinct_reviews(self.light_sightings()) if name == "review" else self.table(name)
 
 
 class StagedRuns(StagedBatch):
@@ -154,9 +169,7 @@ class StagedRuns(StagedBatch):
 
     per = ("run_date",)
 
-    @cached_property
-    def film_ids(self) -> DataFrame:
+    def _serving_id_map(self) -> DataFrame:
         reviewed = self.collection("movie_reviews").select("imdb_id", "run_date").distinct()
         entries = lookup(self.id_map.drop("run_date"), reviewed, ["imdb_id"])
-        serving = entries.where("valid_from IS NULL OR valid_from <= run_date")
-        return reviews.film_ids(self.collection("movie_details"), serving, *self.per)
+        return entries.where("valid_from IS NULL OR valid_from <= run_date")

@@ -1,11 +1,13 @@
 """Resolving, flattening, merging and ordering staged review documents.
 
-Review text is most of the data. It is shuffled at most once, and only when the result holds it;
-otherwise reviews are compared by a digest.
+Review text is most of the data. It is shuffled only when the result holds it; otherwise a digest
+takes its place before any join or grouping.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from cinelake.functions.numbers import plain_decimal
 from cinelake.functions.text import digest
 from cinelake.operators.relational import lookup, number_rows, union_all
 from cinelake.schemas import PLACEHOLDERS, REVIEW_FIELDS
+from cinelake.sources.workspace import materialize
 
 PROSE = ("review_summary", "review_text")
 # What may differ between two sightings of one review.
@@ -54,10 +57,17 @@ def film_ids(details: DataFrame, id_map: DataFrame, *per: str) -> DataFrame:
     )
 
 
-def unresolved(documents: DataFrame, ids: DataFrame, *per: str) -> DataFrame:
-    """The documents whose film has no id, whole and with a reason."""
-    orphaned = lookup(documents, ids.select("imdb_id", *per), ["imdb_id", *per], "left_anti")
-    return orphaned.withColumn("reason", F.lit("unknown_film"))
+def unresolved(
+    documents: DataFrame, ids: DataFrame, *per: str, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """The documents whose film has no id, whole and with a reason.
+
+    The unknown films are found from keys alone and written down by `keep`. Spark then sees when
+    they are few, and picks out their documents without shuffling the others.
+    """
+    keys = ["imdb_id", *per]
+    unknown = keep(documents.select(*keys).distinct().join(ids, keys, "left_anti"))
+    return lookup(documents, unknown, keys, "left_semi").withColumn("reason", F.lit("unknown_film"))
 
 
 def summarize_documents(documents: DataFrame) -> DataFrame:
@@ -76,13 +86,12 @@ def entries(documents: DataFrame, *columns: str) -> DataFrame:
     return exploded.where(F.col("entry").isNotNull()).select(*columns, "pos", "entry.*")
 
 
-def sightings(documents: DataFrame, ids: DataFrame, *per: str) -> DataFrame:
-    """Every entry of a resolved document as a typed review, with its `ingest_seq` and `pos`."""
-    resolved = lookup(documents, ids.select("imdb_id", "movie_id", *per), ["imdb_id", *per])
-    return entries(resolved, "ingest_seq", "movie_id", *per).select(
+def typed_entries(documents: DataFrame, *per: str) -> DataFrame:
+    """Every entry as a typed review, with its document's `ingest_seq` and `imdb_id` and its `pos`."""
+    return entries(documents, "ingest_seq", "imdb_id", *per).select(
         "ingest_seq",
         "pos",
-        "movie_id",
+        "imdb_id",
         "review_summary",
         "review_text",
         plain_decimal(F.col("rating")).alias("rating"),
@@ -94,9 +103,19 @@ def sightings(documents: DataFrame, ids: DataFrame, *per: str) -> DataFrame:
     )
 
 
-def without_text(seen: DataFrame) -> DataFrame:
-    """Sightings whose summary and text are replaced by a digest, for work that only tells them apart."""
-    return seen.withColumn("text_digest", digest(seen, *PROSE)).drop(*PROSE)
+def without_text(typed: DataFrame, **measures: Column) -> DataFrame:
+    """Reviews whose summary and text give way to a digest, and to any `measures` taken from them."""
+    others = [name for name in typed.columns if name not in PROSE]
+    taken = [measure.alias(name) for name, measure in measures.items()]
+    return typed.select(*others, digest(typed, *PROSE).alias("text_digest"), *taken)
+
+
+def sightings(typed: DataFrame, ids: DataFrame, *per: str) -> DataFrame:
+    """The typed entries of known films, with `movie_id` and the other columns of `ids` for `imdb_id`."""
+    keys = ["imdb_id", *per]
+    film = [name for name in ids.columns if name not in keys]
+    at = typed.columns.index("imdb_id")
+    return lookup(typed, ids, keys).select(*typed.columns[:at], *film, *typed.columns[at + 1 :])
 
 
 def distinct_reviews(seen: DataFrame) -> DataFrame:
@@ -109,8 +128,8 @@ def keyed_reviews(seen: DataFrame, *per: str) -> DataFrame:
 
     The result is partitioned by digest, so comparing it with stored digests moves no text again.
     """
-    columns = schemas.REVIEW.columns
-    keyed = seen.select(*columns, *per, digest(seen, *columns).alias("digest"))
+    columns = [name for name in seen.columns if name not in ("ingest_seq", "pos", *per)]
+    keyed = seen.select(*columns, *per, digest(seen, *schemas.REVIEW.columns).alias("digest"))
     if not per:
         return keyed.dropDuplicates(["digest"])
     # A review is sent once, with the few batches that offer it.
@@ -146,8 +165,9 @@ def merge_documents(documents: DataFrame) -> DataFrame:
     """
     everything = entries(documents, "imdb_id", "ingest_seq")
     openers = documents.groupBy("imdb_id").agg(F.min("ingest_seq").alias("opener"))
-    flagged = entries(lookup(documents, openers, ["imdb_id"]), "imdb_id", "ingest_seq", "opener")
-    values = flagged.groupBy(digest(flagged, *REVIEW_FIELDS), "imdb_id").agg(
+    digests = everything.select("imdb_id", "ingest_seq", "pos", digest(everything, *REVIEW_FIELDS).alias("digest"))
+    placed = lookup(digests, openers, ["imdb_id"])
+    values = placed.groupBy("digest", "imdb_id").agg(
         F.min(F.struct("ingest_seq", "pos")).alias("first"),
         # At most one document's positions are collected.
         F.collect_list(F.when(F.col("ingest_seq") == F.col("opener"), F.col("pos"))).alias("in_opener"),

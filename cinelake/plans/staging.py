@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cinelake import schemas
 from cinelake.operators import ingest, listings, review_pages
 from cinelake.operators.relational import union_all
-from cinelake.operators.responses import request_outcomes
+from cinelake.operators.responses import answers, request_outcomes
 from cinelake.schemas import DATE, INT, LONG, TEXT, record
 from cinelake.session import in_parallel
 from cinelake.sources.inputs import InputFolder, of_runs, small_table
@@ -76,7 +76,7 @@ class Staging:
 
 
 class ParsedRuns:
-    """The captures of some runs, with their HTML parsed once into `scratch` for every step that needs it."""
+    """The captures of some runs, parsed once into `scratch` for every step that needs it."""
 
     def __init__(self, captures: InputFolder, listing_pages: DataFrame, runs: Sequence[date], scratch: Scratch):
         self.runs, self.scratch = runs, scratch
@@ -91,11 +91,15 @@ class ParsedRuns:
             self.titles = scratch.materialize(ingest.title_outcomes(self.entries, self.responses))
             self.credits = scratch.materialize(ingest.film_credits(ingest.ingested(self.titles), self.responses))
 
-        in_parallel(captures.spark, [parse_review_pages, follow_listings])
+        def parse_people() -> None:
+            self.people = scratch.materialize(answers(self.responses, "person"))
+
+        in_parallel(captures.spark, [parse_review_pages, follow_listings, parse_people])
 
     def stage(self, staging: Staging, feed: str) -> None:
         """Stage the listed films, and report the titles and requests that were lost."""
-        documents = ingest.collections(ingest.ingested(self.titles), self.pages, self.credits, self.responses)
+        films = ingest.ingested(self.titles)
+        documents = ingest.collections(films, self.pages, self.credits, self.people, self.responses)
         reports = {
             "skipped_titles": self.titles.where(F.col("outcome") != ingest.INGESTED),
             "failed_requests": request_outcomes(self.responses).where(F.col("outcome") != "ok"),

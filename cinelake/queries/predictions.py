@@ -47,7 +47,7 @@ def aspect_opinion_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def debiased_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's rating, corrected for authors who are habitually harsh or generous."""
-    return RatingModel.train(usable_ratings(staged(spark, data_dir).sightings())).fair_ratings()
+    return RatingModel.train(usable_ratings(staged(spark, data_dir).light_sightings())).fair_ratings()
 
 
 def rating_prediction_model(
@@ -55,7 +55,7 @@ def rating_prediction_model(
 ) -> DataFrame:
     """Learn from ratings dated before `cutoff`, store the model, and predict the later ratings with it."""
     model_dir = model_dir or new_folder(spark, "rating-model")
-    ratings = usable_ratings(staged(spark, data_dir).sightings())
+    ratings = usable_ratings(staged(spark, data_dir).light_sightings())
     RatingModel.train(ratings.where(F.col("date") < cutoff)).save(model_dir)
     later = ratings.where(F.col("date") >= cutoff).select("ingest_seq", "pos", "movie_id", "author", "rating")
     return RatingModel.load(spark, model_dir).predict(later)

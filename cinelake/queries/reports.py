@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelake.analytics import audience, collaborators, films, network, people, sketches
 from cinelake.functions.dates import SCHEDULE_ANCHOR
+from cinelake.operators.reviews import distinct_reviews, latest_versions
 from cinelake.queries.tables import latest_review_versions, staged
 from cinelake.sources.inputs import InputFolder
 
@@ -17,6 +19,10 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFr
     return {name: batch.facts(name) for name in names}
 
 
+def _current_reviews(spark: SparkSession, data_dir: str, **measures: Column) -> DataFrame:
+    return latest_versions(staged(spark, data_dir).light_sightings(**measures))
+
+
 def _credits(spark: SparkSession, data_dir: str, collection: str = "movie_actor_credits") -> DataFrame:
     return collaborators.distinct_credits(InputFolder(spark, data_dir).read(collection))
 
@@ -67,12 +73,12 @@ def cast_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every named author's activity, helpfulness and ratings beside what the same films usually get."""
-    return audience.author_profiles(staged(spark, data_dir).sightings())
+    return audience.author_profiles(_current_reviews(spark, data_dir))
 
 
 def most_helpful_reviews(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """Each film's most helpful reviews by their current votes."""
-    return audience.most_helpful(staged(spark, data_dir).sightings(), top)
+    return audience.most_helpful(_current_reviews(spark, data_dir, review_summary=F.col("review_summary")), top)
 
 
 def review_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +90,8 @@ def aspect_mentions(
     spark: SparkSession, data_dir: str, aspect_words: audience.AspectWords = audience.ASPECT_WORDS
 ) -> DataFrame:
     """How often each film's reviews discuss acting, story, visuals, sound and direction."""
-    return audience.aspect_mentions(staged(spark, data_dir).sightings(), aspect_words)
+    signals = audience.aspect_signals(F.col("review_text"), aspect_words)
+    return audience.aspect_mentions(_current_reviews(spark, data_dir, signals=signals), aspect_words)
 
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +101,8 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_review_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of review length, rating and helpful votes for every film."""
-    return sketches.review_quantiles(staged(spark, data_dir).sightings())
+    measured = staged(spark, data_dir).light_sightings(text_length=sketches.text_length())
+    return sketches.review_quantiles(distinct_reviews(measured))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ def table_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map from site ids to film ids that reviews resolve through, and where its sources disagree."""
-    return staged(spark, data_dir).film_ids
+    folder = InputFolder(spark, data_dir)
+    return reviews.film_ids(folder.read("movie_details"), folder.read("top_popular_movies_details"))
 
 
 def unresolved_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -35,13 +35,13 @@ class ReviewDrain(StreamJob):
 
     def __init__(self, inbox: InputFolder, root: str, film_ids: DataFrame | None = None):
         super().__init__(inbox, root)
-        self.film_ids = staged_batch(inbox).film_ids if film_ids is None else film_ids
+        self.film_ids = staged_batch(inbox).film_ids if film_ids is None else film_ids.select("imdb_id", "movie_id")
 
     def arrivals(self) -> DataFrame:
         return self.inbox.stream("movie_reviews")
 
     def apply(self, rows: DataFrame, batch_number: int) -> list[Change]:
-        offered = reviews.keyed_reviews(reviews.sightings(rows, self.film_ids))
+        offered = reviews.keyed_reviews(reviews.sightings(reviews.typed_entries(rows), self.film_ids))
         stored = self.store.read("review")
         with Scratch(self.inbox.spark) as scratch:
             if self.store.is_large("review"):
@@ -51,7 +51,7 @@ class ReviewDrain(StreamJob):
                     stored = stored.join(F.broadcast(offered.select("digest")), "digest", "left_semi")
             return self.store.append_all(
                 review=offered.join(stored, "digest", "left_anti"),
-                unresolved_reviews=reviews.unresolved(rows, self.film_ids),
+                unresolved_reviews=reviews.unresolved(rows, self.film_ids, keep=scratch.materialize),
             )
 
     def read(self) -> DataFrame:

@@ -55,8 +55,7 @@ def test_sketches_hold_their_bounds_on_a_group_far_larger_than_they_are(spark):
     size = 120_000
     reviews = spark.range(size, numPartitions=16).selectExpr(
         "1L AS movie_id",
-        "'' AS review_summary",
-        "'No content' AS review_text",
+        "double(NULL) AS text_length",
         "double(NULL) AS rating",
         "string(id DIV 2) AS author",
         "DATE '2024-03-05' AS date",

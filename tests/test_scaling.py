@@ -82,7 +82,7 @@ def test_numbering_spreads_a_hot_key_and_equals_a_window(skewed):
 def test_reports_shuffle_no_review_text_and_need_no_broadcast_or_python(plan_of, name):
     plan = plan_of(name)
     assert shuffled_columns(plan)
-    assert not any({"review_text", "overview"} & columns for columns in shuffled_columns(plan))
+    assert not any({"reviews", "entry", "review_text", "overview"} & columns for columns in shuffled_columns(plan))
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|Arrow", plan)
 
 
