@@ -14,6 +14,7 @@ from cinelake.operators import tracking
 from cinelake.plans.backfill import backfill
 from cinelake.plans.delivery import deliver
 from cinelake.plans.drain import drain
+from cinelake.plans.tracked import RefreshState
 from cinelake.plans.warehouse import Warehouse
 from cinelake.plans.weekly import WeeklyUpdate
 from cinelake.queries import captures, loads, operations, predictions, refresh, reports, tables
@@ -90,6 +91,14 @@ def _drain(spark: SparkSession, options: argparse.Namespace) -> None:
     drain(InputFolder(spark, options.staged), Warehouse(spark, f"{options.lake}/warehouse"))
 
 
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take over the cursors and the id map of an earlier system, before the first weekly run."""
+    earlier = InputFolder(spark, options.state)
+    state = RefreshState(Warehouse(spark, f"{options.lake}/warehouse").store)
+    state.adopt_cursors(earlier.read("top_popular_movies"))
+    state.adopt_id_map(earlier.read("top_popular_movies_details"))
+
+
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     """Send a relational database the warehouse rows that it lacks."""
     properties = json.loads(files.read_text(spark, options.properties)) if options.properties else {}
@@ -134,6 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
         watching.add_argument("--every", metavar="INTERVAL", help="such as '1 hour'; without it, stop when caught up")
 
     command(_drain, "staged", "lake")
+    command(_adopt, "state", "lake")
 
     delivery = command(_deliver, "lake")
     delivery.add_argument("--url", required=True, help="the database's JDBC URL")

@@ -41,16 +41,16 @@ def is_favourable() -> Column:
 def film_ids(details: DataFrame, id_map: DataFrame, *per: str) -> DataFrame:
     """Each site id's `movie_id`: the last one in `details`, or failing that in the tracked `id_map`.
 
-    `origin` names the source that won, and an `n_ids` above 1 shows that the entries disagree.
+    `origin` names the source that won, and an `n_ids` above 1 shows that the sources disagree.
     """
-    entries = union_all(
+    claims = union_all(
         source.select("imdb_id", "id", "ingest_seq", F.lit(origin).alias("origin"), *per)
         for origin, source in (("details", details), ("tracked", id_map))
     ).dropna(subset=["imdb_id", "id"])
     from_details, from_map = (
         F.max_by("id", F.when(F.col("origin") == origin, F.col("ingest_seq"))) for origin in ("details", "tracked")
     )
-    return entries.groupBy("imdb_id", *per).agg(
+    return claims.groupBy("imdb_id", *per).agg(
         F.coalesce(from_details, from_map).alias("movie_id"),
         F.when(from_details.isNull(), "tracked").otherwise("details").alias("origin"),
         F.count_distinct("id").alias("n_ids"),

@@ -49,8 +49,11 @@ class RefreshState:
 
     def adopt_cursors(self, cursors: DataFrame) -> None:
         """Start from the cursors that an earlier system kept; a film's last one counts."""
-        if not self.store.has("adopt-cursors"):
-            self.store.commit("adopt-cursors", [self.store.replace("tracked", tracking.stored_cursors(cursors))])
+        if self.store.has("adopt-cursors"):
+            return
+        if self.store.folders("tracked"):
+            raise ValueError(f"{self.store.root} already tracks films of its own")
+        self.store.commit("adopt-cursors", [self.store.replace("tracked", tracking.stored_cursors(cursors))])
 
     def set_tracked(self, films: DataFrame) -> None:
         """Replace the tracked set. The old one stays readable until the new one is complete."""

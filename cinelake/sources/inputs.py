@@ -19,6 +19,7 @@ from cinelake.sources import files
 REQUIRED_REVIEW_COLUMNS = ("imdb_id", "reviews")
 # With less than this per core, a scan has too few splits to keep every core busy.
 SPLIT_BYTES = 4 << 20
+MICRO_BATCH_BYTES = 256 << 30
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -82,10 +83,15 @@ class InputFolder:
         cores = self.spark.sparkContext.defaultParallelism
         return rows.repartition(cores, "ingest_seq") if scanned_bytes(rows) < cores * SPLIT_BYTES else rows
 
-    def stream(self, name: str) -> DataFrame:
-        """The named table as a stream of the files that arrive in its directory."""
-        directory = files.ensure_folder(self.spark, self.location(name))
-        return self.spark.readStream.schema(schemas.INPUTS[name]).parquet(directory)
+    def stream(self, name: str, in_portions: bool = True) -> DataFrame:
+        """The named table as a stream of the files that arrive in its directory.
+
+        A large backlog comes in several micro-batches, unless `in_portions` is false.
+        """
+        reader = self.spark.readStream.schema(schemas.INPUTS[name])
+        if in_portions:
+            reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+        return reader.parquet(files.ensure_folder(self.spark, self.location(name)))
 
     def check_review_documents(self) -> None:
         """Refuse review files without the id or list column, which would read as all null."""

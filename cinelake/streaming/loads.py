@@ -59,13 +59,16 @@ class ReviewDrain(StreamJob):
 
 
 class MovieLoad(StreamJob):
-    """Inserts each film from its first document and never updates it; any document can add genres."""
+    """Inserts each film from its first document and never updates it; any document can add genres.
+
+    Deliveries must come in `ingest_seq` order. Their rows need not, so a delivery is never split.
+    """
 
     name = "movie_load"
     tables = {"movie": MOVIE.schema, "movie_genre": MOVIE_GENRE.schema}
 
     def arrivals(self) -> DataFrame:
-        return self.inbox.stream("movie_details").where(F.col("id").isNotNull())
+        return self.inbox.stream("movie_details", in_portions=False).where(F.col("id").isNotNull())
 
     def apply(self, rows: DataFrame, batch_number: int) -> list[Change]:
         films = normalize.draft_movie(rows).select(*typed_columns(MOVIE))

@@ -160,6 +160,23 @@ def test_the_command_line_loads_a_week_refuses_an_older_one_and_answers_sql(spar
     assert "ABCDEF" in capsys.readouterr().out
 
 
+def test_adopted_state_lets_the_first_week_collect_late_reviews(spark, tmp_path, week_by_week):
+    earlier = write_tables(
+        tmp_path / "earlier",
+        movie_details=[{"id": ord("C")}],
+        top_popular_movies=[{"imdb_id": "C", "total_reviews": total, "last_date_review": WEEK_1} for total in (1, 7)],
+        top_popular_movies_details=[{"imdb_id": "C", "id": ord("C")}],
+    )
+    cli.main(["drain", "--staged", earlier, "--lake", str(tmp_path / "lake")])
+    cli.main(["adopt", "--state", earlier, "--lake", str(tmp_path / "lake")])
+    capture(tmp_path, WEEK_2)
+    job = open_job(spark, tmp_path)
+    job.run(WEEK_2)
+    assert tuples(job.warehouse.table("review"), "author") == [("C8",), ("C9",), ("D1",), ("D2",), ("D3",)]
+    with pytest.raises(ValueError, match="already tracks"):
+        week_by_week.state.adopt_cursors(InputFolder(spark, earlier).read("top_popular_movies"))
+
+
 def test_a_repeated_backfill_adds_only_what_was_captured_since(spark, tmp_path):
     def run():
         return backfill(spark, str(tmp_path / "captures"), str(tmp_path / "lake"), date(2024, 1, 1), date(2024, 12, 31))
