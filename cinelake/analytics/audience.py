@@ -117,8 +117,8 @@ def aspect_mentions(current: DataFrame, aspect_words: AspectWords = ASPECT_WORDS
 def frequent_words(current: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The words that make up at least `min_share` of favourable or of unfavourable review text.
 
-    Space-separated tokens are counted first, so only the distinct ones are cut into words. That
-    makes exact counts cheaper than feeding every word to a sketch.
+    The counts are exact. Space-separated tokens are counted first, so that only the distinct ones
+    have to be cut into words.
     """
     sentiment = F.when(is_favourable(), "positive").when(~is_favourable(), "negative")
     polar = current.where(has_text() & sentiment.isNotNull())

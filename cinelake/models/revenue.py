@@ -16,6 +16,8 @@ from cinelake.sources.workspace import materialize
 TRAINING_CUTOFF = date(2024, 1, 1)
 # Room for far more genres and months than exist, within what the one-pass solver takes.
 MAX_TAGS = 2048
+# The minutes assumed for a film whose runtime is unknown.
+USUAL_RUNTIME = 100
 
 
 def film_features(movie: DataFrame, movie_genre: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def film_features(movie: DataFrame, movie_genre: DataFrame) -> DataFrame:
         "release_date",
         F.log(if_positive(F.col("revenue"))).alias("log_revenue"),
         F.log("budget").alias("log_budget"),
-        F.coalesce(F.log(runtime), F.lit(0)).alias("log_runtime"),
+        F.log(F.coalesce(runtime, F.lit(USUAL_RUNTIME))).alias("log_runtime"),
         runtime.isNull().alias("lacks_runtime"),
         F.array_append(F.coalesce("genres", F.array()), month).alias("tags"),
     )
