@@ -1,15 +1,18 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from cinelake.cli import named_queries
 from cinelake.plans.warehouse import Warehouse
 from cinelake.queries.loads import loaded_warehouse
 from cinelake.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import rows_of, write_tables
 
 # Tests run thousands of tiny jobs, on which the optimising compiler never pays back.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -56,3 +59,16 @@ def data_dir(request) -> str:
 def odd_warehouse(spark, odd_dir, tmp_path_factory) -> Warehouse:
     """The odd tables loaded as one batch. Tests only read it."""
     return loaded_warehouse(spark, odd_dir, str(tmp_path_factory.mktemp("warehouse")))
+
+
+@pytest.fixture(scope="session")
+def result_of(spark, data_dir, request) -> Callable[[str], list[dict]]:
+    """A query's rows by its name. Small jobs leave most cores idle, so the selected ones run side by side."""
+    names = {item.callspec.params["name"] for item in request.session.items if "result_of" in item.fixturenames}
+
+    def run(name: str) -> list[dict]:
+        return rows_of(named_queries()[name](spark, data_dir))
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        results = {name: pool.submit(run, name) for name in sorted(names)}
+    return lambda name: results[name].result()

@@ -15,7 +15,7 @@ def brute_force(data_dir) -> Jobs:
 
 
 @pytest.mark.parametrize("name", sorted(named_queries().keys() & vars(Jobs).keys()))
-def test_query_matches_brute_force(spark, data_dir, brute_force, name):
+def test_query_matches_brute_force(result_of, brute_force, name):
     expected = list(getattr(brute_force, name)())
     assert expected
-    assert_same_rows(named_queries()[name](spark, data_dir), expected)
+    assert_same_rows(result_of(name), expected)

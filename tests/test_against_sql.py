@@ -10,8 +10,7 @@ from tests.support import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("name", sorted(named_queries().keys() & statements().keys()))
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(result_of, data_dir, name):
     expected = run_sql(data_dir, equivalent_sql(name))
-    result = named_queries()[name](spark, data_dir)
-    assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+    assert_same_rows(result_of(name), expected)
+    assert list(result_of(name)[0]) == list(expected[0])
