@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import posixpath
 from uuid import uuid4
 
@@ -56,3 +57,11 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} was created by another writer")
+
+
+def read_json(spark: SparkSession, path: str) -> dict | list:
+    return json.loads(read_text(spark, path))
+
+
+def publish_json(spark: SparkSession, path: str, value: dict | list) -> None:
+    publish_text(spark, path, json.dumps(value))
