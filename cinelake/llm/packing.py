@@ -107,11 +107,11 @@ def pack_documents(
     """
     schema = StructType.fromDDL(SEQUENCE_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
-    end = np.array([end_id], ID_TYPE).tobytes()
+    encode, end = encoder.for_tasks(documents.sparkSession), np.array([end_id], ID_TYPE).tobytes()
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in text_slices(batches):
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]).to_pylist()):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]).to_pylist()):
                 yield doc_id, np.frombuffer(ids + end, ID_TYPE)
 
     def assemble(pool: list[tuple[int, np.ndarray]], pieces: list[Piece]) -> dict:

@@ -25,9 +25,10 @@ def count_tokens(documents: DataFrame, encoder: Encoder) -> DataFrame:
 
     Columns with these two names are replaced.
     """
+    encode = encoder.for_tasks(documents.sparkSession)
 
     def measure(batch: pa.RecordBatch) -> pa.Array:
-        return pc.divide(pc.binary_length(encoder.encode(batch["text"])), ID_TYPE.itemsize).cast(pa.int64())
+        return pc.divide(pc.binary_length(encode(batch["text"])), ID_TYPE.itemsize).cast(pa.int64())
 
     return with_text_measure(documents, "n_tokens", LongType(), measure).withColumn("tokenizer", F.lit(encoder.name))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import batched
@@ -12,12 +12,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cinelake.llm.batches import as_numpy, split_words
+from cinelake.llm.batches import Words, as_numpy, split_words
 
 ID_TYPE = np.dtype("<u4")
 _DIVIDER = "^"
+_CLOSING_MARKS = "([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:;?]+)$"
 _PROBE = " Two  words,\tit's 42\n\nlines. \r\n"
 
 
@@ -25,14 +27,14 @@ _PROBE = " Two  words,\tit's 42\n\nlines. \r\n"
 class Encoder:
     """A tokenizer that travels with its tasks, so executors need no copy of its file.
 
-    With `by_word`, a task encodes each distinct word once, which is several times faster. That gives
-    the same ids only for tokenizers that drop white space and never merge across it.
+    With `by_word`, each distinct word is encoded once, which is several times faster. That gives the same
+    ids only for tokenizers that drop white space, and merge neither across it nor letters with punctuation.
     """
 
     name: str
     definition: str = field(repr=False)
     by_word: bool = False
-    remembered_words: int = 750_000
+    remembered_words: int = 1_000_000
     _known: dict[str, bytes] = field(default_factory=dict, init=False, repr=False)
 
     @cached_property
@@ -61,13 +63,25 @@ class Encoder:
         if not self.by_word:
             return pa.array([self._ids(text).tobytes() for text in as_numpy(texts.fill_null(""))], pa.binary())
         words, known = split_words(texts), self._known
-        vocabulary = as_numpy(words.vocabulary).tolist()
+        parts = split_words(pc.replace_substring_regex(words.vocabulary, _CLOSING_MARKS, r"\1 \2"))
+        vocabulary = as_numpy(parts.vocabulary).tolist()
         if len(known) > self.remembered_words:
             known.clear()
-        for new in batched([word for word in vocabulary if word not in known], 256):
-            known.update(zip(new, self._word_ids(new)))
-        ids = pa.array([known[word] for word in vocabulary], pa.binary()).take(words.codes)
-        return pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(words.counts)), ids), b"")
+        found = list(map(known.get, vocabulary))
+        for places in batched([at for at, ids in enumerate(found) if ids is None], 256):
+            for at, ids in zip(places, self._word_ids([vocabulary[at] for at in places])):
+                found[at] = known[vocabulary[at]] = ids
+        return _joined(words, _joined(parts, pa.array(found, pa.binary())))
+
+    def for_tasks(self, spark: SparkSession) -> Callable[[pa.Array], pa.Array]:
+        """`encode` for tasks. A Python worker keeps a broadcast from task to task, and with it its known words."""
+        kept = spark.sparkContext.broadcast({})
+        return lambda texts: kept.value.setdefault("encoder", self).encode(texts)
+
+
+def _joined(words: Words, ids: pa.Array) -> pa.Array:
+    """The ids of each text, from the `ids` of each entry of the vocabulary."""
+    return pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(words.counts)), ids.take(words.codes)), b"")
 
 
 def load_encoder(file: str, folder: str | None = None, by_word: bool = False) -> Encoder:
