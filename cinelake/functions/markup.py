@@ -6,6 +6,7 @@ Choosing a layout, filling defaults and typing values are Spark expressions over
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from html import unescape
 from itertools import groupby
@@ -74,15 +75,18 @@ def _element_ends(names: np.ndarray, steps: np.ndarray, bounds: np.ndarray) -> n
         ends[one[pairs]] = other[pairs]
         rest = np.delete(rest, np.append(pairs, pairs + 1))
     for _, tags in groupby(rest, key=page_ends.item):
-        unclosed = []
+        unclosed, n_open = [], Counter()
         for at in tags:
             if steps[at] > 0:
                 unclosed.append(at)
+                n_open[names[at]] += 1
                 continue
-            depths = (depth for depth in reversed(range(len(unclosed))) if names[unclosed[depth]] == names[at])
-            depth = next(depths, len(unclosed))
-            ends[unclosed[depth:]] = at
-            del unclosed[depth:]
+            # A stray end tag closes nothing, which the counts show without a search.
+            remaining = max(n_open[names[at]] - 1, 0)
+            while n_open[names[at]] > remaining:
+                closed = unclosed.pop()
+                ends[closed] = at
+                n_open[names[closed]] -= 1
     return ends
 
 
