@@ -18,10 +18,12 @@ def is_json_object(body: Column) -> Column:
 
     `from_json` stops after the first value and returns what it could read of a cut one. So the
     body is parsed as the first of two array elements, and counts only if the second is reached.
+    That one holds the body's own digest, which no body can imitate.
     """
-    framed = F.concat(F.lit("["), body, F.lit(',{"_end_of_body":true}]'))
-    elements = F.from_json(framed, "array<struct<_end_of_body: boolean>>", STRICT_JSON)
-    reached_end = elements["_end_of_body"].eqNullSafe(F.array(F.lit(None), F.lit(True)))
+    seal = F.md5(body)
+    framed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    seals = F.from_json(framed, "array<struct<seal: string>>", STRICT_JSON)["seal"]
+    reached_end = F.slice(seals, 2, 2).eqNullSafe(F.array(seal))
     return reached_end & body.rlike(r"\A\s*\{")
 
 

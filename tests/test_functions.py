@@ -42,6 +42,8 @@ TEXT_CASES = {
     dates.legacy_page_date: {"5 March 2024": MARCH_5, "5 Mar 2024": None, "3 days ago": None},
     payloads.is_json_object: {
         "{}": True,
+        **dict.fromkeys(['{"id": 1, "seal": false}', '{"seal": {"a": []}}'], True),
+        '{"id": 1},{"seal": true}] junk': False,
         ' {"a": [1, {"b": null}], "a": "twice"}\n': True,
         **dict.fromkeys(['{"a": 1', '{"a": 1}}', '{"a": 1}]', "{},{}", "{} x", '{"a": 1,}', "{'a': 1}"], False),
         **dict.fromkeys(['{"a": NaN}', '{"a": "line\nbreak"}', '{"a": 01}', "[{}]", "null", "7", "", None], False),
