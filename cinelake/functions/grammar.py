@@ -1,9 +1,12 @@
 """The English function words that the text models rely on, as regular expressions over lower-case text."""
 
-WORD = r"\p{L}++(?:['’-]\p{L}++){0,3}+"
-DETERMINER = r"(?:the|an?|this|that|these|those|its|his|her|their)"
-PRONOUN = r"(?:i|you|he|she|it|we|they|who|which)"
-CONNECTIVE = r"(?:of|in|on|at|to|by|for|from|with|about|as|and|or|but|when|while)"
+WORD = r"\p{L}++(?:['’-]\p{L}++)*+"
+DETERMINER = r"(?:the|an?|this|that|these|those|its|his|her|their|my|our|some|every)"
+PRONOUN = r"(?:i|me|you|he|him|she|it|we|us|they|them|who|which|what|how|there|here|then|nothing)"
+CONNECTIVE = (
+    r"(?:of|in|on|at|to|by|for|from|with|about|as|and|or|nor|but|yet|when|while|once|until|if|than|despite|between"
+    r"|before|after|around|near|under|behind|beyond|without|inside|outside|during|throughout|compared|overall)"
+)
 NEGATOR = r"(?:not|never|hardly|barely|scarcely)"
 CONTRACTED_NOT = r"n['’]t"
 LINKING_VERB = (

@@ -1,7 +1,8 @@
 """Finding what reviews have opinions about, in which words, and which of those things belong together.
 
-Only function words are given. Aspect phrases and opinion words come from the text, and the
-polarity of an opinion word from the ratings of the reviews that use it.
+Only function words are given. Opinion phrases and the nouns that get judged are learned from annotated
+sentences where there are any, and from the reviews themselves: a word's polarity from the ratings of those
+that use it.
 """
 
 from __future__ import annotations
@@ -14,65 +15,43 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.grammar import (
-    CONNECTIVE,
-    CONTRACTED_NOT,
-    DEGREE_ADVERB,
-    DETERMINER,
-    LINKING_VERB,
-    NEGATION,
-    NEGATOR,
-    PRONOUN,
-    WORD,
-    WORD_END,
-)
+from cinelake.functions.clauses import CONTENT_WORD, NOUN_PHRASE, closing_things, each_thing, plain_clauses
+from cinelake.functions.grammar import DETERMINER
 from cinelake.functions.numbers import plain_decimal
 from cinelake.models.ratings import HIGHEST_RATING, LOWEST_RATING
 from cinelake.operators.relational import lookup
 from cinelake.operators.reviews import entries
-from cinelake.schemas import DOUBLE, INT, LONG, TEXT, record
+from cinelake.schemas import INT, TEXT, record
 from cinelake.sources.inputs import small_table
 from cinelake.sources.workspace import materialize
 
-_CONTENT_WORD = rf"(?!(?:{DETERMINER}|{NEGATOR}|{CONNECTIVE}|{PRONOUN}){WORD_END}){WORD}"
-_NOUN_PHRASE = rf"{_CONTENT_WORD}(?: (?:of (?:the )?)?{_CONTENT_WORD}){{0,3}}?"
-# As in "the camera work isn't very good". A space stands for any white space within a line.
-PREDICATIVE = (
-    rf"\P{{L}}{DETERMINER} (?<aspect>{_NOUN_PHRASE}) (?<lead>(?:{NEGATOR} )?{LINKING_VERB}(?:{CONTRACTED_NOT})?)"
-    rf" (?<opinion>(?:(?:{NEGATOR}|{DEGREE_ADVERB}) ){{0,4}}+{_CONTENT_WORD})"
-)
-# As in "not a very clever script".
-ATTRIBUTIVE = (
-    rf"(?<lead>{NEGATION})?\P{{L}}{DETERMINER} (?<opinion>(?:{DEGREE_ADVERB} ){{0,4}}+{_CONTENT_WORD})"
-    rf" (?<aspect>{_CONTENT_WORD})"
-)
-
 # A word's strength is shrunk as if it had this many more uses in reviews of average rating.
 PRIOR_USES = 10
 # Words weaker than this many standard deviations of the ratings are neutral.
 NEUTRAL_BAND = 0.15
+# A term joins an aspect if their agreement over films is this many standard errors above chance.
+MIN_AGREEMENT = 2.0
 
 
-def _matches(reviews: DataFrame, columns: Sequence[str], pattern: str) -> DataFrame:
-    """One row per match in a review's summary and text, with a `sign` of -1 if it is negated."""
-    pattern, kept = pattern.replace(" ", r"\h++"), [*columns, "rating"]
-    text = F.lower(F.concat_ws("\n", F.lit(""), "review_summary", "review_text"))
-    found = reviews.select(*kept, F.explode(F.regexp_extract_all(text, F.lit(pattern), 0)).alias("match"))
-    groups = F.regexp_replace(F.regexp_replace("match", pattern, "${aspect};${lead};${opinion}"), r"\h+", " ")
-    aspect, lead, opinion = (F.col("groups")[at] for at in range(3))
-    phrase = F.concat_ws(" ", F.when(lead.rlike(NEGATION), "not"), opinion)
-    return found.withColumn("groups", F.split(groups, ";")).select(
-        *kept,
-        aspect.alias("aspect_phrase"),
-        phrase.alias("opinion_phrase"),
-        F.substring_index(opinion, " ", -1).alias("opinion_word"),
-        F.when(phrase.rlike(NEGATION), -1).otherwise(1).alias("sign"),
-    )
+def _sign(words: Column) -> Column:
+    return F.when(words.contains("¬"), -1).otherwise(1)
+
 
+def _clauses(reviews: DataFrame, *columns: str) -> DataFrame:
+    text = F.concat_ws("\n", "review_summary", "review_text")
+    return reviews.select(*columns, "rating", F.explode(plain_clauses(text)).alias("clause"))
 
-def stated_opinions(reviews: DataFrame, *columns: str) -> DataFrame:
-    """One row per clause that says what something is like, with the review's `columns` and `rating`."""
-    return _matches(reviews, columns, PREDICATIVE)
+
+def stated_opinions(clauses: DataFrame) -> DataFrame:
+    """One row per thing of which a clause says what it is like, with the first word said and its `sign`."""
+    statements = clauses.where(F.col("clause").contains("="))
+    said = rf"(?:¬ )?=(?: ¬)?(?: an?)? ({CONTENT_WORD})"
+    return statements.select(
+        *clauses.drop("clause").columns,
+        F.explode(each_thing(closing_things(F.substring_index("clause", "=", 1)))).alias("aspect_phrase"),
+        F.regexp_extract("clause", said, 1).alias("opinion_word"),
+        _sign(F.regexp_extract("clause", said, 0)).alias("sign"),
+    ).where("opinion_word != ''")
 
 
 def opinion_lexicon(stated: DataFrame) -> DataFrame:
@@ -88,26 +67,91 @@ def _weighed(opinions: DataFrame, lexicon: DataFrame) -> DataFrame:
     return lookup(opinions, lexicon, ["opinion_word"]).withColumn("strength", F.col("sign") * F.col("strength"))
 
 
-def opinion_triples(current: DataFrame) -> DataFrame:
-    """Every aspect phrase, opinion phrase and polarity in every review.
+def complete_labels(annotated: DataFrame, *columns: str) -> DataFrame:
+    """One row per label of an annotated sentence that has its `aspect`, `opinion` and `polarity`."""
+    return annotated.select(*columns, F.inline("labels")).dropna(subset=["aspect", "opinion", "polarity"])
 
-    Clauses such as "the plot is thin" stand for themselves. Phrases such as "a thin plot" look
-    like any two words after an article, so they count only if clauses have shown the first to be
-    a polar word and the second to be something that people appraise.
-    """
-    review = ["ingest_seq", "pos", "movie_id"]
-    current = materialize(current.select(*review, "rating", "review_summary", "review_text"))
-    stated = materialize(stated_opinions(current, *review))
-    lexicon = materialize(opinion_lexicon(stated))
 
-    phrases = _matches(current, review, ATTRIBUTIVE)
-    polar = _weighed(phrases, lexicon.where(F.abs("strength") >= NEUTRAL_BAND))
-    implied = lookup(polar, stated.select("aspect_phrase").distinct(), ["aspect_phrase"], "left_semi")
+def _head(phrase: str) -> Column:
+    return F.substring_index(phrase, " ", -1).alias("head")
+
+
+def _vocabulary(clauses: DataFrame, annotated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Opinion phrases with their `direction`, where annotators outrank ratings, and the nouns that get judged."""
+    labels, stated = complete_labels(annotated, "sentence"), materialize(stated_opinions(clauses))
+    direction = F.expr("CASE polarity WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 ELSE 0 END")
+    holding = F.filter(plain_clauses(F.col("sentence")), lambda clause: clause.contains(F.col("opinion")))
+    votes = labels.select(F.col("opinion").alias("opinion_word"), (direction * _sign(F.get(holding, 0))).alias("vote"))
+    taught = votes.groupBy("opinion_word").agg(F.mode("vote", True).alias("taught"))
+    rated = F.when(F.abs("strength") >= NEUTRAL_BAND, F.signum("strength"))
+    known = taught.join(opinion_lexicon(stated), "opinion_word", "full").fillna(0.0, "strength")
+    directed = known.select("opinion_word", F.coalesce("taught", rated).alias("direction"), "strength")
+    phrases = materialize(directed.dropna())
+    judged = lookup(stated, phrases, ["opinion_word"], "left_semi").select(_head("aspect_phrase"))
+    return phrases, materialize(judged.union(labels.select(_head("aspect"))).distinct())
+
+
+def _occurrences(clauses: DataFrame, phrases: DataFrame) -> DataFrame:
+    """One row per opinion phrase in a clause, with the words `before` and `after` it."""
+    words = F.split("clause", " ")
+    starts = clauses.select("clause_id", F.posexplode(words).alias("at", "first"))
+    begun = lookup(starts, phrases.withColumn("first", F.substring_index("opinion_word", " ", 1)), ["first"])
+    at, size = F.col("at"), F.size(F.split("opinion_word", " "))
+    is_whole = F.array_join(F.slice(words, at + 1, size), " ") == F.col("opinion_word")
+    found = begun.join(clauses, "clause_id").where(is_whole)
+    before, after = F.slice(words, 1, at), F.slice(words, at + size + 1, F.size(words))
+    return found.withColumns({"before": F.array_join(before, " "), "after": F.array_join(after, " ")})
+
 
-    direction = F.when(F.col("strength") > 0, "positive").otherwise("negative")
-    polarity = F.when(F.abs("strength") >= NEUTRAL_BAND, direction).otherwise("neutral")
-    triples = _weighed(stated, lexicon).unionByName(implied)
-    return triples.select(*review, "aspect_phrase", "opinion_phrase", polarity.alias("polarity"), "strength")
+def opinion_triples(texts: DataFrame, annotated: DataFrame, *columns: str) -> DataFrame:
+    """Every aspect phrase, opinion phrase and polarity in every review, with the review's `columns`.
+
+    Within its clause, a known opinion judges the phrase that follows it ("a thin plot", "loved the music"),
+    else the subjects that it is said of ("plot and music are thin but fun"), else the phrase before it ("found
+    the plot thin"). Only subjects may end in a noun that is not known to get judged. The opinion phrase comes
+    without degree words and negation; a negation turns `polarity` and `strength` round.
+    """
+    clauses = materialize(_clauses(texts, *columns).withColumn("clause_id", F.monotonically_increasing_id()))
+    phrases, heads = _vocabulary(clauses, annotated)
+
+    before, after = F.col("before"), F.col("after")
+    lead, predicate = F.substring_index(before, "=", 1), F.substring_index(before, "=", -1)
+    is_said = before.contains("=") & predicate.rlike(r"(?:^| and| but| yet| n?or)(?: ¬)?(?: an?)?$")
+    subjects = F.when(is_said, closing_things(lead))
+    objects = rf"^(?:{DETERMINER} )?({NOUN_PHRASE}(?: and the {NOUN_PHRASE})*+)"
+    following = F.nullif(F.regexp_extract(after, objects, 1), F.lit(""))
+    preceding = F.when(~before.contains("="), closing_things(before))
+    paired = _occurrences(clauses, phrases).select(
+        *columns,
+        F.explode(each_thing(F.coalesce(following, subjects, preceding))).alias("aspect_phrase"),
+        F.col("opinion_word").alias("opinion_phrase"),
+        (following.isNull() & is_said).alias("is_subject"),
+        _sign(F.element_at(F.split(before, r"\b(?:but|yet)\b"), -1)).alias("sign"),
+        "direction",
+        "strength",
+    )
+    headed = paired.select("*", _head("aspect_phrase"))
+    checked = lookup(headed, heads.selectExpr("head", "true AS known"), ["head"], "left")
+    polarity = "CASE sign * direction WHEN 1 THEN 'positive' WHEN -1 THEN 'negative' ELSE 'neutral' END AS polarity"
+    triples = checked.where("is_subject OR known")
+    return triples.selectExpr(*columns, "aspect_phrase", "opinion_phrase", polarity, "sign * strength AS strength")
+
+
+def extraction_accuracy(teaching: DataFrame, testing: DataFrame) -> DataFrame:
+    """Per polarity, the precision and recall of whole triples on annotated sentences that were not learned from."""
+    marked = testing.where("labels IS NOT NULL AND sentence IS NOT NULL")
+    unrated = ["sentence AS review_text", "'' AS review_summary", "double(NULL) AS rating"]
+    triples = opinion_triples(marked.selectExpr("sentence", *unrated).distinct(), teaching, "sentence")
+    found = triples.drop("strength").distinct()
+    wanted = complete_labels(marked, "sentence").toDF(*found.columns).distinct()
+    both = found.withColumn("found", F.lit(True)).join(wanted.withColumn("wanted", F.lit(True)), found.columns, "full")
+    counts = both.groupBy("polarity").agg(
+        F.count("wanted").alias("n_labelled"),
+        F.count("found").alias("n_extracted"),
+        F.count_if(F.col("found") & F.col("wanted")).alias("n_correct"),
+    )
+    ratios = {"precision": "n_extracted", "recall": "n_labelled"}
+    return counts.withColumns({name: F.try_divide("n_correct", whole) for name, whole in ratios.items()})
 
 
 def group_similar(similarity: np.ndarray) -> list[list[int]]:
@@ -129,55 +173,58 @@ def group_similar(similarity: np.ndarray) -> list[list[int]]:
     return list(groups.values())
 
 
-def _term_correlations(tallies: DataFrame, terms: Sequence[str]) -> np.ndarray:
-    """For every two terms, how opinions of them correlate over films, net of each film's overall reception."""
-    vocabulary = small_table(tallies.sparkSession, enumerate(terms), record(slot=INT, term=TEXT))
-    films = (
-        tallies.join(F.broadcast(vocabulary), "term")
-        .groupBy("imdb_id")
-        .agg(
-            (F.sum("total") / F.sum("n")).alias("overall"),
-            F.map_from_entries(F.collect_list(F.struct("slot", F.struct("total", "n")))).alias("by_slot"),
-        )
-    )
-
-    def surprise(slot: Column) -> Column:
-        tally = F.col("by_slot")[slot]
-        excess = tally["total"] - tally["n"] * F.col("overall")
-        return F.coalesce(excess / (tally["n"] + PRIOR_USES), F.lit(0))
-
+def _correlations(surprises: DataFrame, terms: Sequence[str]) -> np.ndarray:
+    """For every two of a few terms, how their surprises correlate over films."""
+    vocabulary = small_table(surprises.sparkSession, enumerate(terms), record(slot=INT, term=TEXT))
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "surprise"))).alias("by_slot")
+    films = surprises.join(F.broadcast(vocabulary), "term").groupBy("imdb_id").agg(by_slot)
     slots = F.sequence(F.lit(0), F.lit(len(terms) - 1))
-    profiles = materialize(films.select(F.transform(slots, surprise).alias("profile")))
+    profile = F.transform(slots, lambda slot: F.coalesce(F.col("by_slot")[slot], F.lit(0.0)))
+    profiles = materialize(films.select(profile.alias("profile")))
     if profiles.count() < 2:
         return np.zeros((len(terms), len(terms)))
     matrix = Correlation.corr(profiles.select(array_to_vector("profile").alias("profile")), "profile").first()[0]
     return np.nan_to_num(matrix.toArray())
 
 
-def discover_aspects(documents: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """The terms that reviews appraise, grouped into aspects that are named after their commonest term.
-
-    Terms for one side of a film rise and fall together: where the music is praised beyond the
-    rest, so is the soundtrack. `cohesion` is a term's mean correlation with the others of its
-    aspect. A term needs `min_share` of all opinions, so the model holds at most `1 / min_share`.
-    """
+def _surprises(documents: DataFrame) -> DataFrame:
+    """Per film and term: its `n` opinions, and by how much they outdo the film's overall reception."""
     reviews = entries(documents, "imdb_id").drop("pos", "helpful", "not_helpful").distinct()
-    stated = materialize(stated_opinions(reviews.withColumn("rating", plain_decimal(F.col("rating"))), "imdb_id"))
-    tallies = materialize(
-        _weighed(stated, opinion_lexicon(stated))
-        .groupBy("imdb_id", F.col("aspect_phrase").alias("term"))
-        .agg(F.count("*").alias("n"), F.sum("strength").alias("total"))
+    rated = reviews.withColumn("rating", plain_decimal(F.col("rating")))
+    stated = materialize(stated_opinions(_clauses(rated, "imdb_id")))
+    terms = _weighed(stated, opinion_lexicon(stated)).groupBy("imdb_id", F.col("aspect_phrase").alias("term"))
+    tallies = terms.agg(F.count("*").alias("n"), F.sum("strength").alias("total"))
+    films = tallies.groupBy("imdb_id").agg((F.sum("total") / F.sum("n")).alias("overall"))
+    surprise = f"(total - n * overall) / (n + {PRIOR_USES}) AS surprise"
+    return materialize(lookup(tallies, films, ["imdb_id"]).selectExpr("imdb_id", "term", "n", surprise))
+
+
+def discover_aspects(documents: DataFrame, n_anchors: int = 200) -> DataFrame:
+    """Every term that reviews appraise, grouped into aspects that are named after their commonest term.
+
+    Terms for one side of a film rise and fall together: where the music is praised beyond the rest, so is
+    the soundtrack. The `n_anchors` commonest terms are clustered by that. Every other term, however rare,
+    joins the aspect that it agrees with best over the films that mention both, or else stands alone.
+    `cohesion` is the cosine between a term and the other anchors of its aspect over those films.
+    """
+    surprises = _surprises(documents)
+    usage = surprises.groupBy("term").agg(F.sum("n").alias("n_mentions"), F.count("*").alias("n_movies"))
+    terms = [row.term for row in usage.orderBy(F.desc("n_mentions"), "term").limit(n_anchors).collect()]
+    groups = group_similar(_correlations(surprises, terms))
+    members = [(terms[member], terms[min(group)]) for group in groups for member in group]
+    anchors = F.broadcast(small_table(documents.sparkSession, members, record(term=TEXT, anchored=TEXT)))
+
+    marked = surprises.join(anchors, "term", "left")
+    sides = marked.dropna(subset="anchored").groupBy("imdb_id", F.col("anchored").alias("aspect"))
+    met = lookup(marked, sides.agg(F.sum("surprise").alias("side")), ["imdb_id"])
+    others = F.expr("side - IF(anchored IS NULL, 0, surprise)")
+    compared = met.where("anchored IS NULL OR anchored = aspect").withColumn("others", others)
+    sums = compared.groupBy("term", "aspect").agg(
+        F.expr("try_divide(sum(surprise * others), sqrt(sum(pow(surprise * others, 2)))) AS agreement"),
+        F.expr("try_divide(sum(surprise * others), sqrt(sum(surprise * surprise) * sum(others * others))) AS cohesion"),
+        F.expr("bool_or(anchored IS NOT NULL) AS is_anchor"),
     )
-    usage = tallies.groupBy("term").agg(F.sum("n").alias("n_mentions"), F.count("*").alias("n_movies"))
-    common = usage.where(F.col("n_mentions") >= min_share * stated.count()).collect()
-    terms = sorted(common, key=lambda row: (-row.n_mentions, row.term))
-
-    similarity = _term_correlations(tallies, [row.term for row in terms])
-    rows = []
-    for group in group_similar(similarity):
-        for member in group:
-            others = [other for other in group if other != member]
-            cohesion = float(similarity[member, others].mean()) if others else None
-            rows.append((terms[min(group)].term, *terms[member], cohesion))
-    schema = record(aspect=TEXT, term=TEXT, n_mentions=LONG, n_movies=LONG, cohesion=DOUBLE)
-    return small_table(documents.sparkSession, rows, schema)
+    fitting = sums.where(F.col("is_anchor") | (F.col("agreement") >= MIN_AGREEMENT))
+    best = fitting.groupBy("term").agg(F.max(F.struct("agreement", "aspect", "cohesion")).alias("best"))
+    aspect = F.coalesce("best.aspect", "term").alias("aspect")
+    return usage.join(best, "term", "left").select(aspect, "term", "n_mentions", "n_movies", "best.cohesion")

@@ -14,8 +14,6 @@ from cinelake.functions.numbers import if_positive
 from cinelake.sources.workspace import materialize
 
 TRAINING_CUTOFF = date(2024, 1, 1)
-# Room for far more genres and months than exist, within what the one-pass solver takes.
-MAX_TAGS = 2048
 # The minutes assumed for a film whose runtime is unknown.
 USUAL_RUNTIME = 100
 
@@ -38,11 +36,12 @@ def film_features(movie: DataFrame, movie_genre: DataFrame) -> DataFrame:
 
 
 def train(films: DataFrame, penalty: float = 0.02) -> PipelineModel:
-    """Ridge regression of `log_revenue`, solved from sums that one pass over the films gives."""
+    """Ridge regression of `log_revenue` on every tag that the films have."""
+    n_tags = films.select(F.explode("tags")).distinct().count()
     stages = [
-        CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=MAX_TAGS, binary=True),
+        CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=n_tags, binary=True),
         VectorAssembler(inputCols=["log_budget", "log_runtime", "lacks_runtime", "tag_flags"], outputCol="features"),
-        LinearRegression(labelCol="log_revenue", predictionCol="predicted", regParam=penalty, solver="normal"),
+        LinearRegression(labelCol="log_revenue", predictionCol="predicted", regParam=penalty),
     ]
     return Pipeline(stages=stages).fit(films)
 

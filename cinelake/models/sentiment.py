@@ -26,7 +26,7 @@ NO_OPINION = 0.5
 
 def tokens(text: Column) -> Column:
     """The lower-cased words of a text; a negated one is marked, so `isn't very good` gives `_good`."""
-    negation = rf"{NEGATION}(?: +(?:{LINKING_VERB}|{DEGREE_ADVERB}|an?){WORD_END}){{0,4}} +(?=\p{{L}})"
+    negation = rf"{NEGATION}(?: +(?:{LINKING_VERB}|{DEGREE_ADVERB}|an?){WORD_END})*+ +(?=\p{{L}})"
     return F.regexp_extract_all(F.regexp_replace(F.lower(text), negation, " _"), F.lit(r"_?\p{L}+"), 0)
 
 

@@ -11,7 +11,7 @@ from cinelake.models import opinions, revenue, sentiment
 from cinelake.models.ratings import RatingModel, usable_ratings
 from cinelake.queries.tables import latest_review_versions, staged
 from cinelake.sources.inputs import InputFolder
-from cinelake.sources.workspace import new_folder, save
+from cinelake.sources.workspace import materialize, new_folder, save
 
 
 def review_sentiment_model(
@@ -42,7 +42,15 @@ def aspect_term_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aspect_opinion_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's triples of aspect phrase, opinion phrase and polarity."""
-    return opinions.opinion_triples(latest_review_versions(spark, data_dir))
+    annotated = InputFolder(spark, data_dir).read("labelled_sentences")
+    return opinions.opinion_triples(latest_review_versions(spark, data_dir), annotated, "ingest_seq", "pos", "movie_id")
+
+
+def opinion_extraction_accuracy(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Precision and recall of the opinion extractor on one fold of the annotated sentences, taught by the others."""
+    annotated = InputFolder(spark, data_dir).read("labelled_sentences")
+    held_out = F.pmod(F.xxhash64(F.lower(F.trim("sentence"))), F.lit(folds)) == 0
+    return opinions.extraction_accuracy(annotated.where(~held_out), annotated.where(held_out))
 
 
 def debiased_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +63,7 @@ def rating_prediction_model(
 ) -> DataFrame:
     """Learn from ratings dated before `cutoff`, store the model, and predict the later ratings with it."""
     model_dir = model_dir or new_folder(spark, "rating-model")
-    ratings = usable_ratings(staged(spark, data_dir).light_sightings())
+    ratings = materialize(usable_ratings(staged(spark, data_dir).light_sightings()))
     RatingModel.train(ratings.where(F.col("date") < cutoff)).save(model_dir)
     later = ratings.where(F.col("date") >= cutoff).select("ingest_seq", "pos", "movie_id", "author", "rating")
     return RatingModel.load(spark, model_dir).predict(later)

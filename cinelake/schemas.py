@@ -99,7 +99,10 @@ STATE = {
     "top_popular_movies_details": record(ARRIVAL, imdb_id=TEXT, id=LONG),
 }
 
-INPUTS = CAPTURES | COLLECTIONS | STATE
+OPINION_LABEL = record(aspect=TEXT, opinion=TEXT, polarity=TEXT)
+ANNOTATIONS = {"labelled_sentences": record(ARRIVAL, sentence=TEXT, labels=T.ArrayType(OPINION_LABEL))}
+
+INPUTS = CAPTURES | COLLECTIONS | STATE | ANNOTATIONS
 
 
 @dataclass(frozen=True, eq=False)

@@ -44,7 +44,7 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
-        for name in schemas.INPUTS:
+        for name in schemas.INPUTS.keys() - schemas.ANNOTATIONS.keys():
             path = Path(data_dir) / f"{name}.parquet"
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = connection.sql(sql)
