@@ -14,6 +14,7 @@ from cinelake.operators import tracking
 from cinelake.plans.backfill import backfill
 from cinelake.plans.delivery import deliver
 from cinelake.plans.drain import drain
+from cinelake.plans.publication import publish_sql
 from cinelake.plans.tracked import RefreshState
 from cinelake.plans.warehouse import Warehouse
 from cinelake.plans.weekly import WeeklyUpdate
@@ -21,6 +22,7 @@ from cinelake.queries import captures, loads, operations, predictions, refresh,
 from cinelake.session import build_session
 from cinelake.sources import files
 from cinelake.sources.database import Database
+from cinelake.sources.documents import ExportFolder
 from cinelake.sources.inputs import InputFolder
 from cinelake.streaming.figures import ApiHealth, ReviewCursors, WeeklyReviewCounts
 from cinelake.streaming.loads import CastLoad, MovieLoad, ReviewDrain
@@ -88,7 +90,19 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _drain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load collections that another system staged, run by run."""
-    drain(InputFolder(spark, options.staged), Warehouse(spark, f"{options.lake}/warehouse"))
+    staged = InputFolder(spark, options.staged)
+    documents = ExportFolder(spark, options.exports) if options.exports else staged
+    drain(documents, Warehouse(spark, f"{options.lake}/warehouse"), staged.read("top_popular_movies_details"))
+
+
+def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Drain, then win back the rows that were set aside for want of a film, person or genre."""
+    loads.recover_rejected_rows(spark, options.staged, f"{options.lake}/warehouse").show()
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a SQL script that defines the warehouse tables for other Spark SQL clients."""
+    publish_sql(_warehouse(spark, options), options.script, temporary=not options.catalog)
 
 
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -142,7 +156,12 @@ def build_parser() -> argparse.ArgumentParser:
     for watching in (follow, stream):
         watching.add_argument("--every", metavar="INTERVAL", help="such as '1 hour'; without it, stop when caught up")
 
-    command(_drain, "staged", "lake")
+    draining = command(_drain, "staged", "lake")
+    draining.add_argument("--exports", metavar="FOLDER", help="read the collections from these JSON exports instead")
+    command(_recover, "staged", "lake")
+    publishing = command(_publish, "lake")
+    publishing.add_argument("--script", required=True, metavar="FILE")
+    publishing.add_argument("--catalog", action="store_true", help="define lasting views instead of temporary ones")
     command(_adopt, "state", "lake")
 
     delivery = command(_deliver, "lake")

@@ -18,7 +18,7 @@ from cinelake.functions.numbers import nan_to_null
 from cinelake.functions.text import blank_to_null, gender_name, poster_url
 from cinelake.operators import reviews
 from cinelake.operators.constraints import typed_columns
-from cinelake.operators.relational import first_per_key, last_per_key, lookup
+from cinelake.operators.relational import first_per_key, last_per_key, lookup, union_all
 from cinelake.sources.workspace import materialize
 
 
@@ -105,14 +105,15 @@ class StagedBatch:
     """Staged documents that are normalised together, and the tables that they give.
 
     `collection` reads a collection by name. `id_map` resolves reviews of films whose details are
-    not in this batch.
+    not in this batch. `details` are the film documents that resolve reviews first, by default its own.
     """
 
     per: tuple[str, ...] = ()
 
-    def __init__(self, collection: Callable[[str], DataFrame], id_map: DataFrame):
+    def __init__(self, collection: Callable[[str], DataFrame], id_map: DataFrame, details: DataFrame | None = None):
         self.collection = cache(collection)
         self.id_map = id_map
+        self.details = self.collection("movie_details") if details is None else details
 
     def _serving_id_map(self) -> DataFrame:
         return self.id_map
@@ -120,7 +121,7 @@ class StagedBatch:
     @cached_property
     def film_ids(self) -> DataFrame:
         """The `movie_id` that each `imdb_id` resolves to."""
-        ids = reviews.film_ids(self.collection("movie_details"), self._serving_id_map(), *self.per)
+        ids = reviews.film_ids(self.details, self._serving_id_map(), *self.per)
         return ids.select("imdb_id", *self.per, "movie_id")
 
     def _typed_reviews(self) -> DataFrame:
@@ -139,6 +140,13 @@ class StagedBatch:
         reviewed = self.collection("movie_reviews").select("imdb_id").distinct()
         return self.film_ids.join(reviewed, "imdb_id").select("movie_id").distinct()
 
+    def mentioned_ids(self) -> DataFrame:
+        """Every id of a film, person or genre in the drafts of all tables but `review`."""
+        lists = {name: "array(id)" for name in schemas.COLLECTIONS if name != "movie_reviews"}
+        lists |= dict.fromkeys(["movie_actor_credits", "movie_director_credits"], "array(id, movie_tmdb_id)")
+        lists["movie_details"] = "array_append(coalesce(genres.id, array()), id)"
+        return union_all(self.collection(name).selectExpr(f"explode({ids})") for name, ids in lists.items()).distinct()
+
     def unresolved(self, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
         return reviews.unresolved(self.collection("movie_reviews"), self.film_ids, *self.per, keep=keep)
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from cinelake.sources.workspace import materialize
 
+# At most this many ids or digests are broadcast.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -58,6 +61,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(other), same, how).drop(*other.values())
 
 
+class KeyFilter:
+    """Picks out the rows of large tables that have one of `keys`, a stored column of ids or digests.
+
+    While the keys are few enough to broadcast, the other rows are dropped where they lie and never shuffled.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+    def __call__(self, rows: DataFrame, key: str) -> DataFrame:
+        return lookup(rows, self._keys.toDF(key), [key], "left_semi")
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number every row of each group from 1 by a total `order`, however large the group is.
 

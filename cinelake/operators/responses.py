@@ -31,14 +31,29 @@ DIRECTOR_JOB = "Director"
 ACTING_DEPARTMENT = "Acting"
 
 
-def _is_answer() -> Column:
+def _is_answer(responses: DataFrame) -> Column:
+    if "body" not in responses.columns:
+        return F.col("is_answer")
     return (F.col("http_status") == STATUS_OK) & is_json_object(F.col("body"))
 
 
+def _document(responses: DataFrame, endpoint: str) -> Column:
+    return F.from_json("body", BODIES[endpoint]) if "body" in responses.columns else F.col(endpoint)
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Responses with `is_answer` and a typed column per endpoint in place of `body`.
+
+    Every function here takes these as well as raw ones, so a job that stores them reads each body once.
+    """
+    documents = {name: F.when(F.col("endpoint") == name, _document(responses, name)) for name in BODIES}
+    return responses.withColumns({"is_answer": _is_answer(responses), **documents}).drop("body")
+
+
 def request_outcomes(responses: DataFrame) -> DataFrame:
     """One row per request: `ok` if it has an answer, else what its last status says to do."""
     request = ("run_date", "endpoint", "request_key")
-    flagged = responses.select(*request, "ingest_seq", "http_status", _is_answer().alias("is_answer"))
+    flagged = responses.select(*request, "ingest_seq", "http_status", _is_answer(responses).alias("is_answer"))
     requests = flagged.groupBy(*request).agg(
         F.min(F.when(F.col("is_answer"), F.col("ingest_seq"))).alias("answer_seq"),
         F.count_distinct("ingest_seq").alias("n_responses"),
@@ -55,7 +70,7 @@ def answers(responses: DataFrame, endpoint: str) -> DataFrame:
     """
     key = F.col("request_key")
     asked = (F.col("endpoint") == endpoint) & (key.isNull() if endpoint == "genres" else key.isNotNull())
-    parsed = responses.where(asked & _is_answer()).withColumn("body", F.from_json("body", BODIES[endpoint]))
+    parsed = responses.where(asked & _is_answer(responses)).withColumn("body", _document(responses, endpoint))
     documents = parsed.select("run_date", "request_key", "ingest_seq", "body.*")
     return first_per_key(documents, ["run_date", "request_key"], "ingest_seq")
 

@@ -6,7 +6,7 @@ by count alone: as many of the newest are taken as the total has grown.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.numbers import pages_for
-from cinelake.operators.relational import first_per_key, last_per_key, top_per_group
+from cinelake.operators.relational import KeyFilter, first_per_key, last_per_key, top_per_group
 from cinelake.schemas import DATE, record
 from cinelake.sources.inputs import small_table
+from cinelake.sources.workspace import materialize
 
 TOP_FILMS = 10
 CANDIDATES = 30
@@ -65,10 +66,16 @@ def stored_cursors(state: DataFrame) -> DataFrame:
     return last_per_key(state, ["imdb_id"], "ingest_seq")
 
 
-def newest_pages(pages: DataFrame, films: DataFrame) -> DataFrame:
-    """The newest captured page of each of `films`, picked by its keys so that no other is parsed."""
-    newest = last_per_key(pages.select("imdb_id", "run_date", "ingest_seq"), ["imdb_id"], "run_date", "ingest_seq")
-    return pages.join(newest.join(films, "imdb_id", "left_semi").select("ingest_seq"), "ingest_seq", "left_semi")
+def newest_pages(
+    pages: DataFrame, films: DataFrame, *per: str, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """The newest captured page of each of `films`, or of each of their values of `per`.
+
+    The pages are chosen from key columns, which `keep` writes down, so that no other is moved or parsed.
+    """
+    keys = pages.select("imdb_id", "run_date", "ingest_seq")
+    newest = last_per_key(keys, ["imdb_id", *per], "run_date", "ingest_seq").join(films, "imdb_id", "left_semi")
+    return KeyFilter(keep(newest.select("ingest_seq")))(pages, "ingest_seq")
 
 
 def growth(read: DataFrame, stored: DataFrame, keys: Sequence[str] = ("imdb_id",)) -> DataFrame:

@@ -12,14 +12,14 @@ from cinelake.operators.listings import pages_in_range
 from cinelake.operators.normalize import StagedBatch
 from cinelake.plans.staging import Staging, stage_captures
 from cinelake.plans.warehouse import Warehouse
-from cinelake.sources.inputs import InputFolder, empty_table, rows_per_run, run_dates
+from cinelake.sources.inputs import InputFolder, empty_table, run_dates
 
 
 def backfill(spark: SparkSession, captures_dir: str, lake_dir: str, release_from: date, release_to: date) -> Warehouse:
     """Stage the runs that searched within the range, and load all their documents as one batch.
 
-    Running a range again does nothing, unless captures for it have arrived since; then it is a
-    new batch, which adds whatever is still missing.
+    Running a range again does nothing, unless captures for it have arrived since; then their runs are
+    staged anew, and a further batch adds what is still missing and sets nothing aside twice.
     """
     if release_from > release_to:
         raise ValueError(f"the release range {release_from} to {release_to} ends before it starts")
@@ -28,10 +28,13 @@ def backfill(spark: SparkSession, captures_dir: str, lake_dir: str, release_from
 
     pages = pages_in_range(captures.read_spread("listing_pages"), release_from, release_to)
     runs = run_dates(pages)
-    sizes = rows_per_run([pages, captures.read_runs("review_pages", runs), captures.read_runs("api_responses", runs)])
-    batch_id = f"backfill-{release_from}-{release_to}-{sum(sizes.values())}"
-    stage_captures(captures, pages, runs, staging, feed=batch_id)
+    feed = f"backfill-{release_from}-{release_to}"
+    stage_captures(captures, pages, runs, staging, feed)
 
     no_id_map = empty_table(spark, schemas.STATE["top_popular_movies_details"])
-    warehouse.load(batch_id, StagedBatch(partial(staging.read, feeds=[batch_id], runs=runs), no_id_map))
+    batch = StagedBatch(partial(staging.read, feeds=[feed], runs=runs), no_id_map)
+    revision = sum(staging.revision(feed, run) for run in runs)
+    warehouse.load(f"{feed}#{revision}", batch, warehouse.begun_batches(feed))
+    if not warehouse.store.has(feed):
+        warehouse.store.commit(feed, backfilled=[str(release_from), str(release_to)])
     return warehouse

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cinelake.operators.normalize import newest_movies
 from cinelake.schemas import DATE, LONG, MOVIE, record
@@ -14,35 +15,44 @@ from cinelake.sources.store import TableStore
 
 
 class CurrentMovies:
-    """One row per film from the latest run that delivered it, with the span and number of such runs."""
+    """One row per film from the latest run that delivered it, with the span and number of such runs.
+
+    A merge appends only the films that it brings, so its cost does not grow with the table. Readers take
+    each film's newest version, and superseded ones are compacted away now and then.
+    """
+
+    compact_after = 16
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = record(MOVIE.schema, first_run=DATE, last_run=DATE, n_runs=LONG)
-        self.store = TableStore(spark, root).create({"current_movie": schema})
+        schema = record(MOVIE.schema, version=record(run=DATE, mark=LONG), runs=ArrayType(DATE))
+        self.store = TableStore(spark, root).create({"movie_versions": schema})
+
+    def _newest(self) -> DataFrame:
+        films = self.store.read("movie_versions").groupBy("movie_id")
+        return films.agg(
+            *(F.max_by(name, "version").alias(name) for name in MOVIE.columns[1:]),
+            F.max("version").alias("version"),
+            F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"),
+        )
 
     def read(self) -> DataFrame:
-        return self.store.read("current_movie")
+        span = ["array_min(runs) AS first_run", "array_max(runs) AS last_run", "bigint(size(runs)) AS n_runs"]
+        return self._newest().selectExpr(*MOVIE.columns, *span)
 
     def merge(self, run: date, details: DataFrame) -> None:
-        """Merge one run of staged `details`, all or nothing and only once.
+        """Merge the staged `details` of one run that arrived since its last merge, all or nothing.
 
         A known film has every value replaced, nulls included, unless a later run has delivered it.
         """
-        label = f"merge-{run}"
-        if self.store.has(label):
+        label, arrived = f"merge-{run}", of_runs(details, [run])
+        if earlier := self.store.notes(label):
+            arrived = arrived.where(F.col("ingest_seq") > earlier[-1]["mark"])
+        mark = arrived.agg(F.max("ingest_seq")).first()[0]
+        if mark is None:
             return
-        delivered = newest_movies(of_runs(details, [run]))
-        delivered = delivered.withColumns({"first_run": F.lit(run), "last_run": F.lit(run), "n_runs": F.lit(1)})
-        merged = (
-            self.read()
-            .unionByName(delivered)
-            .groupBy("movie_id")
-            .agg(
-                F.max_by(F.struct(*MOVIE.columns), "last_run").alias("movie"),
-                F.min("first_run").alias("first_run"),
-                F.max("last_run").alias("last_run"),
-                F.sum("n_runs").alias("n_runs"),
-            )
-            .select("movie.*", "first_run", "last_run", "n_runs")
-        )
-        self.store.commit(label, [self.store.replace("current_movie", merged)])
+        version = F.struct(F.lit(run).alias("run"), F.lit(mark).alias("mark"))
+        films = newest_movies(arrived).withColumns({"version": version, "runs": F.lit([run])})
+        changes = [self.store.append("movie_versions", films)]
+        if len(self.store.folders("movie_versions")) >= self.compact_after:
+            changes.append(self.store.replace("movie_versions", self._newest()))
+        self.store.commit(label, changes, mark=mark)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable, Mapping
+from datetime import date
 from itertools import batched
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake import schemas
 from cinelake.operators.normalize import StagedBatch, StagedRuns
+from cinelake.plans.recovery import RECOVERY, recover
 from cinelake.plans.warehouse import RUNS_PER_PASS, Warehouse, run_batch
-from cinelake.sources.inputs import InputFolder, rows_per_run
+from cinelake.sources.inputs import InputFolder, arrival_marks
+
+SOURCE = "staged"
 
 
 def staged_batch(folder: InputFolder, condition: Column | None = None) -> StagedBatch:
@@ -20,16 +24,62 @@ def staged_batch(folder: InputFolder, condition: Column | None = None) -> Staged
     return StagedBatch(collection, folder.read("top_popular_movies_details"))
 
 
-def drain(folder: InputFolder, warehouse: Warehouse) -> None:
+def _between(
+    folder: InputFolder, above: Mapping[str, int], up_to: Mapping[date, Mapping[str, int]]
+) -> Callable[[str], DataFrame]:
+    """Reads the documents of the runs in `up_to` that arrived after the marks `above` and by those runs' marks."""
+
+    def collection(name: str) -> DataFrame:
+        limits = F.array(*(F.lit(marks.get(name)).cast("long") for marks in up_to.values()))
+        limit = F.map_from_arrays(F.lit(list(up_to)), limits)[F.col("run_date")]
+        rows = folder.read_runs(name, up_to).where(F.col("ingest_seq") <= limit)
+        return rows.where(F.col("ingest_seq") > above[name]) if name in above else rows
+
+    return collection
+
+
+def _cut_parts(folder: InputFolder, warehouse: Warehouse) -> dict[date, list[dict[str, int]]]:
+    """The marks at which each run has been cut into parts. A run that has grown gets a new part.
+
+    The marks are committed before any load, so a stopped part resumes with exactly the same documents.
+    """
+    parts: dict[date, list[dict[str, int]]] = {}
+    for notes in warehouse.store.notes("arrivals"):
+        for run, marks in notes["marks"].items():
+            parts.setdefault(date.fromisoformat(run), []).append(marks)
+    grown = {}
+    for run, marks in arrival_marks({name: folder.read(name) for name in schemas.COLLECTIONS}).items():
+        last = parts[run][-1] if run in parts else {}
+        if moved := {name: mark for name, mark in marks.items() if name not in last or mark > last[name]}:
+            grown[str(run)] = last | moved
+            parts.setdefault(run, []).append(last | moved)
+    if grown:
+        warehouse.store.commit("arrivals", marks=grown)
+    return dict(sorted(parts.items()))
+
+
+def drain(folder: InputFolder, warehouse: Warehouse, id_map: DataFrame | None = None) -> None:
     """Load each run that is not loaded yet as a batch of its own, oldest first.
 
-    A run counts as drained only once its last table is committed, and its documents are kept. If
-    more of them arrive later, the grown run is a new batch that adds whatever is still missing.
+    A run counts as drained only once its last table is committed, and its documents are kept. Those
+    that arrive later are loaded as a further part of their run, after which the rows of the run that
+    lacked a parent are offered again. `id_map` is by default the folder's own.
     """
     folder.check_review_documents()
-    sources = {run: f"staged-{size}" for run, size in rows_per_run(map(folder.read, schemas.COLLECTIONS)).items()}
-    pending = [run for run, source in sources.items() if not warehouse.is_loaded(run_batch(source, run))]
-    id_map = folder.read("top_popular_movies_details").withColumn("valid_from", F.lit(None).cast("date"))
+    id_map = folder.read("top_popular_movies_details") if id_map is None else id_map
+    parts = _cut_parts(folder, warehouse)
+    pending = [run for run in parts if not warehouse.is_loaded(run_batch(SOURCE, run))]
+    always_valid = id_map.withColumn("valid_from", F.lit(None).cast("date"))
     for runs in batched(pending, RUNS_PER_PASS):
-        staged = StagedRuns(partial(folder.read_runs, runs=runs), id_map)
-        warehouse.load_runs({run: sources[run] for run in runs}, staged)
+        staged = StagedRuns(_between(folder, {}, {run: parts[run][0] for run in runs}), always_valid)
+        warehouse.load_runs(dict.fromkeys(runs, SOURCE), staged)
+
+    for run, marks in parts.items():
+        family = run_batch(SOURCE, run)
+        closing = f"{family}#{len(marks) - 1}-{RECOVERY}"
+        if len(marks) > 1 and not warehouse.is_loaded(closing):
+            details = _between(folder, {}, {run: marks[-1]})("movie_details")
+            for part in range(1, len(marks)):
+                late = StagedBatch(_between(folder, marks[part - 1], {run: marks[part]}), id_map, details)
+                warehouse.load(f"{family}#{part}", late, warehouse.begun_batches(family))
+            recover(warehouse, closing, warehouse.begun_batches(family), details, id_map)

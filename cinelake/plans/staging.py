@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake import schemas
-from cinelake.operators import ingest, listings, review_pages
+from cinelake.operators import ingest, listings, review_pages, tracking
 from cinelake.operators.relational import union_all
-from cinelake.operators.responses import answers, request_outcomes
+from cinelake.operators.responses import answers, parse_responses, request_outcomes
 from cinelake.schemas import DATE, INT, LONG, TEXT, record
 from cinelake.session import in_parallel
-from cinelake.sources.inputs import InputFolder, of_runs, small_table
+from cinelake.sources.inputs import InputFolder, arrival_marks, of_runs, small_table
 from cinelake.sources.store import Change, TableStore
 from cinelake.sources.workspace import Scratch
 
+Marks = Mapping[date, Mapping[str, int]]
+
 REPORTS = {
     "skipped_titles": record(
         run_date=DATE, imdb_id=TEXT, tmdb_id=LONG, listed_title=TEXT, n_entries=LONG, outcome=TEXT
@@ -39,19 +41,27 @@ class Staging:
         self.spark = spark
         self.store = TableStore(spark, root).create(schemas.COLLECTIONS | REPORTS)
 
-    def pending(self, feed: str, runs: Iterable[date]) -> list[date]:
-        return [run for run in runs if not self.store.has(f"{feed}/{run}")]
+    def revision(self, feed: str, run: date) -> int:
+        """How often the feed has staged the run."""
+        return len(self.store.notes(f"{feed}/{run}"))
+
+    def outdated(self, feed: str, marks: Marks) -> list[date]:
+        """The runs that the feed lacks, or that it staged before their captures had reached `marks`."""
+        staged = {run: self.store.notes(f"{feed}/{run}") for run in marks}
+        return [run for run, notes in staged.items() if not notes or notes[-1].get("marks") != marks[run]]
 
     def add(self, feed: str, runs: Iterable[date], tables: Mapping[str, DataFrame]) -> None:
         """Stage the rows of those `runs` that are not staged yet."""
-        self.replace(feed, self.pending(feed, runs), tables)
+        self.replace(feed, [run for run in runs if not self.revision(feed, run)], tables)
 
-    def replace(self, feed: str, runs: Sequence[date], tables: Mapping[str, DataFrame]) -> None:
+    def replace(
+        self, feed: str, runs: Sequence[date], tables: Mapping[str, DataFrame], marks: Marks | None = None
+    ) -> None:
         """Stage the rows of `runs` in place of whatever the feed held for them, one commit per run."""
         for run, changes in self.store.append_by_run(runs, **tables).items():
             label = f"{feed}/{run}"
             superseded = [Change(name, retired=self.store.folders(name, [label])) for name in tables]
-            self.store.commit(label, [*superseded, *changes.values()])
+            self.store.commit(label, [*superseded, *changes.values()], marks=marks and marks[run])
 
     def read(self, name: str, feeds: Sequence[str] | None = None, runs: Sequence[date] = ()) -> DataFrame:
         """A collection or report: all of it, or only what `feeds` staged for `runs`."""
@@ -76,42 +86,66 @@ class Staging:
 
 
 class ParsedRuns:
-    """The captures of some runs, parsed once into `scratch` for every step that needs it."""
+    """The captures of some runs, parsed once into `scratch` for every step that needs it.
+
+    Only the last review page of each run is parsed, and only for films that are listed or `tracked`.
+    """
 
-    def __init__(self, captures: InputFolder, listing_pages: DataFrame, runs: Sequence[date], scratch: Scratch):
+    def __init__(
+        self,
+        captures: InputFolder,
+        listing_pages: DataFrame,
+        runs: Sequence[date],
+        scratch: Scratch,
+        tracked: DataFrame | None = None,
+    ):
         self.runs, self.scratch = runs, scratch
-        self.responses = captures.read_runs("api_responses", runs)
+
+        def parse_responses_once() -> None:
+            self.responses = scratch.materialize(parse_responses(of_runs(captures.read_spread("api_responses"), runs)))
+
+        def parse_listings() -> None:
+            self.entries = scratch.materialize(listings.listing_entries(of_runs(listing_pages, runs)))
 
         def parse_review_pages() -> None:
-            read = review_pages.read_pages(of_runs(captures.read_spread("review_pages"), runs))
-            self.pages = scratch.materialize(review_pages.last_of_run(read))
+            films = union_all(rows.select("imdb_id") for rows in (self.entries, tracked) if rows is not None)
+            pages = of_runs(captures.read_spread("review_pages"), runs)
+            wanted = tracking.newest_pages(pages, films.distinct(), "run_date", keep=scratch.materialize)
+            self.pages = scratch.materialize(review_pages.read_pages(wanted))
 
         def follow_listings() -> None:
-            self.entries = scratch.materialize(listings.listing_entries(of_runs(listing_pages, runs)))
             self.titles = scratch.materialize(ingest.title_outcomes(self.entries, self.responses))
             self.credits = scratch.materialize(ingest.film_credits(ingest.ingested(self.titles), self.responses))
 
-        def parse_people() -> None:
-            self.people = scratch.materialize(answers(self.responses, "person"))
-
-        in_parallel(captures.spark, [parse_review_pages, follow_listings, parse_people])
+        in_parallel(captures.spark, [parse_responses_once, parse_listings])
+        in_parallel(captures.spark, [parse_review_pages, follow_listings])
 
-    def stage(self, staging: Staging, feed: str) -> None:
+    def stage(self, staging: Staging, feed: str, marks: Marks) -> None:
         """Stage the listed films, and report the titles and requests that were lost."""
-        films = ingest.ingested(self.titles)
-        documents = ingest.collections(films, self.pages, self.credits, self.people, self.responses)
+        films, people = ingest.ingested(self.titles), answers(self.responses, "person")
+        documents = ingest.collections(films, self.pages, self.credits, people, self.responses)
         reports = {
             "skipped_titles": self.titles.where(F.col("outcome") != ingest.INGESTED),
             "failed_requests": request_outcomes(self.responses).where(F.col("outcome") != "ok"),
         }
-        staging.add(feed, self.runs, documents | reports)
+        outdated = [run for run in staging.outdated(feed, marks) if run in self.runs]
+        staging.replace(feed, outdated, documents | reports, marks)
+
+
+def capture_marks(captures: InputFolder, listing_pages: DataFrame, runs: Sequence[date]) -> Marks:
+    """How far the captures of each of `runs` have arrived. Take them before reading, so that none is skipped."""
+    tables = {name: captures.read(name) for name in schemas.CAPTURES} | {"listing_pages": listing_pages}
+    return arrival_marks({name: of_runs(rows, runs) for name, rows in tables.items()})
 
 
 def stage_captures(
-    captures: InputFolder, listing_pages: DataFrame, runs: Iterable[date], staging: Staging, feed: str
+    captures: InputFolder, listing_pages: DataFrame, runs: Sequence[date], staging: Staging, feed: str
 ) -> None:
-    """Stage the films that `listing_pages` name in each of `runs`, unless `feed` already has the run."""
-    pending = staging.pending(feed, runs)
-    if pending:
+    """Stage the films that `listing_pages` name in each of `runs`.
+
+    A run is staged again only if captures of it have arrived since, and then replaces its earlier documents.
+    """
+    marks = capture_marks(captures, listing_pages, runs)
+    if outdated := staging.outdated(feed, marks):
         with Scratch(captures.spark) as scratch:
-            ParsedRuns(captures, listing_pages, pending, scratch).stage(staging, feed)
+            ParsedRuns(captures, listing_pages, outdated, scratch).stage(staging, feed, marks)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from itertools import batched
 
@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake import schemas
+from cinelake.functions.dates import WEEK_DAYS
 from cinelake.operators import ingest, tracking
 from cinelake.operators.listings import trailing_week_pages
-from cinelake.operators.normalize import StagedRuns
+from cinelake.operators.normalize import StagedBatch, StagedRuns
 from cinelake.operators.relational import union_all
 from cinelake.operators.responses import crosswalk
-from cinelake.plans.staging import ParsedRuns, Staging
+from cinelake.plans.staging import Marks, ParsedRuns, Staging, capture_marks
 from cinelake.plans.tracked import RefreshState, id_entries
-from cinelake.plans.warehouse import RUNS_PER_PASS, Warehouse, run_of_batch
+from cinelake.plans.warehouse import RUNS_PER_PASS, Warehouse, run_batch, run_of_batch
 from cinelake.session import in_parallel
 from cinelake.sources.inputs import InputFolder, of_runs, run_dates
 from cinelake.sources.workspace import Scratch
@@ -29,6 +30,8 @@ log = logging.getLogger(__name__)
 SOURCE = "weekly"
 RELEASES_FEED = "weekly"
 REFRESH_FEED = "refresh"
+# Applying a run also looks for late captures of this many runs before it. `catch_up()` looks at all.
+RECENT_RUNS = 5
 
 
 class WeeklyUpdate:
@@ -49,9 +52,17 @@ class WeeklyUpdate:
         self.top, self.candidates = top, candidates
 
     def applied_runs(self) -> list[date]:
-        batches = (batch_id.rpartition("@") for batch_id in self.warehouse.loaded_batches())
+        batches = (batch_id.rpartition("@") for batch_id in self.warehouse.loaded_batches() if "#" not in batch_id)
         return sorted(date.fromisoformat(run) for source, _, run in batches if source == SOURCE)
 
+    def weeks_to_backfill(self) -> list[date]:
+        """The runs that came too late to be applied, and whose week no backfill has covered."""
+        notes = [commit.notes for commit in self.warehouse.store.commits]
+        ranges = [list(map(date.fromisoformat, note["backfilled"])) for note in notes if "backfilled" in note]
+        runs = sorted(date.fromisoformat(note["overtaken"]) for note in notes if "overtaken" in note)
+        rest_of_week = timedelta(WEEK_DAYS - 1)
+        return [run for run in runs if not any(first + rest_of_week <= run <= last for first, last in ranges)]
+
     def table_with_run(self, name: str) -> DataFrame:
         """A warehouse table with the `run_date` that loaded each row; null if a backfill did."""
         return self.warehouse.store.read(name).select(run_of_batch().alias("run_date"), *schemas.TABLES[name].columns)
@@ -72,7 +83,7 @@ class WeeklyUpdate:
         return counted.join(tracked, "movie_id", "left").fillna(0).fillna(False)
 
     def run(self, run_date: date) -> None:
-        """Apply one run. One that was applied before, or that is not a weekly run, changes nothing."""
+        """Apply one run. One that was applied before adds only late captures; other days are ignored."""
         if self.catch_up([run_date]):
             raise ValueError(f"run {run_date} is older than an applied one; backfill its week instead")
 
@@ -80,29 +91,56 @@ class WeeklyUpdate:
         """Apply the new weekly runs among `runs`, by default all captured ones, oldest first.
 
         The state cannot go back in time, so runs older than the last applied one are left to a
-        backfill and returned.
+        backfill: they are returned, and stored for `weeks_to_backfill`. Captures that arrived after their
+        run was applied are loaded too.
         """
         # A job that follows a stream lives for weeks, and backfills may have run in between.
         self.staging.store.refresh()
         self.warehouse.store.refresh()
         pages = trailing_week_pages(self.captures.read_spread("listing_pages"))
         applied = self.applied_runs()
-        unapplied = [run for run in run_dates(pages if runs is None else of_runs(pages, runs)) if run not in applied]
+        named = run_dates(pages if runs is None else of_runs(pages, runs))
+        marks = capture_marks(self.captures, pages, [*named, *applied[-RECENT_RUNS:]])
+        for run in sorted(marks.keys() & applied):
+            self._load_late_captures(run, pages, {run: marks[run]})
+
+        unapplied = [run for run in named if run not in applied]
         overtaken = [run for run in unapplied if applied and run < applied[-1]]
-        if overtaken:
-            log.warning("Weekly runs passed over, which only a backfill can load: %s", ", ".join(map(str, overtaken)))
+        for run in overtaken:
+            log.warning("Weekly run %s was passed over; only a backfill can load it", run)
+            if not self.warehouse.store.has(f"overtaken@{run}"):
+                self.warehouse.store.commit(f"overtaken@{run}", overtaken=str(run))
         for pending in batched(unapplied[len(overtaken) :], RUNS_PER_PASS):
             with Scratch(self.captures.spark) as scratch:
-                self._apply(ParsedRuns(self.captures, pages, pending, scratch))
+                self._apply(ParsedRuns(self.captures, pages, pending, scratch, self.state.tracked()), marks)
         return overtaken
 
-    def _apply(self, parsed: ParsedRuns) -> None:
+    def _load_late_captures(self, run: date, pages: DataFrame, marks: Marks) -> None:
+        """Stage an applied run anew if it has grown, and load the difference. Its selection stays as it was."""
+        if self.staging.outdated(RELEASES_FEED, marks):
+            before = [earlier for earlier in self.applied_runs() if earlier < run][-1:]
+            history, expired = self.state.history(), F.col("action") == "expired"
+            tracked = of_runs(history.where(~expired), before).union(of_runs(history.where(expired), [run]))
+            tracked = tracked.drop("action").withColumn("run_date", F.lit(run)).distinct()
+            with Scratch(self.captures.spark) as scratch:
+                parsed = ParsedRuns(self.captures, pages, [run], scratch, tracked)
+                self._stage_refresh(parsed, tracked, of_runs(history.where(~expired), [run] if before else []))
+                parsed.stage(self.staging, RELEASES_FEED, marks)
+        family, part = run_batch(SOURCE, run), self.staging.revision(RELEASES_FEED, run) - 1
+        if part and not self.warehouse.is_loaded(f"{family}#{part}"):
+            collection = partial(self.staging.read, feeds=[RELEASES_FEED, REFRESH_FEED], runs=[run])
+            batch = StagedBatch(collection, self.state.id_map())
+            self.warehouse.load(f"{family}#{part}", batch, self.warehouse.begun_batches(family))
+
+    def _apply(self, parsed: ParsedRuns, marks: Marks) -> None:
         runs = parsed.runs
         selected = tracking.select_top(parsed.entries, crosswalk(parsed.responses), self.top, self.candidates)
         selections = parsed.scratch.materialize(tracking.with_cursors(selected, parsed.pages))
+        # The very first run only starts the tracking: its films' reviews come with the week's releases.
+        followed = of_runs(selections, runs if self.applied_runs() else runs[1:])
         writes = [
-            partial(parsed.stage, self.staging, RELEASES_FEED),
-            partial(self._stage_refresh, parsed, selections),
+            partial(parsed.stage, self.staging, RELEASES_FEED, marks),
+            partial(self._stage_refresh, parsed, self.state.tracked_before(runs, selections), followed),
             partial(self.state.write_rotations, runs, selections),
         ]
         *_, rotations = in_parallel(self.captures.spark, writes)
@@ -114,12 +152,9 @@ class WeeklyUpdate:
         # State that advanced without its reviews would make a retry see no growth, so both commit together.
         self.warehouse.load_runs(dict.fromkeys(runs, SOURCE), staged, rotations)
 
-    def _stage_refresh(self, parsed: ParsedRuns, selections: DataFrame) -> None:
-        """Stage the new reviews of the films tracked so far, and all reviews of those selected now."""
-        tracked = self.state.tracked_before(parsed.runs, selections)
+    def _stage_refresh(self, parsed: ParsedRuns, tracked: DataFrame, followed: DataFrame) -> None:
+        """Stage the new reviews of the films `tracked` so far, and all reviews of those `followed` from now on."""
         late = tracking.only_new_reviews(tracking.growth(parsed.pages, tracked, tracking.FILM_IN_RUN))
-        # The very first run only starts the tracking: its films' reviews come with the week's releases.
-        followed = of_runs(selections, parsed.runs if self.applied_runs() else parsed.runs[1:])
         whole = parsed.pages.join(followed, tracking.FILM_IN_RUN, "left_semi")
         documents = union_all(map(ingest.review_documents, (late, whole)))
         # These documents depend on the state, so those of an unfinished attempt are not reused.

@@ -1,4 +1,4 @@
-"""Exchanging staged review documents with a document store, as JSON lines."""
+"""Exchanging staged documents with a document store, as JSON lines."""
 
 from __future__ import annotations
 
@@ -9,27 +9,36 @@ from pyspark.sql.types import ArrayType
 from cinelake import schemas
 from cinelake.schemas import DATE, LONG, TEXT, record
 from cinelake.sources import files
-from cinelake.sources.inputs import empty_table
+from cinelake.sources.inputs import InputFolder, empty_table
 
 # The document store's field names; those of an entry are in the order of `schemas.REVIEW_ENTRY`.
 ID_FIELD = "Movie ID"
 LIST_FIELD = "Reviews"
 ENTRY_FIELDS = ("Review Summary", "Review", "Rating", "Author", "Date", "Helpful", "Not Helpful")
+RENAMED_FIELDS = {"character_name": "character", "cast_order": "order"}
 
 STAGED = schemas.COLLECTIONS["movie_reviews"]
 ENTRIES = ArrayType(record(**{name: field.dataType for name, field in zip(ENTRY_FIELDS, schemas.REVIEW_ENTRY)}))
 LINE = record(ingest_seq=LONG, **{ID_FIELD: TEXT, LIST_FIELD: ENTRIES})
 
 
-def write_review_documents(documents: DataFrame, path: str) -> None:
+def _write_lines(documents: DataFrame, path: str) -> None:
     """Write one line per document, in one folder per run. Null fields are written out."""
-    lines = documents.select(
-        "run_date",
-        "ingest_seq",
-        F.col("imdb_id").alias(ID_FIELD),
-        F.col("reviews").cast(ENTRIES).alias(LIST_FIELD),
-    )
-    lines.write.partitionBy("run_date").json(path, ignoreNullFields=False)
+    if "reviews" in documents.columns:
+        shaped = documents.withColumn("reviews", F.col("reviews").cast(ENTRIES))
+        documents = shaped.withColumnsRenamed({"imdb_id": ID_FIELD, "reviews": LIST_FIELD})
+    documents.withColumnsRenamed(RENAMED_FIELDS).write.partitionBy("run_date").json(path, ignoreNullFields=False)
+
+
+def write_review_documents(documents: DataFrame, path: str) -> None:
+    _write_lines(documents.select(*STAGED.names), path)
+
+
+def export_collection(folder: InputFolder, name: str, export_dir: str) -> None:
+    """Write a staged collection as `ExportFolder` reads it, each document with an `_id`."""
+    documents = folder.read(name)
+    identity = F.concat_ws("-", *(column for column in ("ingest_seq", "list_pos") if column in documents.columns))
+    _write_lines(documents.withColumn("_id", identity), f"{export_dir}/{name}")
 
 
 def read_review_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -54,3 +63,26 @@ def read_review_documents(spark: SparkSession, path: str) -> DataFrame:
         film.alias("imdb_id"),
         entries.cast(STAGED["reviews"].dataType).alias("reviews"),
     )
+
+
+class ExportFolder(InputFolder):
+    """The seven collections as JSON lines under `<name>/run_date=<day>/`.
+
+    Unknown fields are ignored, absent fields are null and an absent collection is empty. A malformed line
+    fails the read.
+    """
+
+    def location(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def read(self, name: str) -> DataFrame:
+        schema, path = schemas.INPUTS[name], self.location(name)
+        if name == "movie_reviews":
+            return read_review_documents(self.spark, path)
+        if not files.list_names(self.spark, path):
+            return empty_table(self.spark, schema)
+        exported = record(**{RENAMED_FIELDS.get(field.name, field.name): field.dataType for field in schema})
+        return self.spark.read.schema(exported).json(path, mode="FAILFAST").select(*exported.names).toDF(*schema.names)
+
+    def check_review_documents(self) -> None:
+        """Nothing to do ahead: each line is checked as it is read."""

@@ -59,6 +59,15 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
+def overwrite_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = resolve(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def read_json(spark: SparkSession, path: str) -> dict | list:
     return json.loads(read_text(spark, path))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -44,10 +44,13 @@ def run_dates(rows: DataFrame) -> list[date]:
     return sorted(row.run_date for row in rows.select("run_date").distinct().collect())
 
 
-def rows_per_run(tables: Iterable[DataFrame]) -> dict[date, int]:
-    """How many rows the tables together hold of each run, in date order."""
-    runs = reduce(DataFrame.union, (table.select("run_date") for table in tables))
-    return dict(sorted(runs.groupBy("run_date").count().collect()))
+def arrival_marks(tables: Mapping[str, DataFrame]) -> dict[date, dict[str, int]]:
+    """Per run, in date order, the greatest `ingest_seq` in each table. A row that arrives later lies above it."""
+    named = (rows.select("run_date", F.lit(name).alias("table"), "ingest_seq") for name, rows in tables.items())
+    marks: dict[date, dict[str, int]] = {}
+    for run, name, mark in sorted(reduce(DataFrame.union, named).groupBy("run_date", "table").max().collect()):
+        marks.setdefault(run, {})[name] = mark
+    return marks
 
 
 def of_runs(rows: DataFrame, runs: Iterable[date]) -> DataFrame:

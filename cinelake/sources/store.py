@@ -22,14 +22,12 @@ from pyspark.sql.types import StructType
 from cinelake.schemas import DATE, record
 from cinelake.session import in_parallel
 from cinelake.sources import files
-from cinelake.sources.inputs import empty_table, of_runs, scanned_bytes
-
-LARGE_TABLE_BYTES = 1 << 30
+from cinelake.sources.inputs import empty_table, of_runs
 
 
 @dataclass(frozen=True)
 class Change:
-    """Folders that a table gains and loses once the change is committed."""
+    """Folders, or single files, that a table gains and loses once the change is committed."""
 
     table: str
     added: list[str] = field(default_factory=list)
@@ -72,6 +70,10 @@ class TableStore:
     def has(self, label: str) -> bool:
         return any(commit.label == label for commit in self.commits)
 
+    def notes(self, label: str) -> list[dict]:
+        """The notes of the commits with this label, oldest first."""
+        return [commit.notes for commit in self.commits if commit.label == label]
+
     def _schemas(self) -> dict[str, dict]:
         return {name: schema for c in self.commits for name, schema in c.notes.get("schemas", {}).items()}
 
@@ -108,15 +110,24 @@ class TableStore:
             return empty_table(self.spark, self.schema(table))
         return self.spark.read.schema(self.schema(table)).parquet(*paths)
 
-    def is_large(self, table: str) -> bool:
-        """Whether it pays to work out which of the table's rows a job can skip, rather than shuffle them all."""
-        return scanned_bytes(self.read(table)) > LARGE_TABLE_BYTES
-
-    def read_with_folder(self, table: str) -> DataFrame:
-        """The table's rows, each with the `folder` that holds it."""
+    def read_with_file(self, table: str) -> DataFrame:
+        """The table's rows, each with the `file` that holds it."""
         path = F.col("_metadata.file_path") if self.folders(table) else F.lit("")
-        folder = F.regexp_extract(path, r"([^/]+/[0-9a-f]{32}(/[^/]+=[^/]+)?)/[^/]+$", 1)
-        return self.read(table).withColumn("folder", folder)
+        file = F.regexp_extract(path, r"[^/]+/[0-9a-f]{32}(/[^/]+=[^/]+)?/[^/]+$", 0)
+        return self.read(table).withColumn("file", file)
+
+    def replace_files(self, table: str, rows: DataFrame, replaced: Collection[str]) -> Change:
+        """Write rows that take the place of some files. Their neighbours stay, named one by one from then on."""
+        parents = {file.rpartition("/")[0] for file in replaced}
+        retired = [entry for entry in self.folders(table) if entry in parents or entry in replaced]
+        listed = [
+            f"{folder}/{name}"
+            for folder in retired
+            if folder in parents
+            for name in files.list_names(self.spark, f"{self.root}/{folder}")
+        ]
+        neighbours = [file for file in listed if file not in replaced]
+        return Change(table, neighbours + self.append(table, rows).added, retired)
 
     def append(self, table: str, rows: DataFrame) -> Change:
         """Write rows that the table gains with the returned change."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cinelake.operators import normalize, reviews
 from cinelake.operators.constraints import typed_columns
-from cinelake.operators.relational import lookup
+from cinelake.operators.relational import KeyFilter, lookup
 from cinelake.plans.drain import staged_batch
 from cinelake.schemas import BINARY, LONG, MOVIE, MOVIE_CAST, MOVIE_GENRE, REVIEW, record
 from cinelake.sources.inputs import InputFolder
@@ -19,9 +19,6 @@ from cinelake.sources.store import Change
 from cinelake.sources.workspace import Scratch
 from cinelake.streaming.job import StreamJob
 
-# At most this many 32-byte digests are broadcast.
-MAX_BROADCAST_DIGESTS = 2_000_000
-
 
 class ReviewDrain(StreamJob):
     """Adds every review row that is not stored yet, and sets documents of unknown films aside.
@@ -42,13 +39,9 @@ class ReviewDrain(StreamJob):
 
     def apply(self, rows: DataFrame, batch_number: int) -> list[Change]:
         offered = reviews.keyed_reviews(reviews.sightings(reviews.typed_entries(rows), self.film_ids))
-        stored = self.store.read("review")
         with Scratch(self.inbox.spark) as scratch:
-            if self.store.is_large("review"):
-                # A small delivery filters the stored digests where they lie, so that they are not shuffled.
-                offered = scratch.materialize(offered)
-                if offered.count() <= MAX_BROADCAST_DIGESTS:
-                    stored = stored.join(F.broadcast(offered.select("digest")), "digest", "left_semi")
+            offered = scratch.materialize(offered)
+            stored = KeyFilter(offered.select("digest"))(self.store.read("review"), "digest")
             return self.store.append_all(
                 review=offered.join(stored, "digest", "left_anti"),
                 unresolved_reviews=reviews.unresolved(rows, self.film_ids, keep=scratch.materialize),
@@ -73,10 +66,13 @@ class MovieLoad(StreamJob):
     def apply(self, rows: DataFrame, batch_number: int) -> list[Change]:
         films = normalize.draft_movie(rows).select(*typed_columns(MOVIE))
         links = normalize.draft_movie_genre(rows)
-        return self.store.append_all(
-            movie=films.join(self.store.read("movie"), "movie_id", "left_anti"),
-            movie_genre=lookup(links, self.store.read("movie_genre"), MOVIE_GENRE.columns, "left_anti"),
-        )
+        with Scratch(self.inbox.spark) as scratch:
+            of_batch = KeyFilter(scratch.materialize(rows.select("id").distinct()))
+            stored_films, stored_links = (of_batch(self.store.read(name), "movie_id") for name in self.tables)
+            return self.store.append_all(
+                movie=films.join(stored_films, "movie_id", "left_anti"),
+                movie_genre=lookup(links, stored_links, MOVIE_GENRE.columns, "left_anti"),
+            )
 
     def read(self) -> DataFrame:
         """The stored films, each with its number of genre links."""
@@ -96,13 +92,19 @@ class CastLoad(StreamJob):
         return credits.unionByName(people, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch_number: int) -> list[Change]:
+        waiting = self.store.read("waiting_cast").select("actor_id")
+        with Scratch(self.inbox.spark) as scratch:
+            return self._release(rows, KeyFilter(scratch.materialize(waiting.union(rows.select("id")).distinct())))
+
+    def _release(self, rows: DataFrame, concerned: KeyFilter) -> list[Change]:
         store = self.store
         arrived = rows.where(~F.col("is_credit")).select(F.col("id").alias("actor_id")).distinct()
-        newcomers = store.append("known_actors", arrived.join(store.read("known_actors"), "actor_id", "left_anti"))
-        known = store.read("known_actors", store.folders("known_actors") + newcomers.added)
+        known = concerned(store.read("known_actors"), "actor_id")
+        newcomers = store.append("known_actors", arrived.join(known, "actor_id", "left_anti"))
+        known = known.union(store.read("known_actors", newcomers.added))
 
         offered = normalize.draft_movie_cast(rows.where("is_credit"))
-        unseen = lookup(offered, self.read().drop("state"), MOVIE_CAST.columns, "left_anti")
+        unseen = lookup(offered, concerned(self.read().drop("state"), "actor_id"), MOVIE_CAST.columns, "left_anti")
         unreleased = unseen.unionByName(store.read("waiting_cast"))
         pending = lookup(unreleased, known.withColumn("is_known", F.lit(True)), ["actor_id"], "left")
         state = F.when(F.col("is_known") | F.col("actor_id").isNull(), "released").otherwise("waiting")

@@ -91,7 +91,9 @@ def test_row_by_row_work_needs_no_shuffle(plan_of, name):
     assert shuffled_columns(plan_of(name)) == []
 
 
-@pytest.mark.parametrize("name", ["review_cursor", "nest_reviews", "review_page_changes", "review_completeness"])
+@pytest.mark.parametrize(
+    "name", ["review_cursor", "nest_reviews", "review_page_changes", "review_completeness", "review_worklist"]
+)
 def test_pages_are_parsed_once_where_they_are_scanned(plan_of, name):
     plan = plan_of(name)
     assert plan.count(") MapInArrow") == 1

@@ -82,6 +82,18 @@ def test_writes_are_invisible_until_committed_and_readers_keep_their_snapshot(sp
     assert tuples(TableStore(spark, tmp_path).read("numbers")) == [(1,)]
 
 
+def test_replacing_a_file_leaves_its_neighbours(spark, tmp_path):
+    store = TableStore(spark, tmp_path).create(NUMBERS)
+    store.commit("first", [store.append("numbers", spark.range(6, numPartitions=3))])
+    for doomed in (0, 5):
+        before = set(store.read("numbers").inputFiles())
+        file = store.read_with_file("numbers").where(f"id = {doomed}").first().file
+        survivors = store.read("numbers", [file]).where(f"id != {doomed}")
+        store.commit("delete", [store.replace_files("numbers", survivors, {file})])
+        assert len(before & set(store.read("numbers").inputFiles())) == 2
+    assert tuples(store.read("numbers")) == [(1,), (2,), (3,), (4,)]
+
+
 def test_a_writer_that_missed_a_commit_must_catch_up_first(spark, tmp_path):
     one, other = TableStore(spark, tmp_path).create(NUMBERS), TableStore(spark, tmp_path)
     one.commit("first")
