@@ -75,6 +75,12 @@ def distinct_titles(entries: DataFrame) -> DataFrame:
     return placed.select("imdb_id", "place", "title", "run_date", "n_entries", "n_runs")
 
 
+def answered_searches(pages: DataFrame) -> DataFrame:
+    """The run and range of each page that lists a title or states that there is none. An error page does neither."""
+    scanned = scan_pages(_with_stated_total(pages, "release_from", "release_to"), [ENTRY], {"heading": HEADING})
+    return scanned.where("size(blocks) > 0 OR stated_total = 0").select("run_date", "release_from", "release_to")
+
+
 def incomplete_pages(pages: DataFrame) -> DataFrame:
     """Pages that show fewer titles than they state, or state no total, and how to fetch them whole."""
     scanned = scan_pages(_with_stated_total(pages, "release_from", "release_to"), [ENTRY], {"heading": HEADING})

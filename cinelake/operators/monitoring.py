@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from cinelake import schemas
 from cinelake.functions.dates import SCHEDULE_ANCHOR, WEEK_DAYS, week_end, week_start
-from cinelake.operators import ingest, tracking
-from cinelake.operators.relational import union_all
+from cinelake.operators import ingest, listings, tracking
+from cinelake.operators.relational import lookup, union_all
 from cinelake.operators.tracking import FILM_IN_RUN
+from cinelake.sources.inputs import small_table
+from cinelake.sources.workspace import materialize
 
 
 def open_requests(titles: DataFrame, credits: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The API requests that a run's titles call for and that were `never_made` or deserve a `retry`.
 
     A listed title needs a lookup, a match its details, a film its credits and a credit its person.
+    The genre list is needed by each run until it, or an earlier one, has got it.
     """
 
     def asks(rows: DataFrame, endpoint: str, key: str) -> DataFrame:
@@ -30,18 +33,30 @@ def open_requests(titles: DataFrame, credits: DataFrame, outcomes: DataFrame) ->
         asks(ingest.ingested(titles), "credits", "tmdb_id"),
         asks(credits, "person", "person_id"),
     ]
-    needed = union_all(needs).dropna().distinct()
-    known = needed.join(outcomes, needed.columns, "left").fillna({"outcome": "never_made", "n_responses": 0})
+    genres = outcomes.where("endpoint = 'genres' AND request_key IS NULL AND outcome = 'ok'")
+    first_list = genres.groupBy("endpoint").agg(F.min("run_date").alias("listed_on"))
+    lacking = asks(titles, "genres", "NULL").distinct().join(first_list, "endpoint", "left")
+    lacking = lacking.where("listed_on IS NULL OR run_date < listed_on").drop("listed_on")
+    failed = outcomes.where("endpoint = 'genres' AND request_key IS NULL").select(*lacking.columns)
+    needed = union_all([union_all(needs).dropna(), lacking, failed]).distinct()
+    known = lookup(needed, outcomes, needed.columns, "left").fillna({"outcome": "never_made", "n_responses": 0})
     return known.where(F.col("outcome").isin("never_made", "retry")).select(*needed.columns, "outcome", "n_responses")
 
 
 def schedule_coverage(listing_pages: DataFrame, anchor: date = SCHEDULE_ANCHOR) -> DataFrame:
-    """For each schedule week from the first searched release day to the last, how many days any run searched."""
-    ranges = listing_pages.select("run_date", "release_from", "release_to").where("release_from <= release_to")
-    days = ranges.distinct().select("run_date", F.explode(F.sequence("release_from", "release_to")).alias("day"))
-    searched = days.groupBy(week_end(F.col("day"), anchor).alias("week_end")).agg(
-        F.count_distinct("day").alias("n_days_searched"), F.count_distinct("run_date").alias("n_runs")
-    )
+    """For each schedule week from the first release day asked for to the last, how many days a run has searched.
+
+    A search that got only error pages does not count.
+    """
+    asked = listing_pages.select("run_date", "release_from", "release_to").withColumn("answered", F.lit(False))
+    ranges = asked.union(listings.answered_searches(listing_pages).withColumn("answered", F.lit(True))).distinct()
+    day = F.explode(F.sequence("release_from", "release_to"))
+    days = ranges.where("release_from <= release_to").withColumn("day", day)
+    figures = [
+        F.expr("count(DISTINCT day) FILTER (WHERE answered) AS n_days_searched"),
+        F.expr("count(DISTINCT run_date) FILTER (WHERE answered) AS n_runs"),
+    ]
+    searched = materialize(days.groupBy(week_end(F.col("day"), anchor).alias("week_end")).agg(*figures))
     span = F.sequence(F.min("week_end"), F.max("week_end"), F.expr(f"INTERVAL {WEEK_DAYS} DAYS"))
     weeks = searched.select(F.explode(span).alias("week_end")).join(searched, "week_end", "left").fillna(0)
     needs_backfill = (F.col("n_days_searched") < WEEK_DAYS).alias("needs_backfill")
@@ -49,22 +64,29 @@ def schedule_coverage(listing_pages: DataFrame, anchor: date = SCHEDULE_ANCHOR)
 
 
 def tracking_coverage(cursors: DataFrame, selections: DataFrame, runs: Sequence[date]) -> DataFrame:
-    """For each of `runs`, how many reviews films gained since the one before, and the share that was tracked.
+    """For each of `runs` but the first, the reviews that films gained since the one before, and those collected.
 
-    Only films captured in both runs count.
+    A gain is known where both pages state their total. A tracked film that had no page starts from 0, as its
+    cursor does. The other captured films are `n_unknown`. Only reviews that a page really shows are collected,
+    and `tracked_share` is null in a run without gains.
     """
-    grown = tracking.growth(cursors, tracking.a_run_later(cursors, runs), FILM_IN_RUN)
+    earlier = tracking.a_run_later(cursors, runs).selectExpr(
+        *FILM_IN_RUN, "total_reviews AS earlier_total", "states_total AS stated_earlier"
+    )
     tracked = tracking.a_run_later(selections, runs).select(*FILM_IN_RUN, F.lit(True).alias("is_tracked"))
-    return (
-        grown.join(tracked, FILM_IN_RUN, "left")
-        .groupBy("run_date")
-        .agg(
-            F.count("*").alias("n_grown"),
-            F.count("is_tracked").alias("n_grown_tracked"),
-            F.sum("delta").alias("n_new_reviews"),
-            F.expr("sum(IF(is_tracked, delta, 0)) / sum(delta)").alias("tracked_share"),
-        )
+    is_known = F.col("states_total") & F.coalesce("stated_earlier", "is_tracked")
+    gain = F.when(is_known, F.expr("greatest(total_reviews - coalesce(earlier_total, 0), 0)"))
+    films = cursors.join(earlier, FILM_IN_RUN, "left").join(tracked, FILM_IN_RUN, "left").withColumn("gain", gain)
+    figures = films.groupBy("run_date").agg(
+        F.expr("count_if(gain > 0) AS n_grown"),
+        F.expr("count_if(gain > 0 AND is_tracked) AS n_grown_tracked"),
+        F.expr("count_if(gain IS NULL) AS n_unknown"),
+        F.expr("sum(gain) AS n_new_reviews"),
+        F.expr("sum(least(gain, n_reviews)) FILTER (WHERE gain > 0 AND is_tracked) AS n_collected"),
     )
+    compared = small_table(cursors.sparkSession, zip(runs[1:]), schemas.record(run_date=schemas.DATE))
+    every_run = compared.join(figures, "run_date", "left").fillna(0)
+    return every_run.withColumn("tracked_share", F.try_divide("n_collected", "n_new_reviews"))
 
 
 def stale_fields(loaded: DataFrame, newest: DataFrame) -> DataFrame:

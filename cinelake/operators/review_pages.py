@@ -93,13 +93,14 @@ def read_pages(pages: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataF
     The cursor is the total that the page states, 0 if unreadable, and the first review date in
     page order, which is not the greatest when an old review is pinned on top.
     """
-    total = F.coalesce(leading_count(F.col("modern_total")), leading_count(F.col("legacy_total")), F.lit(0))
+    total = F.coalesce(leading_count(F.col("modern_total")), leading_count(F.col("legacy_total")))
     reviews = F.transform("blocks", lambda block: F.struct(*(_field(block, name).alias(name) for name in fields)))
     typed = _scan(pages, fields).select(
         "run_date",
         "imdb_id",
         F.col("ingest_seq").alias("page_seq"),
-        total.alias("total_reviews"),
+        F.coalesce(total, F.lit(0)).alias("total_reviews"),
+        total.isNotNull().alias("states_total"),
         F.size("blocks").cast("bigint").alias("n_reviews"),
         reviews.alias("reviews"),
     )

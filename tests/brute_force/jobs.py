@@ -405,27 +405,16 @@ class Jobs:
                 "credits": set(films),
                 "person": {person["id"] for people in crews for person in people},
             }
-            for request in [(run, endpoint, str(key)) for endpoint, keys in needs.items() for key in keys - {None}]:
+            requests = [(run, endpoint, str(key)) for endpoint, keys in needs.items() for key in keys - {None}]
+            has_genres = any(day <= run and asked == ["genres", None] for day, *asked in self._answers)
+            if statuses[run, "genres", None] or (not has_genres and self._titles(run)):
+                requests.append((run, "genres", None))
+            for request in requests:
                 seen = list(statuses[request].values())
                 if request not in self._answers and (not seen or seen[-1] in (429, 500, 503)):
                     row = dict(zip(("run_date", "endpoint", "request_key"), request))
                     yield row | {"outcome": "retry" if seen else "never_made", "n_responses": len(seen)}
 
-    def tracking_coverage(self):
-        for previous, run in pairwise(self._weeks):
-            in_both = [film for day, film in self._pages if day == run and (previous, film) in self._pages]
-            deltas = {film: new_reviews(self._pages[previous, film], self._pages[run, film])[0] for film in in_both}
-            gains = {film: delta for film, delta in deltas.items() if delta > 0}
-            tracked = [gains[film] for film in self._selection(previous) if film in gains]
-            if gains:
-                yield {
-                    "run_date": run,
-                    "n_grown": len(gains),
-                    "n_grown_tracked": len(tracked),
-                    "n_new_reviews": sum(gains.values()),
-                    "tracked_share": sum(tracked) / sum(gains.values()),
-                }
-
     def backfill_release_range(self):
         warehouse = PlainWarehouse()
         warehouse.load(
