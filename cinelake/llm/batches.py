@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST, _SECOND = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
@@ -71,13 +72,27 @@ def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(blobs.to_pylist()), dtype)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice holds at most `SLICE_BYTES` of `text` after its first row."""
+def _text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
-        cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
+
+
+def map_texts(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """As `mapInArrow`, on non-empty slices that hold at most `SLICE_BYTES` of `text` before their last row.
+
+    Spark's own batches are far larger and are held several times outside the heap, so the session's
+    limit is lowered to the same size unless somebody has set it.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(BATCH_BYTES, None) is None:
+        conf.set(BATCH_BYTES, str(SLICE_BYTES))
+    return rows.mapInArrow(lambda batches: function(_text_slices(batches)), schema)
 
 
 def with_text_measure(
@@ -90,7 +105,7 @@ def with_text_measure(
     rows = documents.drop(name).withColumn("text", F.make_valid_utf8("text"))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             yield batch.append_column(name, measure(batch))
 
-    return rows.mapInArrow(add, StructType([*rows.schema, StructField(name, kind)]))
+    return map_texts(rows, add, StructType([*rows.schema, StructField(name, kind)]))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cinelake.llm.batches import text_slices
+from cinelake.llm.batches import map_texts
 from cinelake.llm.tokens import ID_TYPE, Encoder
 
 SEQUENCE_COLUMNS = (
@@ -110,7 +110,7 @@ def pack_documents(
     encode, end = encoder.for_tasks(documents.sparkSession), np.array([end_id], ID_TYPE).tobytes()
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        for batch in text_slices(batches):
+        for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]).to_pylist()):
                 yield doc_id, np.frombuffer(ids + end, ID_TYPE)
 
@@ -132,7 +132,7 @@ def pack_documents(
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(pack, schema)
+    return map_texts(texts, pack, schema)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

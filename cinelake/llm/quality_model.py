@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType
 
-from cinelake.llm.batches import Words, as_numpy, hash_strings, hash_windows, split_words, with_text_measure
+from cinelake.llm.batches import Words, as_numpy, hash_strings, hash_windows, map_texts, split_words, with_text_measure
 from cinelake.llm.labelled import training_sample
 
 GRAM_SIZES = (2, 3, 4)
@@ -37,23 +37,24 @@ class _Features(NamedTuple):
 
 def _features(texts: pa.Array, n_buckets: int) -> _Features:
     def bucket(hashes: np.ndarray) -> np.ndarray:
-        return (((hashes >> 32) * np.uint64(n_buckets - RESERVED)) >> 32).view(np.int64) + RESERVED
+        return (((hashes >> 32) * np.uint64(n_buckets - RESERVED)) >> 32).astype(np.int32) + RESERVED
 
     words = split_words(texts)
     word_hashes = hash_strings(words.vocabulary)
     padded = "".join(f" {word} " for word in as_numpy(words.vocabulary))
     characters = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
-    entry = np.repeat(np.arange(len(word_hashes)), pc.utf8_length(words.vocabulary).to_numpy() + 2)
-    entries, hashes = [np.arange(len(word_hashes))], [word_hashes]
+    numbers = np.arange(len(word_hashes), dtype=np.int32)
+    entry = np.repeat(numbers, pc.utf8_length(words.vocabulary).to_numpy() + 2)
+    entries, buckets = [numbers], [bucket(word_hashes)]
     for size in GRAM_SIZES:
         starts = np.flatnonzero(entry[: 1 - size] == entry[size - 1 :])
         entries.append(entry[starts])
-        hashes.append(hash_windows(characters, size)[starts])
+        buckets.append(bucket(hash_windows(characters, size)[starts]))
 
     pairs = bucket(hash_windows(word_hashes[words.codes], 2))
     pairs[np.flatnonzero(np.diff(words.codes) == 0)] = STUTTER
     pairs[np.cumsum(words.counts)[words.counts > 0] - 1] = END
-    return _Features(words, np.concatenate(entries), bucket(np.concatenate(hashes)), pairs)
+    return _Features(words, np.concatenate(entries), np.concatenate(buckets), pairs)
 
 
 def _bag(text: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,13 +137,13 @@ def fit_quality_model(
     """
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in batches:
             buckets, shares = zip(*(_bag(batch["text"].slice(row, 1), n_buckets) for row in range(len(batch))))
             bags = batch.select(["draw", "label"]).append_column("buckets", pa.array(buckets))
             yield bags.append_column("shares", pa.array(shares))
 
     sample = training_sample(documents, labels, max_examples, max_bytes)
-    bags = sample.mapInArrow(hash_texts, "draw long, label int, buckets array<int>, shares array<float>").toArrow()
+    bags = map_texts(sample, hash_texts, "draw long, label int, buckets array<int>, shares array<float>").toArrow()
     examples = [
         (bags["label"][at].as_py(), bags["buckets"][at].values.to_numpy(), bags["shares"][at].values.to_numpy())
         for at in np.lexsort((bags["label"], bags["draw"]))

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.batches import from_blobs, hash_strings, hash_windows, split_words, text_slices, to_blobs
+from cinelake.llm.batches import from_blobs, hash_strings, hash_windows, map_texts, split_words, to_blobs
 
 RANGE_SHINGLES = 1 << 20
 _KNOWN_SHARED = 0
@@ -37,25 +37,25 @@ def set_digests(texts: DataFrame, width: int) -> DataFrame:
     """`doc_id`, `n_shingles` and a 128-bit `digest` of the set, per row."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             sets = shingle_sets(batch["text"], width)
             columns = [batch["doc_id"], list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets))]
             yield pa.record_batch(columns, names=["doc_id", "n_shingles", "digest"])
 
-    return texts.mapInArrow(digest, "doc_id long, n_shingles long, digest binary")
+    return map_texts(texts, digest, "doc_id long, n_shingles long, digest binary")
 
 
 def hashed_sets(texts: DataFrame, width: int) -> DataFrame:
     """`doc_id` and `shingles`, for the rows whose set has the `digest` that they carry."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             sets = shingle_sets(batch["text"], width)
             shingles = pa.array([hashes.view(np.int64) for hashes in sets], pa.list_(pa.int64()))
             meant = pc.equal(batch["digest"], pa.array(map(xxhash.xxh3_128_digest, sets)))
             yield batch.select(["doc_id"]).append_column("shingles", shingles).filter(meant)
 
-    return texts.mapInArrow(hashed, "doc_id long, shingles array<long>")
+    return map_texts(texts, hashed, "doc_id long, shingles array<long>")
 
 
 def _deal(batch: pa.RecordBatch, width: int, n_ranges: int) -> pa.RecordBatch:
@@ -93,7 +93,7 @@ def shared_counts(texts: DataFrame, width: int, total_shingles: int) -> DataFram
     n_ranges = max(total_shingles // RANGE_SHINGLES, 4 * partitions)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_deal(batch, width, n_ranges) for batch in text_slices(batches))
+        return (_deal(batch, width, n_ranges) for batch in batches)
 
-    ranges = texts.mapInArrow(deal, "hash_range long, tags binary, owners binary").groupBy("hash_range")
+    ranges = map_texts(texts, deal, "hash_range long, tags binary, owners binary").groupBy("hash_range")
     return ranges.applyInArrow(_sharing_owners, "doc_id long").groupBy("doc_id").agg(F.count("*").alias("n_shared"))

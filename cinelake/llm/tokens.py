@@ -34,7 +34,7 @@ class Encoder:
     name: str
     definition: str = field(repr=False)
     by_word: bool = False
-    remembered_words: int = 1_000_000
+    remembered_words: int = 500_000
     _known: dict[str, bytes] = field(default_factory=dict, init=False, repr=False)
 
     @cached_property
@@ -65,9 +65,10 @@ class Encoder:
         words, known = split_words(texts), self._known
         parts = split_words(pc.replace_substring_regex(words.vocabulary, _CLOSING_MARKS, r"\1 \2"))
         vocabulary = as_numpy(parts.vocabulary).tolist()
-        if len(known) > self.remembered_words:
-            known.clear()
         found = list(map(known.get, vocabulary))
+        # The words that were met first are the common ones, so the newest are forgotten.
+        while len(known) > self.remembered_words:
+            known.popitem()
         for places in batched([at for at, ids in enumerate(found) if ids is None], 256):
             for at, ids in zip(places, self._word_ids([vocabulary[at] for at in places])):
                 found[at] = known[vocabulary[at]] = ids

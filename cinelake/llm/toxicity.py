@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from cinelake.llm.batches import Words, as_numpy, split_words, text_slices, with_text_measure
+from cinelake.llm.batches import Words, as_numpy, map_texts, split_words, with_text_measure
 from cinelake.llm.labelled import training_sample
 from cinelake.sources.workspace import Scratch
 
@@ -71,7 +71,7 @@ def _is_use(words: Words, forms: pa.Array) -> np.ndarray:
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in batches:
         words = split_words(batch["text"])
         forms, _ = _plain_forms(words.vocabulary)
         uses = _is_use(words, forms)
@@ -120,7 +120,7 @@ class Lexicon:
 
 def learn_lexicon(sample: DataFrame, clean_odds: float, insults: Collection[str]) -> Lexicon:
     """Every term of the sample that can reach a tier. Each has two uses in it, which bounds their number."""
-    partial = sample.select("text", "label").mapInArrow(_count_uses, "stem long, term string, toxic long, clean long")
+    partial = map_texts(sample.select("text", "label"), _count_uses, "stem long, term string, toxic long, clean long")
     counts = partial.groupBy("stem", "term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     at_best = _lift(F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0)), clean_odds)
     return Lexicon(counts.where(at_best >= min(LIFT_TIERS)).toArrow().combine_chunks(), clean_odds, insults)
