@@ -37,14 +37,16 @@ def test_scores_equal_a_softmax_over_each_text_s_average_vector():
     texts = pa.array([*ODD_TEXTS, "one one", "one two two", prose(Random(1), 300)])
     bags = [quality_model._bag(texts.slice(at, 1), 500) for at in range(len(texts))]
     odds = np.exp([output @ (shares @ embeddings[buckets]) for buckets, shares in bags])
-    assert quality_model._probabilities(texts, output @ embeddings.T)[1] == pytest.approx(odds[:, 1] / odds.sum(1), 1e-5)
+    scores = quality_model._probabilities(texts, output @ embeddings.T)[1]
+    assert scores == pytest.approx(odds[:, 1] / odds.sum(1), 1e-5)
 
 
 def test_toxicity_features_of_hand_written_texts():
     terms = pa.table({"stem": [4], "term": ["grob"], "toxic": [21], "clean": [0]})
     # Made-up abuse for the test.
     texts = pa.array(["YOU are an 1d10t!!", "f.o.o.l idiooot? grobnak here", "thank you", None])
-    found = {name: values.tolist() for name, values in dense_features(texts, Lexicon(terms, 1, ["idiot", "fool"])).items()}
+    features = dense_features(texts, Lexicon(terms, 1, ["idiot", "fool"]))
+    found = {name: values.tolist() for name, values in features.items()}
     assert found["insult_density"] == found["obfuscation_rate"] == [0.25, 0.5, 0, 0]
     assert (found["hits_16"], found["hits_32"]) == ([1, 3, 0, 0], [1, 2, 0, 0])
     assert found["aimed_density"] == found["capitals_rate"] == [0.25, 0, 0, 0]
@@ -78,7 +80,10 @@ def test_without_labels_every_score_is_the_same(spark, fit, score):
 
 @pytest.mark.parametrize(
     ("query", "fit", "column", "folds", "fold"),
-    [(queries.quality_scores, fit_quality_model, "quality", 5, 0), (queries.toxicity_scores, fit_toxicity_model, "toxic", 4, 2)],
+    [
+        (queries.quality_scores, fit_quality_model, "quality", 5, 0),
+        (queries.toxicity_scores, fit_toxicity_model, "toxic", 4, 2),
+    ],
 )
 def test_held_out_accuracy_on_the_sample(spark, sample_dir, monkeypatch, query, fit, column, folds, fold):
     taught = set()

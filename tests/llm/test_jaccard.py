@@ -104,5 +104,6 @@ def test_components_of_long_chains_in_small_chunks(spark, monkeypatch):
 
 
 def test_the_sample_matches_sql(spark, sample_dir):
-    expected = duck(queries.equivalent_sql("near_duplicates"), documents=queries.read_table(spark, sample_dir, "documents"))
+    sample = queries.read_table(spark, sample_dir, "documents")
+    expected = duck(queries.equivalent_sql("near_duplicates"), documents=sample)
     assert_same_rows(queries.near_duplicates(spark, sample_dir), expected)

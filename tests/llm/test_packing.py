@@ -91,4 +91,5 @@ def test_repeated_rows_are_packed_each_time_and_padded_in_small_pools(spark):
     packed = pack_documents(rows, whole_texts, end_id=50256, pad_id=9, capacity=4, pool_sequences=2).collect()
     assert len({row.sequence_id for row in packed}) == len(packed)
     assert sum(row.n_tokens for row in packed) == 31
-    assert all(np.frombuffer(row.token_ids, "<u4")[row.n_tokens :].tolist() == [9] * (4 - row.n_tokens) for row in packed)
+    for row in packed:
+        assert np.frombuffer(row.token_ids, "<u4")[row.n_tokens :].tolist() == [9] * (4 - row.n_tokens)

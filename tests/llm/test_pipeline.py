@@ -22,7 +22,8 @@ def kept(spark, sample_dir, labels) -> dict[str, list]:
     """What each stage returns for the sample plus odd rows, and repeats and near copies of its clean documents."""
     sample = queries.read_table(spark, sample_dir, "documents")
     clean = sample.where(F.col("doc_id").isin([n for n, row in labels.items() if row.quality and not row.toxic]))
-    near = clean.where("n_chars > 1000").withColumns({"doc_id": sample.doc_id + 10_000, "text": F.concat("text", F.lit(" x"))})
+    altered = {"doc_id": sample.doc_id + 10_000, "text": F.concat("text", F.lit(" x"))}
+    near = clean.where("n_chars > 1000").withColumns(altered)
     odd = table(spark, DOCUMENT_COLUMNS, [(None, text, None, None, None) for text in ODD_TEXTS])
     docs, found = with_clashes(sample.union(clean).union(near).union(odd)), {}
     for name, stage in corpus_pipeline.STAGES:

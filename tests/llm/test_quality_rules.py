@@ -71,4 +71,5 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
 
 def test_the_query_measures_the_whole_sample(spark, sample_dir):
     texts = tuples(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
-    assert tuples(queries.rule_verdicts(spark, sample_dir), "doc_id", *COUNTS) == [(n, *brute_force(t)) for n, t in texts]
+    verdicts = queries.rule_verdicts(spark, sample_dir)
+    assert tuples(verdicts, "doc_id", *COUNTS) == [(n, *brute_force(t)) for n, t in texts]

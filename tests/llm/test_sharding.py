@@ -29,7 +29,8 @@ def rows(spark):
     random = Random(1)
     plain = [(number, "é" * random.randrange(80)) for number in range(200)]
     hot_key = [(None, f"text {number}") for number in range(100)]
-    return with_clashes(table(spark, COLUMNS, [*plain, *hot_key, (900, None), (901, "x" * 9000), *[(902, "same")] * 90]))
+    odd = [(900, None), (901, "x" * 9000), *[(902, "same")] * 90]
+    return with_clashes(table(spark, COLUMNS, plain + hot_key + odd))
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +58,8 @@ def test_a_key_finds_its_rows_through_the_directory(spark, shards, key, n_rows):
 
 def test_growth_only_splits_shards(rows, shards, tmp_path, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
-    before = dict(tuples(write_shards(rows.where("doc_id < 90"), str(tmp_path), max_bytes=LIMIT).read(), "doc_id", "shard"))
+    smaller = write_shards(rows.where("doc_id < 90"), str(tmp_path), max_bytes=LIMIT)
+    before = dict(tuples(smaller.read(), "doc_id", "shard"))
     after = dict(tuples(shards.read(), "doc_id", "shard"))
     assert len(before) == 90 and all(bin(after[number]).startswith(bin(shard)) for number, shard in before.items())
 

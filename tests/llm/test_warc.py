@@ -71,7 +71,8 @@ def test_the_files_are_plain_warc(archive):
 
 
 def test_a_lookup_finds_all_captures_of_a_key_and_no_others(spark, archive):
-    urls = ["http://WWW.hot.example.org", "https://hot.example.org/", "https://h1.example.com/1", "http://a.a", "http://z.z"]
+    urls = ["http://WWW.hot.example.org", "https://hot.example.org/", "https://h1.example.com/1"]
+    urls += ["http://before.all.a", "http://after.all.z"]
     found = archive.fetch(table(spark, "url string", [(url,) for url in urls]))
     assert tuples(found, "page_id") == [(1,), *((number,) for number in range(100, 140))]
 
