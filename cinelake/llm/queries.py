@@ -62,9 +62,9 @@ def training_mix(documents: DataFrame) -> Mix:
     return mix_sources(documents, cycled_weights(documents, [3, 1, 2]), share=1.5, max_epochs=2)
 
 
-def packed_pieces(documents: DataFrame) -> DataFrame:
+def packed_pieces(documents: DataFrame, encoder: Encoder | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with the CRC-32 of its ids."""
-    pieces = pieces_of(pack_documents(documents, word_encoder(), end_id=1, capacity=2048))
+    pieces = pieces_of(pack_documents(documents, encoder or word_encoder(), end_id=1, capacity=2048))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 

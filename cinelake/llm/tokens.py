@@ -29,12 +29,13 @@ class Encoder:
 
     With `by_word`, each distinct word is encoded once, which is several times faster. That gives the same
     ids only for tokenizers that drop white space, and merge neither across it nor letters with punctuation.
+    A million `remembered_words` take about 170 MB in each Python worker.
     """
 
     name: str
     definition: str = field(repr=False)
     by_word: bool = False
-    remembered_words: int = 500_000
+    remembered_words: int = 1_000_000
     _known: dict[str, bytes] = field(default_factory=dict, init=False, repr=False)
 
     @cached_property
