@@ -6,6 +6,8 @@ whose labelled documents the two classifiers learn. All but the last return the
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a sequence, with its token `ids`. Each repeat of a document is packed on its own."""
-    return queries.packed_pieces(docs)
+    # The workers still hold memory from the earlier stages, so they remember fewer words here.
+    return queries.packed_pieces(docs, replace(queries.word_encoder(), remembered_words=500_000))
 
 
 STAGES = [
