@@ -100,24 +100,20 @@ class ParsedRuns:
         tracked: DataFrame | None = None,
     ):
         self.runs, self.scratch = runs, scratch
-
-        def parse_responses_once() -> None:
-            self.responses = scratch.materialize(parse_responses(of_runs(captures.read_spread("api_responses"), runs)))
-
-        def parse_listings() -> None:
-            self.entries = scratch.materialize(listings.listing_entries(of_runs(listing_pages, runs)))
+        self.entries = scratch.materialize(listings.listing_entries(of_runs(listing_pages, runs)))
 
         def parse_review_pages() -> None:
             films = union_all(rows.select("imdb_id") for rows in (self.entries, tracked) if rows is not None)
             pages = of_runs(captures.read_spread("review_pages"), runs)
-            wanted = tracking.newest_pages(pages, films.distinct(), "run_date", keep=scratch.materialize)
-            self.pages = scratch.materialize(review_pages.read_pages(wanted))
+            wanted = tracking.newest_pages(pages, films, "run_date", keep=scratch.materialize)
+            # Parsed pages are far smaller than their HTML. Evening them out keeps staging from getting tiny files.
+            self.pages = scratch.materialize(review_pages.read_pages(wanted).hint("rebalance"))
 
         def follow_listings() -> None:
+            self.responses = scratch.materialize(parse_responses(captures.read_runs("api_responses", runs)))
             self.titles = scratch.materialize(ingest.title_outcomes(self.entries, self.responses))
             self.credits = scratch.materialize(ingest.film_credits(ingest.ingested(self.titles), self.responses))
 
-        in_parallel(captures.spark, [parse_responses_once, parse_listings])
         in_parallel(captures.spark, [parse_review_pages, follow_listings])
 
     def stage(self, staging: Staging, feed: str, marks: Marks) -> None:
