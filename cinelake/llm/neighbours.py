@@ -2,12 +2,14 @@
 
 Queries and candidates are packed into blocks, and each pair of blocks is a tile. The product of a tile's
 codes estimates every score within a known error. Only pairs that could still be among a query's best are
-recomputed from the original vectors, so no neighbour is missed. Heaps merge the tiles' lists.
+recomputed from the original vectors, so no neighbour is missed. A task carries each query's best from tile
+to tile, which lets ever fewer pairs survive, and heaps merge the tasks' lists.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from heapq import merge
 from itertools import batched, groupby, islice
 from operator import itemgetter
@@ -15,14 +17,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.llm.frames import BROADCAST_BYTES, broadcast_if_small, stored_steps
+from cinelake.sources.workspace import new_folder
+
 CODE_RANGE = 127
-STRIP_CELLS = 1 << 18
+STRIP_CELLS = 1 << 19
 # Far more than the rounding of all double arithmetic here, as a share of the product of two norms.
 ROUNDING = 1e-9
+_ID_BYTES, _NEIGHBOUR_BYTES = 8, 16
+_BLOCK_COLUMNS = "dimensions long, ids binary, vectors binary"
 _LIST_COLUMNS = "query_id long, vec_ids array<long>, scores array<double>"
+_RESULT_COLUMNS = "query_id long, rank int, vec_id long, score double"
 
 
 class _Block(NamedTuple):
@@ -36,6 +44,35 @@ class _Block(NamedTuple):
     norms: np.ndarray
 
 
+class _Best(NamedTuple):
+    """A row per query with its best candidates so far, nearest first. A place not yet `held` scores minus infinity."""
+
+    query_ids: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+    held: np.ndarray
+
+    @classmethod
+    def empty(cls, query_ids: np.ndarray, k: int) -> _Best:
+        shape = len(query_ids), k
+        return cls(query_ids, np.zeros(shape, np.int64), np.full(shape, -np.inf), np.zeros(shape, bool))
+
+    def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        rows = np.append(np.nonzero(self.held)[0], rows)
+        ids, scores = np.append(self.ids[self.held], ids), np.append(self.scores[self.held], scores)
+        order = np.lexsort((ids, -scores, rows))
+        places = np.arange(len(order)) - rows[order].searchsorted(rows[order])
+        fits = places < self.ids.shape[1]
+        kept = order[fits]
+        at = rows[kept], places[fits]
+        self.ids[at], self.scores[at], self.held[at] = ids[kept], scores[kept], True
+
+    def lists(self) -> pa.RecordBatch:
+        offsets = np.append(0, np.cumsum(self.held.sum(axis=1)))
+        lists = [pa.ListArray.from_arrays(offsets, values[self.held]) for values in (self.ids, self.scores)]
+        return pa.record_batch([self.query_ids, *lists], names=["query_id", "vec_ids", "scores"])
+
+
 def _quantise(ids: bytes, vectors: bytes, dimensions: int, stored_as: str) -> _Block:
     originals = np.frombuffer(vectors, stored_as).reshape(-1, dimensions).astype(np.float64)
     peaks = np.abs(originals).max(axis=1)
@@ -45,31 +82,56 @@ def _quantise(ids: bytes, vectors: bytes, dimensions: int, stored_as: str) -> _B
     return _Block(np.frombuffer(ids, np.int64), originals, codes, scales, errors + ROUNDING * norms, norms)
 
 
-def _survivors(queries: _Block, candidates: _Block, products: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose score may reach the `k`-th best score that their query is sure of."""
-    estimates = products * np.outer(queries.scales, candidates.scales)
-    bounds = np.outer(queries.errors, candidates.norms) + np.outer(queries.norms + queries.errors, candidates.errors)
-    own = queries.ids[:, None] == candidates.ids
-    place = max(len(candidates.ids) - k, 0)
-    assured = np.partition(np.where(own, -np.inf, estimates - bounds), place, axis=1)[:, place, None]
-    return np.nonzero(~own & ~(estimates + bounds < assured))
+def _survivors(
+    queries: _Block, candidates: _Block, products: np.ndarray, k: int, floors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs whose score may reach their query's floor, a score that `k` candidates are known to reach.
+
+    Where a floor is still missing, the estimates give one. The widest error of the tile rules out most pairs
+    with one comparison, and the others are held against their own error.
+    """
+
+    def error(rows: np.ndarray | slice, norms: np.ndarray, errors: np.ndarray) -> np.ndarray:
+        return queries.errors[rows] * norms + (queries.norms + queries.errors)[rows] * errors
+
+    unscaled = products * candidates.scales
+    widest = error(slice(None), candidates.norms.max(), candidates.errors.max())
+    if len(candidates.ids) > k and np.isneginf(floors).any():
+        # One of the k + 1 best estimates may be the query's own.
+        floors = np.fmax(floors, np.partition(unscaled, -k - 1, axis=1)[:, -k - 1] * queries.scales - widest)
+    hopeless = unscaled < ((floors - widest) / queries.scales)[:, None]
+    rows, found = np.divmod(np.flatnonzero(~hopeless), len(candidates.ids))
+    estimates = unscaled[rows, found] * queries.scales[rows]
+    short = estimates + error(rows, candidates.norms[found], candidates.errors[found]) < floors[rows]
+    survives = ~short & (queries.ids[rows] != candidates.ids[found])
+    return rows[survives], found[survives]
 
 
-def _search_tile(block: _Block, candidates: _Block, k: int) -> Iterator[pa.RecordBatch]:
+def _search_tile(block: _Block, candidates: _Block, best: _Best) -> None:
     # Sums of int8 products are whole numbers that these floats hold exactly, and BLAS multiplies those.
     exact = np.float32 if block.codes.shape[1] * CODE_RANGE**2 < 1 << 24 else np.float64
     columns, height = candidates.codes.astype(exact).T, max(STRIP_CELLS // len(candidates.ids), 1)
     for top in range(0, len(block.ids), height):
-        queries = _Block(*(part[top : top + height] for part in block))
-        rows, found = _survivors(queries, candidates, queries.codes.astype(exact) @ columns, k)
+        queries, known = (whole._make(part[top : top + height] for part in whole) for whole in (block, best))
+        products = queries.codes.astype(exact) @ columns
+        rows, found = _survivors(queries, candidates, products, known.ids.shape[1], known.scores[:, -1])
         # Summing in a fixed order gives equal vectors equal scores in every tile.
         scores = np.zeros(len(rows))
         for left, right in zip(queries.originals.T, candidates.originals.T):
             scores += left[rows] * right[found]
-        best = np.lexsort((candidates.ids[found], -scores, rows))[np.arange(len(rows)) - rows.searchsorted(rows) < k]
-        offsets = rows[best].searchsorted(np.arange(len(queries.ids) + 1))
-        lists = [pa.ListArray.from_arrays(offsets, values) for values in (candidates.ids[found[best]], scores[best])]
-        yield pa.record_batch([queries.ids, *lists], names=["query_id", "vec_ids", "scores"])
+        known.offer(rows, candidates.ids[found], scores)
+
+
+def _search(batches: Iterator[pa.RecordBatch], k: int, stored_as: str) -> Iterator[pa.RecordBatch]:
+    """One list per query for all the tiles of a task."""
+    by_block: dict[int, _Best] = {}
+    for tile in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
+        queries = _quantise(tile["query_ids"], tile["query_vectors"], tile["dimensions"], stored_as)
+        candidates = _quantise(tile["ids"], tile["vectors"], tile["dimensions"], stored_as)
+        if (first := queries.ids[0]) not in by_block:
+            by_block[first] = _Best.empty(queries.ids, k)
+        _search_tile(queries, candidates, by_block[first])
+    yield from (best.lists() for best in by_block.values())
 
 
 def _merge_lists(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple]:
@@ -83,62 +145,78 @@ def _merge_lists(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple]:
         yield from ((query_id, rank, vec_id, -minus) for rank, (minus, vec_id) in enumerate(best, 1))
 
 
-def _usable(vector: Column) -> Column:
-    finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
-    return finite & F.exists(vector, lambda value: value != 0)
+def _rank(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()})
+    for rows in batched(_merge_lists(batches, k), 1 << 16):
+        yield pa.record_batch(list(zip(*rows)), schema)
+
 
+def _usable(vectors: DataFrame) -> DataFrame:
+    finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
+    usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
+    return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
-def _blocks(vectors: DataFrame, n_blocks: int, n_partners: int, stored_as: str) -> DataFrame:
-    """One row per `block` and `partner` block, with the packed ids and vectors."""
 
-    def pack(group: pa.Table) -> pa.Table:
-        values = group["embedding"].combine_chunks().flatten().to_numpy().astype(stored_as)
-        head = group.select(["dimensions", "block"]).slice(0, 1)
-        packed = head.append_column("ids", [[group["vec_id"].to_numpy().tobytes()]])
-        return packed.append_column("vectors", [[values.tobytes()]])
+def _contenders(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """The rows that can be among a query's `k` nearest. One that has `k` + 1 copies with smaller ids cannot."""
+    _, kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    order = np.lexsort((ids, kinds))
+    return order[np.arange(len(order)) - kinds[order].searchsorted(kinds[order]) <= k]
 
-    usable = vectors.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
-    distinct = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
-    keys = {"dimensions": F.size("embedding"), "block": F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")}
-    grouped = distinct.withColumns(keys).groupBy(*keys)
-    blocks = grouped.applyInArrow(pack, "dimensions int, block int, ids binary, vectors binary")
-    return blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_partners - 1))))
 
+def _blocks(vectors: DataFrame, stored_as: str, block_bytes: int, k: int | None = None) -> DataFrame:
+    """Pack vectors of equal length where they are scanned. Given `k`, copies that lose every tie are left out."""
 
-def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, block_bytes: int = 2 << 20) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch["embedding"].value_lengths().to_numpy()
+            for dimensions in np.unique(lengths).tolist():
+                alike = batch.filter(lengths == dimensions)
+                ids = alike["vec_id"].to_numpy()
+                values = alike["embedding"].flatten().to_numpy().astype(stored_as).reshape(-1, dimensions)
+                rows = np.arange(len(ids)) if k is None else _contenders(ids, values, k)
+                height = max(block_bytes // values[0].nbytes, 1)
+                for some in np.split(rows, range(height, len(rows), height)):
+                    columns = [[dimensions], [ids[some].tobytes()], [values[some].tobytes()]]
+                    yield pa.record_batch(columns, names=["dimensions", "ids", "vectors"])
+
+    return vectors.mapInArrow(pack, _BLOCK_COLUMNS)
+
+
+def nearest_neighbours(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    block_bytes: int = 4 << 20,
+    band_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
     """Each query's `k` candidates of largest inner product: `query_id`, `rank` from 1, `vec_id`, `score`.
 
     Both tables have `vec_id` and `embedding`; other columns are ignored. A query is not its own neighbour,
     and ties go to the smaller id. Rows whose id is null, or whose vector is null, zero or has a null or
     non-finite component, take no part. A repeated id stands for its least vector. Only vectors of equal
-    length are compared. A query gets fewer than `k` rows only if there are no more candidates.
+    length are compared. A query gets fewer than `k` rows only if there are no more candidates, and an
+    empty table gives no rows.
 
-    Neither side is broadcast or collected. A tile holds two blocks of about `block_bytes`; doubling that
-    halves the shuffle, so raise it as far as the executors' memory allows.
+    Queries are dealt into bands of about `band_bytes`, their lists included. Band after band is joined to a
+    scan of the candidates, by broadcast once its size is measured, and its result is written. Vectors are
+    shuffled only to find repeated ids, so neither memory nor shuffle space grows with the number of queries.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    spark, folder = queries.sparkSession, new_folder(queries.sparkSession, "neighbours")
     narrow = all(dict(table.dtypes)["embedding"] == "array<float>" for table in (queries, candidates))
     stored_as = "float32" if narrow else "float64"
-
-    def count_blocks(vectors: DataFrame) -> int:
-        values = vectors.agg(F.sum(F.array_size("embedding"))).first()[0] or 0
-        return values * np.dtype(stored_as).itemsize // block_bytes + 1
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-            asking = _quantise(tile["query_ids"], tile["query_vectors"], tile["dimensions"], stored_as)
-            yield from _search_tile(asking, _quantise(tile["ids"], tile["vectors"], tile["dimensions"], stored_as), k)
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()})
-        for rows in batched(_merge_lists(batches, k), 1 << 16):
-            yield pa.record_batch(list(zip(*rows)), schema)
-
-    n_rows, n_columns = count_blocks(queries), count_blocks(candidates)
-    left = _blocks(queries, n_rows, n_columns, stored_as).toDF("dimensions", "row", "query_ids", "query_vectors", "col")
-    right = _blocks(candidates, n_columns, n_rows, stored_as).toDF("dimensions", "col", "ids", "vectors", "row")
-    # A tile is far more work than its bytes suggest, so Spark must not merge these partitions.
-    tasks = min(n_rows * n_columns, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    tile = ["dimensions", "row", "col"]
-    tiles = left.repartition(tasks, *tile).hint("merge").join(right.repartition(tasks, *tile), tile)
-    lists = tiles.mapInArrow(search, _LIST_COLUMNS).repartition("query_id").sortWithinPartitions("query_id")
-    return lists.mapInArrow(rank, "query_id long, rank int, vec_id long, score double")
+    query_bytes = F.size("embedding").cast("long") * np.dtype(stored_as).itemsize + _ID_BYTES + k * _NEIGHBOUR_BYTES
+
+    with stored_steps(spark) as store:
+        asking, columns = store(_usable(queries)), _blocks(store(_usable(candidates)), stored_as, block_bytes, k)
+        n_bands = (asking.agg(F.sum(query_bytes)).first()[0] or 0) // band_bytes + 1
+        for band in range(n_bands):
+            members = asking.where(F.pmod(F.xxhash64("vec_id"), F.lit(n_bands)) == band)
+            rows = store(_blocks(members, stored_as, block_bytes).toDF("dimensions", "query_ids", "query_vectors"))
+            tiles = columns.join(broadcast_if_small(rows), "dimensions")
+            lists = tiles.mapInArrow(partial(_search, k=k, stored_as=stored_as), _LIST_COLUMNS)
+            by_query = lists.repartition("query_id").sortWithinPartitions("query_id")
+            by_query.mapInArrow(partial(_rank, k=k), _RESULT_COLUMNS).write.parquet(f"{folder}/{band}")
+    return spark.read.schema(_RESULT_COLUMNS).parquet(folder, recursiveFileLookup=True)

@@ -1,25 +1,64 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from cinelake.llm import neighbours, queries
+from cinelake.llm import frames, neighbours, queries
 from cinelake.llm.neighbours import nearest_neighbours
+from tests import support
 from tests.llm.corpus import duck, plan_of, table, with_clashes
 from tests.support import assert_same_rows, tuples
 
 COLUMNS = "vec_id long, embedding array<float>"
 
 
-def test_many_tiles_equal_brute_force(spark):
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of all tables that are written, in a session that broadcasts only what it is told to."""
+    plans, frame = [], type(spark.range(0))
+    writer_of = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(plan_of(rows)) or writer_of(rows)))
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield plans
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "band_bytes", "n_broadcasts"), [(0, 1 << 20, 0), (4000, 4000, 2)])
+def test_many_tiles_equal_brute_force(spark, monkeypatch, written_plans, broadcast_bytes, band_bytes, n_broadcasts):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     random = np.random.default_rng(1)
     spread = random.normal(size=(200, 8)) * 10.0 ** random.integers(-3, 3, (200, 1))
     tight = 300 + random.normal(size=(60, 8)) / 100
     odd = [None, [], [0.0] * 8, [1.0, None] * 4, [float("nan")] * 8, [-float("inf")] * 8, [1.0, 2.0], [2.0, 1.0]]
     rows = [*enumerate([*spread.tolist(), *tight.tolist(), *[[-500.0] * 8] * 90], -40)]
     vectors = with_clashes(table(spark, COLUMNS, rows + [(1000 + 20 * at, vector) for at, vector in enumerate(odd)]))
-    found = nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, 20, block_bytes=400)
+    found = nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, 20, block_bytes=400, band_bytes=band_bytes)
     assert_same_rows(found, duck(queries.equivalent_sql("nearest_vectors"), embeddings=vectors))
-    assert not any(word in plan_of(found) for word in ("Cartesian", "Broadcast"))
+    assert not any(word in plan for plan in written_plans for word in ("Cartesian", "NestedLoop"))
+    broadcasting = [plan for plan in written_plans if "Broadcast" in plan]
+    assert [plan.count("Exchange hashpartitioning") for plan in broadcasting] == [1] * n_broadcasts
+
+
+@settings(deadline=None, max_examples=150)
+@given(seed=st.integers(0, 10**6), k=st.integers(1, 8), n_tiles=st.integers(1, 12), noise=st.sampled_from([0, 1e-4, 1]))
+def test_a_task_gives_one_exact_list_per_query_however_it_is_tiled(seed, k, n_tiles, noise):
+    random = np.random.default_rng(seed)
+    centres = random.normal(size=(4, 3)) * 10.0 ** random.integers(-2, 3, (4, 1))
+    ids, vectors = random.permutation(60), centres[random.integers(0, 4, 60)] + noise * random.normal(size=(60, 3))
+    asking = {"dimensions": 3, "query_ids": ids.tobytes(), "query_vectors": vectors.tobytes()}
+    blocks = filter(len, np.array_split(random.permutation(neighbours._contenders(ids, vectors, k)), n_tiles))
+    tiles = [asking | {"ids": ids[rows].tobytes(), "vectors": vectors[rows].tobytes()} for rows in blocks]
+    (lists,) = neighbours._search([pa.RecordBatch.from_pylist(tiles)], k, "float64")
+    scores = sum(np.outer(column, column) for column in vectors.T)
+    expected = [[other for _, other in sorted(zip(-row, ids)) if other != own][:k] for own, row in zip(ids, scores)]
+    assert lists["vec_ids"].to_pylist() == expected
+
+
+def test_a_crowd_of_copies_contends_with_its_smallest_ids_only():
+    ids, vectors = np.arange(1000, 0, -1), np.vstack([np.eye(2), np.ones((998, 2))])
+    assert sorted(ids[neighbours._contenders(ids, vectors, 3)]) == [1, 2, 3, 4, 999, 1000]
 
 
 def test_repeated_and_null_ids_and_too_few_candidates(spark):
@@ -32,7 +71,8 @@ def test_repeated_and_null_ids_and_too_few_candidates(spark):
 def test_the_error_bounds_keep_the_best_and_little_else():
     vectors = np.random.default_rng(2).normal(size=(2000, 64))
     block = neighbours._quantise(np.arange(2000).tobytes(), vectors.tobytes(), 64, "float64")
-    survivors = set(zip(*neighbours._survivors(block, block, block.codes.astype(float) @ block.codes.T, 10)))
+    products = block.codes.astype(float) @ block.codes.T
+    survivors = set(zip(*neighbours._survivors(block, block, products, 10, np.full(2000, -np.inf))))
     best = np.argsort(np.where(np.eye(2000), np.inf, -vectors @ vectors.T))[:, :10]
     assert {(query, other) for query, others in enumerate(best) for other in others} <= survivors
     assert len(survivors) < 3 * best.size
