@@ -24,6 +24,10 @@ from cinelake.session import in_parallel
 from cinelake.sources import files
 from cinelake.sources.inputs import empty_table, of_runs
 
+# Every so many commits are also kept together in one file, so that opening a long log takes few reads.
+BUNDLE_COMMITS = 100
+SMALL_FOLDER_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class Change:
@@ -51,38 +55,60 @@ class TableStore:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.commits: list[Commit] = []
+        self._notes: dict[str, list[dict]] = {}
+        self._schemas: dict[str, dict] = {}
+        self._added_by: dict[str, dict[str, str]] = defaultdict(dict)
+        self._folder_bytes: dict[str, int] = {}
         self.refresh()
 
+    def _log_file(self, kind: str, first: int) -> str:
+        return f"{self.root}/{kind}/{first:010d}.json"
+
+    def _next_commits(self) -> list[dict]:
+        bundle, single = (self._log_file(kind, len(self.commits)) for kind in ("bundles", "commits"))
+        if len(self.commits) % BUNDLE_COMMITS == 0 and files.exists(self.spark, bundle):
+            return files.read_json(self.spark, bundle)
+        return [files.read_json(self.spark, single)] if files.exists(self.spark, single) else []
+
+    def _take_in(self, commit: Commit) -> None:
+        self.commits.append(commit)
+        self._notes.setdefault(commit.label, []).append(commit.notes)
+        self._schemas.update(commit.notes.get("schemas", {}))
+        for change in commit.changes:
+            current = self._added_by[change.table]
+            current.update(dict.fromkeys(change.added, commit.label))
+            for folder in change.retired:
+                del current[folder]
+
     def refresh(self) -> None:
         """Catch up with the commits that other writers have made."""
-        for name in files.list_names(self.spark, f"{self.root}/commits")[len(self.commits) :]:
-            stored = json.loads(files.read_text(self.spark, f"{self.root}/commits/{name}"))
-            changes = [Change(**change) for change in stored["changes"]]
-            self.commits.append(Commit(stored["label"], changes, stored["notes"]))
+        while following := self._next_commits():
+            for stored in following:
+                changes = [Change(**change) for change in stored["changes"]]
+                self._take_in(Commit(stored["label"], changes, stored["notes"]))
 
     def commit(self, label: str, changes: Iterable[Change] = (), **notes: object) -> None:
         """Make `changes` visible together, and record that the work named `label` is done."""
         commit = Commit(label, [change for change in changes if change.added or change.retired], notes)
-        path = f"{self.root}/commits/{len(self.commits):010d}.json"
-        files.publish_text(self.spark, path, json.dumps(asdict(commit)))
-        self.commits.append(commit)
+        files.publish_json(self.spark, self._log_file("commits", len(self.commits)), asdict(commit))
+        self._take_in(commit)
+        if len(self.commits) % BUNDLE_COMMITS == 0:
+            first = len(self.commits) - BUNDLE_COMMITS
+            files.publish_json(self.spark, self._log_file("bundles", first), list(map(asdict, self.commits[first:])))
 
     def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits)
+        return label in self._notes
 
     def notes(self, label: str) -> list[dict]:
         """The notes of the commits with this label, oldest first."""
-        return [commit.notes for commit in self.commits if commit.label == label]
-
-    def _schemas(self) -> dict[str, dict]:
-        return {name: schema for c in self.commits for name, schema in c.notes.get("schemas", {}).items()}
+        return list(self._notes.get(label, ()))
 
     def schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._schemas()[table])
+        return StructType.fromJson(self._schemas[table])
 
     def create(self, tables: Mapping[str, StructType]) -> TableStore:
         """Create the tables that are absent. One that exists must have the same schema."""
-        known = self._schemas()
+        known = self._schemas
         wanted = {name: schema.jsonValue() for name, schema in tables.items()}
         clashing = [name for name in wanted if known.get(name, wanted[name]) != wanted[name]]
         if clashing:
@@ -94,14 +120,7 @@ class TableStore:
 
     def folders(self, table: str, labels: Collection[str] | None = None) -> list[str]:
         """The table's current folders, or only those that the commits with `labels` added."""
-        current: dict[str, str] = {}
-        for commit in self.commits:
-            for change in commit.changes:
-                if change.table == table:
-                    current.update(dict.fromkeys(change.added, commit.label))
-                    for folder in change.retired:
-                        del current[folder]
-        return [folder for folder, label in current.items() if labels is None or label in labels]
+        return [folder for folder, label in self._added_by[table].items() if labels is None or label in labels]
 
     def read(self, table: str, folders: Iterable[str] | None = None) -> DataFrame:
         """The table's committed rows, or the rows in some of its folders."""
@@ -144,6 +163,18 @@ class TableStore:
         retired = self.folders(table) if folders is None else folders
         return Change(table, self.append(table, rows).added, retired)
 
+    def merge_small_folders(self, table: str, at_least: int) -> Change:
+        """Rewrite a table's small folders as one, once there are `at_least` of them. Larger ones are left alone."""
+        sizes = self._folder_bytes
+        for folder in self.folders(table):
+            if folder not in sizes:
+                sizes[folder] = files.total_bytes(self.spark, f"{self.root}/{folder}")
+        small = [folder for folder in self.folders(table) if sizes[folder] < SMALL_FOLDER_BYTES]
+        if len(small) < max(at_least, 2):
+            return Change(table)
+        n_files = sum(sizes[folder] for folder in small) // SMALL_FOLDER_BYTES + 1
+        return self.replace(table, self.read(table, small).coalesce(n_files), small)
+
     def write_split(self, table: str, rows: DataFrame, by: str) -> Mapping[str, list[str]]:
         """Write rows in one pass, apart by a column of a few plain names. Returns each name's folders."""
         folder = f"{table}/{uuid4().hex}"

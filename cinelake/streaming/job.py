@@ -34,6 +34,7 @@ class StreamJob(ABC):
 
     name: str
     tables: dict[str, StructType]
+    compact_after = 16
 
     def __init__(self, inbox: InputFolder, root: str):
         self.inbox = inbox
@@ -51,6 +52,10 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def compact(self) -> list[Change]:
+        """Merge the small folders of earlier micro-batches, so that a table's files follow its size, not its age."""
+        return [self.store.merge_small_folders(table, self.compact_after) for table in self.tables]
+
     def start(self, every: str | None = None) -> StreamingQuery:
         return start_stream(self.arrivals(), self._commit_once, f"{self.store.root}/checkpoints/{self.name}", every)
 
@@ -64,7 +69,7 @@ class StreamJob(ABC):
             # Stateful operators save their state only if their rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            self.store.commit(label, self.apply(rows, batch_number))
+            self.store.commit(label, [*self.apply(rows, batch_number), *self.compact()])
 
 
 class RunningFigures(StreamJob):
@@ -76,17 +81,17 @@ class RunningFigures(StreamJob):
 
     keys: tuple[str, ...]
     figures: StructType
-    compact_after = 16
 
     @property
     def tables(self) -> dict[str, StructType]:
         return {self.name: record(self.figures, version=LONG)}
 
     def apply(self, rows: DataFrame, batch_number: int) -> list[Change]:
-        changes = [self.store.append(self.name, rows.withColumn("version", F.lit(batch_number)))]
-        if len(self.store.folders(self.name)) >= self.compact_after:
-            changes.append(self.store.replace(self.name, self._newest()))
-        return changes
+        return [self.store.append(self.name, rows.withColumn("version", F.lit(batch_number)))]
+
+    def compact(self) -> list[Change]:
+        due = len(self.store.folders(self.name)) >= self.compact_after
+        return [self.store.replace(self.name, self._newest())] if due else []
 
     def _newest(self) -> DataFrame:
         return last_per_key(self.store.read(self.name), self.keys, "version")

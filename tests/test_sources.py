@@ -15,9 +15,10 @@ from cinelake import schemas
 from cinelake.queries.captures import parse_people
 from cinelake.queries.loads import normalize_staging
 from cinelake.schemas import LONG, TEXT, record
+from cinelake.sources import files
 from cinelake.sources.documents import read_review_documents, write_review_documents
 from cinelake.sources.inputs import InputFolder
-from cinelake.sources.store import TableStore
+from cinelake.sources.store import Change, TableStore
 from cinelake.sources.workspace import Scratch, materialize, shared_folder
 from tests.support import assert_same_rows, rows_of, tuples, write_tables
 
@@ -104,6 +105,37 @@ def test_a_writer_that_missed_a_commit_must_catch_up_first(spark, tmp_path):
     assert [commit.label for commit in TableStore(spark, tmp_path).commits] == ["create", "first", "second"]
 
 
+@pytest.mark.parametrize(("bundle_commits", "n_reads"), [(4, 5), (100, 11)])
+def test_a_long_log_is_opened_from_its_bundles_where_it_has_them(spark, tmp_path, monkeypatch, bundle_commits, n_reads):
+    monkeypatch.setattr("cinelake.sources.store.BUNDLE_COMMITS", bundle_commits)
+    writer = TableStore(spark, tmp_path).create(NUMBERS)
+    behind = TableStore(spark, tmp_path)
+    for step in range(10):
+        writer.commit(f"step {step % 5}", [Change("numbers", [f"f{step}"], [f"f{step - 1}"] * (step % 2))], step=step)
+
+    read, read_text = [], files.read_text
+    monkeypatch.setattr("cinelake.sources.store.BUNDLE_COMMITS", 4)
+    monkeypatch.setattr(files, "read_text", lambda session, path: read.append(path) or read_text(session, path))
+    opened = TableStore(spark, tmp_path)
+    assert len(read) == n_reads
+    assert opened.folders("numbers") == ["f1", "f3", "f5", "f7", "f9"]
+    assert opened.notes("step 2") == [{"step": 2}, {"step": 7}]
+    behind.refresh()
+    assert opened.commits == behind.commits == writer.commits
+
+
+def test_only_small_folders_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cinelake.sources.store.SMALL_FOLDER_BYTES", 10_000)
+    store = TableStore(spark, tmp_path).create(NUMBERS)
+    for start, end in [(2, 9000), (0, 1), (1, 2)]:
+        store.commit("append", [store.append("numbers", spark.range(start, end, numPartitions=1))])
+    large = store.folders("numbers")[0]
+    assert store.merge_small_folders("numbers", at_least=3) == Change("numbers")
+    store.commit("merge", [store.merge_small_folders("numbers", at_least=2)])
+    assert large in store.folders("numbers") and len(store.read("numbers").inputFiles()) == 2
+    assert tuples(store.read("numbers")) == [(number,) for number in range(9000)]
+
+
 def test_a_table_cannot_be_created_again_with_other_columns(spark, tmp_path):
     TableStore(spark, tmp_path).create(NUMBERS).create(NUMBERS)
     with pytest.raises(ValueError, match="numbers"):
