@@ -64,14 +64,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 class KeyFilter:
     """Picks out the rows of large tables that have one of `keys`, a stored column of ids or digests.
 
-    While the keys are few enough to broadcast, the other rows are dropped where they lie and never shuffled.
+    The keys' range is pushed into the scan, which skips the row groups outside it. While the keys are few
+    enough to broadcast, the other rows are dropped where they lie and never shuffled.
     """
 
     def __init__(self, keys: DataFrame):
-        self._keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+        figures = "count(*)", "count_if(key IS NULL)", "min(key)", "max(key)"
+        n_keys, self._n_nulls, self._low, self._high = keys.toDF("key").selectExpr(*figures).first()
+        self._keys = F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys
 
     def __call__(self, rows: DataFrame, key: str) -> DataFrame:
-        return lookup(rows, self._keys.toDF(key), [key], "left_semi")
+        in_range = F.col(key).between(F.lit(self._low), F.lit(self._high))
+        possible = rows.where(in_range | F.col(key).isNull() if self._n_nulls else in_range)
+        return lookup(possible, self._keys.toDF(key), [key], "left_semi")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

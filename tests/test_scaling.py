@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.cli import named_queries
-from cinelake.operators.relational import lookup, number_rows
-from tests.support import settings
+from cinelake.operators.relational import KeyFilter, lookup, number_rows
+from cinelake.sources.workspace import materialize
+from tests.support import settings, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 TINY_PARTITIONS = {
@@ -105,6 +106,16 @@ def test_top_lists_are_cut_before_their_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
+def test_a_key_filter_pushes_its_range_into_the_scan_and_keeps_null_keys(spark, capsys):
+    stored = materialize(spark.range(50, numPartitions=1).selectExpr("nullif(id, 0) AS id"))
+    picked = KeyFilter(stored.where("id IN (7, 9)"))(stored, "id")
+    picked.explain("formatted")
+    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,9)" in capsys.readouterr().out
+    assert tuples(picked) == [(7,), (9,)]
+    for wanted, expected in [("id IS NULL OR id = 3", [(None,), (3,)]), ("id IS NULL", [(None,)]), ("id < 0", [])]:
+        assert tuples(KeyFilter(stored.where(wanted))(stored, "id")) == expected
+
+
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "EqualTo(endpoint,find)" in plan_of("id_crosswalk")
     assert "overview" not in plan_of("box_office_leaders")
