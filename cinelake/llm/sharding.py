@@ -1,7 +1,7 @@
 """Sharding a table by extendible hashing (Fagin et al., 1979).
 
 A bucket holds the rows whose hash begins with its `depth` prefix bits. Only a bucket over the byte limit
-splits, on its next bit, so the shards of a grown table refine those of the smaller one. A bucket is named by
+splits, on its next bit, so adding rows rewrites only the shards that they make overflow. A bucket is named by
 its prefix behind a leading 1: the whole table is 1, and the halves of b are 2b and 2b + 1.
 
 The first `KEY_BITS` of the hash come from the key, so a key finds its shards in the directory. The others
@@ -57,10 +57,21 @@ def _split(loads: DataFrame, top: int, max_bytes: int) -> DataFrame:
     return made.where(~F.col("open") | (F.col("depth") == bottom))
 
 
-def _write_directory(rows: DataFrame, key: str, max_bytes: int, path: str) -> DataFrame:
-    with stored_steps(rows.sparkSession) as store:
-        measures = _address(rows, key).alias("address"), F.lit(1).alias("n_rows"), row_bytes(rows).alias("n_bytes")
-        loads, settled = store(rows.select(*measures)), []
+def _loads(rows: DataFrame, key: str) -> DataFrame:
+    return rows.select(_address(rows, key).alias("address"), F.lit(1).alias("n_rows"), row_bytes(rows).alias("n_bytes"))
+
+
+def _routed(addressed: DataFrame, directory: DataFrame) -> DataFrame:
+    """The rows whose `address` lies in a shard of the directory, with that `shard`."""
+    depths = directory.agg(F.collect_set("depth")).first()[0]
+    prefixes = F.array(*(F.shiftright("address", HASH_BITS - depth) for depth in depths or [0]))
+    probes = addressed.withColumn("shard", F.explode(prefixes))
+    return probes.join(broadcast_if_small(directory.select("shard")), "shard")
+
+
+def _write_directory(loads: DataFrame, max_bytes: int, path: str) -> DataFrame:
+    with stored_steps(loads.sparkSession) as store:
+        loads, settled = store(loads), []
         for top in range(0, HASH_BITS, BITS_PER_PASS):
             buckets = store(_split(loads, top, max_bytes))
             settled.append(buckets.where("NOT open").drop("open"))
@@ -71,6 +82,22 @@ def _write_directory(rows: DataFrame, key: str, max_bytes: int, path: str) -> Da
         return save(union_all(settled).withColumn("oversized", F.col("n_bytes") > max_bytes), path)
 
 
+def _write_rows(rows: DataFrame, directory: DataFrame, folder: str, manifest: dict) -> Shards:
+    """Write one file per shard that gets rows, and then the manifest."""
+    addressed = rows.select(F.struct("*").alias("row"), _address(rows, manifest["key"]).alias("address"))
+    routed = _routed(addressed, directory).repartition(directory.count() or 1, "shard")
+    sharded = routed.sortWithinPartitions("shard", "address").select("row.*", "shard")
+    sharded.write.partitionBy("shard").parquet(f"{folder}/rows", compression="zstd")
+    files.publish_json(rows.sparkSession, f"{folder}/manifest.json", manifest | {"schema": sharded.schema.jsonValue()})
+    return Shards(rows.sparkSession, folder)
+
+
+def _of_shards(rows: DataFrame, shards: DataFrame) -> DataFrame:
+    """The rows of these shards. A condition on the names makes Spark prune the other shards' folders at run time."""
+    names = broadcast_if_small(shards.select("shard").where("shard > 0"))
+    return rows.join(names, "shard", "left_semi").select(*(f"`{name}`" for name in rows.columns))
+
+
 @dataclass(frozen=True)
 class Shards:
     """A sharded table in `folder`."""
@@ -85,20 +112,47 @@ class Shards:
         """Per shard that has rows: its name `shard`, `depth`, `n_rows`, `n_bytes` and `oversized`."""
         return self.spark.read.parquet(f"{self.folder}/directory")
 
+    def _written(self) -> DataFrame:
+        """The files of this table and of those that it extends, also of the shards that have split since."""
+        manifest = self._manifest()
+        reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
+        return union_all(reader.parquet(f"{folder}/rows") for folder in [*manifest["extends"], self.folder])
+
     def read(self) -> DataFrame:
         """All rows with their `shard`."""
-        schema = StructType.fromJson(self._manifest()["schema"])
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/rows")
+        return _of_shards(self._written(), self.directory()) if self._manifest()["extends"] else self._written()
 
     def find(self, value: object) -> DataFrame:
         """The rows with this key. Only the shards that the directory names for it are read."""
-        rows, key = self.read(), self._manifest()["key"]
+        rows, key = self._written(), self._manifest()["key"]
         wanted = F.lit(value).cast(rows.schema[key].dataType)
         common = f"least(depth, {KEY_BITS})"
         covers = f"shiftright(shard, depth - {common}) = shiftright(prefix, {KEY_BITS} - {common})"
         named = self.directory().withColumn("prefix", _key_prefix(wanted)).where(covers).select("shard").collect()
         return rows.where(F.col("shard").isin([row.shard for row in named]) & F.col(key).eqNullSafe(wanted))
 
+    def extend(self, rows: DataFrame, folder: str) -> Shards:
+        """This table and `rows`, with the very shards that writing all of them at once would give.
+
+        The new `folder` gets the added rows and the rows of the shards that split. All other files are
+        shared with this table, which stays as it is. Columns that the table lacks are ignored.
+        """
+        manifest, before, written = self._manifest(), self.directory(), self._written()
+        key, max_bytes = manifest["key"], manifest["max_bytes"]
+        rows = rows.to(written.drop("shard").schema)
+        with stored_steps(self.spark) as store:
+            arriving = store(_loads(rows, key))
+            added = _routed(arriving, before).groupBy("shard").agg(F.sum("n_bytes").alias("added"))
+            overflowing = store(before.join(added, "shard").where(F.col("n_bytes") + F.col("added") > max_bytes))
+            # A shard that still fits is not read: its totals stand at its first address.
+            first = F.expr(f"shiftleft(shard, {HASH_BITS} - depth)").alias("address")
+            fitting = before.join(overflowing, "shard", "left_anti").select(first, "n_rows", "n_bytes")
+            loads = union_all([arriving, fitting, _loads(_of_shards(written, overflowing).drop("shard"), key)])
+            directory = _write_directory(loads, max_bytes, f"{folder}/directory")
+            split = store(overflowing.join(directory, "shard", "left_anti"))
+            moving = rows.unionByName(_of_shards(written, split).drop("shard"))
+            return _write_rows(moving, directory, folder, manifest | {"extends": [*manifest["extends"], self.folder]})
+
 
 def write_shards(rows: DataFrame, folder: str, *, key: str = "doc_id", max_bytes: int = 32 << 20) -> Shards:
     """Write `rows` to the new `folder` as one Parquet file per shard, of at most `max_bytes` by `row_bytes`.
@@ -108,15 +162,6 @@ def write_shards(rows: DataFrame, folder: str, *, key: str = "doc_id", max_bytes
     other, and a column named `shard` is replaced. No rows give no shards. The rows are shuffled once;
     the manifest is written last, so a folder without one is an unfinished attempt.
     """
-    spark, rows = rows.sparkSession, rows.drop("shard")
-    directory = _write_directory(rows, key, max_bytes, f"{folder}/directory")
-    n_shards, depths = directory.agg(F.count("*"), F.collect_set("depth")).first()
-
-    addressed = rows.select(F.struct("*").alias("row"), _address(rows, key).alias("address"))
-    prefixes = F.array(*(F.shiftright("address", HASH_BITS - depth) for depth in depths or [0]))
-    probes = addressed.withColumn("shard", F.explode(prefixes))
-    routed = probes.join(broadcast_if_small(directory.select("shard")), "shard").repartition(n_shards or 1, "shard")
-    sharded = routed.sortWithinPartitions("shard", "address").select("row.*", "shard")
-    sharded.write.partitionBy("shard").parquet(f"{folder}/rows", compression="zstd")
-    files.publish_json(spark, f"{folder}/manifest.json", {"key": key, "schema": sharded.schema.jsonValue()})
-    return Shards(spark, folder)
+    rows = rows.drop("shard")
+    directory = _write_directory(_loads(rows, key), max_bytes, f"{folder}/directory")
+    return _write_rows(rows, directory, folder, {"key": key, "max_bytes": max_bytes, "extends": []})

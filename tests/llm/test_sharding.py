@@ -9,7 +9,7 @@ import pytest
 from cinelake.llm import frames, queries, sharding
 from cinelake.llm.frames import row_bytes
 from cinelake.llm.sharding import Shards, write_shards
-from tests.llm.corpus import table, with_clashes
+from tests.llm.corpus import plan_of, table, with_clashes
 from tests.support import tuples
 
 COLUMNS = "doc_id long, text string"
@@ -64,6 +64,28 @@ def test_growth_only_splits_shards(rows, shards, tmp_path, monkeypatch):
     assert len(before) == 90 and all(bin(after[number]).startswith(bin(shard)) for number, shard in before.items())
 
 
+def test_extending_equals_writing_at_once_and_moves_only_the_shards_that_split(spark, rows, shards, tmp_path):
+    late = "coalesce(doc_id % 4 = 1, text > 'text 5')"
+    first = write_shards(rows.where(f"NOT {late}"), f"{tmp_path}/first", max_bytes=LIMIT)
+    before = tuples(first.read())
+    grown = first.extend(rows.where(late).selectExpr("1 AS extra", "*"), f"{tmp_path}/second")
+    assert tuples(grown.directory()) == tuples(shards.directory())
+    assert tuples(grown.read()) == tuples(shards.read()) and tuples(first.read()) == before
+    assert grown.find(None).count() == 100 and "dynamicpruning" in plan_of(grown.read())
+
+    remaining = {shard for (shard,) in tuples(grown.directory(), "shard")}
+    n_moved = sum(row[-1] not in remaining for row in before)
+    assert 0 < n_moved < len(before)
+    assert spark.read.parquet(f"{grown.folder}/rows").count() == n_moved + rows.where(late).count()
+
+
+def test_extending_an_empty_table_by_repeats_that_cannot_be_split(spark, tmp_path):
+    grown = write_shards(table(spark, COLUMNS, []), f"{tmp_path}/0", max_bytes=10)
+    for step in (1, 2):
+        grown = grown.extend(table(spark, COLUMNS, [(1, "same")] * 2), f"{tmp_path}/{step}")
+    assert tuples(grown.directory()) == [(1, 0, 4, 20, True)] and tuples(grown.read()) == [(1, "same", 1)] * 4
+
+
 def test_no_rows_give_no_shards(spark, tmp_path):
     shards = write_shards(table(spark, f"{COLUMNS}, shard string", []), str(tmp_path))
     assert tuples(shards.directory()) == tuples(shards.read()) == []
