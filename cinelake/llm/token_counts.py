@@ -10,11 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
 from cinelake.llm.batches import with_text_measure
 from cinelake.llm.tokens import ID_TYPE, Encoder
 from cinelake.sources.store import TableStore
+from cinelake.streaming.job import start_stream
 
 KEYS = ("source", "lang", "tokenizer")
 _COLUMNS = "source string, lang string, tokenizer string, n_documents long, n_tokens long"
@@ -84,6 +86,15 @@ class TokenLedger:
         store.commit(label, [logged, updated])
         return True
 
+    def follow(self, name: str, deltas: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Commit a stream of deltas at an interval such as `1 hour`, or until none are left.
+
+        Starting again under the same `name` resumes it. A micro-batch that Spark repeats keeps its number,
+        which is part of its batch id, so it counts once.
+        """
+        checkpoint = f"{self._store.root}/checkpoints/{name}"
+        return start_stream(deltas, lambda batch, number: self.commit(f"{name}/{number}", batch), checkpoint, every)
+
     def totals(self) -> DataFrame:
         """`n_documents` and `n_tokens` by `source`, `lang` and `tokenizer`."""
         return self._store.read("totals")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from tokenizers import Tokenizer
 
 from cinelake.llm.token_counts import TokenLedger, count_tokens, deletes, inserts, revisions
@@ -55,3 +56,23 @@ def test_a_batch_counts_once_across_crashes_and_replays(spark, tmp_path, monkeyp
     with pytest.raises(ValueError, match="never added"):
         ledger.commit("2", deletes(counts(spark, ("web", "en", "v1", 11))))
     assert tuples(ledger.totals()) == [("web", "en", "v1", 1, 10)]
+
+
+def test_a_stream_that_dies_after_a_commit_counts_that_batch_once(spark, tmp_path, monkeypatch):
+    arrived, commit = counts(spark, ("web", "en", "v1", 10)), TokenLedger.commit
+
+    def deliver() -> TokenLedger:
+        arrived.write.mode("append").parquet(f"{tmp_path}/inbox")
+        ledger = TokenLedger(spark, f"{tmp_path}/ledger")
+        stream = spark.readStream.schema(arrived.schema).parquet(f"{tmp_path}/inbox")
+        ledger.follow("crawl", inserts(stream)).awaitTermination()
+        return ledger
+
+    def commit_and_die(*arguments) -> None:
+        commit(*arguments)
+        raise OSError("the writer died before Spark recorded the batch")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the writer died"):
+        patch.setattr(TokenLedger, "commit", commit_and_die)
+        deliver()
+    assert tuples(deliver().totals()) == [("web", "en", "v1", 2, 20)]
