@@ -24,13 +24,25 @@ from cinelake.llm.gzip_members import LOCATION_COLUMNS, read_members, task_uri,
 from cinelake.sources import files
 
 FILE_BYTES = 256 << 20
+NO_URL = "about:blank"
 _URL = r"(?s)^(?:[a-zA-Z][a-zA-Z0-9+.-]*://)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(:[^/?#]*)?([^?#]*)(?:\?([^#]*))?"
 _LOCATION = pa.schema({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 
 
+def target_uri(url: Column) -> Column:
+    """A URL as a header can hold it: trimmed, with all but printable ASCII percent-encoded, and `NO_URL` if blank."""
+    encoded = F.replace(F.url_encode(F.trim(F.make_valid_utf8(url))), F.lit("+"), F.lit("%20"))
+    # The escapes that must stay are escaped once more, so decoding gives back only the printable characters.
+    printable = F.url_decode(F.regexp_replace(encoded, "%(?=[0189A-F]|20|7F)", "%25"))
+    return F.when(F.trim(url) != "", printable).otherwise(NO_URL)
+
+
 def url_key(url: Column) -> Column:
-    """`https://www.Example.com:443/a?y=2&x=1#top` as `com,example)/a?x=1&y=2`. Null is the empty URL."""
-    escaped = F.regexp_replace(F.trim(F.coalesce(F.make_valid_utf8(url), F.lit(""))), r"[\x00-\x20]", "%20")
+    """`https://www.Example.com:443/a?y=2&x=1#top` as `com,example)/a?x=1&y=2`.
+
+    A URL and its `target_uri` have the same key. Null and `NO_URL` are the empty URL.
+    """
+    escaped = F.regexp_replace(target_uri(url), f"^{NO_URL}$", "")
     host, port, path, query = (F.regexp_extract(escaped, _URL, group) for group in range(1, 5))
     labels = F.split(F.regexp_replace(F.lower(host), r"^www\d*\.|\.$", ""), r"\.")
     return F.concat(

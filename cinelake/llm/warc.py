@@ -6,8 +6,6 @@ from base64 import b32decode, b32encode
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from string import punctuation
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cinelake.llm.capture_index import by_byte_range, find_lines, url_key, write_index
+from cinelake.llm.capture_index import by_byte_range, find_lines, target_uri, url_key, write_index
 from cinelake.llm.frames import broadcast_if_small, stored_steps
 from cinelake.llm.gzip_members import LOCATION_COLUMNS, read_members, task_uri, write_members
 from cinelake.operators.relational import lookup
 from cinelake.sources import files
+from cinelake.sources.workspace import materialize
 
 RECORD_COLUMNS = (
     "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
-    "payload binary"
+    "payload binary, refers_to_url string"
 )
 # The profile that the WARC 1.1 standard gives to a revisit of an unchanged payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-NO_URL = "about:blank"
 READ_BYTES = 4 << 20
 _BLANK_LINE = b"\r\n\r\n"
 
@@ -59,14 +57,14 @@ def _format_record(page: dict, date: str) -> bytes:
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page["page_id"], digest),
         "WARC-Date": date,
-        "WARC-Target-URI": quote(page["url"] or NO_URL, punctuation),
+        "WARC-Target-URI": page["url"],
         "WARC-Payload-Digest": f"sha1:{b32encode(digest).decode()}",
     }
     if original:
         fields |= {
             "WARC-Profile": REVISIT_PROFILE,
             "WARC-Refers-To": _record_id(original["page_id"], digest),
-            "WARC-Refers-To-Target-URI": quote(original["url"] or NO_URL, punctuation),
+            "WARC-Refers-To-Target-URI": original["url"],
             "WARC-Refers-To-Date": date,
         }
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
@@ -84,6 +82,7 @@ def _parse_record(record: bytes) -> dict:
         "payload_bytes": int(http["Content-Length"]),
         "payload_digest": b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
         "payload": payload if fields["WARC-Type"] == "response" else None,
+        "refers_to_url": fields.get("WARC-Refers-To-Target-URI"),
     }
 
 
@@ -109,7 +108,7 @@ class Archive:
         """The records that `locate` finds, each read once by its byte range.
 
         `payload_bytes` and `payload_digest` describe the full payload. A revisit has no `payload`, and
-        `refers_to` is the `page_id` of the response that has it.
+        `refers_to` and `refers_to_url` are the `page_id` and `url` of the response that has it.
         """
         uri, schema = task_uri(self.spark, f"{self.folder}/records"), StructType.fromDDL(RECORD_COLUMNS)
         arrow_schema = to_arrow_schema(schema)
@@ -126,6 +125,15 @@ class Archive:
 
         return by_byte_range(self.locate(urls), READ_BYTES).mapInArrow(read, schema)
 
+    def replay(self, urls: DataFrame) -> DataFrame:
+        """As `fetch`, but a revisit comes with its payload. Each response is looked up once for all its revisits."""
+        records, same_payload = materialize(self.fetch(urls)), ["payload_digest", "payload_bytes"]
+        is_response = F.col("record_type") == "response"
+        revisits = records.where(~is_response).drop("payload")
+        originals = self.fetch(revisits.select(F.col("refers_to_url").alias("url"))).where(is_response)
+        payloads = originals.select(*same_payload, "payload").dropDuplicates(same_payload)
+        return records.where(is_response).unionByName(lookup(revisits, payloads, same_payload, "left"))
+
 
 def write_archive(
     pages: DataFrame,
@@ -140,9 +148,8 @@ def write_archive(
 
     The payload is the html in UTF-8, and empty for null. Of equal payloads of `min_revisit_bytes` or
     more, the page with the largest id has the response and the others revisit it; a null id is the
-    smallest. Repeated rows give repeated records. A null or empty URL is written as `NO_URL`, and
-    characters that a header cannot hold are percent-encoded. Other columns are ignored. No pages give
-    an archive in which nothing is found.
+    smallest. Repeated rows give repeated records. A URL, null or empty too, is written as its
+    `target_uri`. Other columns are ignored. No pages give an archive in which nothing is found.
 
     Only digests are shuffled to find the repeats. While their list is small enough to broadcast, every
     page is written by the task that scans it.
@@ -158,7 +165,7 @@ def write_archive(
             yield pa.RecordBatch.from_pylist(captures, arrow_schema)
 
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
-    loaded = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload)
+    loaded = pages.select(F.col("page_id").cast("long"), target_uri(F.col("url")).alias("url"), payload)
     digested = loaded.withColumns({"digest": F.unhex(F.sha1("payload")), "payload_bytes": F.octet_length("payload")})
     same_payload = ["digest", "payload_bytes"]
     groups = digested.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy(*same_payload)

@@ -4,6 +4,8 @@ import gzip
 import re
 from datetime import UTC, datetime
 from pathlib import Path
+from string import punctuation
+from urllib.parse import quote
 
 import pytest
 
@@ -51,11 +53,30 @@ def test_url_keys_group_a_site_and_ignore_what_does_not_name_a_page(spark):
 
 def test_every_page_comes_back_through_the_index(pages, archive):
     records = archive.fetch(pages)
-    assert_same_rows(records.drop("url", "payload"), duck(queries.equivalent_sql("archived_pages"), pages=pages))
+    expected = duck(queries.equivalent_sql("archived_pages"), pages=pages)
+    assert_same_rows(records.drop("url", "payload", "refers_to_url"), expected)
     found = {row.page_id: row for row in records.collect()}
     assert all(found[found[n].refers_to or n].payload == (html or "").encode() for n, _, html in PAGES)
 
 
+def test_target_uris_escape_all_but_printable_ascii(spark):
+    urls = [None, "", "  ", " a+b c%20%zz%é%C3 ", "".join(map(chr, range(300))) + "😀"]
+    given = table(spark, "url string", [(url,) for url in urls])
+    expected = {url: quote((url or "").strip(" "), punctuation) or "about:blank" for url in urls}
+    assert dict(tuples(given.select("url", capture_index.target_uri(given.url)))) == expected
+
+
+def test_every_page_is_replayed_whole_from_the_url_that_its_record_states(pages, archive):
+    replayed = archive.replay(archive.fetch(pages).select("url"))
+    assert tuples(replayed, "page_id", "payload") == sorted((n, (html or "").encode()) for n, _, html in PAGES)
+
+
+def test_a_revisit_is_replayed_from_a_response_under_another_url(spark, tmp_path):
+    pages = table(spark, COLUMNS, [(1, "http://example.com", "z" * 1000), (2, "http://example.org/é\t", "z" * 1000)])
+    replayed = write_archive(pages, str(tmp_path), MOMENT).replay(pages.where("page_id = 1"))
+    assert tuples(replayed, "page_id", "record_type", "payload") == [(1, "revisit", b"z" * 1000)]
+
+
 def test_the_files_are_plain_warc(archive):
     kinds = []
     for path in Path(archive.folder).glob("records/*.warc.gz"):
