@@ -6,7 +6,8 @@ that lose no link decide which pairs are counted:
 
 - documents with the same set are represented by one of them;
 - a set whose shingles are mostly its own can link with nothing;
-- linked sets meet in a shingle so early in the order that what follows it in both can still suffice.
+- linked sets meet in a shingle so early in the order that what follows it in both can still suffice;
+- that bound is tried on whole cells of a shingle's holders first, so pages that only share a template never meet.
 
 Shingles are compared by hash. Nothing is capped or sampled; the pivots only balance the fragments.
 """
@@ -28,6 +29,9 @@ from cinelake.operators.relational import lookup
 from cinelake.sources.workspace import materialize
 
 BLOCK_HOLDERS = 512
+# A component with this many holders of a shingle gets cells of its own.
+PARTY_HOLDERS = 128
+BANDS_PER_OCTAVE = 16
 _HASH_BITS = 55
 
 
@@ -64,24 +68,28 @@ class _Index:
     def pairs_across(self, roots: DataFrame | None, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Every pair that may link and that `roots` does not put in one component already.
 
-        Only holders outside a shingle's largest component look for partners, so the pairs within a
-        crowd of near copies are never formed. The partners are met in blocks of about `BLOCK_HOLDERS`.
+        Only holders outside a shingle's largest component look for partners, and only in the cells where a
+        set of the smallest size with the longest rest would do. So pairs are formed neither within a crowd
+        of near copies nor between groups that clearly fall short. A cell is met in blocks of about `BLOCK_HOLDERS`.
         """
-        entries = _with_component(self.entries, roots, "doc_id")
-        groups = entries.groupBy("rank", "component_id").count()
-        crowds = groups.groupBy("rank").agg(
-            F.max_by("component_id", F.struct("count", "component_id")).alias("crowd"),
-            F.ceil(F.sum("count") / BLOCK_HOLDERS).alias("n_blocks"),
-            F.count("*").alias("n_components"),
-        )
-        holders = store(lookup(entries, crowds.where("n_components > 1"), ["rank"]))
-        every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-        seekers = holders.where("component_id != crowd").withColumn("block", every_block)
-        own_block = F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("block")
-        partners = holders.select("rank", own_block, F.struct("doc_id", "size", "rest", "component_id").alias("other"))
-        meetings = seekers.join(partners, ["rank", "block"]).where(
-            "other.component_id = crowd OR other.component_id < component_id"
+        holders = _contested(_with_component(self.entries, roots, "doc_id"), store)
+        cell = ["rank", "party", "band"]
+        bounds = F.min("size").alias("smallest"), F.max("rest").alias("longest")
+        cells = store(holders.groupBy(*cell).agg(*bounds, F.ceil(F.count("*") / BLOCK_HOLDERS).alias("n_blocks")))
+
+        def is_sought(component: str) -> Column:
+            return (F.col(component) == F.col("crowd")) | (F.col(component) < F.col("component_id"))
+
+        offers = lookup(holders.where("component_id != crowd").drop("party", "band"), cells, ["rank"])
+        within_reach = self.suffices(F.least("rest", "longest"), F.col("size"), F.col("smallest"))
+        visits = offers.where(within_reach & (F.isnull("party") | is_sought("party")))
+        seekers = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        partners = lookup(holders, cells, cell).select(
+            *cell,
+            F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("block"),
+            F.struct("doc_id", "size", "rest", "component_id").alias("other"),
         )
+        meetings = lookup(seekers, partners, [*cell, "block"]).where(is_sought("other.component_id"))
         ends = F.greatest("doc_id", "other_id").alias("doc_id"), F.least("doc_id", "other_id").alias("other_id")
         return self._promising(meetings).select(*ends).distinct()
 
@@ -101,6 +109,20 @@ def _with_component(rows: DataFrame, roots: DataFrame | None, key: str) -> DataF
     return joined.withColumn("component_id", F.coalesce("component_id", key))
 
 
+def _contested(entries: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The entries of the shingles that several components hold, with the largest of those as `crowd`.
+
+    An entry's cell is its `band` of sizes and its `party`: its component if that is large, or else null.
+    """
+    fellows = ["rank", "component_id"]
+    largest = F.max_by("component_id", F.struct("count", "component_id")).alias("crowd")
+    crowds = entries.groupBy(*fellows).count().groupBy("rank").agg(largest, F.count("*").alias("n_components"))
+    holders = store(lookup(entries, crowds.where("n_components > 1").drop("n_components"), ["rank"]))
+    large = holders.groupBy(*fellows).count().where(F.col("count") >= PARTY_HOLDERS)
+    placed = lookup(holders, large.select(*fellows, F.col("component_id").alias("party")), fellows, "left")
+    return placed.withColumn("band", F.floor(BANDS_PER_OCTAVE * F.log2("size")))
+
+
 def _members(texts: DataFrame, width: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per document: its set's size and `digest`, its `n_rows`, and the smallest id with the same set."""
     rows = set_digests(texts, width).groupBy("doc_id")

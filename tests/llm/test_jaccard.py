@@ -50,6 +50,7 @@ def texts() -> list[str | None]:
 def test_classes_equal_brute_force_without_any_broadcast(spark, texts, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(jaccard, "BLOCK_HOLDERS", 3)
+    monkeypatch.setattr(jaccard, "PARTY_HOLDERS", 2)
     sets = list(map(shingles, texts))
     with settings(spark, AS_AT_SCALE | {"spark.sql.shuffle.partitions": 3}):
         classes = duplicate_classes(with_clashes(documents(spark, texts)))
@@ -85,6 +86,26 @@ def test_a_crowd_of_near_copies_is_not_paired_up(spark, monkeypatch):
     assert sum(counted) < 10 * len(crowd)
 
 
+def test_pages_and_crowds_that_only_share_a_template_do_not_meet(spark, monkeypatch):
+    random, met, promising = Random(5), [], jaccard._Index._promising
+    template = prose(random, 170).split()
+
+    def page(topic: str) -> list[str]:
+        return [*template, *(f"{topic}-{at}" for at in range(30))]
+
+    crowds = [[*page(topic), f"w{number}"] for topic in "ab" for number in range(300)]
+    texts = map(" ".join, [*crowds, *(page(str(number)) for number in range(600))])
+
+    def counting(index, meetings):
+        met.append(meetings.count())
+        return promising(index, meetings)
+
+    monkeypatch.setattr(jaccard._Index, "_promising", counting)
+    sizes = tuples(duplicate_classes(documents(spark, texts)).groupBy("component_id").count())
+    assert sizes == [(0, 300), (300, 300), *((number, 1) for number in range(600, 1200))]
+    assert met[-1] == 0
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A B"), (3, None), (4, None), (None, "a b"), (5, "c")]
     rows = with_clashes(table(spark, "doc_id long, text string", rows))
