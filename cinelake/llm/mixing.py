@@ -20,6 +20,7 @@ from cinelake.sources.workspace import materialize
 
 SWAPS = 48
 TICKETS_PER_ROW = 256
+SHARDS_PER_SLICE = 4096
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -53,21 +54,30 @@ def _with_targets(sources: DataFrame, total: float, max_epochs: float) -> DataFr
         level = raised
 
 
-def _with_offsets(rows: DataFrame, n_rows: int, keys: list[str], identity: str, size: str, seed: int) -> DataFrame:
-    """Add `offset`: the sum of `size` over the group's earlier rows, in the order of a hash of `identity`.
+def _with_sums_before(rows: DataFrame, keys: list[str], part: Column, order: list[Column], size: str) -> DataFrame:
+    """Add `offset`: the sum of `size` over the group's earlier rows by `order`.
 
-    The hash's top bits cut each group into slices, and only the slices' totals meet. No window holds
-    much more than the square root of `n_rows`, and the offsets do not depend on the number of slices.
+    `part` rises with that order and cuts each group into slices, of which only the totals meet.
     """
-    order = F.xxhash64(identity, F.lit(seed))
-    sliced = rows.withColumn("slice", F.shiftright(order, 62 - n_rows.bit_length() // 2))
+    sliced = rows.withColumn("slice", part)
     totals = sliced.groupBy(*keys, "slice").agg(F.sum(size).alias("total"))
     before = F.sum("total").over(Window.partitionBy(*keys).orderBy("slice")) - F.col("total")
-    within = Window.partitionBy(*keys, "slice").orderBy(order, identity)
+    within = Window.partitionBy(*keys, "slice").orderBy(*order)
     placed = lookup(sliced, totals.select(*keys, "slice", before.alias("offset")), [*keys, "slice"])
     return placed.withColumn("offset", F.col("offset") + F.sum(size).over(within) - F.col(size)).drop("slice")
 
 
+def _with_offsets(rows: DataFrame, n_rows: int, keys: list[str], identity: str, size: str, seed: int) -> DataFrame:
+    """Add each row's `offset` when its group is laid end to end in the order of a hash of `identity`.
+
+    The hash's top bits make the slices. No window holds much more than the square root of `n_rows`,
+    and the offsets do not depend on the number of slices.
+    """
+    order = F.xxhash64(identity, F.lit(seed))
+    part = F.shiftright(order, 62 - n_rows.bit_length() // 2)
+    return _with_sums_before(rows, keys, part, [order, F.col(identity)], size)
+
+
 def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """Draw `count` per `shard` and `source` from the multinomial law, given each source's total `n_draws`.
 
@@ -92,11 +102,12 @@ def _slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -
     )
     n_draws = F.expr(f"quota DIV source_size * n_blocks + ceil(quota % source_size / {block_words})")
     drawing = quotas.withColumn("n_draws", n_draws)
-    drawn = F.sum("count").over(Window.partitionBy("source").orderBy("shard"))
-    counts = lookup(_shard_counts(drawing, shard_blocks, seed).withColumn("drawn", drawn), drawing, ["source"])
+    counts = materialize(_shard_counts(drawing, shard_blocks, seed))
+    part = F.expr(f"shard DIV {SHARDS_PER_SLICE}")
+    begun = lookup(_with_sums_before(counts, ["source"], part, [F.col("shard")], "count"), drawing, ["source"])
     tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    draws = counts.repartition(tasks, "shard", "source").withColumn(
-        "draw", F.explode(F.sequence(F.col("drawn") - F.col("count"), F.col("drawn") - 1))
+    draws = begun.repartition(tasks, "shard", "source").withColumn(
+        "draw", F.explode(F.sequence("offset", F.col("offset") + F.col("count") - 1))
     )
     turns = draws.withColumns({"epoch": F.expr("draw DIV n_blocks"), "turn": F.col("draw") % F.col("n_blocks")})
     shuffled = permuted(F.col("turn"), F.col("n_full"), F.xxhash64("source", "epoch", F.lit(seed)))

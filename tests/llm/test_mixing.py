@@ -7,7 +7,7 @@ from statistics import variance
 import pytest
 from pyspark.sql import functions as F
 
-from cinelake.llm import queries
+from cinelake.llm import mixing, queries
 from cinelake.llm.mixing import cycled_weights, mix_sources, permuted
 from tests.llm.corpus import plan_of, table, with_clashes, words_of
 from tests.support import settings, tuples
@@ -77,7 +77,8 @@ def test_shards_are_full_and_their_counts_vary_like_multinomial_draws(mix):
     assert variance(count for *_, count in shards) == pytest.approx(10 * share * (1 - share), rel=0.5)
 
 
-def test_the_mix_does_not_depend_on_partitioning(spark, rows, mix):
+def test_the_mix_does_not_depend_on_partitioning(spark, rows, mix, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARDS_PER_SLICE", 3)
     with settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.autoBroadcastJoinThreshold": -1}):
         again = plan(table(spark, COLUMNS, reversed(rows)).repartition(5))
         assert tuples(again.usage()) == tuples(mix.usage())
