@@ -2,7 +2,7 @@
 
 A line is a URL key, a space and any text. Keys begin with the reversed host, so a site's captures lie
 together. The directory has one entry per block, with its first and last key and its byte range. A lookup
-binary-searches the directory, reads only the blocks that can hold a key, and binary-searches those.
+binary-searches the directory, reads only the blocks that can hold a key or a prefix, and binary-searches those.
 
 The directory is itself stored in sections, one per index file. Tasks are sent only the list of sections,
 which has one entry per file however many captures that holds, and load a section when they need it.
@@ -11,7 +11,8 @@ which has one entry per file however many captures that holds, and load a sectio
 from __future__ import annotations
 
 import json
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import batched
 from operator import itemgetter
@@ -27,6 +28,7 @@ FILE_BYTES = 256 << 20
 NO_URL = "about:blank"
 _URL = r"(?s)^(?:[a-zA-Z][a-zA-Z0-9+.-]*://)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(:[^/?#]*)?([^?#]*)(?:\?([^#]*))?"
 _LOCATION = pa.schema({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
+_RANGE = pa.struct({"low": pa.string(), "high": pa.string()})
 
 
 def target_uri(url: Column) -> Column:
@@ -54,6 +56,12 @@ def url_key(url: Column) -> Column:
     )
 
 
+def site_prefixes(site: Column) -> Column:
+    """How the keys of a host begin, on any port and with its subdomains. `site` is the host or a URL of it."""
+    host = F.regexp_replace(F.substring_index(url_key(site), ")", 1), r":\d+$", "")
+    return F.when(host != "", F.array(*(F.concat(host, F.lit(mark)) for mark in "):,")))
+
+
 def write_index(lines: DataFrame, folder: str, block_lines: int) -> None:
     """Sort the stored column `line` into the new `folder`. The lines of one key may span blocks and files."""
     spark = lines.sparkSession
@@ -75,39 +83,54 @@ def write_index(lines: DataFrame, folder: str, block_lines: int) -> None:
     files.publish_json(spark, f"{folder}/sections.json", sections)
 
 
-def _covering(entries: Sequence[dict], keys: Sequence[str]) -> Iterator[dict]:
-    """The sorted entries whose range holds any of the sorted `keys`, each with those keys."""
-    low = bisect_left(entries, keys[0], key=itemgetter("last"))
-    high = bisect_right(entries, keys[-1], key=itemgetter("first"))
-    for entry in entries[low:high]:
-        if held := keys[bisect_left(keys, entry["first"]) : bisect_right(keys, entry["last"])]:
-            yield entry | {"keys": held}
+def _covering(entries: Sequence[dict], ranges: Sequence[dict]) -> Iterator[dict]:
+    """The sorted entries that can hold a key of any of the `ranges`, each with those ranges."""
+    held = defaultdict(list)
+    for wanted in ranges:
+        start = bisect_left(entries, wanted["low"], key=itemgetter("last"))
+        for at in range(start, bisect_left(entries, wanted["high"], start, key=itemgetter("first"))):
+            held[at].append(wanted)
+    return (entries[at] | {"ranges": held[at]} for at in sorted(held))
 
 
-def find_lines(keys: DataFrame, folder: str) -> DataFrame:
-    """Each `line` of the index whose key is in the column `key`, once however often that is asked for."""
-    spark = keys.sparkSession
+def _find_ranges(lows: DataFrame, ending: str, folder: str) -> DataFrame:
+    """Each `line` from one of the distinct `lows` up to the same text with `ending`.
+
+    The blocks are dealt out before they are read, so many tasks share a range that has many lines.
+    """
+    spark = lows.sparkSession
     uri, sections = task_uri(spark, folder), files.read_json(spark, f"{folder}/sections.json")
 
     def find_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = _LOCATION.append(pa.field("keys", pa.list_(pa.string())))
-        for batch in filter(len, batches):
-            for section, content in read_members(uri, _covering(sections, batch["key"].to_pylist())):
-                yield pa.RecordBatch.from_pylist(list(_covering(json.loads(content), section["keys"])), schema)
+        schema = _LOCATION.append(pa.field("ranges", pa.list_(_RANGE)))
+        for batch in batches:
+            for section, content in read_members(uri, _covering(sections, batch.to_pylist())):
+                yield pa.RecordBatch.from_pylist(list(_covering(json.loads(content), section["ranges"])), schema)
 
     def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, content in read_members(uri, (row for batch in batches for row in batch.to_pylist())):
             lines = content.decode().split("\n")[:-1]
-            # "!" follows the space that ends a key.
-            ranges = ((bisect_left(lines, f"{key} "), bisect_left(lines, f"{key}!")) for key in block["keys"])
-            found = [line for start, end in ranges for line in lines[start:end]]
+            spans = ((bisect_left(lines, one["low"]), bisect_left(lines, one["high"])) for one in block["ranges"])
+            found = [line for start, end in spans for line in lines[start:end]]
             yield pa.record_batch({"line": pa.array(found, pa.string())})
 
-    ordered = keys.select("key").distinct().orderBy("key")
-    blocks = ordered.mapInArrow(find_blocks, f"{LOCATION_COLUMNS}, keys array<string>")
+    ranges = lows.toDF("low").dropna().distinct().orderBy("low").withColumn("high", F.concat("low", F.lit(ending)))
+    blocks = ranges.mapInArrow(find_blocks, f"{LOCATION_COLUMNS}, ranges array<struct<low: string, high: string>>")
     return by_byte_range(blocks, 1).mapInArrow(search_blocks, "line string")
 
 
+def find_lines(keys: DataFrame, folder: str) -> DataFrame:
+    """Each `line` of the index whose key is in the column `key`, once however often that is asked for."""
+    # "!" follows the space that ends a key.
+    return _find_ranges(keys.select("key"), "!", folder)
+
+
+def find_prefixed(prefixes: DataFrame, folder: str) -> DataFrame:
+    """Each distinct `line` of the index whose key begins with a value of the column `prefix`."""
+    # DEL follows every character that a key can have.
+    return _find_ranges(prefixes.select("prefix"), "\x7f", folder).distinct()
+
+
 def by_byte_range(locations: DataFrame, range_bytes: int) -> DataFrame:
     """Deal locations out by ranges of their files, in file order.
 

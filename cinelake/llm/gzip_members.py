@@ -20,6 +20,7 @@ from cinelake.sources import files
 
 LOCATION_COLUMNS = "file string, offset long, length long"
 _GZIP, _LEVEL = 31, 3
+_CHUNK_BYTES = 16 << 10
 
 
 def task_uri(spark: SparkSession, folder: str) -> str:
@@ -61,3 +62,20 @@ def read_members(uri: str, locations: Iterable[dict]) -> Iterator[tuple[dict, by
         with file_system.open_input_file(f"{folder}/{name}") as file:
             for location in wanted:
                 yield location, zlib.decompress(file.read_at(location["length"], location["offset"]), _GZIP)
+
+
+def scan_members(uri: str, name: str) -> Iterator[tuple[dict, bytes]]:
+    """The location and content of every member of a file, one at a time. A file that is cut short is an error."""
+    file_system, folder = FileSystem.from_uri(uri)
+    with file_system.open_input_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20) as stream:
+        offset, pending = 0, b""
+        while pending := pending or stream.read(_CHUNK_BYTES):
+            inflater, parts, length = zlib.decompressobj(_GZIP), [], 0
+            while not inflater.eof:
+                if not (chunk := pending or stream.read(_CHUNK_BYTES)):
+                    raise ValueError(f"{name} ends within the member that starts at byte {offset}")
+                parts.append(inflater.decompress(chunk))
+                pending = inflater.unused_data
+                length += len(chunk) - len(pending)
+            yield {"file": name, "offset": offset, "length": length}, b"".join(parts)
+            offset += length

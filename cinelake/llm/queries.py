@@ -120,10 +120,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, and fetch every one back by its URL through the capture index."""
     pages = read_table(spark, data_dir, "pages")
     records = write_archive(pages, new_folder(spark, "archive"), datetime.now(UTC)).fetch(pages)
-    # A response is measured by the bytes that came back, and a revisit by what its headers say.
-    size = F.coalesce(F.octet_length("payload"), "payload_bytes").alias("payload_bytes")
-    digest = F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest")
-    return records.select("page_id", size, digest, "record_type", "refers_to")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

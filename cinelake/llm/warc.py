@@ -1,11 +1,14 @@
-"""Web archives in WARC 1.1, with repeated payloads stored once and a capture index for reading by URL."""
+"""Web archives in WARC 1.1, with repeated payloads stored once and a capture index for reading by URL or site."""
 
 from __future__ import annotations
 
+import hashlib
+import re
 from base64 import b32decode, b32encode
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cinelake.llm.capture_index import by_byte_range, find_lines, target_uri, url_key, write_index
+from cinelake.llm.capture_index import (
+    by_byte_range,
+    find_lines,
+    find_prefixed,
+    site_prefixes,
+    target_uri,
+    url_key,
+    write_index,
+)
 from cinelake.llm.frames import broadcast_if_small, stored_steps
-from cinelake.llm.gzip_members import LOCATION_COLUMNS, read_members, task_uri, write_members
+from cinelake.llm.gzip_members import LOCATION_COLUMNS, read_members, scan_members, task_uri, write_members
 from cinelake.operators.relational import lookup
 from cinelake.sources import files
 from cinelake.sources.workspace import materialize
@@ -27,6 +38,7 @@ RECORD_COLUMNS = (
 # The profile that the WARC 1.1 standard gives to a revisit of an unchanged payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ_BYTES = 4 << 20
+_CAPTURE_COLUMNS = f"url string, date string, {LOCATION_COLUMNS}"
 _BLANK_LINE = b"\r\n\r\n"
 
 
@@ -34,9 +46,9 @@ def _record_id(page_id: int | None, digest: bytes) -> str:
     return f"<urn:x-page:{'' if page_id is None else page_id}:{digest.hex()}>"
 
 
-def _page_id(record_id: str | None) -> int | None:
-    number = record_id.split(":")[2] if record_id else ""
-    return int(number) if number else None
+def _page_id(record_id: str) -> int | None:
+    found = re.match(r"<urn:x-page:(-?\d+):", record_id)
+    return int(found[1]) if found else None
 
 
 def _head(first_line: str, fields: dict[str, object]) -> bytes:
@@ -44,8 +56,10 @@ def _head(first_line: str, fields: dict[str, object]) -> bytes:
 
 
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
+    """A message's header fields, by their names in lower case, and all that follows them."""
     head, _, rest = message.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
+    fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in fields}, rest
 
 
 def _format_record(page: dict, date: str) -> bytes:
@@ -71,21 +85,57 @@ def _format_record(page: dict, date: str) -> bytes:
     return _head("WARC/1.1", fields) + block + _BLANK_LINE
 
 
-def _parse_record(record: bytes) -> dict:
+def _split_record(record: bytes) -> tuple[dict[str, str], bytes]:
+    """As `_split_head`, without the angle brackets that WARC 1.0 put around a target."""
     fields, rest = _split_head(record)
-    http, payload = _split_head(rest[: int(fields["Content-Length"])])
+    if record.startswith(b"WARC/1.0"):
+        fields |= {name: value.strip("<>") for name, value in fields.items() if name.endswith("target-uri")}
+    return fields, rest
+
+
+def _parse_record(record: bytes) -> dict:
+    """A response is measured by the bytes that it holds, and a revisit by what its headers say, if they do."""
+    fields, rest = _split_record(record)
+    http, payload = _split_head(rest[: int(fields["content-length"])])
+    if fields["warc-type"] == "response":
+        size, digest = len(payload), hashlib.sha1(payload).hexdigest()
+    else:
+        length = re.fullmatch("[0-9]{1,18}", http.get("content-length", ""))
+        sha1 = re.fullmatch("sha1:([A-Z2-7]{32})", fields.get("warc-payload-digest", ""))
+        payload, size, digest = None, length and int(length[0]), sha1 and b32decode(sha1[1]).hex()
     return {
-        "page_id": _page_id(fields["WARC-Record-ID"]),
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "refers_to": _page_id(fields.get("WARC-Refers-To")),
-        "payload_bytes": int(http["Content-Length"]),
-        "payload_digest": b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
-        "payload": payload if fields["WARC-Type"] == "response" else None,
-        "refers_to_url": fields.get("WARC-Refers-To-Target-URI"),
+        "page_id": _page_id(fields["warc-record-id"]),
+        "url": fields["warc-target-uri"],
+        "record_type": fields["warc-type"],
+        "refers_to": _page_id(fields.get("warc-refers-to", "")),
+        "payload_bytes": size,
+        "payload_digest": digest,
+        "payload": payload,
+        "refers_to_url": fields.get("warc-refers-to-target-uri"),
     }
 
 
+def _captures(uri: str, name: str) -> Iterator[dict]:
+    """The URL, date and location of each HTTP response and each revisit in a file."""
+    for location, record in scan_members(uri, name):
+        fields, rest = _split_record(record)
+        if not record.startswith(b"WARC/") or rest[int(fields["content-length"]) :].strip():
+            raise ValueError(f"the gzip member at byte {location['offset']} of {name} is not one WARC record")
+        is_http = fields.get("content-type", "").startswith("application/http")
+        if fields["warc-type"] == "revisit" or (fields["warc-type"] == "response" and is_http):
+            yield {"url": fields["warc-target-uri"], "date": fields["warc-date"]} | location
+
+
+def _index_captures(captures: DataFrame, folder: str, block_lines: int) -> None:
+    timestamp = F.substring(F.regexp_replace("date", r"\D", ""), 1, 14)
+    line = F.concat_ws(" ", url_key(F.col("url")), timestamp, F.to_json(F.struct(*captures.drop("date").columns)))
+    write_index(captures.select(line.alias("line")), f"{folder}/index", block_lines)
+
+
+def _locations(lines: DataFrame) -> DataFrame:
+    return lines.select(F.from_json(F.split("line", " ", 3)[2], LOCATION_COLUMNS).alias("at")).select("at.*")
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), 256):
@@ -101,8 +151,7 @@ class Archive:
 
     def locate(self, urls: DataFrame) -> DataFrame:
         """`file`, `offset` and `length` of every capture that has the key of a `url`. Unknown ones give no row."""
-        lines = find_lines(urls.select(url_key(F.col("url")).alias("key")), f"{self.folder}/index")
-        return lines.select(F.from_json(F.split("line", " ", 3)[2], LOCATION_COLUMNS).alias("at")).select("at.*")
+        return _locations(find_lines(urls.select(url_key(F.col("url")).alias("key")), f"{self.folder}/index"))
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         """The records that `locate` finds, each read once by its byte range.
@@ -110,6 +159,18 @@ class Archive:
         `payload_bytes` and `payload_digest` describe the full payload. A revisit has no `payload`, and
         `refers_to` and `refers_to_url` are the `page_id` and `url` of the response that has it.
         """
+        return self._read(self.locate(urls))
+
+    def fetch_sites(self, sites: DataFrame) -> DataFrame:
+        """As `fetch`, for every capture of the hosts in the column `site` and of their subdomains.
+
+        A site is one stretch of the index, so no other blocks are read. A record comes once, however many
+        of the sites cover it. A null or blank site covers none.
+        """
+        prefixes = sites.select(F.explode(site_prefixes(F.col("site"))).alias("prefix"))
+        return self._read(_locations(find_prefixed(prefixes, f"{self.folder}/index")))
+
+    def _read(self, locations: DataFrame) -> DataFrame:
         uri, schema = task_uri(self.spark, f"{self.folder}/records"), StructType.fromDDL(RECORD_COLUMNS)
         arrow_schema = to_arrow_schema(schema)
 
@@ -123,11 +184,11 @@ class Archive:
                     records, held = [], 0
             yield pa.RecordBatch.from_pylist(records, arrow_schema)
 
-        return by_byte_range(self.locate(urls), READ_BYTES).mapInArrow(read, schema)
+        return by_byte_range(locations, READ_BYTES).mapInArrow(read, schema)
 
     def replay(self, urls: DataFrame) -> DataFrame:
         """As `fetch`, but a revisit comes with its payload. Each response is looked up once for all its revisits."""
-        records, same_payload = materialize(self.fetch(urls)), ["payload_digest", "payload_bytes"]
+        records, same_payload = materialize(self.fetch(urls)), ["payload_digest"]
         is_response = F.col("record_type") == "response"
         revisits = records.where(~is_response).drop("payload")
         originals = self.fetch(revisits.select(F.col("refers_to_url").alias("url"))).where(is_response)
@@ -154,13 +215,12 @@ def write_archive(
     Only digests are shuffled to find the repeats. While their list is small enough to broadcast, every
     page is written by the task that scans it.
     """
-    spark, moment = pages.sparkSession, captured_at.astimezone(UTC)
+    spark, schema = pages.sparkSession, StructType.fromDDL(_CAPTURE_COLUMNS)
     uri = task_uri(spark, files.ensure_folder(spark, f"{folder}/records"))
-    schema = StructType.fromDDL(f"url string, {LOCATION_COLUMNS}")
-    arrow_schema, date = to_arrow_schema(schema), f"{moment:%Y-%m-%dT%H:%M:%SZ}"
+    arrow_schema, date = to_arrow_schema(schema), f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (({"url": page["url"]}, _format_record(page, date)) for page in _rows(batches))
+        records = (({"url": page["url"], "date": date}, _format_record(page, date)) for page in _rows(batches))
         for captures in write_members(uri, ".warc.gz", records, file_bytes):
             yield pa.RecordBatch.from_pylist(captures, arrow_schema)
 
@@ -175,6 +235,25 @@ def write_archive(
         matched = lookup(digested, broadcast_if_small(store(repeats.drop("n"))), same_payload, "left")
         original = F.when(~F.col("original.page_id").eqNullSafe(F.col("page_id")), F.col("original"))
         captures = store(matched.withColumn("original", original).mapInArrow(write, schema))
-        line = F.concat_ws(" ", url_key(F.col("url")), F.lit(f"{moment:%Y%m%d%H%M%S}"), F.to_json(F.struct("*")))
-        write_index(captures.select(line.alias("line")), f"{folder}/index", block_lines)
+        _index_captures(captures, folder, block_lines)
+    return Archive(spark, folder)
+
+
+def index_archive(spark: SparkSession, folder: str, *, block_lines: int = 256) -> Archive:
+    """Index the `.warc.gz` files that any crawler left in `folder`/records, each scanned by one task.
+
+    Requests, metadata and other records that are no captures are left out, and a capture from elsewhere has
+    a null `page_id`. A file that is cut short, or not gzipped record by record, is refused by name.
+    """
+    uri, schema = task_uri(spark, f"{folder}/records"), StructType.fromDDL(_CAPTURE_COLUMNS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        captures = (capture for row in _rows(batches) for capture in _captures(uri, row["name"]))
+        return (pa.RecordBatch.from_pylist(list(some), arrow_schema) for some in batched(captures, 4096))
+
+    listed = spark.read.load(f"{folder}/records", "binaryFile", pathGlobFilter="*.warc.gz")
+    names = listed.select(F.substring_index("path", "/", -1).alias("name"))
+    with stored_steps(spark) as store:
+        _index_captures(store(names.mapInArrow(scan, schema)), folder, block_lines)
     return Archive(spark, folder)

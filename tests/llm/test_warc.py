@@ -1,7 +1,10 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import re
+import shutil
+from base64 import b32encode
 from datetime import UTC, datetime
 from pathlib import Path
 from string import punctuation
@@ -11,7 +14,7 @@ import pytest
 
 from cinelake.llm import capture_index, queries
 from cinelake.llm.gzip_members import write_members
-from cinelake.llm.warc import Archive, write_archive
+from cinelake.llm.warc import Archive, index_archive, write_archive
 from tests.llm.corpus import duck, table, with_clashes
 from tests.support import assert_same_rows, settings, tuples
 
@@ -100,7 +103,54 @@ def test_a_lookup_finds_all_captures_of_a_key_and_no_others(spark, archive):
 
 def test_only_blocks_that_can_hold_a_key_are_read():
     blocks = [{"first": first, "last": last} for first, last in ["ab", "bb", "bd", "fg", "hk"]]
-    assert [block["last"] for block in capture_index._covering(blocks, ["b", "e", "i"])] == ["b", "b", "d", "k"]
+    ranges = [{"low": key, "high": f"{key}!"} for key in "bei"]
+    assert [block["last"] for block in capture_index._covering(blocks, ranges)] == ["b", "b", "d", "k"]
+
+
+def test_a_site_covers_its_ports_and_subdomains_but_no_look_alike(spark, tmp_path):
+    inside = ["example.com", "www.example.com", "example.com:8080", "blog.example.com", "a.blog.example.com"]
+    outside = ["example-shop.com", "examples.com", "example.com.example.net", "example.org", "com"]
+    rows = [(number, f"http://{host}/{number}", "") for number, host in enumerate(inside * 4 + outside * 4)]
+    archive = write_archive(table(spark, COLUMNS, [*rows, (99, None, "")]), str(tmp_path), MOMENT, block_lines=3)
+    sites = table(spark, "site string", zip(["https://www.Example.com:81/a", "blog.example.com", "", None]))
+    assert tuples(archive.fetch_sites(sites), "page_id") == [(number,) for number in range(20)]
+
+
+def test_an_index_rebuilt_from_the_files_finds_the_same_records(spark, pages, archive, tmp_path):
+    shutil.copytree(f"{archive.folder}/records", tmp_path / "records")
+    assert tuples(index_archive(spark, str(tmp_path)).locate(pages)) == tuples(archive.locate(pages))
+
+
+def crawled(kind: str, url: str, block: bytes, *more: str) -> bytes:
+    """A made-up WARC 1.0 record, as another crawler might write it."""
+    fields = [f"warc-type:{kind}", "WARC-Record-ID: <urn:uuid:1>", "WARC-Date: 2020-01-02T03:04:05Z", *more]
+    head = "\r\n".join(["WARC/1.0", *fields, f"WARC-Target-URI: <{url}>", f"content-length: {len(block)}"])
+    return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_another_crawler_s_files_are_indexed_and_replayed(spark, tmp_path):
+    first, second, status = "http://example.com/", "http://example.org/", b"HTTP/1.1 200 OK\r\nX: \xe9\r\n\r\n"
+    digest = f"WARC-Payload-Digest: sha1:{b32encode(hashlib.sha1(b'page').digest()).decode()}"
+    records = [
+        crawled("warcinfo", first, b"software: none"),
+        crawled("request", first, b"GET / HTTP/1.1\r\n\r\n", "Content-Type: application/http;msgtype=request"),
+        crawled("response", first, status + b"page", "Content-Type: application/http;msgtype=response"),
+        crawled("revisit", second, status, digest, f"WARC-Refers-To-Target-URI: <{first}>"),
+    ]
+    (tmp_path / "records").mkdir()
+    (tmp_path / "records" / "a crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    replayed = index_archive(spark, str(tmp_path)).replay(table(spark, "url string", zip([first, second])))
+    expected = [(first, "response", None, b"page"), (second, "revisit", None, b"page")]
+    assert tuples(replayed, "url", "record_type", "page_id", "payload") == expected
+
+
+@pytest.mark.parametrize(("n_records", "end", "complaint"), [(1, -5, "ends within"), (2, None, "not one WARC record")])
+def test_a_file_that_allows_no_range_reads_is_refused(spark, tmp_path, n_records, end, complaint):
+    (tmp_path / "records").mkdir()
+    # Deliberately cut short, or gzipped as a whole.
+    (tmp_path / "records" / "bad.warc.gz").write_bytes(gzip.compress(crawled("revisit", "a", b"") * n_records)[:end])
+    with pytest.raises(Exception, match=complaint):
+        index_archive(spark, str(tmp_path))
 
 
 def test_a_repeated_task_writes_the_same_files(tmp_path):
