@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
 
 from cinelake.llm.batches import Words, as_numpy, hash_strings, hash_windows, map_texts, split_words, with_text_measure
@@ -103,6 +103,16 @@ class QualityModel:
 
         return with_text_measure(documents, "score", DoubleType(), measure)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to the new `folder` as Parquet, one row per dimension."""
+        columns = {"embeddings": list(self.embeddings.T.copy()), "output": list(self.output.T.copy())}
+        spark.createDataFrame(pa.table({"dimension": range(self.output.shape[1]), **columns})).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        stored = spark.read.parquet(folder).toArrow().sort_by("dimension")
+        return cls(*(np.column_stack(stored[name].to_numpy()) for name in ("embeddings", "output")))
+
 
 def _descend(model: QualityModel, examples: Sequence[tuple], order: np.ndarray, learning_rate: float) -> None:
     """One cross-entropy step per entry of `order`, at a rate that falls linearly to zero."""

@@ -18,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from cinelake.llm.batches import Words, as_numpy, map_texts, split_words, with_text_measure
 from cinelake.llm.labelled import training_sample
+from cinelake.sources import files
 from cinelake.sources.workspace import Scratch
 
 # Common English insults and obscenities, as a start for the lexicon.
@@ -202,6 +203,28 @@ class ToxicityModel:
         score = F.col("calibrated") + TIE_BREAK * (F.col("tree_score") - F.col("calibrated"))
         return scored.select(F.col("row").withField("score", score).alias("row")).select("row.*")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to the new `folder`. Its `terms` are a Parquet table, in which the lexicon can be audited."""
+        manifest = {"toxic_share": self.toxic_share, "lexicon": None}
+        if self.trees is not None:
+            spark.createDataFrame(self.lexicon.terms).write.parquet(f"{folder}/terms")
+            self.trees.save(f"{folder}/trees")
+            self.calibration.save(f"{folder}/calibration")
+            manifest["lexicon"] = {"clean_odds": self.lexicon.clean_odds, "insults": sorted(self.lexicon.insults)}
+        files.publish_json(spark, f"{folder}/manifest.json", manifest)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        manifest = files.read_json(spark, f"{folder}/manifest.json")
+        if manifest["lexicon"] is None:
+            return cls(manifest["toxic_share"])
+        return cls(
+            manifest["toxic_share"],
+            Lexicon(spark.read.parquet(f"{folder}/terms").toArrow().combine_chunks(), **manifest["lexicon"]),
+            GBTClassificationModel.load(f"{folder}/trees"),
+            IsotonicRegressionModel.load(f"{folder}/calibration"),
+        )
+
 
 def fit_toxicity_model(
     documents: DataFrame,

@@ -18,6 +18,11 @@ from tests.support import tuples
 LABELS = "doc_id long, label int"
 
 
+def stored_and_loaded(spark, model, folder):
+    model.save(spark, f"{folder}/model")
+    return type(model).load(spark, f"{folder}/model")
+
+
 def test_the_sample_is_bounded_whole_and_independent_of_partitioning(spark):
     docs = documents(spark, [f"{number:010d}" for number in range(100)] + ["x" * 500])
     labels = table(spark, LABELS, [(number, number % 2) for number in range(1000)])
@@ -54,7 +59,7 @@ def test_toxicity_features_of_hand_written_texts():
 
 
 @pytest.mark.parametrize("fit", [fit_quality_model, fit_toxicity_model])
-def test_unseen_forms_of_a_learned_stem_are_recognised_and_odd_rows_are_scored(spark, fit):
+def test_unseen_forms_of_a_stem_and_odd_rows_are_scored_alike_before_and_after_storing(spark, tmp_path, fit):
     random = Random(2)
 
     def marked(n_words: int) -> str:
@@ -64,18 +69,23 @@ def test_unseen_forms_of_a_learned_stem_are_recognised_and_odd_rows_are_scored(s
     texts += [prose(random, 20_000) + marked(5000), *ODD_TEXTS]
     docs = with_clashes(documents(spark, texts))
     labels = table(spark, LABELS, [(n, int(n % 4 == 0)) for n in [*range(200), 301, 302, 9999]])
-    scored = fit(docs, labels).score(docs.union(docs))
+    model = fit(docs, labels)
+    scored = model.score(docs.union(docs))
     assert sorted(scored.columns) == sorted(docs.columns) and "Exchange" not in plan_of(scored)
     rows = tuples(scored, "doc_id", "score", "features")
     assert len(rows) == 2 * len(set(rows)) == 2 * len(texts)
     assert all(0 <= score <= 1 and other == "mine" for _, score, other in rows)
     assert all((score >= 0.3) == (number % 4 == 0) for number, score, _ in rows if 200 <= number <= 300)
+    again = stored_and_loaded(spark, model, tmp_path).score(docs.union(docs))
+    assert tuples(again, "doc_id", "score", "features") == rows
 
 
 @pytest.mark.parametrize(("fit", "score"), [(fit_quality_model, 0.5), (fit_toxicity_model, 0.0)])
-def test_without_labels_every_score_is_the_same(spark, fit, score):
+def test_without_labels_every_score_is_the_same(spark, tmp_path, fit, score):
     docs = documents(spark, ["a b", None])
-    assert tuples(fit(docs, table(spark, LABELS, [])).score(docs), "score") == [(score,)] * 2
+    model = fit(docs, table(spark, LABELS, []))
+    for version in (model, stored_and_loaded(spark, model, tmp_path)):
+        assert tuples(version.score(docs), "score") == [(score,)] * 2
 
 
 @pytest.mark.parametrize(
