@@ -7,6 +7,7 @@ whose labelled documents the two classifiers learn. All but the last return the
 from __future__ import annotations
 
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from cinelake.llm import queries
 from cinelake.llm.jaccard import duplicate_classes, one_per_class
 from cinelake.llm.quality_model import QualityModel
 from cinelake.llm.toxicity import ToxicityModel
-from cinelake.sources.workspace import materialize
+from cinelake.sources import files
+from cinelake.sources.workspace import new_folder
 
 
 def _keep(docs: DataFrame, model: QualityModel | ToxicityModel, condition: Column) -> DataFrame:
@@ -61,9 +63,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read back."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet under `folder` and read back.
+
+    The default is a new folder in the shared one. Given the folder of a run that stopped, the stages with a
+    receipt are not computed again. A receipt is written after its rows, so half-written ones are never read.
+    """
+    folder, docs = folder or new_folder(spark, "corpus"), queries.read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        receipt_path = f"{folder}/{name}.json"
+        if not files.exists(spark, receipt_path):
+            attempt = f"{name}-{uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{attempt}")
+            files.publish_json(spark, receipt_path, {"input": str(sf_dir), "rows": attempt})
+        receipt = files.read_json(spark, receipt_path)
+        if receipt["input"] != str(sf_dir):
+            raise ValueError(f"{folder} holds a run over {receipt['input']}, not over {sf_dir}")
+        docs = spark.read.parquet(f"{folder}/{receipt['rows']}")
     return docs

@@ -10,6 +10,7 @@ import corpus_pipeline
 from cinelake.llm import queries
 from cinelake.sources.workspace import materialize
 from tests.llm.corpus import DOCUMENT_COLUMNS, ODD_TEXTS, documents, table, with_clashes, words_of
+from tests.support import tuples
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +62,26 @@ def test_empty_tables_give_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, "doc_id long, quality int, toxic int", []).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, sample_dir, tmp_path, monkeypatch):
+    begun, folder = [], f"{tmp_path}/run"
+
+    def halve(spark, docs, sf_dir):
+        begun.append("halve")
+        return docs.where("doc_id % 2 = 0")
+
+    def fail_once(spark, docs, sf_dir):
+        begun.append("fail_once")
+        return docs.where(F.assert_true((F.col("doc_id") < 10) | (len(begun) > 2), "outage").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", fail_once)])
+    with pytest.raises(Exception, match="outage"):
+        corpus_pipeline.run(spark, sample_dir, folder)
+    expected = queries.read_table(spark, sample_dir, "documents").where("doc_id % 2 = 0")
+    assert tuples(corpus_pipeline.run(spark, sample_dir, folder), "doc_id") == tuples(expected, "doc_id")
+    assert begun == ["halve", "fail_once", "fail_once"]
+
+    expected.write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="holds a run over"):
+        corpus_pipeline.run(spark, str(tmp_path), folder)
