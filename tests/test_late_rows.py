@@ -12,7 +12,7 @@ from cinelake.plans.warehouse import Warehouse
 from cinelake.queries import loads
 from cinelake.sources.inputs import InputFolder
 from cinelake.streaming.weekly import announce_finished, follow_captures
-from tests.support import tuples, write_tables
+from tests.support import settings, tuples, write_tables
 from tests.test_weekly import WEEK_1, WEEK_2, answers, capture, listing_page, open_job, review_page
 
 LATE = 10**9
@@ -94,3 +94,19 @@ def test_the_stream_keeps_an_overtaken_week_until_it_is_backfilled(spark, tmp_pa
     assert open_job(spark, tmp_path).weeks_to_backfill() == [WEEK_1]
     backfill(spark, captures.path, str(tmp_path / "lake"), date(2024, 11, 23), WEEK_1)
     assert open_job(spark, tmp_path).weeks_to_backfill() == []
+
+
+def test_recovery_counts_tables_that_it_adds_nothing_to(spark, tmp_path):
+    credit = {"id": 5, "movie_tmdb_id": 1}
+    staged = write_tables(
+        tmp_path,
+        movie_details=[{"id": 1, "run_date": WEEK_1}],
+        movie_actor_credits=[{**credit, "run_date": WEEK_1}, {**credit, "run_date": WEEK_2}],
+        actor_details=[{"id": 5, "run_date": WEEK_2}],
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        report = loads.recover_rejected_rows(spark, staged)
+    assert tuples(report, "table_name", "n_offered", "n_present", "n_refused", "n_recovered", "n_rows") == [
+        ("movie_cast", 1, 1, 0, 0, 1),
+        *((name, 0, 0, 0, 0, 0) for name in ("movie_direction", "movie_genre", "review")),
+    ]
