@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cinelake.functions import markup
-from cinelake.functions.markup import Field, Selector, read_fields
+from cinelake.functions.markup import SLICE_BYTES, Field, Selector, page_slices, read_fields
 from cinelake.schemas import TEXT, record
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The helper travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 
@@ -26,15 +28,20 @@ def scan_pages(
 ) -> DataFrame:
     """Replace each page's `html` by its raw `page_fields` and `blocks`, a list of raw `block_fields`.
 
-    Pages are read where they are scanned, in Arrow batches. Null html has no fields and no blocks.
+    Pages are read whole where they are scanned, a slice at a time. Null html has no fields and no blocks.
+    Spark's own Arrow batches are far larger than a slice, so the session's limit is lowered to the same
+    size unless somebody has set it.
     """
+    conf = pages.sparkSession.conf
+    if conf.get(BATCH_BYTES, None) is None:
+        conf.set(BATCH_BYTES, str(SLICE_BYTES))
     page_fields = page_fields or {}
     block_type = record(**dict.fromkeys(block_fields, TEXT))
     schema = record(pages.drop("html").schema, **dict.fromkeys(page_fields, TEXT), blocks=ArrayType(block_type))
     names = schema.names
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in page_slices(batches):
             found = read_fields(batch["html"], blocks, block_fields, page_fields)
             yield pa.record_batch(batch.drop_columns("html").columns + found, names=names)
 
