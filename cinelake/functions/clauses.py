@@ -6,6 +6,10 @@ negation is `¬`: "Nolan's plot isn't very thin" becomes "the plot = ¬ thin".
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,43 +22,91 @@ NOUN_PHRASE = rf"{CONTENT_WORD}(?: (?:(?:of|between) (?:the )?)?{CONTENT_WORD})*
 THINGS = rf"{_START}{NOUN_PHRASE}(?: and (?:{DETERMINER} )?{NOUN_PHRASE})*+"
 
 _FILLER = (
-    rf"(?:not only|{DEGREE_ADVERB}|also|both|such|even|still|at all|did|does|do|genuinely|completely|deeply|painfully"
-    rf"|(?<=\ba |\ban )(?:total|complete|real|utter|absolute))"
+    rf"(?:not only|{DEGREE_ADVERB}|also|both|such|even|still|at all|did|does|do|genuinely|completely|deeply|painfully)"
 )
-_REWRITES = [
-    ("’", "'"),
-    (r"n't\b", " not"),
-    (r"[=¬]", " "),
-    (r"[^\p{L}\p{M}\p{N}\h'-]", " $0 "),
-    (r"\h++", " "),
-    # A question states no opinion.
-    (r"(?<![^.!?\n])(?:[^.!?\n]++\?(?! ?!)| ?(?:does|is|are|were) [^.!?\n]++)", "."),
-    (rf" {_FILLER}{_END}", ""),
-    (rf" (?:{NEGATOR}|neither|anything but|far from){_END}", " ¬"),
-    (rf" (?:{LINKING_VERB}|:){_END}", " ="),
-    (rf" (it|that|there|he|she)'s{_END}", " $1 ="),
-    (rf"(?<! the| its| a| an) \p{{L}}++'s{_END}", " the"),
-    # A conjunction between two statements ends the first.
-    (rf"(=[^=,;.!?\n]*?) (?:and|but|yet)(?= (?:{DETERMINER} )?{NOUN_PHRASE}(?: ¬)? =)", "$1 ,"),
+_INTENSIFIER = "(?:total|complete|real|utter|absolute)"
+
+
+def _padded(words: str) -> str:
+    """Words with a space of their own on either side, so that matches of whole words can touch."""
+    return f" {words.replace(' ', '  ')} "
+
+
+_MARK_REWRITES = [
+    (r"[^\pL\pM\pN '-]", r" \0 "),
+    (r" [\t\p{Zs}\x{180e}]+", " "),
+    # A question states no opinion, unless it is exclaimed.
+    (r"\? !", "! !"),
+    (r"[^.!?\n]+\?", "."),
+    (r"(^|[.!\n]) (?:does|is|are|were) [^.!\n]+", r"\1."),
 ]
-_BREAK = rf"[,;.!?\n()—–&]| (?:-|though|although|while|whereas|because|but(?= (?:the|its|{PRONOUN}) )){_END}"
+_WORD_REWRITES = [
+    # After an article, an intensifier is one more degree word.
+    (r"([^\pL\p{Nd}\p{Mn}]\p{Mn}*an? )" + _padded(_INTENSIFIER), r"\1" + _padded("very")),
+    (_padded(_FILLER), ""),
+    (_padded(f"(?:{NEGATOR}|neither|anything but|far from)"), _padded("¬")),
+    (_padded(f"(?:{LINKING_VERB}|:)"), _padded("=")),
+    (_padded("(it|that|there|he|she)'s"), _padded(r"\1 =")),
+]
+_POSSESSIVE = rf" (?=\p{{L}}++'s{_END})(?<! the | its | a | an )\p{{L}}++'s"
+# A conjunction between two statements ends the first.
+_FIRST_STATEMENT = rf"(=[^=,;.!?\n]*?) (?:and|but|yet)(?= (?:{DETERMINER} )?{NOUN_PHRASE}(?: ¬)? =)"
+_BREAK = rf" (?:[-—–]|though|although|while|whereas|because|but(?= (?:the|its|{PRONOUN}) )){_END}"
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a costly value, which is computed once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _replace_rare(text: Column, needed: str, pattern: str, replacement: str) -> Column:
+    """As `regexp_replace` for a pattern whose matches all hold `needed`. Texts without it are not searched."""
+    return _once(text, lambda it: F.when(it.contains(needed), F.regexp_replace(it, pattern, replacement)).otherwise(it))
+
+
+def _plain_words(text: Column) -> Column:
+    """The text after the rewrites of marks and words.
+
+    Spark's patterns try each word of a list in turn at every space. Arrow's read each byte once, however
+    long the list is, but cannot look around.
+    """
+
+    @F.arrow_udf("string")
+    def rewrite(texts: pa.Array) -> pa.Array:
+        for pattern, replacement in _MARK_REWRITES:
+            texts = pc.replace_substring_regex(texts, pattern, replacement)
+        texts = pc.binary_join_element_wise(pc.replace_substring(texts, " ", "  ").cast(pa.string()), "", " ")
+        for pattern, replacement in _WORD_REWRITES:
+            texts = pc.replace_substring_regex(texts, pattern, replacement)
+        return pc.replace_substring(pc.utf8_slice_codeunits(texts, 0, -1), "  ", " ")
+
+    return rewrite(text)
 
 
 def plain_clauses(text: Column) -> Column:
     """The plain clauses of a text in order, without its questions. A null text has none."""
     plain = F.lower(F.concat_ws("", F.lit(" "), text))
-    for pattern, replacement in _REWRITES:
-        plain = F.regexp_replace(plain, pattern, replacement)
-    return F.array_remove(F.transform(F.split(plain, _BREAK), lambda clause: F.trim(clause)), "")
+    for mark, replacement in (("’", "'"), ("=", " "), ("¬", " ")):
+        plain = F.replace(plain, F.lit(mark), F.lit(replacement))
+    plain = _plain_words(_replace_rare(plain, "n't", r"n't\b", " not"))
+    plain = F.regexp_replace(_replace_rare(plain, "'s", _POSSESSIVE, " the"), _FIRST_STATEMENT, "$1 ,")
+    pieces = F.split(F.regexp_replace(plain, _BREAK, ","), r"[,;.!?\n()&]")
+    return F.array_remove(F.transform(pieces, lambda clause: F.trim(clause)), "")
 
 
 def each_thing(things: Column) -> Column:
     """The noun phrases in a match of `THINGS`."""
-    return F.split(things, rf" and (?:{DETERMINER} )?")
+
+    def separate(match: Column) -> Column:
+        # Spark compiles the pattern of a split anew for each row, and most matches are a single phrase.
+        several = F.split(match, rf" and (?:{DETERMINER} )?")
+        return F.when(~match.contains(" and "), F.array(match)).otherwise(several)
+
+    return _once(things, separate)
 
 
 def closing_things(words: Column) -> Column:
     """The `THINGS` with which some words of a plain clause end, a negation apart, or null."""
     bare = F.btrim(words, F.lit(" ¬"))
     last = F.try_element_at(F.regexp_extract_all(bare, F.lit(THINGS), 0), F.lit(-1))
-    return F.when(bare.endswith(last), last)
+    return _once(last, lambda things: F.when(bare.endswith(things), things))

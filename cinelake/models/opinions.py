@@ -31,6 +31,8 @@ PRIOR_USES = 10
 NEUTRAL_BAND = 0.15
 # A term joins an aspect if their agreement over films is this many standard errors above chance.
 MIN_AGREEMENT = 2.0
+# Up to this many opinion phrases are broadcast; more are joined by a shuffle.
+MAX_BROADCAST_PHRASES = 200_000
 
 
 def _sign(words: Column) -> Column:
@@ -92,13 +94,22 @@ def _vocabulary(clauses: DataFrame, annotated: DataFrame) -> tuple[DataFrame, Da
 
 
 def _occurrences(clauses: DataFrame, phrases: DataFrame) -> DataFrame:
-    """One row per opinion phrase in a clause, with the words `before` and `after` it."""
-    words = F.split("clause", " ")
-    starts = clauses.select("clause_id", F.posexplode(words).alias("at", "first"))
-    begun = lookup(starts, phrases.withColumn("first", F.substring_index("opinion_word", " ", 1)), ["first"])
-    at, size = F.col("at"), F.size(F.split("opinion_word", " "))
-    is_whole = F.array_join(F.slice(words, at + 1, size), " ") == F.col("opinion_word")
-    found = begun.join(clauses, "clause_id").where(is_whole)
+    """One row per opinion phrase in a clause, with the words `before` and `after` it.
+
+    While the phrases are few enough to broadcast, clauses are searched where they lie. Otherwise single
+    words are shuffled, and only those that begin a phrase meet their clause again.
+    """
+    words, split = F.col("words"), clauses.withColumn("words", F.split("clause", " ")).drop("clause")
+    starts = split.select("*", F.posexplode_outer(words).alias("at", "first"))
+    known = phrases.withColumns(
+        {"first": F.substring_index("opinion_word", " ", 1), "size": F.size(F.split("opinion_word", " "))}
+    )
+    if phrases.count() <= MAX_BROADCAST_PHRASES:
+        begun = starts.join(F.broadcast(known), "first")
+    else:
+        begun = lookup(starts.select("clause_id", "at", "first"), known, ["first"]).join(split, "clause_id")
+    at, size = F.col("at"), F.col("size")
+    found = begun.where(F.array_join(F.slice(words, at + 1, size), " ") == F.col("opinion_word"))
     before, after = F.slice(words, 1, at), F.slice(words, at + size + 1, F.size(words))
     return found.withColumns({"before": F.array_join(before, " "), "after": F.array_join(after, " ")})
 
@@ -117,16 +128,17 @@ def opinion_triples(texts: DataFrame, annotated: DataFrame, *columns: str) -> Da
     before, after = F.col("before"), F.col("after")
     lead, predicate = F.substring_index(before, "=", 1), F.substring_index(before, "=", -1)
     is_said = before.contains("=") & predicate.rlike(r"(?:^| and| but| yet| n?or)(?: ¬)?(?: an?)?$")
-    subjects = F.when(is_said, closing_things(lead))
-    objects = rf"^(?:{DETERMINER} )?({NOUN_PHRASE}(?: and the {NOUN_PHRASE})*+)"
-    following = F.nullif(F.regexp_extract(after, objects, 1), F.lit(""))
-    preceding = F.when(~before.contains("="), closing_things(before))
-    paired = _occurrences(clauses, phrases).select(
+    objects = F.regexp_extract(after, rf"^(?:{DETERMINER} )?({NOUN_PHRASE}(?: and the {NOUN_PHRASE})*+)", 1)
+    found = _occurrences(clauses, phrases).withColumns({"is_said": is_said, "objects": objects})
+    following = F.nullif(F.col("objects"), F.lit(""))
+    preceding = F.when(F.col("is_said") | ~before.contains("="), closing_things(lead))
+    since_contrast = F.element_at(F.split(before, r"\b(?:but|yet)\b"), -1)
+    paired = found.select(
         *columns,
-        F.explode(each_thing(F.coalesce(following, subjects, preceding))).alias("aspect_phrase"),
+        F.explode(each_thing(F.coalesce(following, preceding))).alias("aspect_phrase"),
         F.col("opinion_word").alias("opinion_phrase"),
-        (following.isNull() & is_said).alias("is_subject"),
-        _sign(F.element_at(F.split(before, r"\b(?:but|yet)\b"), -1)).alias("sign"),
+        (following.isNull() & F.col("is_said")).alias("is_subject"),
+        _sign(F.when(before.contains("¬"), since_contrast)).alias("sign"),
         "direction",
         "strength",
     )

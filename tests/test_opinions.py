@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from cinelake.functions.clauses import plain_clauses
 from cinelake.models.opinions import discover_aspects, opinion_triples
 from cinelake.queries.predictions import opinion_extraction_accuracy
 from cinelake.schemas import DOUBLE, TEXT, record
 from cinelake.sources.inputs import InputFolder, small_table
-from tests.support import tuples, write_tables
+from tests.support import settings, tuples, write_tables
 
 # Each triple is written as aspect/opinion and then +, - or = for its polarity.
 PLAIN = {
@@ -102,3 +104,35 @@ def test_a_rare_term_is_returned_and_joins_the_aspect_that_it_follows(spark, tmp
         *(("music", term) for term in ("music", "score", "theme tune")),
         *(("plot", term) for term in ("plot", "story")),
     ]
+
+
+def test_plain_clauses_of_touching_words_questions_and_odd_spaces(spark):
+    expected = {
+        None: [],
+        "Nolan’s plot isn't very thin": ["the plot = ¬ thin"],
+        "It's not not so very \tdull": ["it = ¬ ¬ dull"],
+        "The cast turned really out a total mess — total chaos": ["the cast = a mess", "total chaos"],
+        "Dull? Is it fun. Great cast?! The hero's dog": ["great cast", "the hero's dog"],
+        "Plot is thin and music was fun, though long but it": ["plot = thin", "music = fun", "long but it"],
+    }
+    texts = small_table(spark, zip(expected), record(text=TEXT))
+    assert dict(texts.select("text", plain_clauses(F.col("text"))).collect()) == expected
+
+
+def test_only_a_huge_vocabulary_shuffles_clauses_and_the_triples_stay(spark, tmp_path, monkeypatch, capsys):
+    label = {"aspect": "sets", "opinion": "aged badly", "polarity": "negative"}
+    folder = write_tables(tmp_path, labelled_sentences=[{"sentence": "Sets aged badly.", "labels": [label]}])
+    annotated = InputFolder(spark, folder).read("labelled_sentences")
+    schema = record(review_text=TEXT, review_summary=TEXT, rating=DOUBLE)
+    texts = small_table(spark, [("The sets aged badly. The sets aged well. The sets never aged badly.",)], schema)
+
+    def shuffles_clauses() -> bool:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            triples = opinion_triples(texts, annotated)
+            triples.explain()
+            assert tuples(triples) == [("sets", "aged badly", polarity, 0.0) for polarity in ("negative", "positive")]
+        return "hashpartitioning(clause_id" in capsys.readouterr().out
+
+    assert not shuffles_clauses()
+    monkeypatch.setattr("cinelake.models.opinions.MAX_BROADCAST_PHRASES", 0)
+    assert shuffles_clauses()
