@@ -46,14 +46,15 @@ def _clauses(reviews: DataFrame, *columns: str) -> DataFrame:
 
 def stated_opinions(clauses: DataFrame) -> DataFrame:
     """One row per thing of which a clause says what it is like, with the first word said and its `sign`."""
-    statements = clauses.where(F.col("clause").contains("="))
-    said = rf"(?:¬ )?=(?: ¬)?(?: an?)? ({CONTENT_WORD})"
+    said = F.regexp_extract("clause", rf"(?:¬ )?=(?: ¬)?(?: an?)? {CONTENT_WORD}", 0)
+    statements = clauses.where(F.col("clause").contains("=")).withColumn("said", said)
+    subjects = F.when(F.col("said") != "", closing_things(F.substring_index("clause", "=", 1)))
     return statements.select(
         *clauses.drop("clause").columns,
-        F.explode(each_thing(closing_things(F.substring_index("clause", "=", 1)))).alias("aspect_phrase"),
-        F.regexp_extract("clause", said, 1).alias("opinion_word"),
-        _sign(F.regexp_extract("clause", said, 0)).alias("sign"),
-    ).where("opinion_word != ''")
+        F.explode(each_thing(subjects)).alias("aspect_phrase"),
+        F.substring_index("said", " ", -1).alias("opinion_word"),
+        _sign(F.col("said")).alias("sign"),
+    )
 
 
 def opinion_lexicon(stated: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.functions.clauses import plain_clauses
-from cinelake.models.opinions import discover_aspects, opinion_triples
+from cinelake.models.opinions import discover_aspects, opinion_triples, stated_opinions
 from cinelake.queries.predictions import opinion_extraction_accuracy
 from cinelake.schemas import DOUBLE, TEXT, record
 from cinelake.sources.inputs import InputFolder, small_table
+from cinelake.sources.workspace import materialize
 from tests.support import settings, tuples, write_tables
 
 # Each triple is written as aspect/opinion and then +, - or = for its polarity.
@@ -136,3 +137,12 @@ def test_only_a_huge_vocabulary_shuffles_clauses_and_the_triples_stay(spark, tmp
     assert not shuffles_clauses()
     monkeypatch.setattr("cinelake.models.opinions.MAX_BROADCAST_PHRASES", 0)
     assert shuffles_clauses()
+
+
+def test_a_statement_is_searched_once_for_its_subjects_and_once_for_its_word(spark, capsys):
+    clauses = ["the plot and the music = ¬ a mess", "the cast = in it", "it = fun", "the score = loud", "thin plot"]
+    stated = stated_opinions(materialize(small_table(spark, zip(clauses), record(clause=TEXT))))
+    stated.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("regexp_extract_all("), plan.count("regexp_extract(")) == (1, 1)
+    assert tuples(stated) == [("music", "mess", -1), ("plot", "mess", -1), ("score", "loud", 1)]
