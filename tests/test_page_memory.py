@@ -35,3 +35,8 @@ def large_captures(tmp_path, monkeypatch) -> str:
 def test_combining_feeds(spark, large_captures):
     feeds = named_queries()["union_review_feeds"](spark, large_captures)
     assert tuples(feeds, "imdb_id", "n_scraped_only") == [(film, 2) for film in "ABC"]
+
+
+def test_staging(spark, large_captures):
+    counts = named_queries()["ingest_captures"](spark, large_captures)
+    assert tuples(counts.where("collection = 'movie_reviews'"), "n_ids") == [(3,)]
