@@ -40,3 +40,8 @@ def test_combining_feeds(spark, large_captures):
 def test_staging(spark, large_captures):
     counts = named_queries()["ingest_captures"](spark, large_captures)
     assert tuples(counts.where("collection = 'movie_reviews'"), "n_ids") == [(3,)]
+
+
+def test_the_weekly_job(spark, large_captures):
+    reviews = named_queries()["weekly_update"](spark, large_captures)
+    assert tuples(reviews, "author") == [(f"{film}{number}",) for film in "ABC" for number in (1, 2)]
