@@ -7,8 +7,10 @@ import pytest
 
 from cinelake.cli import named_queries
 from cinelake.functions.markup import read_fields
+from cinelake.sources.inputs import InputFolder
+from cinelake.streaming.weekly import announce_finished, follow_captures
 from tests.support import tuples, write_tables
-from tests.test_weekly import WEEK_1, answers, listing_page, review_page
+from tests.test_weekly import WEEK_1, answers, listing_page, open_job, review_page
 
 
 @pytest.fixture
@@ -45,3 +47,9 @@ def test_staging(spark, large_captures):
 def test_the_weekly_job(spark, large_captures):
     reviews = named_queries()["weekly_update"](spark, large_captures)
     assert tuples(reviews, "author") == [(f"{film}{number}",) for film in "ABC" for number in (1, 2)]
+
+
+def test_the_weekly_stream(spark, large_captures, tmp_path):
+    announce_finished(InputFolder(spark, large_captures), [WEEK_1])
+    follow_captures(open_job(spark, tmp_path)).awaitTermination()
+    assert tuples(open_job(spark, tmp_path).film_summary(), "title", "n_reviews") == [(film, 2) for film in "ABC"]
