@@ -130,6 +130,8 @@ def pack_documents(
             for sequences in batched(balance([len(ids) for _, ids in pool], capacity, cost), 256):
                 rows = [{"sequence_id": next(numbers), **assemble(pool, pieces)} for pieces in sequences]
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+            # These ids would otherwise be held until the next pool is full.
+            pool.clear()
 
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return map_texts(texts, pack, schema)

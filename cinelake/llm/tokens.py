@@ -6,7 +6,6 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +20,9 @@ ID_TYPE = np.dtype("<u4")
 _DIVIDER = "^"
 _CLOSING_MARKS = "([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:;?]+)$"
 _PROBE = " Two  words,\tit's 42\n\nlines. \r\n"
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_WORDS_PER_CALL = 256
+_MOST_CHUNKS = 256
 
 
 @dataclass
@@ -29,14 +31,14 @@ class Encoder:
 
     With `by_word`, each distinct word is encoded once, which is several times faster. That gives the same
     ids only for tokenizers that drop white space, and merge neither across it nor letters with punctuation.
-    A million `remembered_words` take about 170 MB in each Python worker.
+    Each Python worker keeps its `remembered_words` in Arrow buffers, where a million take about 35 MB.
     """
 
     name: str
     definition: str = field(repr=False)
     by_word: bool = False
     remembered_words: int = 1_000_000
-    _known: dict[str, bytes] = field(default_factory=dict, init=False, repr=False)
+    _known: pa.Table = field(default_factory=lambda: _WORD_IDS.empty_table(), init=False, repr=False)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -59,21 +61,29 @@ class Encoder:
         data = ids.tobytes()
         return [data[start + ids.itemsize : end] for start, end in zip([-ids.itemsize, *cuts], [*cuts, len(data)])]
 
+    def _learn(self, words: pa.Array) -> pa.Table:
+        """Encode new words, and remember them while there is room: those that are met first are the common ones."""
+        calls = (words.slice(start, _WORDS_PER_CALL) for start in range(0, len(words), _WORDS_PER_CALL))
+        ids = pa.chunked_array((self._word_ids(as_numpy(some)) for some in calls), pa.binary())
+        learned = pa.table([words, ids.combine_chunks()], schema=_WORD_IDS)
+        if len(learned) and len(self._known) < self.remembered_words:
+            known = pa.concat_tables([self._known, learned]).slice(0, self.remembered_words)
+            self._known = known.combine_chunks() if known["word"].num_chunks > _MOST_CHUNKS else known
+        return learned
+
+    def _vocabulary_ids(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words. Only those that are not remembered reach the tokenizer."""
+        met = self._known.filter(pc.is_in(self._known["word"], vocabulary))
+        found = pa.concat_tables([met, self._learn(vocabulary.filter(pc.invert(pc.is_in(vocabulary, met["word"]))))])
+        return found["ids"].combine_chunks().take(pc.index_in(vocabulary, found["word"]))
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each whole text as little-endian unsigned 32-bit numbers. A null text has none."""
         if not self.by_word:
             return pa.array([self._ids(text).tobytes() for text in as_numpy(texts.fill_null(""))], pa.binary())
-        words, known = split_words(texts), self._known
+        words = split_words(texts)
         parts = split_words(pc.replace_substring_regex(words.vocabulary, _CLOSING_MARKS, r"\1 \2"))
-        vocabulary = as_numpy(parts.vocabulary).tolist()
-        found = list(map(known.get, vocabulary))
-        # The words that were met first are the common ones, so the newest are forgotten.
-        while len(known) > self.remembered_words:
-            known.popitem()
-        for places in batched([at for at, ids in enumerate(found) if ids is None], 256):
-            for at, ids in zip(places, self._word_ids([vocabulary[at] for at in places])):
-                found[at] = known[vocabulary[at]] = ids
-        return _joined(words, _joined(parts, pa.array(found, pa.binary())))
+        return _joined(words, _joined(parts, self._vocabulary_ids(parts.vocabulary.cast(pa.string()))))
 
     def for_tasks(self, spark: SparkSession) -> Callable[[pa.Array], pa.Array]:
         """`encode` for tasks. A Python worker keeps a broadcast from task to task, and with it its known words."""

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 from collections import defaultdict
+from dataclasses import replace
 from random import Random
 from statistics import pstdev
 
@@ -64,6 +66,33 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of, texts
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == list(map(ids_of, texts))
 
 
+def test_remembered_words_take_little_more_than_their_letters_and_ids(encoder):
+    fresh, texts = replace(encoder), pa.array([f"w{number}" for number in range(20_000)])
+    fresh.encode(texts[:1])
+    tracemalloc.start()
+    try:
+        before = pa.total_allocated_bytes()
+        content = texts.nbytes + fresh.encode(texts).nbytes
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 1.5 * content
+
+
+def test_remembered_words_do_not_reach_the_tokenizer_again(encoder, monkeypatch):
+    fresh, texts = replace(encoder), pa.array([prose(Random(3), 2000)])
+    first = fresh.encode(texts)
+    monkeypatch.setattr(fresh, "_tokenizer", None)
+    assert fresh.encode(texts) == first
+
+
+@pytest.mark.parametrize("remembered_words", [0, 50, 1_000_000])
+def test_ids_do_not_depend_on_how_many_words_are_remembered(encoder, ids_of, remembered_words):
+    fresh, random = replace(encoder, remembered_words=remembered_words), Random(4)
+    for text in (prose(random, 6) for _ in range(400)):
+        assert np.frombuffer(fresh.encode(pa.array([text]))[0].as_py(), "<u4").tolist() == ids_of(text)
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_applied_by_word():
     with pytest.raises(ValueError, match="white space"):
         load_encoder("byte_bpe_50k.json", by_word=True)
