Tally staged documents once when draining them

Symptom: load_document_exports scanned its review exports six times, and the other collections at least three times.
Evidence: Arrival marks, document counts and, twice, the list of reviewed films each read the JSON anew, and the film ids were resolved twice; on 0.07 GB it read 4,534,689 rows and 2,150 MB in 55 scans.
Fix: drain makes one tally that gives the marks, the counts and the reviewed films, and a load resolves film ids once for both its reviews and its unresolved documents.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1221 -> 1088 s, shuffle 1.86 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 22.86 -> 12.54 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 4948 -> 4094 s, shuffle 18.86 -> 18.87 GB, spill 0.40 -> 0.31 GB, read 137.19 -> 75.22 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1225 -> 1049 s, shuffle 1.88 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 22.90 -> 12.58 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -106,14 +106,27 @@ class StagedBatch:
 
     `collection` reads a collection by name. `id_map` resolves reviews of films whose details are
     not in this batch. `details` are the film documents that resolve reviews first, by default its own.
+    `reviewed` lists each key of the review documents once, which spares reading them for it; extra keys do no harm.
     """
 
     per: tuple[str, ...] = ()
 
-    def __init__(self, collection: Callable[[str], DataFrame], id_map: DataFrame, details: DataFrame | None = None):
+    def __init__(
+        self,
+        collection: Callable[[str], DataFrame],
+        id_map: DataFrame,
+        details: DataFrame | None = None,
+        reviewed: DataFrame | None = None,
+    ):
         self.collection = cache(collection)
         self.id_map = id_map
         self.details = self.collection("movie_details") if details is None else details
+        self.reviewed = reviewed
+
+    def _review_keys(self) -> DataFrame:
+        if self.reviewed is None:
+            return self.collection("movie_reviews").select("imdb_id", *self.per).distinct()
+        return self.reviewed.select("imdb_id", *self.per)
 
     def _serving_id_map(self) -> DataFrame:
         return self.id_map
@@ -137,7 +150,7 @@ class StagedBatch:
 
     def reviewed_films(self) -> DataFrame:
         """The `movie_id` of every film that the batch has a review document for."""
-        reviewed = self.collection("movie_reviews").select("imdb_id").distinct()
+        reviewed = self._review_keys().select("imdb_id").distinct()
         return self.film_ids.join(reviewed, "imdb_id").select("movie_id").distinct()
 
     def mentioned_ids(self) -> DataFrame:
@@ -147,8 +160,12 @@ class StagedBatch:
         lists["movie_details"] = "array_append(coalesce(genres.id, array()), id)"
         return union_all(self.collection(name).selectExpr(f"explode({ids})") for name, ids in lists.items()).distinct()
 
-    def unresolved(self, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
-        return reviews.unresolved(self.collection("movie_reviews"), self.film_ids, *self.per, keep=keep)
+    def unresolved(
+        self, keep: Callable[[DataFrame], DataFrame] = materialize, film_ids: DataFrame | None = None
+    ) -> DataFrame:
+        """The review documents of unknown films. `film_ids` are this batch's, if the caller has them written down."""
+        documents, ids = self.collection("movie_reviews"), self.film_ids if film_ids is None else film_ids
+        return reviews.unresolved(documents, ids, *self.per, keep=keep, reviewed=self._review_keys())
 
     def draft(self, name: str) -> DataFrame:
         """The draft of any table but `review`."""
@@ -178,6 +195,5 @@ class StagedRuns(StagedBatch):
     per = ("run_date",)
 
     def _serving_id_map(self) -> DataFrame:
-        reviewed = self.collection("movie_reviews").select("imdb_id", "run_date").distinct()
-        entries = lookup(self.id_map.drop("run_date"), reviewed, ["imdb_id"])
+        entries = lookup(self.id_map.drop("run_date"), self._review_keys(), ["imdb_id"])
         return entries.where("valid_from IS NULL OR valid_from <= run_date")

@@ -58,15 +58,21 @@ def film_ids(details: DataFrame, id_map: DataFrame, *per: str) -> DataFrame:
 
 
 def unresolved(
-    documents: DataFrame, ids: DataFrame, *per: str, keep: Callable[[DataFrame], DataFrame] = materialize
+    documents: DataFrame,
+    ids: DataFrame,
+    *per: str,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+    reviewed: DataFrame | None = None,
 ) -> DataFrame:
     """The documents whose film has no id, whole and with a reason.
 
     The unknown films are found from keys alone and written down by `keep`. Spark then sees when
-    they are few, and picks out their documents without shuffling the others.
+    they are few, and picks out their documents without shuffling the others. A caller that has the
+    documents' distinct keys already passes them as `reviewed`.
     """
     keys = ["imdb_id", *per]
-    unknown = keep(documents.select(*keys).distinct().join(ids, keys, "left_anti"))
+    reviewed = documents.select(*keys).distinct() if reviewed is None else reviewed.select(*keys)
+    unknown = keep(reviewed.join(ids, keys, "left_anti"))
     return lookup(documents, unknown, keys, "left_semi").withColumn("reason", F.lit("unknown_film"))
 
 

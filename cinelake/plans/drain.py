@@ -13,7 +13,8 @@ from cinelake import schemas
 from cinelake.operators.normalize import StagedBatch, StagedRuns
 from cinelake.plans.recovery import RECOVERY, recover
 from cinelake.plans.warehouse import RUNS_PER_PASS, Warehouse, run_batch
-from cinelake.sources.inputs import InputFolder, arrival_marks
+from cinelake.sources.inputs import InputFolder, arrival_marks, of_runs, small_table, tally_arrivals
+from cinelake.sources.workspace import Scratch
 
 SOURCE = "staged"
 
@@ -38,7 +39,19 @@ def _between(
     return collection
 
 
-def _cut_parts(folder: InputFolder, warehouse: Warehouse) -> dict[date, list[dict[str, int]]]:
+def _tally_reviews(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Per run and film, the greatest `ingest_seq` and the number of review documents.
+
+    The films of a loaded run are not told apart, so the tally grows with the backlog and not with history.
+    """
+    cut = {date.fromisoformat(run) for notes in warehouse.store.notes("arrivals") for run in notes["marks"]}
+    loaded = [run for run in cut if warehouse.is_loaded(run_batch(SOURCE, run))]
+    film = F.when(~F.col("run_date").isin(loaded), F.col("imdb_id")).alias("imdb_id")
+    figures = F.max("ingest_seq").alias("ingest_seq"), F.count("*").alias("n_rows")
+    return documents.groupBy("run_date", film).agg(*figures)
+
+
+def _cut_parts(arrivals: DataFrame, warehouse: Warehouse) -> dict[date, list[dict[str, int]]]:
     """The marks at which each run has been cut into parts. A run that has grown gets a new part.
 
     The marks are committed before any load, so a stopped part resumes with exactly the same documents.
@@ -48,7 +61,7 @@ def _cut_parts(folder: InputFolder, warehouse: Warehouse) -> dict[date, list[dic
         for run, marks in notes["marks"].items():
             parts.setdefault(date.fromisoformat(run), []).append(marks)
     grown = {}
-    for run, marks in arrival_marks({name: folder.read(name) for name in schemas.COLLECTIONS}).items():
+    for run, marks in arrival_marks(arrivals).items():
         last = parts[run][-1] if run in parts else {}
         if moved := {name: mark for name, mark in marks.items() if name not in last or mark > last[name]}:
             grown[str(run)] = last | moved
@@ -58,21 +71,30 @@ def _cut_parts(folder: InputFolder, warehouse: Warehouse) -> dict[date, list[dic
     return dict(sorted(parts.items()))
 
 
-def drain(folder: InputFolder, warehouse: Warehouse, id_map: DataFrame | None = None) -> None:
+def drain(folder: InputFolder, warehouse: Warehouse, id_map: DataFrame | None = None) -> DataFrame:
     """Load each run that is not loaded yet as a batch of its own, oldest first.
 
     A run counts as drained only once its last table is committed, and its documents are kept. Those
     that arrive later are loaded as a further part of their run, after which the rows of the run that
     lacked a parent are offered again. `id_map` is by default the folder's own.
+
+    Returns the `tally_arrivals` of all the folder's documents, so that a report need not read them again.
     """
     folder.check_review_documents()
     id_map = folder.read("top_popular_movies_details") if id_map is None else id_map
-    parts = _cut_parts(folder, warehouse)
-    pending = [run for run in parts if not warehouse.is_loaded(run_batch(SOURCE, run))]
-    always_valid = id_map.withColumn("valid_from", F.lit(None).cast("date"))
-    for runs in batched(pending, RUNS_PER_PASS):
-        staged = StagedRuns(_between(folder, {}, {run: parts[run][0] for run in runs}), always_valid)
-        warehouse.load_runs(dict.fromkeys(runs, SOURCE), staged)
+    collections = {name: folder.read(name) for name in schemas.COLLECTIONS}
+    with Scratch(folder.spark) as scratch:
+        # One pass over the review documents gives their marks, their number and the films that they are about.
+        reviewed = scratch.materialize(_tally_reviews(collections["movie_reviews"], warehouse))
+        tally = tally_arrivals(collections | {"movie_reviews": reviewed})
+        arrivals = small_table(folder.spark, tally.collect(), tally.schema)
+        parts = _cut_parts(arrivals, warehouse)
+        pending = [run for run in parts if not warehouse.is_loaded(run_batch(SOURCE, run))]
+        always_valid = id_map.withColumn("valid_from", F.lit(None).cast("date"))
+        for runs in batched(pending, RUNS_PER_PASS):
+            first_parts = _between(folder, {}, {run: parts[run][0] for run in runs})
+            staged = StagedRuns(first_parts, always_valid, reviewed=of_runs(reviewed, runs))
+            warehouse.load_runs(dict.fromkeys(runs, SOURCE), staged)
 
     for run, marks in parts.items():
         family = run_batch(SOURCE, run)
@@ -83,3 +105,4 @@ def drain(folder: InputFolder, warehouse: Warehouse, id_map: DataFrame | None =
                 late = StagedBatch(_between(folder, marks[part - 1], {run: marks[part]}), id_map, details)
                 warehouse.load(f"{family}#{part}", late, warehouse.begun_batches(family))
             recover(warehouse, closing, warehouse.begun_batches(family), details, id_map)
+    return arrivals

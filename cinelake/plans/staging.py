@@ -14,7 +14,7 @@ from cinelake.operators.relational import union_all
 from cinelake.operators.responses import answers, parse_responses, request_outcomes
 from cinelake.schemas import DATE, INT, LONG, TEXT, record
 from cinelake.session import in_parallel
-from cinelake.sources.inputs import InputFolder, arrival_marks, of_runs, small_table
+from cinelake.sources.inputs import InputFolder, arrival_marks, of_runs, small_table, tally_arrivals
 from cinelake.sources.store import Change, TableStore
 from cinelake.sources.workspace import Scratch
 
@@ -131,7 +131,7 @@ class ParsedRuns:
 def capture_marks(captures: InputFolder, listing_pages: DataFrame, runs: Sequence[date]) -> Marks:
     """How far the captures of each of `runs` have arrived. Take them before reading, so that none is skipped."""
     tables = {name: captures.read(name) for name in schemas.CAPTURES} | {"listing_pages": listing_pages}
-    return arrival_marks({name: of_runs(rows, runs) for name, rows in tables.items()})
+    return arrival_marks(tally_arrivals({name: of_runs(rows, runs) for name, rows in tables.items()}))
 
 
 def stage_captures(

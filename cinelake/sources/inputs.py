@@ -8,7 +8,7 @@ from datetime import date
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,11 +44,25 @@ def run_dates(rows: DataFrame) -> list[date]:
     return sorted(row.run_date for row in rows.select("run_date").distinct().collect())
 
 
-def arrival_marks(tables: Mapping[str, DataFrame]) -> dict[date, dict[str, int]]:
-    """Per run, in date order, the greatest `ingest_seq` in each table. A row that arrives later lies above it."""
-    named = (rows.select("run_date", F.lit(name).alias("table"), "ingest_seq") for name, rows in tables.items())
+def row_weight(rows: DataFrame) -> Column:
+    """How many rows each row stands for, as `n_rows`: one, unless `rows` is a tally that has this column."""
+    return F.col("n_rows") if "n_rows" in rows.columns else F.lit(1).alias("n_rows")
+
+
+def tally_arrivals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per `run_date` and `table`, the greatest `ingest_seq` and `n_rows`. A table may be a finer tally itself."""
+    named = (
+        rows.select("run_date", F.lit(name).alias("table"), "ingest_seq", row_weight(rows))
+        for name, rows in tables.items()
+    )
+    figures = F.max("ingest_seq").alias("ingest_seq"), F.sum("n_rows").alias("n_rows")
+    return reduce(DataFrame.union, named).groupBy("run_date", "table").agg(*figures)
+
+
+def arrival_marks(arrivals: DataFrame) -> dict[date, dict[str, int]]:
+    """Per run, in date order, each tallied table's greatest `ingest_seq`. A row that arrives later lies above it."""
     marks: dict[date, dict[str, int]] = {}
-    for run, name, mark in sorted(reduce(DataFrame.union, named).groupBy("run_date", "table").max().collect()):
+    for run, name, mark in sorted(arrivals.select("run_date", "table", "ingest_seq").collect()):
         marks.setdefault(run, {})[name] = mark
     return marks
 

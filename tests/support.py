@@ -12,7 +12,9 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cinelake import schemas
@@ -42,6 +44,16 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def counting(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to `reads` whenever a job reads it."""
+
+    def count() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean", useArrow=False).asNondeterministic()())
+
+
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in schemas.INPUTS.keys() - schemas.ANNOTATIONS.keys():
