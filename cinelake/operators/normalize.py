Stop rereading all rejected rows in every step of a recovery

Symptom: recover_rejected_rows scanned the rejects of all tables 18 times and resolved the film ids three times in its recovery.
Evidence: Each of the eight tables, four of them with nothing to recover, shuffled all 71,199 rejects; on 0.07 GB the query read 4,762,606 rows in 102 scans, 158 stages and 1,759 tasks, and shuffled 467 MB.
Fix: Each table reads only its own reject folders, film ids and reviewed films are written down once, and the parent tables are neither loaded with nothing nor counted for the report.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1096 -> 916 s, shuffle 3.40 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.45 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3319 -> 3090 s, shuffle 28.56 -> 23.11 GB, spill 0.46 -> 0.41 GB, read 21.00 -> 14.39 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1023 -> 1083 s, shuffle 3.22 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.36 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -110,6 +110,7 @@ class StagedBatch:
     """
 
     per: tuple[str, ...] = ()
+    brings_parents = True
 
     def __init__(
         self,

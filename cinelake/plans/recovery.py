@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,32 +12,55 @@ from cinelake import schemas
 from cinelake.operators import reviews
 from cinelake.operators.normalize import StagedBatch
 from cinelake.operators.relational import union_all
+from cinelake.plans.loading import reject_folders
 from cinelake.plans.warehouse import Warehouse
 from cinelake.sources.inputs import empty_table
+from cinelake.sources.workspace import Scratch
 
 RECOVERY = "recovery"
 
 
 class _SetAside(StagedBatch):
-    """Rejected orphans and unresolved review documents, as a batch that brings no parents of its own."""
+    """Rejected orphans and unresolved review documents, as a batch that brings no parents of its own.
 
-    def __init__(self, rejects: DataFrame, documents: DataFrame, id_map: DataFrame, details: DataFrame):
+    `rejects` holds each child table's rejected rows. `keep` writes down what several steps of a load ask for.
+    """
+
+    brings_parents = False
+
+    def __init__(
+        self,
+        rejects: Mapping[str, DataFrame],
+        documents: DataFrame,
+        id_map: DataFrame,
+        details: DataFrame,
+        keep: Callable[[DataFrame], DataFrame],
+    ):
         def collection(name: str) -> DataFrame:
             return documents if name == "movie_reviews" else empty_table(id_map.sparkSession, schemas.COLLECTIONS[name])
 
         super().__init__(collection, id_map, details)
-        self.rejects = rejects
+        self.rejects, self.keep = rejects, keep
+
+    @cached_property
+    def film_ids(self) -> DataFrame:
+        return self.keep(super().film_ids)
+
+    @cached_property
+    def _films(self) -> DataFrame:
+        return self.keep(super().reviewed_films().union(self._orphans("review").select("movie_id")).distinct())
 
     def _orphans(self, name: str) -> DataFrame:
-        rows = self.rejects.where((F.col("table_name") == name) & (F.col("reason") == "orphan"))
+        rows = self.rejects[name].where(F.col("reason") == "orphan")
         return rows.select(F.from_json("row_json", schemas.TABLES[name].schema).alias("row")).select("row.*")
 
     def mentioned_ids(self) -> DataFrame:
-        ids = (self._orphans(t.name).select(F.explode(F.array(*t.foreign_keys))) for t in schemas.CHILD_TABLES)
+        links = (table for table in schemas.CHILD_TABLES if table is not schemas.REVIEW)
+        ids = (self._orphans(table.name).select(F.explode(F.array(*table.foreign_keys))) for table in links)
         return union_all(ids).union(self.reviewed_films()).distinct()
 
     def reviewed_films(self) -> DataFrame:
-        return super().reviewed_films().union(self._orphans("review").select("movie_id")).distinct()
+        return self._films
 
     def draft(self, name: str) -> DataFrame:
         return super().draft(name) if schemas.TABLES[name].primary_key else self._orphans(name).distinct()
@@ -54,6 +78,11 @@ def recover(
     Documents resolve through the film documents `details`, then `id_map`. Rows with a bad value are not
     offered. What is still refused or unresolved stays on record with its reason, and is not recorded twice.
     """
-    chosen = F.col("batch_id").isin(list(earlier))
-    rejects, documents = (warehouse.store.read(name).where(chosen) for name in ("rejects", "unresolved_reviews"))
-    warehouse.load(batch_id, _SetAside(rejects, documents.drop("reason", "batch_id"), id_map, details), earlier)
+    store, chosen = warehouse.store, F.col("batch_id").isin(list(earlier))
+    rejects = {
+        table.name: store.read("rejects", reject_folders(store, table.name)).where(chosen)
+        for table in schemas.CHILD_TABLES
+    }
+    documents = store.read("unresolved_reviews").where(chosen).drop("reason", "batch_id")
+    with Scratch(warehouse.spark) as scratch:
+        warehouse.load(batch_id, _SetAside(rejects, documents, id_map, details, scratch.materialize), earlier)
