Drain streamed reviews without a scratch copy of their text

Symptom: stream_drain_reviews wrote each delivery's reviews to scratch, read them back up to three times and shuffled their text again.
Evidence: The copy served only to pick stored rows by digest; on 0.06 GB the query read 4,659,390 rows, shuffled 239 MB and wrote 361 MB in 45 stages and 243 tasks.
Fix: A delivery's films are looked up once and pick the stored digests, so the reviews go from one shuffle straight into the table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 666 -> 594 s, shuffle 2.38 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 5.44 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 336 -> 147 MB; at 6 GB of input CPU 2450 -> 2026 s, shuffle 23.58 -> 10.01 GB, spill 0.49 -> 0.00 GB, read 40.71 -> 32.67 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 1342 -> 604 MB; with hot keys, at 1 GB of input CPU 637 -> 593 s, shuffle 2.77 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 5.46 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 151 -> 147 MB.

@@ -38,13 +38,18 @@ class ReviewDrain(StreamJob):
         return self.inbox.stream("movie_reviews")
 
     def apply(self, rows: DataFrame, batch_number: int) -> list[Change]:
-        offered = reviews.keyed_reviews(reviews.sightings(reviews.typed_entries(rows), self.film_ids))
+        known = self.film_ids.withColumn("is_known", F.lit(True))
         with Scratch(self.inbox.spark) as scratch:
-            offered = scratch.materialize(offered)
-            stored = KeyFilter(offered.select("digest"))(self.store.read("review"), "digest")
+            reviewed = scratch.materialize(lookup(rows.select("imdb_id").distinct(), known, ["imdb_id"], "left"))
+            film_ids = reviewed.where("is_known").drop("is_known")
+            offered = reviews.keyed_reviews(reviews.sightings(reviews.typed_entries(rows), film_ids))
+            stored = self.store.read("review")
+            if self.store.folders("review"):
+                # A review can only repeat one of its own film, and the films are known without reading any text.
+                stored = KeyFilter(film_ids.select("movie_id"))(stored, "movie_id")
             return self.store.append_all(
                 review=offered.join(stored, "digest", "left_anti"),
-                unresolved_reviews=reviews.unresolved(rows, self.film_ids, keep=scratch.materialize),
+                unresolved_reviews=reviews.unresolved(rows, film_ids, keep=scratch.materialize, reviewed=reviewed),
             )
 
     def read(self) -> DataFrame:
